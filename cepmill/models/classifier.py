@@ -4,13 +4,13 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cepmill.scratch import materialize_with
+from cepmill.scratch import materialize_with, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,11 @@ def train_and_score(
         hasher = FeatureHasher(numFeatures=2**hash_bits, inputCols=features, outputCol="features")
         hashed = hasher.transform(examples)
         learner = LogisticRegression(regParam=ridge / train["rows"], standardization=False, tol=1e-4)
-        model = learner.fit(hashed.where(is_train).withColumn("label", F.col(label).cast("double")))
+        fitted = learner.fit(hashed.where(is_train).withColumn("label", F.col(label).cast("double")))
+        # Unlike the fitted model, the saved one has no training summary to be sent to executors.
+        path = new_folder(examples.sparkSession, f"model_of_{label}")
+        fitted.save(path)
+        model = LogisticRegressionModel.load(path)
         # Nine decimals hide the order in which tasks happened to add up the gradients.
         score = F.round(vector_to_array("probability")[1], 9)
         scored = model.transform(hashed).select(*examples.columns, score.alias("score"))
