@@ -43,9 +43,11 @@ def expected_sql(query: Query) -> str | None:
     shared subqueries that it uses. The data set's tables must be views under their own names.
     """
     file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not file.exists():
-        return None
-    statement = file.read_text(encoding="utf-8")
+    return with_shared_subqueries(file.read_text(encoding="utf-8")) if file.exists() else None
+
+
+def with_shared_subqueries(statement: str) -> str:
+    """`statement` with the definitions of the subqueries in `cepmill/sql` that it names."""
     shared = _shared_subqueries(statement)
     if not shared:
         return statement
