@@ -59,13 +59,13 @@ class Dimension:
 
 
 def insert_addresses(table: Table, addresses: DataFrame, now: datetime) -> int:
-    """Stamp the address rows and insert those with a new code. Returns their number."""
-    return insert_if_absent(table, _stamped(addresses, now, "zipcode"))
+    """Stamp address rows, one per code, and insert the new ones. Returns their number."""
+    return _insert_stamped(table, addresses, now, "zipcode")
 
 
 def insert_invalid(table: Table, codes: DataFrame, now: datetime) -> int:
-    """Stamp the codes and insert the new ones with their origin. Returns their number."""
-    return insert_if_absent(table, _stamped(codes, now, "zipcode", "table_origin"))
+    """Stamp distinct codes, and insert the new ones with their origin. Returns their number."""
+    return _insert_stamped(table, codes, now, "zipcode", "table_origin")
 
 
 def side_by_side(addresses: DataFrame, invalid: DataFrame) -> DataFrame:
@@ -77,6 +77,7 @@ def side_by_side(addresses: DataFrame, invalid: DataFrame) -> DataFrame:
     return both.select("target", "zipcode", *schemas.ADDRESS_FIELDS, "table_origin", *stamp)
 
 
-def _stamped(rows: DataFrame, now: datetime, *unchecked_text: str) -> DataFrame:
-    cleaned = {name: null_if_token(F.col(name)) for name in unchecked_text}
-    return rows.withColumns(cleaned | ingestion_stamp(now))
+def _insert_stamped(table: Table, rows: DataFrame, now: datetime, *raw_text: str) -> int:
+    cleaned = {name: null_if_token(F.col(name)) for name in raw_text}
+    stamped = rows.withColumns(cleaned | ingestion_stamp(now))
+    return insert_if_absent(table, stamped, keys_are_unique=True)

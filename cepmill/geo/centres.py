@@ -29,7 +29,8 @@ _CENTRE = ("centre_latitude", "centre_longitude")
 _CELL_ANGLE = 0.05
 _INNERMOST_RING_KM = 0.0002
 _TOLERANCE_KM_PER_ADDRESS = 0.0005
-_SOLVER_STEPS = 160
+_SOLVER_STEPS = 200
+_SOLVER_PRECISION = 1e-5
 _MAX_PASSES = 20
 
 _STEP = (
@@ -87,8 +88,8 @@ def _median_solver() -> Callable[[pa.Table], pa.Table]:
         cells = cells.sort_by([("ring", "ascending"), ("sector", "ascending")])
         city = cells.slice(0, 1).to_pylist()[0]
         weights = cells["weight"].to_numpy()
-        points = np.column_stack([cells[axis].to_numpy() for axis in "xyz"])
-        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        points = np.stack([cells[axis].to_numpy() for axis in "xyz"])
+        points /= np.linalg.norm(points, axis=0)
 
         lat, lon = np.radians([city[name] for name in _CENTRE])
         up = np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
@@ -96,21 +97,21 @@ def _median_solver() -> Callable[[pa.Table], pa.Table]:
         plane = np.stack([east, np.cross(up, east)])
 
         position = np.zeros(2)
-        axes = np.eye(2) * np.linalg.norm(points @ plane.T / (points @ up)[:, None], axis=1).max()
+        axes = np.eye(2) * np.linalg.norm(plane @ points / (up @ points), axis=0).max()
         least, best = np.inf, up
         for _ in range(_SOLVER_STEPS):
             trial = up + position @ plane
             trial /= np.sqrt(trial @ trial)
-            away = trial - points
-            chords = np.sqrt((away * away).sum(axis=1))
-            arcs = 2 * np.arcsin(np.minimum(chords / 2, 1))
+            away = trial[:, None] - points
+            arcs = 2 * np.arcsin(np.sqrt((away * away).sum(axis=0)) / 2)
             if weights @ arcs < least:
                 least, best = weights @ arcs, trial
-            uphill = (weights / np.maximum(np.sin(arcs), 1e-15)) @ away
+            uphill = away @ (weights / np.maximum(np.sin(arcs), 1e-15))
             cut = axes.T @ (plane @ (uphill - (uphill @ trial) * trial))
-            if not cut @ cut > 0:
+            possible_gain = np.sqrt(cut @ cut)
+            if possible_gain <= least * _SOLVER_PRECISION:
                 break
-            cut /= np.sqrt(cut @ cut)
+            cut /= possible_gain
             position = position - axes @ cut / 3
             axes = (axes + (3**-0.5 - 1) * np.outer(axes @ cut, cut)) * 2 / 3**0.5
 

@@ -12,7 +12,7 @@ from cepmill.repair.similarity import similar_texts
 from cepmill.schemas import COORDINATES
 from cepmill.scratch import materialize
 from cepmill.skew.joins import LookupTable
-from cepmill.skew.limits import shuffle_partitions
+from cepmill.skew.limits import spread
 from cepmill.skew.ranking import first_per_key
 
 # From the surest kind of match to the weakest.
@@ -48,12 +48,10 @@ def match_free_text(lookups: Lookups, least_similarity: float = 0.85) -> DataFra
     other). Failing that it is "same_street": street and city agree but for two typos, in a place
     of the same sector or without a code.
     """
-    partitions = shuffle_partitions(lookups.directory.sparkSession)
+    directory = lookups.directory.select("zipcode", "street", "city").distinct()
     street, city = (null_if_token(F.col(name)) for name in ("street", "city"))
     records = LookupTable(
-        with_query_text(lookups.directory.select("zipcode", "street", "city").distinct())
-        .repartition(partitions, "zipcode")
-        .select(
+        with_query_text(spread(directory, "zipcode")).select(
             "zipcode",
             "query_text",
             spell_out(F.concat_ws(" ", street, city)).alias("typed_text"),
@@ -63,9 +61,7 @@ def match_free_text(lookups: Lookups, least_similarity: float = 0.85) -> DataFra
     )
     text = F.col("matched_text")
     places = materialize(
-        _places(lookups.gazetteer)
-        .repartition(partitions, "matched_text")
-        .select(
+        spread(_places(lookups.gazetteer), "matched_text").select(
             *_PLACE,
             null_if_empty(digits_of(F.regexp_extract(text, _LEADING_CODE, 0))).alias("zipcode"),
             spell_out(F.regexp_replace(text, rf"{_LEADING_CODE}|\bNone\b", "")).alias("known_text"),

@@ -25,6 +25,7 @@ from cepmill.operators.resolve import coded_deliveries, located_addresses
 from cepmill.schemas import COORDINATES, DROP_POINT
 from cepmill.scratch import materialize
 from cepmill.skew.joins import LookupTable
+from cepmill.skew.limits import spread
 from cepmill.skew.ranking import top_per_key
 
 _ORIGIN = tuple(f"from_{axis}" for axis in AXES)
@@ -55,9 +56,8 @@ def nearest_sites(
         **grid.cell(),
         "reach": F.lit(chord_of(radius_m + SLACK_M)),
     }
-    probes = with_neighbours(
-        seekers.withColumns(start).select(seeker_id, *start), itertools.product((-1, 0, 1), repeat=2)
-    )
+    seekers = spread(seekers, seeker_id).withColumns(start).select(seeker_id, *start)
+    probes = with_neighbours(seekers, itertools.product((-1, 0, 1), repeat=2))
 
     found = []
     is_site = F.isnull(SUBCELL[0])

@@ -18,7 +18,7 @@ from cepmill.skew.ordering import OrderedGroups
 def unanswered_codes(responses: DataFrame, addresses: DataFrame, invalid: DataFrame) -> DataFrame:
     """The codes without an address whose calls all failed, and whether that marked them invalid."""
     failing = (
-        parse_responses(responses)
+        parse_responses(responses, fields=())
         .groupBy("zipcode")
         .agg(
             F.every(F.col("status") == ERROR).alias("all_failed"),
@@ -41,7 +41,8 @@ def unanswered_codes(responses: DataFrame, addresses: DataFrame, invalid: DataFr
 def audit_runs(responses: DataFrame, pause_seconds: float = 1.0) -> DataFrame:
     """Per run of calls: its outcomes, its breaches of the pause and its longest error streak."""
     status = F.col("status")
-    calls = parse_responses(responses).select("run_id", *RESPONSE_ORDER, "http_status", "status")
+    parsed = parse_responses(responses, fields=())
+    calls = parsed.select("run_id", *RESPONSE_ORDER, "http_status", "status")
     # Errors that follow the same number of answers are consecutive.
     ordered = (
         OrderedGroups.of(calls, ["run_id"], RESPONSE_ORDER)

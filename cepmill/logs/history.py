@@ -20,7 +20,7 @@ def address_versions(responses: DataFrame) -> DataFrame:
     """One row per stretch of time in which the directory gave a code the same address."""
     address = F.struct(*(null_if_token(F.col(name)).alias(name) for name in _TRACKED))
     hits = (
-        parse_responses(responses)
+        parse_responses(responses, _TRACKED)
         .where(F.col("status") == FOUND)
         .select(F.col("returned_code").alias("zipcode"), *RESPONSE_ORDER, address.alias("address"))
     )

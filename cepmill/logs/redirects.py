@@ -15,7 +15,7 @@ _JUMPS_PER_PASS = 3
 def redirect_links(responses: DataFrame) -> DataFrame:
     """Each `zipcode` whose latest hit came back under another code, its `next_code`."""
     return (
-        parse_responses(responses)
+        parse_responses(responses, fields=())
         .where(F.col("status") == FOUND)
         .groupBy("zipcode")
         .agg(F.max_by("returned_code", F.struct(*RESPONSE_ORDER)).alias("next_code"))

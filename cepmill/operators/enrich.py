@@ -9,6 +9,7 @@ from cepmill.functions.coordinates import to_coordinate
 from cepmill.functions.text import geocode_query, null_if_token
 from cepmill.operators.responses import FOUND, NOT_FOUND
 from cepmill.schemas import ADDRESS_TEXT, COORDINATES, RECORD_FIELDS
+from cepmill.skew.joins import LookupTable
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,13 @@ def to_addresses(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def enrich(codes: DataFrame, lookups: Lookups) -> DataFrame:
     """The outcome of looking up distinct codes: their `status`, and the address if found.
 
-    Other columns of `codes` are carried along.
+    Other columns of `codes` are carried along. Most runs bring few codes; then both lookup tables
+    are thinned out as they are scanned, instead of being shuffled whole.
     """
-    records = lookup_directory(codes, lookups.directory)
+    wanted = LookupTable(codes, "zipcode")
+    if wanted.is_small:
+        lookups = _narrowed(lookups, wanted.rows)
+    records = lookup_directory(wanted.rows, lookups.directory)
     placed = lookup_coordinates(records, lookups.gazetteer)
     hit_if_found = F.when(F.col("status") == FOUND, F.col("match_rank"))
     addresses = choose_coordinates(clean_record(placed.withColumn("match_rank", hit_if_found)))
@@ -95,3 +100,13 @@ def unasked_queries(lookups: Lookups, addresses: DataFrame) -> DataFrame:
         .join(asked, "query_text", "left_anti")
         .select("zipcode", "query_text")
     )
+
+
+def _narrowed(lookups: Lookups, few_codes: DataFrame) -> Lookups:
+    """A query text begins with its code, so the first word selects from both tables."""
+    words = F.broadcast(few_codes.select(F.substring_index("zipcode", " ", 1).alias("_word")))
+
+    def select(table: DataFrame, text: str) -> DataFrame:
+        return table.join(words, F.substring_index(text, " ", 1) == F.col("_word"), "left_semi")
+
+    return Lookups(select(lookups.directory, "zipcode"), select(lookups.gazetteer, "query_text"))

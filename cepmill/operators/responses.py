@@ -1,10 +1,12 @@
 """Raw answers of the postal directory."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cepmill import schemas
 from cepmill.operators.documents import with_json_object
+from cepmill.schemas import RECORD_FIELDS, RESPONSE_BODY
 from cepmill.skew.ranking import last_per_key
 
 FOUND, NOT_FOUND, ERROR = "found", "not_found", "error"
@@ -28,8 +30,8 @@ _FIELD_PATHS = {
 }
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace each response's `body` by a `status`, the `returned_code` and the record as text.
+def parse_responses(responses: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Replace each response's `body` by a `status`, the `returned_code` and `fields` as text.
 
     Only a well-formed JSON object under HTTP status 200 is an answer: "found" if it has a code,
     else "not_found". All else is an "error", which says nothing about the code that was asked.
@@ -37,11 +39,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     answer = F.col("_answer")
     status = F.when(answer.isNull(), ERROR).when(answer.cep.isNull(), NOT_FOUND).otherwise(FOUND)
-    record = {
-        name: F.when(answer.cep.isNotNull(), F.col(f"_answer.{path}"))
-        for name, path in _FIELD_PATHS.items()
-    }
-    parsed = with_json_object(responses, "_answer", body, schemas.RESPONSE_BODY)
+    paths = {name: _FIELD_PATHS[name] for name in ("returned_code", *fields)}
+    is_hit = answer.cep.isNotNull()
+    record = {name: F.when(is_hit, F.col(f"_answer.{path}")) for name, path in paths.items()}
+    keys = {path.split(".")[0] for path in paths.values()}
+    schema = ", ".join(f"{key} {kind}" for key, kind in RESPONSE_BODY.items() if key in keys)
+    parsed = with_json_object(responses, "_answer", body, schema)
     return parsed.withColumns({"status": status, **record}).drop("_answer", "body")
 
 
@@ -52,4 +55,5 @@ def current_answers(parsed: DataFrame) -> DataFrame:
 
 def answered_codes(responses: DataFrame) -> DataFrame:
     """The distinct requested codes that got an answer, be it a hit or a miss."""
-    return parse_responses(responses).where(F.col("status") != ERROR).select("zipcode").distinct()
+    answers = parse_responses(responses, fields=()).where(F.col("status") != ERROR)
+    return answers.select("zipcode").distinct()

@@ -16,10 +16,12 @@ from cepmill.plans.run import Run, RunReport
 from cepmill.scratch import materialize
 from cepmill.skew.ranking import first_per_key
 from cepmill.sources.binding import (
+    BOUND_COLUMN,
     SCHEDULE_ORDER,
     SourceTables,
     bind_sources,
     codes_of_sources,
+    first_sources,
     scheduled_sources,
 )
 
@@ -55,15 +57,16 @@ def refresh_sources(
     owned = first_per_key(codes, ["zipcode"], ["turn"])
     report = run.store(enrich(dimension.unknown(owned), lookups))
 
-    held = codes.groupBy("bound_table", "code_column").agg(F.count("*").alias("distinct_codes"))
-    brought = report.outcomes.groupBy("table_origin", "code_column").agg(
+    held = codes.groupBy(*BOUND_COLUMN).agg(F.count("*").alias("distinct_codes"))
+    brought = report.outcomes.groupBy(*BOUND_COLUMN).agg(
         F.count_if(F.col("status") == FOUND).alias("new_addresses"),
         F.count_if(F.col("status") == NOT_FOUND).alias("new_invalid"),
     )
+    credited = first_sources(bound, order).select(*BOUND_COLUMN, *order).join(brought, BOUND_COLUMN)
     # Both have at most one row per column on offer.
     counted = (
-        bound.join(F.broadcast(held), ["bound_table", "code_column"], "left")
-        .join(F.broadcast(brought), ["table_origin", "code_column"], "left")
+        bound.join(F.broadcast(held), BOUND_COLUMN, "left")
+        .join(F.broadcast(credited), [*BOUND_COLUMN, *order], "left")
         .fillna(0, ["distinct_codes", "new_addresses", "new_invalid"])
     )
     return SourcesRun(report, counted)

@@ -7,6 +7,7 @@ from cepmill.functions.codes import CODE_LENGTH, is_well_formed, mentioned_codes
 from cepmill.operators.codes import code_counts, distinct_codes, with_code
 from cepmill.operators.resolve import rejected_codes
 from cepmill.skew.joins import LookupTable
+from cepmill.skew.limits import spread
 from cepmill.skew.ranking import top_per_key
 
 
@@ -22,7 +23,7 @@ def suggest_corrections(
     replacements = F.array(*(F.lit(str(digit)) for digit in range(10)), swapped_pair)
     kind = F.when(F.length("replacement") == 1, "substitution").otherwise("transposition")
     slips = (
-        rejected_codes(addresses, invalid)
+        spread(rejected_codes(addresses, invalid), "zipcode")
         .where(is_well_formed(code))
         .withColumn("pos", F.explode(F.sequence(F.lit(1), F.lit(CODE_LENGTH))))
         .withColumn("replacement", F.explode(replacements))

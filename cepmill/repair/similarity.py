@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cepmill.scratch import materialize
 from cepmill.skew.joins import LookupTable
-from cepmill.skew.limits import shuffle_partitions
+from cepmill.skew.limits import spread
 
 MAX_EDITS = 2
 
@@ -57,10 +57,9 @@ _KNOWN_CUTS = tuple(cut for cut in _TYPED_CUTS if cut.shift1 == cut.shift2 == 0)
 
 def similar_texts(typed: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
     """All pairs of a `typed_text` and a `known_text` with equal `on` and at most two `edits`."""
-    partitions = shuffle_partitions(typed.sparkSession)
 
     def start(rows: DataFrame, text: str) -> DataFrame:
-        texts = rows.select(*on, text).distinct().repartition(partitions, *on, text)
+        texts = spread(rows.select(*on, text).distinct(), *on, text)
         return materialize(texts.withColumns({"bucket": F.xxhash64(*on), "rest": F.col(text)}))
 
     candidates = _candidates(start(typed, "typed_text"), start(known, "known_text"), on)

@@ -40,10 +40,16 @@ REQUEST_BODY = (
     "tabela_origem string, ceps array<string>, "
     "tabela_bq struct<campo_cep string, projeto string, dataset string, nome_tabela string>"
 )
-RESPONSE_BODY = (
-    "cep string, logradouro string, complemento string, bairro string, "
-    "cidade struct<nome string>, estado struct<sigla string>, latitude string, longitude string"
-)
+RESPONSE_BODY = {
+    "cep": "string",
+    "logradouro": "string",
+    "complemento": "string",
+    "bairro": "string",
+    "cidade": "struct<nome string>",
+    "estado": "struct<sigla string>",
+    "latitude": "string",
+    "longitude": "string",
+}
 
 # Source tables, and the labels that the address matcher learns from.
 DELIVERIES = (

@@ -9,6 +9,8 @@ from cepmill.skew.limits import max_broadcast_bytes, max_group_rows, shuffle_par
 
 # Any key outside this many heaviest holds under 0.01% of the rows and is joined unsalted.
 _MAX_SALTED_KEYS = 10_000
+# Salts reach tasks by hash, so it takes several per task to fill the tasks evenly.
+_SALTS_PER_TASK = 8
 
 
 class LookupTable:
@@ -23,11 +25,11 @@ class LookupTable:
         self._keys = list(keys)
         self.rows, measured = materialize_with(rows, count=F.count("*"), size=F.sum(_bytes(rows)))
         self.row_count: int = measured["count"]
-        self._is_small = (measured["size"] or 0) <= max_broadcast_bytes(rows.sparkSession)
+        self.is_small = (measured["size"] or 0) <= max_broadcast_bytes(rows.sparkSession)
 
     def attach_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """`facts.join(table, keys, how)`, for how in inner, left, left_semi and left_anti."""
-        if self._is_small:
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), self._keys, how)
 
         if how in ("inner", "left_semi"):
@@ -45,13 +47,14 @@ class LookupTable:
     def _ways_to_split(self, facts: DataFrame) -> DataFrame:
         spark = facts.sparkSession
         needed = F.ceil(F.col("count") / max_group_rows(spark))
+        enough = F.lit(shuffle_partitions(spark) * _SALTS_PER_TASK)
         return (
             facts.groupBy(F.xxhash64(*self._keys).alias("_key_hash"))
             .count()
             .where(needed > 1)
             .orderBy(F.desc("count"), "_key_hash")
             .limit(_MAX_SALTED_KEYS)
-            .select("_key_hash", F.least(needed, F.lit(shuffle_partitions(spark))).alias("_ways"))
+            .select("_key_hash", F.least(needed, enough).alias("_ways"))
         )
 
     def _with_salt(self, rows: DataFrame, ways: DataFrame, salt: Column) -> DataFrame:

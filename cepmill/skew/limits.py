@@ -13,7 +13,7 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that is broadcast; none is if the session forbids broadcasts."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(128 * 2**20)))
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -26,6 +26,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to all tasks before a step that multiplies them or is costly per row.
+
+    Spark sizes tasks by their input, and would give a small input to a single one.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def has_hot_group(rows: DataFrame, keys: Sequence[str], row_count: int) -> bool:
     """Whether some key holds more rows than one task should take."""
     limit = max_group_rows(rows.sparkSession)

@@ -19,6 +19,8 @@ SourceTables = Mapping[str, DataFrame]
 
 # The columns that put the schedule in running order.
 SCHEDULE_ORDER = ("run_hour", "spec_id")
+# The columns that say which column of which table a source is bound to.
+BOUND_COLUMN = ["bound_table", "code_column"]
 
 
 def scheduled_sources(specs: DataFrame) -> DataFrame:
@@ -47,15 +49,19 @@ def bind_sources(sources: DataFrame, tables: SourceTables) -> DataFrame:
     return sources.withColumn("bound_table", bound).withColumn("refusal", refusal)
 
 
+def first_sources(bound: DataFrame, order: Sequence[str]) -> DataFrame:
+    """For each column that is read, the first source by `order` that names it."""
+    return first_per_key(bound.where(F.isnull("refusal")), BOUND_COLUMN, order)
+
+
 def codes_of_sources(bound: DataFrame, tables: SourceTables, order: Sequence[str]) -> DataFrame:
     """The distinct codes of every accepted column, each column read once.
 
     Rows have the `zipcode`, `bound_table` and `code_column`, and the `table_origin` and `turn` of
     the first source by `order` that names the column.
     """
-    accepted = bound.where(F.isnull("refusal"))
     # One row per column on offer at most, however many sources there are.
-    columns = first_per_key(accepted, ["bound_table", "code_column"], order).collect()
+    columns = first_sources(bound, order).collect()
     columns.sort(key=lambda source: [source[name] for name in order])
 
     def labels(turn: int, table: str, column: str, origin: str) -> dict[str, Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cepmill.scratch import materialize
-from cepmill.skew.ranking import Order, first_per_key
+from cepmill.skew.ranking import first_per_key
 from cepmill.sources.filesystem import Folder
 
 _COMMITS = "_commits"
@@ -218,16 +218,17 @@ class UpsertTable:
         return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
-def insert_if_absent(table: Table, rows: DataFrame, priority: Order = ()) -> int:
+def insert_if_absent(table: Table, rows: DataFrame, keys_are_unique: bool = False) -> int:
     """Insert the rows whose `zipcode` is new to the table, and return their number.
 
-    Stored rows never change and a null key is never stored. Of several rows with the same new
-    key, the first by `priority`, and then by its own values, is taken.
+    Stored rows never change and a null key is never stored. Of several rows with the same key the
+    smallest is taken; `keys_are_unique` saves the shuffle for that.
     """
     stored = table.read()
-    keyed = rows.where(F.isnotnull("zipcode"))
-    candidates = first_per_key(keyed, ["zipcode"], [*priority, *stored.columns])
-    return table.append(candidates.join(stored.select("zipcode").distinct(), "zipcode", "left_anti"))
+    keyed = rows.select(*stored.columns).where(F.isnotnull("zipcode"))
+    if not keys_are_unique:
+        keyed = first_per_key(keyed, ["zipcode"], stored.columns)
+    return table.append(keyed.join(stored.select("zipcode").distinct(), "zipcode", "left_anti"))
 
 
 def _new_version_name(number: int, kind: str, batch_id: int | None = None) -> str:

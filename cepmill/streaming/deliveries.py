@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cepmill.functions.instants import SECONDS_PER_HOUR, floor_instant
+from cepmill.functions.instants import SECONDS_PER_HOUR, floor_instant, utc_date
 from cepmill.operators.codes import with_code
 from cepmill.operators.resolve import STATUSES, CodeResolver
-from cepmill.scratch import materialize
+from cepmill.scratch import materialize_with
 from cepmill.sources.tables import ParquetTable, UpsertTable
 from cepmill.streaming.trigger import Trigger
 
@@ -18,7 +18,7 @@ def enriched_table(spark: SparkSession, path: str) -> ParquetTable:
     """The table that `start_enrichment` appends to."""
     schema = (
         "delivery_id bigint, zipcode string, status string, city string, state string, "
-        "latitude decimal(38,9), longitude decimal(38,9)"
+        "latitude decimal(38,9), longitude decimal(38,9), loaded_date date"
     )
     return ParquetTable(spark, path, schema)
 
@@ -30,16 +30,22 @@ def start_enrichment(
     invalid: DataFrame,
     table: ParquetTable,
 ) -> StreamingQuery:
-    """Append each delivery once, with its status and address, however late a copy of it comes."""
+    """Append each delivery once, with its status and address, however late a copy of it comes.
+
+    The table itself says what has been seen, so no state grows with the stream. A copy has its
+    original's `loaded_at`, so only the stored rows of the batch's own days are consulted.
+    """
     resolver = CodeResolver(addresses, invalid, _ATTACHED)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        # A stateful batch must be computed exactly once, even if it turns out to be a replay.
-        first_seen = materialize(with_code(batch, "postal_code").drop("postal_code"))
-        table.append(resolver.resolve(first_seen), batch_id)
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        arrived, measured = materialize_with(batch, days=F.collect_set("loaded_date"))
+        seen = table.read().where(F.col("loaded_date").isin(measured["days"]))
+        unseen = arrived.dropDuplicates(["delivery_id"]).join(seen, "delivery_id", "left_anti")
+        table.append(resolver.resolve(unseen))
 
-    unseen = deliveries.select("delivery_id", "postal_code").dropDuplicates(["delivery_id"])
-    return trigger.start(unseen, append)
+    loaded_date = utc_date(F.col("loaded_at")).alias("loaded_date")
+    coded = with_code(deliveries, "postal_code").select("delivery_id", "zipcode", loaded_date)
+    return trigger.start(coded, append)
 
 
 def hourly_quality_table(spark: SparkSession, path: str) -> UpsertTable:

@@ -54,8 +54,8 @@ def stream_enrich_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(
         start_enrichment, addresses=data["addresses"], invalid=data["invalid_codes"], table=table
     )
-    replay(data["deliveries"].select("delivery_id", "postal_code"), job)
-    return table.read()
+    replay(data["deliveries"].select("delivery_id", "postal_code", "loaded_at"), job)
+    return table.read().drop("loaded_date")
 
 
 def stream_hourly_code_quality(spark: SparkSession, data_dir: str) -> DataFrame:

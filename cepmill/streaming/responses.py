@@ -29,7 +29,7 @@ def start_lookup_state(responses: DataFrame, trigger: Trigger, table: UpsertTabl
     failed = F.col("status") == ERROR
     answer = F.when(~failed, F.struct(*RESPONSE_ORDER, "status", "returned_code"))
     states = (
-        parse_responses(responses)
+        parse_responses(responses, fields=())
         .groupBy("zipcode")
         .agg(
             F.max(answer).alias("latest"),
@@ -64,7 +64,7 @@ def start_error_bursts(
     Short bursts are stored too, since a late error may lengthen or join them; see `outages`.
     """
     errors = (
-        parse_responses(responses)
+        parse_responses(responses, fields=())
         .where(F.col("status") == ERROR)
         .select(
             "run_id",
