@@ -46,8 +46,8 @@ def city_centres(addresses: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     centres = points.groupBy(*_CITY).agg(
         *(F.avg(name).alias(centre) for name, centre in zip(COORDINATES, _CENTRE))
     )
-    allowed = F.col("least_km") * (1 + tolerance) + F.col("address_count") * _TOLERANCE_KM_PER_ADDRESS
-    is_final = F.col("total_km") <= allowed
+    leeway_km = F.col("address_count") * _TOLERANCE_KM_PER_ADDRESS
+    is_final = F.col("total_km") <= F.col("least_km") * (1 + tolerance) + leeway_km
 
     finished = []
     for _ in range(_MAX_PASSES):

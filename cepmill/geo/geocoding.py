@@ -106,9 +106,9 @@ def _same_street(records: DataFrame, places: DataFrame, least_similarity: float)
         "known_text",
     )
     pairs = streets.attach_to(similar_texts(seeking, streets.rows, ["area"]), "inner")
-    scored = pairs.withColumn("similarity", edit_similarity(F.col("typed_text"), F.col("known_text")))
+    similarity = edit_similarity(F.col("typed_text"), F.col("known_text"))
     closest = first_per_key(
-        scored.where(F.col("similarity") >= least_similarity),
+        pairs.withColumn("similarity", similarity).where(F.col("similarity") >= least_similarity),
         ["area", "typed_text"],
         ["edits", "match_rank", "matched_text"],
     )

@@ -21,7 +21,7 @@ from cepmill.geo.grid import (
     with_neighbours,
 )
 from cepmill.operators.codes import with_code
-from cepmill.operators.resolve import coded_deliveries, located_addresses
+from cepmill.operators.resolve import located_addresses
 from cepmill.schemas import COORDINATES, DROP_POINT
 from cepmill.scratch import materialize
 from cepmill.skew.joins import LookupTable
@@ -47,6 +47,7 @@ def nearest_sites(
 
     A seeker starts in the nine cells around it, and descends the grid by branch and bound: its
     reach shrinks to the distance of the `count`-th entry, and only subcells in reach are opened.
+    Seekers that come partitioned by their id are ranked without a further shuffle.
     """
     grid = Grid(*degrees_spanned(radius_m + SLACK_M))
     # Of the sites on one point, only the first few can be among anyone's nearest.
@@ -56,7 +57,7 @@ def nearest_sites(
         **grid.cell(),
         "reach": F.lit(chord_of(radius_m + SLACK_M)),
     }
-    seekers = spread(seekers, seeker_id).withColumns(start).select(seeker_id, *start)
+    seekers = seekers.withColumns(start).select(seeker_id, *start)
     probes = with_neighbours(seekers, itertools.product((-1, 0, 1), repeat=2))
 
     found = []
@@ -82,8 +83,12 @@ def nearest_sites(
 
 def locate_drops(deliveries: DataFrame, addresses: DataFrame, radius_m: float = 500) -> DataFrame:
     """The stored code nearest to each courier position, and whether it `agrees` with the typed."""
-    drops = coded_deliveries(deliveries.where(is_located(*DROP_POINT)), *DROP_POINT)
-    drops = drops.withColumnsRenamed(dict(zip(DROP_POINT, COORDINATES)))
+    drops = (
+        with_code(deliveries.where(is_located(*DROP_POINT)), "postal_code")
+        .select("delivery_id", "zipcode", *DROP_POINT)
+        .withColumnsRenamed(dict(zip(DROP_POINT, COORDINATES)))
+        .dropDuplicates(["delivery_id"])
+    )
     sites = located_addresses(addresses).withColumnRenamed("zipcode", "nearest_code")
     nearest = nearest_sites(drops, "delivery_id", sites, "nearest_code", radius_m)
     agrees = F.coalesce(F.col("nearest_code") == F.col("zipcode"), F.lit(False))
@@ -99,7 +104,8 @@ def closest_pickup_points(
     located = located_addresses(addresses)
     coded = with_code(pickup_points, "cep_number").select("point_id", "zipcode")
     sites = top_per_key(coded, ["zipcode"], ["point_id"], count).join(located, "zipcode")
-    return nearest_sites(located, "zipcode", sites, "point_id", radius_m, count).select(
+    seekers = spread(located, "zipcode")
+    return nearest_sites(seekers, "zipcode", sites, "point_id", radius_m, count).select(
         "zipcode",
         "point_id",
         F.col("rank").alias("point_rank"),

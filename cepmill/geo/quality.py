@@ -1,6 +1,6 @@
 """How good the stored coordinates are, and estimates for those that are missing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cepmill.functions.codes import is_well_formed
@@ -13,6 +13,7 @@ from cepmill.schemas import COORDINATES, DROP_POINT
 from cepmill.scratch import materialize
 from cepmill.skew.joins import LookupTable
 from cepmill.skew.medians import exact_medians
+from cepmill.skew.ranking import first_per_key
 
 _CITY = ("state", "city")
 _CENTRE = ("centre_latitude", "centre_longitude")
@@ -36,7 +37,9 @@ def find_disagreements(lookups: Lookups, limit_km: float = 1.0) -> DataFrame:
     )
 
 
-def measure_accuracy(deliveries: DataFrame, addresses: DataFrame, least_drops: int = 3) -> DataFrame:
+def measure_accuracy(
+    deliveries: DataFrame, addresses: DataFrame, least_drops: int = 3
+) -> DataFrame:
     """Per state and coordinate source, how far stored points lie from where couriers deliver.
 
     A code's true position is taken to be the median of its drops, if it has enough of them.
@@ -108,3 +111,40 @@ def estimate_missing_coordinates(addresses: DataFrame) -> DataFrame:
         .select("zipcode", "longest.*")
         .fillna({"donors": 0})
     )
+
+
+def mend_coordinates(addresses: DataFrame, within_km: float = 50) -> DataFrame:
+    """Undo the slips that put a full pair outside the country: "swapped" values or a "lost_point".
+
+    A lost decimal point may have stood after the first or the second digit. Of the readings that
+    lie in the country, the one nearest to the city's median point is taken, if it is that close.
+    """
+    named = addresses.where(is_filled(F.col("state")) & is_filled(F.col("city")))
+    centres = exact_medians(located_addresses(named, *_CITY), _CITY, COORDINATES)
+    centres = centres.drop("group_size").withColumnsRenamed(dict(zip(COORDINATES, _CENTRE)))
+
+    def with_point(name: str, whole_digits: int) -> Column:
+        size = F.abs(name)
+        shift = F.length(F.floor(size).cast("string")) - whole_digits
+        return F.col(name) / F.when(size > 180, F.pow(10, shift)).otherwise(1.0)
+
+    def reading(slip: str, latitude: Column, longitude: Column) -> Column:
+        return F.struct(F.lit(slip), latitude.cast("double"), longitude.cast("double"))
+
+    readings = F.array(
+        reading("swapped", F.col("longitude"), F.col("latitude")),
+        reading("lost_point", with_point("latitude", 1), with_point("longitude", 2)),
+        reading("lost_point", with_point("latitude", 2), with_point("longitude", 2)),
+    )
+    candidates = (
+        named.where(~is_located())
+        .select("zipcode", *_CITY, F.inline(readings).alias("slip", *COORDINATES))
+        .where(is_located())
+    )
+    measured = (
+        LookupTable(centres, *_CITY)
+        .attach_to(candidates, "inner")
+        .select("zipcode", "slip", *COORDINATES, distance_km(COORDINATES, _CENTRE).alias("city_km"))
+    )
+    close = measured.where(F.col("city_km") <= within_km)
+    return first_per_key(close, ["zipcode"], ["city_km", "slip"])

@@ -13,6 +13,7 @@ from cepmill.geo.quality import (
     find_disagreements,
     find_outliers,
     measure_accuracy,
+    mend_coordinates,
 )
 
 
@@ -31,6 +32,11 @@ def impute_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_missing_coordinates(DataSet(spark, data_dir)["addresses"])
 
 
+def mend_garbled_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover coordinates that were stored swapped or without their decimal point."""
+    return mend_coordinates(DataSet(spark, data_dir)["addresses"])
+
+
 def coordinate_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the codes that the geocoder and the directory put over a kilometre apart."""
     return find_disagreements(DataSet(spark, data_dir).lookups())

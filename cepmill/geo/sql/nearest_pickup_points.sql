@@ -1,7 +1,8 @@
 WITH sites AS (
     SELECT point_id, latitude, longitude
     FROM pickup_points
-    JOIN located_rows ON zipcode = lpad(regexp_replace(cep_number::VARCHAR, '[^0-9]', '', 'g'), 8, '0')
+    JOIN located_rows
+        ON zipcode = lpad(regexp_replace(cep_number::VARCHAR, '[^0-9]', '', 'g'), 8, '0')
     WHERE left(zipcode, 5) <> '00000'
 ), pairs AS (
     SELECT zipcode, point_id, 2 * 6371 * asin(sqrt(

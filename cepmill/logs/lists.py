@@ -39,7 +39,7 @@ def classify_listed_codes(
         .agg(F.count("*").alias("elements"), F.min(F.struct(*REQUEST_ORDER)).alias("first"))
     )
     listings = materialize(CodeResolver(addresses, invalid).resolve(listings))
-    first_listings = (
+    needed = (
         listings.where(F.col("status") == PENDING)
         .groupBy("zipcode")
         .agg(F.min_by("table_origin", "first").alias("table_origin"), F.lit(True).alias("needed"))
@@ -49,7 +49,7 @@ def classify_listed_codes(
         return F.sum(F.when(F.col("status").isin(*statuses), F.col("elements")).otherwise(0))
 
     return (
-        listings.unionByName(first_listings, allowMissingColumns=True)
+        listings.unionByName(needed, allowMissingColumns=True)
         .groupBy("table_origin")
         .agg(
             F.sum("elements").alias("elements"),

@@ -1,4 +1,4 @@
-"""Training a logistic regression on the train split, scoring every row and judging the result."""
+"""Training a logistic regression on the train split, scoring all rows and measuring the result."""
 
 import logging
 from collections.abc import Sequence
@@ -55,12 +55,7 @@ def train_and_score(
     if 0 < train["positives"] < train["rows"]:
         hasher = FeatureHasher(numFeatures=2**hash_bits, inputCols=features, outputCol="features")
         hashed = hasher.transform(examples)
-        learner = LogisticRegression(regParam=ridge / train["rows"], standardization=False, tol=1e-4)
-        fitted = learner.fit(hashed.where(is_train).withColumn("label", F.col(label).cast("double")))
-        # Unlike the fitted model, the saved one has no training summary to be sent to executors.
-        path = new_folder(examples.sparkSession, f"model_of_{label}")
-        fitted.save(path)
-        model = LogisticRegressionModel.load(path)
+        model = _fit(hashed.where(is_train), label, ridge / train["rows"])
         # Nine decimals hide the order in which tasks happened to add up the gradients.
         score = F.round(vector_to_array("probability")[1], 9)
         scored = model.transform(hashed).select(*examples.columns, score.alias("score"))
@@ -88,3 +83,11 @@ def evaluate(scored: DataFrame, label: str) -> Quality:
     area = well_ordered / (positives * negatives) if positives and negatives else None
     accuracy = correct / (positives + negatives) if histogram else None
     return Quality(positives, negatives, area, accuracy)
+
+
+def _fit(rows: DataFrame, label: str, penalty: float) -> LogisticRegressionModel:
+    """Fit and save a model. The saved one has no training summary to be sent to executors."""
+    learner = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
+    path = new_folder(rows.sparkSession, f"model_of_{label}")
+    learner.fit(rows.withColumn("label", F.col(label).cast("double"))).save(path)
+    return LogisticRegressionModel.load(path)

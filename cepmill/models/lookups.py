@@ -56,7 +56,8 @@ def score_geocoder_hits(addresses: DataFrame, directory: DataFrame) -> Scored:
 
     Map coverage differs by place and by kind of street, so those are the evidence.
     """
-    stored = addresses.select("zipcode", *ADDRESS_TEXT, F.col("openstreetmap_flag").alias("geocoded"))
+    label = F.col("openstreetmap_flag").alias("geocoded")
+    stored = addresses.select("zipcode", *ADDRESS_TEXT, label)
     new = directory_records(directory).join(addresses, "zipcode", "left_anti")
     new = new.select("zipcode", *(null_if_token(F.col(name)).alias(name) for name in ADDRESS_TEXT))
 

@@ -28,7 +28,8 @@ def directory_records(directory: DataFrame) -> DataFrame:
 def best_places(gazetteer: DataFrame) -> DataFrame:
     """Per `query_text`, its best candidate: `match_rank`, `hit_latitude` and `hit_longitude`."""
     coordinates = [F.min_by(name, "match_rank").alias(f"hit_{name}") for name in COORDINATES]
-    return gazetteer.groupBy("query_text").agg(F.min("match_rank").alias("match_rank"), *coordinates)
+    best_rank = F.min("match_rank").alias("match_rank")
+    return gazetteer.groupBy("query_text").agg(best_rank, *coordinates)
 
 
 def with_query_text(records: DataFrame) -> DataFrame:

@@ -79,10 +79,24 @@ def listed_codes(requests: DataFrame) -> DataFrame:
     return list_requests(requests).select(*REQUEST_ORDER, "table_origin", element)
 
 
+def first_listings(requests: DataFrame) -> DataFrame:
+    """Each listed value as a `zipcode`, with its number of `listings` and its earliest request."""
+    return (
+        listed_codes(requests)
+        .groupBy(F.col("raw_code").alias("zipcode"))
+        .agg(
+            F.count("*").alias("listings"),
+            F.min(F.struct(*REQUEST_ORDER, "table_origin")).alias("earliest"),
+        )
+        .select("zipcode", "listings", "earliest.*")
+    )
+
+
 def _as_written(elements: Column, body: Column) -> Column:
     """Take the quotes off floats again in elements that are themselves arrays or objects."""
-    unquoted = F.from_json(body, "ceps array<string>").ceps
-    merged = F.zip_with(
-        elements, unquoted, lambda text, plain: F.when(plain.rlike(r"^[\[{]"), plain).otherwise(text)
-    )
+
+    def choose(quoted: Column, plain: Column) -> Column:
+        return F.when(plain.rlike(r"^[\[{]"), plain).otherwise(quoted)
+
+    merged = F.zip_with(elements, F.from_json(body, "ceps array<string>").ceps, choose)
     return F.when(may_hold_floats(body), merged).otherwise(elements)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cepmill.dimension import Dimension
 from cepmill.functions.instants import Clock, system_clock
 from cepmill.operators.enrich import Lookups, enrich
-from cepmill.operators.requests import REQUEST_ORDER, table_requests
+from cepmill.operators.requests import REQUEST_ORDER, first_listings, table_requests
 from cepmill.operators.responses import FOUND, NOT_FOUND
 from cepmill.plans.run import Run, RunReport
 from cepmill.scratch import materialize
@@ -100,11 +100,35 @@ def refresh_requested_tables(
     clock: Clock = system_clock,
 ) -> SourcesRun:
     """Carry out table requests. A source runs once, at its first request, and counts `requests`."""
+    sources = _requested_sources(requests)
+    return refresh_sources(sources, REQUEST_ORDER, tables, lookups, dimension, clock)
+
+
+def refresh_requests(
+    requests: DataFrame,
+    tables: SourceTables,
+    lookups: Lookups,
+    dimension: Dimension,
+    clock: Clock = system_clock,
+) -> RunReport:
+    """Carry out raw requests of both kinds, with the result of serving them as they came in."""
+    run = Run(dimension, clock)
+    bound = materialize(bind_sources(_requested_sources(requests), tables))
+    # One row per column on offer at most.
+    arrivals = first_sources(bound, REQUEST_ORDER).select(*BOUND_COLUMN, *REQUEST_ORDER)
+    named = dimension.unknown(codes_of_sources(bound, tables, REQUEST_ORDER))
+    named = named.join(F.broadcast(arrivals), BOUND_COLUMN)
+
+    columns = ("zipcode", "table_origin", *REQUEST_ORDER)
+    asked = named.select(*columns).unionByName(first_listings(requests).select(*columns))
+    return run.store(enrich(first_per_key(asked, ["zipcode"], REQUEST_ORDER), lookups))
+
+
+def _requested_sources(requests: DataFrame) -> DataFrame:
     first_request = F.min(F.struct(*REQUEST_ORDER, "table_name"))
-    sources = (
+    return (
         table_requests(requests)
         .groupBy("table_origin", "code_column")
         .agg(F.count("*").alias("requests"), first_request.alias("first"))
         .select("table_origin", "code_column", "requests", "first.*")
     )
-    return refresh_sources(sources, REQUEST_ORDER, tables, lookups, dimension, clock)

@@ -12,7 +12,7 @@ from cepmill.dimension import Dimension, side_by_side
 from cepmill.operators.batches import BATCH_SIZE
 from cepmill.operators.codes import DAILY_QUOTA, find_pending
 from cepmill.plans.answers import refresh_responses
-from cepmill.plans.many_sources import refresh_requested_tables, refresh_schedule
+from cepmill.plans.many_sources import refresh_requested_tables, refresh_requests, refresh_schedule
 from cepmill.plans.refresh import (
     dispatch_batches,
     refresh_lists,
@@ -88,7 +88,11 @@ def refresh_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: fail a refresh between its two writes, and restart it an hour later."""
+    """A recovery drill: fail a refresh between its two writes, then run it twice more.
+
+    The restart, an hour later, knows only what is stored and finishes the work. The run after it
+    finds nothing left to do. Returns the rows that all attempts together added.
+    """
     data = DataSet(spark, data_dir)
     path = data.output("dimension")
     inputs = (*_source(data, "deliveries"), data.lookups())
@@ -98,9 +102,13 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         faulty = replace(dimension, invalid=_Unwritable(dimension.invalid))
         refresh_table(*inputs, faulty, as_of_clock)
 
-    reopened = Dimension.in_folder(spark, path)
-    refresh_table(*inputs, reopened, lambda: AS_OF.replace(microsecond=0) + timedelta(hours=1))
-    return added_rows(reopened)
+    def restart(hours_later: int) -> None:
+        now = AS_OF.replace(microsecond=0) + timedelta(hours=hours_later)
+        refresh_table(*inputs, Dimension.in_folder(spark, path), lambda: now)
+
+    restart(hours_later=1)
+    restart(hours_later=2)
+    return added_rows(dimension)
 
 
 def run_table_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +122,15 @@ def run_table_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.sources.select("table_origin", "code_column", "requests", accepted, *counts)
 
 
+def refresh_from_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the whole request log, tables and lists in order of arrival; return the added rows."""
+    data = DataSet(spark, data_dir)
+    requests, tables = data["lookup_requests"], data.source_tables()
+    dimension = data.copy_of_dimension()
+    refresh_requests(requests, tables, data.lookups(), dimension, as_of_clock)
+    return added_rows(dimension)
+
+
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort raw requests into table requests, list requests and those turned away."""
     data = DataSet(spark, data_dir)

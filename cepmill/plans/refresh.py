@@ -11,7 +11,7 @@ from cepmill.functions.instants import Clock, system_clock
 from cepmill.operators.batches import BATCH_SIZE, batch_codes
 from cepmill.operators.codes import DAILY_QUOTA
 from cepmill.operators.enrich import Lookups, enrich
-from cepmill.operators.requests import REQUEST_ORDER, listed_codes
+from cepmill.operators.requests import first_listings
 from cepmill.plans.run import Run, RunReport
 from cepmill.scratch import materialize, materialize_with
 from cepmill.sources.files import read_request_lines, write_request_lines
@@ -59,15 +59,7 @@ def refresh_lists(
     to the earliest request that lists it. The report's total counts every element.
     """
     run = Run(dimension, clock)
-    codes = (
-        listed_codes(requests)
-        .groupBy(F.col("raw_code").alias("zipcode"))
-        .agg(
-            F.min_by("table_origin", F.struct(*REQUEST_ORDER)).alias("table_origin"),
-            F.count("*").alias("listings"),
-        )
-    )
-    return run.store(enrich(codes, lookups), total_codes=F.sum("listings"))
+    return run.store(enrich(first_listings(requests), lookups), total_codes=F.sum("listings"))
 
 
 def dispatch_batches(

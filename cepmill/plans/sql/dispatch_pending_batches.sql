@@ -5,7 +5,8 @@ WITH pending AS (
     FROM account_rows ANTI JOIN seen_codes USING (zipcode)
     WHERE zipcode IS NOT NULL
 ), batched AS (
-    SELECT *, (row_number() OVER (PARTITION BY table_origin ORDER BY zipcode) - 1) // 100 AS batch_id
+    SELECT
+        *, (row_number() OVER (PARTITION BY table_origin ORDER BY zipcode) - 1) // 100 AS batch_id
     FROM pending
 )
 SELECT

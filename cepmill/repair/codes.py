@@ -27,7 +27,7 @@ def suggest_corrections(
         .where(is_well_formed(code))
         .withColumn("pos", F.explode(F.sequence(F.lit(1), F.lit(CODE_LENGTH))))
         .withColumn("replacement", F.explode(replacements))
-        .select(code, F.overlay(code, "replacement", pos).alias("candidate"), kind.alias("edit_kind"))
+        .withColumns({"candidate": F.overlay(code, "replacement", pos), "edit_kind": kind})
         .where(F.col("candidate") != code)
     )
     stored = addresses.join(code_counts(source, column), "zipcode", "left").select(

@@ -5,8 +5,9 @@ close to it contains the other three unchanged, at nearly the same places. Hashi
 turns the search into an equi-join. This is the pigeonhole filter of Pass-Join (Li, Deng, Wang and
 Feng, VLDB 2011), with more blocks so that a common start such as "rua " is not enough to collide.
 
-Texts in one bucket differ only in what was cut out. A bucket that is still crowded is therefore
-split by the same method, applied to the cut-out parts.
+Texts in one bucket differ only in what was cut out, so a bucket that is still crowded is split by
+the same method, applied to the cut-out parts. Texts are compared only in buckets where that takes
+a bounded number of comparisons per text.
 """
 
 import functools
@@ -59,7 +60,7 @@ def similar_texts(typed: DataFrame, known: DataFrame, on: Sequence[str]) -> Data
     """All pairs of a `typed_text` and a `known_text` with equal `on` and at most two `edits`."""
 
     def start(rows: DataFrame, text: str) -> DataFrame:
-        texts = spread(rows.select(*on, text).distinct(), *on, text)
+        texts = rows.select(*on, text).distinct()
         return materialize(texts.withColumns({"bucket": F.xxhash64(*on), "rest": F.col(text)}))
 
     candidates = _candidates(start(typed, "typed_text"), start(known, "known_text"), on)
@@ -75,22 +76,24 @@ def similar_texts(typed: DataFrame, known: DataFrame, on: Sequence[str]) -> Data
 def _candidates(typed: DataFrame, known: DataFrame, on: Sequence[str]) -> Iterator[DataFrame]:
     """Each pass leaves about two fifths of a text, so there are few passes even at worst."""
     while True:
-        typed, known = _signatures(typed, _TYPED_CUTS), _signatures(known, _KNOWN_CUTS)
         buckets = LookupTable(_shared_buckets(typed, known), "bucket")
         typed, known = buckets.attach_to(typed, "inner"), buckets.attach_to(known, "inner")
         yield _pair_up(typed.where(~F.col("crowded")), known.where(~F.col("crowded")), on)
         if buckets.rows.where("crowded").isEmpty():
             return
-        typed, known = (
-            materialize(side.where("crowded").drop("crowded", "typed_tiles", "known_tiles"))
-            for side in (typed, known)
-        )
+        typed = _signatures(_crowded(typed, "typed_text"), _TYPED_CUTS)
+        known = _signatures(_crowded(known, "known_text"), _KNOWN_CUTS)
+
+
+def _crowded(rows: DataFrame, text: str) -> DataFrame:
+    crowded = rows.where("crowded").drop("crowded", "typed_tiles", "known_tiles")
+    return materialize(spread(crowded, "bucket", text))
 
 
 def _signatures(rows: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
     """One row per cut, with the kept text hashed into `bucket` and the cut-out text as `rest`."""
-    rest = F.col("rest")
-    known_length = F.length(rest) - F.col("shift2")
+    rest, length = F.col("rest"), F.col("length")
+    known_length = length - F.col("shift2")
 
     def border(block: str) -> Column:
         return (F.col(block) * known_length / _BLOCKS).cast("int")
@@ -100,17 +103,18 @@ def _signatures(rows: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
 
     start1, end1 = border("start1"), border("end1") + F.col("shift1")
     start2, end2 = border("start2") + F.col("shift1"), border("end2") + F.col("shift2")
-    kept = between(F.lit(0), start1), between(end1, start2), between(end2, F.length(rest))
+    kept = between(F.lit(0), start1), between(end1, start2), between(end2, length)
     signature = {
         "bucket": F.xxhash64("bucket", known_length, "start1", "end2", *kept),
         "rest": F.concat(between(start1, end1), between(start2, end2)),
     }
     every_cut = F.expr("array({})".format(", ".join(f"struct{tuple(cut)}" for cut in cuts)))
     return (
-        rows.select("*", F.inline(every_cut).alias(*_Cut._fields))
+        rows.withColumn("length", F.length(rest))
+        .select("*", F.inline(every_cut).alias(*_Cut._fields))
         .where((known_length >= 0) & (start1 <= end1) & (start2 <= end2))
         .withColumns(signature)
-        .drop(*_Cut._fields)
+        .drop("length", *_Cut._fields)
     )
 
 
@@ -147,5 +151,6 @@ def _pair_up(typed: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame
         )
 
     # Spark's size estimates ignore the explode, so it must not be left to pick a broadcast.
+    keys = ["bucket", "typed_tile", "known_tile", *on]
     known = tiled(known, "known", "typed").hint("merge")
-    return tiled(typed, "typed", "known").join(known, ["bucket", "typed_tile", "known_tile", *on])
+    return spread(tiled(typed, "typed", "known"), *keys).join(known, keys)

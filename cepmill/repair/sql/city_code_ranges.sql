@@ -1,8 +1,10 @@
 WITH placed AS (
     SELECT
         zipcode,
-        trim(regexp_replace(strip_accents(lower(state)), '[[:space:]]+', ' ', 'g'), ' ') AS state_key,
-        trim(regexp_replace(strip_accents(lower(city)), '[[:space:]]+', ' ', 'g'), ' ') AS city_key
+        trim(regexp_replace(strip_accents(lower(state)), '[[:space:]]+', ' ', 'g'), ' ')
+            AS state_key,
+        trim(regexp_replace(strip_accents(lower(city)), '[[:space:]]+', ' ', 'g'), ' ')
+            AS city_key
     FROM addresses
     WHERE zipcode SIMILAR TO '[0-9]{8}' AND state_key <> '' AND city_key <> ''
 ), marked AS (

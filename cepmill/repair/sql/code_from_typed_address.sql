@@ -27,7 +27,8 @@ WITH texts AS (
 )
 SELECT
     account_id, zipcode,
-    (row_number() OVER (PARTITION BY account_id ORDER BY edits, zipcode))::INTEGER AS candidate_rank,
+    (row_number() OVER (PARTITION BY account_id ORDER BY edits, zipcode))::INTEGER
+        AS candidate_rank,
     edits
 FROM measured
 WHERE edits <= 2

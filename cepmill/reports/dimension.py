@@ -7,7 +7,9 @@ from cepmill.functions.codes import is_well_formed
 from cepmill.functions.coordinates import is_located
 from cepmill.functions.instants import LOCAL_ZONE, ingestion_instant, local_date
 from cepmill.functions.text import is_filled
+from cepmill.operators.enrich import clean_record, directory_records
 from cepmill.reports.rollups import roll_up
+from cepmill.schemas import ADDRESS_TEXT
 from cepmill.skew.ranking import top_per_key
 
 
@@ -85,6 +87,22 @@ def find_violations(addresses: DataFrame, invalid: DataFrame) -> DataFrame:
     )
 
 
+def find_stale_fields(addresses: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each stored text `field` that the directory now gives differently, with both values."""
+
+    def texts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("zipcode", F.array(*ADDRESS_TEXT).alias(name))
+
+    current = texts(clean_record(directory_records(directory)), "current_value")
+    return (
+        texts(addresses, "stored_value")
+        .join(current, "zipcode")
+        .withColumn("field", F.lit(list(ADDRESS_TEXT)))
+        .select("zipcode", F.inline(F.arrays_zip("field", "stored_value", "current_value")))
+        .where(~F.col("stored_value").eqNullSafe(F.col("current_value")))
+    )
+
+
 def measure_completeness(addresses: DataFrame) -> DataFrame:
     """How many addresses have a street, district, coordinates and a geocoder hit, by place."""
     counted = roll_up(

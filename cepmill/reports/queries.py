@@ -6,12 +6,18 @@ from cepmill.dataset import DataSet
 from cepmill.reports.deliveries import count_by_place, find_spikes, measure_lag
 from cepmill.reports.dimension import (
     daily_growth,
+    find_stale_fields,
     find_violations,
     invalid_codes_per_month,
     measure_completeness,
     stratified_sample,
 )
-from cepmill.reports.sources import measure_coverage, profile_shapes, rank_invalid_codes
+from cepmill.reports.sources import (
+    count_unreachable,
+    measure_coverage,
+    profile_shapes,
+    rank_invalid_codes,
+)
 
 
 def source_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +37,12 @@ def top_invalid_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_invalid_codes(data.raw_codes(), data["addresses"], data["invalid_codes"])
 
 
+def unreachable_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the pending codes that a refresh with a leading cap and full batches never reaches."""
+    data = DataSet(spark, data_dir)
+    return count_unreachable(data.raw_codes(), data["addresses"], data["invalid_codes"])
+
+
 def invalid_codes_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which source tables bring invalid codes, month by month."""
     return invalid_codes_per_month(DataSet(spark, data_dir)["invalid_codes"])
@@ -48,6 +60,12 @@ def dimension_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_violations(data["addresses"], data["invalid_codes"])
 
 
+def stale_address_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored fields that the directory has changed since, as inserts never update them."""
+    data = DataSet(spark, data_dir)
+    return find_stale_fields(data["addresses"], data["postal_directory"])
+
+
 def dimension_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how complete the addresses are per city, per state and overall."""
     return measure_completeness(DataSet(spark, data_dir)["addresses"])

@@ -10,7 +10,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cepmill.operators.codes import code_counts
+from cepmill.operators.batches import BATCH_SIZE
+from cepmill.operators.codes import DAILY_QUOTA, code_counts, exclude_known, number_codes
 from cepmill.operators.resolve import CodeResolver, rejected_codes
 from cepmill.scratch import materialize
 from cepmill.skew.ranking import top_per_key
@@ -65,6 +66,37 @@ def rank_invalid_codes(
     )
 
 
+def count_unreachable(
+    raw_codes: Mapping[str, DataFrame],
+    addresses: DataFrame,
+    invalid: DataFrame,
+    cap: int = DAILY_QUOTA,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """Per source, the `fate` of its pending codes under `refresh_table_in_batches`.
+
+    They are "looked_up", or never reached however often it runs: "beyond_cap" if the source has
+    `cap` smaller codes, and "short_batch" if they don't fill a batch.
+    """
+    codes = _codes_per_source(raw_codes).where(F.isnotnull("zipcode"))
+    codes = number_codes(materialize(codes), ["source_name"], "among_all")
+    pending = materialize(exclude_known(codes, addresses, invalid))
+
+    within_cap = F.col("among_all") < cap
+    batch = Window.partitionBy("source_name", F.floor(F.col("position") / batch_size))
+    fate = (
+        F.when(~within_cap, "beyond_cap")
+        .when(F.count_if(within_cap).over(batch) < batch_size, "short_batch")
+        .otherwise("looked_up")
+    )
+    return (
+        number_codes(pending, ["source_name"])
+        .withColumn("fate", fate)
+        .groupBy("source_name", "fate")
+        .agg(F.count("*").alias("codes"), F.sum("source_rows").alias("source_rows"))
+    )
+
+
 def _codes_per_source(raw_codes: Mapping[str, DataFrame]) -> DataFrame:
     return _per_source(raw_codes, lambda values: code_counts(values, "raw_code"))
 

@@ -26,10 +26,11 @@ _THETA_BITS = 14
 
 def sketch_days(source: DataFrame, column: str, time_column: str) -> DataFrame:
     """Per UTC `day`, the exact `source_rows` with a code and a HyperLogLog sketch of the codes."""
+    sketch = F.hll_sketch_agg("zipcode", _HLL_BITS)
     return (
         _coded(source, column)
         .groupBy(utc_date(F.col(time_column)).alias("day"), "_merge_group")
-        .agg(F.count("*").alias("source_rows"), F.hll_sketch_agg("zipcode", _HLL_BITS).alias("codes"))
+        .agg(F.count("*").alias("source_rows"), sketch.alias("codes"))
         .groupBy("day")
         .agg(F.sum("source_rows").alias("source_rows"), F.hll_union_agg("codes").alias("codes"))
     )
@@ -78,7 +79,8 @@ def estimate_overlaps(raw_codes: Mapping[str, DataFrame]) -> DataFrame:
     parts = [
         _coded(values, "raw_code")
         .groupBy("_merge_group")
-        .agg(F.theta_sketch_agg("zipcode", _THETA_BITS).alias("sketch"), F.lit(name).alias("source"))
+        .agg(F.theta_sketch_agg("zipcode", _THETA_BITS).alias("sketch"))
+        .withColumn("source", F.lit(name))
         for name, values in raw_codes.items()
     ]
 

@@ -16,6 +16,7 @@ _WORDS = tuple(f"word_{index}" for index in range(8))
 _FILTER = "blocks int, block int, " + ", ".join(f"{word} bigint" for word in _WORDS)
 # About 2.1 bytes per code, and one false positive in a thousand.
 _CODES_PER_BLOCK = 32
+_BLOCKS_PER_FILE = 100_000
 
 
 def write_filter(codes: DataFrame, path: str) -> None:
@@ -24,11 +25,12 @@ def write_filter(codes: DataFrame, path: str) -> None:
     blocks = max(1, math.ceil(measured["count"] / _CODES_PER_BLOCK))
     words = [F.bit_or(_bit(word)).alias(word) for word in _WORDS]
     filled = codes.groupBy(_block(blocks).alias("block")).agg(*words)
-    filled.withColumn("blocks", F.lit(blocks)).write.parquet(path)
+    files = math.ceil(blocks / _BLOCKS_PER_FILE)
+    filled.withColumn("blocks", F.lit(blocks)).repartition(files, "block").write.parquet(path)
 
 
 def with_maybe_known(codes: DataFrame, path: str) -> DataFrame:
-    """Add the answer of the filter at `path`. False means that the `zipcode` is surely not in it."""
+    """Add the answer of the filter at `path`. False means that the `zipcode` is surely new."""
     stored = codes.sparkSession.read.schema(_FILTER).parquet(path)
     header = stored.select("blocks").first()
     maybe_known = F.isnotnull(_WORDS[0])

@@ -40,7 +40,7 @@ def read_source_files(
     )
     # Spark judges a line by the columns that a query uses. Parsing once, in full, makes the split
     # into readable and unreadable lines the same for every later query.
-    lines = save(reader.load(path).select("*", F.col("_metadata.file_path").alias("_file")), "lines")
+    lines = save(reader.load(path).withColumn("_file", F.col("_metadata.file_path")), "lines")
     unreadable = F.isnotnull(_UNREADABLE)
     quarantined = lines.where(unreadable).select(F.col("_file").alias("file_path"), _UNREADABLE)
     quarantined.write.mode("append").parquet(quarantine)

@@ -41,8 +41,8 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve list requests as they arrive, and return the added rows."""
     data = DataSet(spark, data_dir)
-    dimension = data.copy_of_dimension()
-    job = partial(start_list_refresh, lookups=data.lookups(), dimension=dimension, clock=as_of_clock)
+    lookups, dimension = data.lookups(), data.copy_of_dimension()
+    job = partial(start_list_refresh, lookups=lookups, dimension=dimension, clock=as_of_clock)
     replay(data["lookup_requests"], job)
     return added_rows(dimension)
 
@@ -51,9 +51,8 @@ def stream_enrich_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach addresses to deliveries as they arrive, and return the table written."""
     data = DataSet(spark, data_dir)
     table = enriched_table(spark, data.output("enriched"))
-    job = partial(
-        start_enrichment, addresses=data["addresses"], invalid=data["invalid_codes"], table=table
-    )
+    addresses, invalid = data["addresses"], data["invalid_codes"]
+    job = partial(start_enrichment, addresses=addresses, invalid=invalid, table=table)
     replay(data["deliveries"].select("delivery_id", "postal_code", "loaded_at"), job)
     return table.read().drop("loaded_date")
 
@@ -62,9 +61,8 @@ def stream_hourly_code_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the codes of arriving rows per hour and channel, and return the final counts."""
     data = DataSet(spark, data_dir)
     table = hourly_quality_table(spark, data.output("hourly_quality"))
-    job = partial(
-        start_hourly_quality, addresses=data["addresses"], invalid=data["invalid_codes"], table=table
-    )
+    addresses, invalid = data["addresses"], data["invalid_codes"]
+    job = partial(start_hourly_quality, addresses=addresses, invalid=invalid, table=table)
     replay(data["deliveries"].select("delivery_id", "postal_code", "channel", "created_at"), job)
     return table.read()
 

@@ -20,7 +20,9 @@ def lookup_state_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, schema, ["zipcode"])
 
 
-def start_lookup_state(responses: DataFrame, trigger: Trigger, table: UpsertTable) -> StreamingQuery:
+def start_lookup_state(
+    responses: DataFrame, trigger: Trigger, table: UpsertTable
+) -> StreamingQuery:
     """Keep each requested code's latest answer and its numbers of attempts and errors.
 
     The state is a maximum and two counts, so neither order nor batch boundaries affect it. A code

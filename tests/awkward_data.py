@@ -174,12 +174,12 @@ class _Maker(random.Random):
             miss = self.one("{}", '{"cep":null,"bairro":"Centro"}', '{"message":"slow down"}')
             return self.one(json.dumps(record), json.dumps(record), miss, self.choice(NOT_OBJECTS))
 
-        asked = [self.one(*[self.code()] * 9, self.choice(ODD_KEYS)) for _ in range(300)]
-        statuses = [200] * 7 + [429, 500, None]
-        return [
-            (number, self.one(1, 1, 2, 3, 4), code, self.choice(statuses), answer(code), self.instant())
-            for number, code in enumerate(asked)
-        ]
+        def row(number: int) -> tuple:
+            code = self.one(*[self.code()] * 9, self.choice(ODD_KEYS))
+            run, status = self.one(1, 1, 2, 3, 4), self.one(*[200] * 7, 429, 500, None)
+            return number, run, code, status, answer(code), self.instant()
+
+        return [row(number) for number in range(300)]
 
     def gazetteer(self) -> list:
         places = {}

@@ -73,7 +73,8 @@ def test_list_elements_keep_their_spelling(spark):
 
 def test_a_very_long_list_is_read_in_full(spark):
     requests = requests_of(spark, {"ceps": ["01310100", 5] * 50_000 + [2.5]})
-    assert tuple(listed_codes(requests).agg(F.count("*"), F.max("pos")).first()) == (100_001, 100_000)
+    totals = listed_codes(requests).agg(F.count("*"), F.max_by("raw_code", "pos"))
+    assert tuple(totals.first()) == (100_001, "2.5")
 
 
 def test_each_route_gets_a_folder_and_rejects_keep_their_body(spark, tmp_path):

@@ -20,13 +20,15 @@ from cepmill.functions.streets import parse_house_number, parse_street_range, sp
 from cepmill.functions.text import fold, geocode_query
 from tests.support import column_of, frame, session_settings
 
+LATIN_AND_MORE = st.characters(max_codepoint=0x36F) | st.sampled_from("Ếẫ Йё")
+
 
 def apply(spark, function, inputs, input_type="string") -> dict:
     rows = column_of(spark, f"value {input_type}", *inputs)
     return dict(rows.select("value", function(F.col("value"))).collect())
 
 
-@given(st.lists(st.text(st.characters(max_codepoint=0x36F) | st.sampled_from("Ếẫ Йё")), min_size=40))
+@given(st.lists(st.text(LATIN_AND_MORE), min_size=40))
 def test_folding_agrees_with_unicode_decomposition(spark, texts):
     def expected(text: str) -> str:
         decomposed = unicodedata.normalize("NFD", text.lower())

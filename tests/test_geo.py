@@ -128,7 +128,7 @@ def test_centres_of_awkward_cities_are_near_optimal(spark):
         "one stray": [(-10.0, -50.0)] * 99 + [(6.0, -28.0)],
         "corners": [(-34.0, -74.0), (-34.0, -28.0), (6.0, -74.0), (6.0, -28.0), (6.0, -29.0)],
         "line": [(-10.0, -50.0 + n**2 / 100) for n in range(21)],
-        "town and strays": cloud(seeded, 80, (-23.0, -46.0), 900) + cloud(seeded, 9, (-9, -50), 9e5),
+        "strays": cloud(seeded, 80, (-23.0, -46.0), 900) + cloud(seeded, 9, (-9, -50), 9e5),
     }
     names, points = zip(*((name, point) for name, points in cities.items() for point in points))
     centres = city_centres(addresses_at(spark, points, names)).collect()
@@ -138,7 +138,8 @@ def test_centres_of_awkward_cities_are_near_optimal(spark):
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_centres_of_stored_cities_are_near_optimal(spark, request, folder):
     folder, cities = request.getfixturevalue(folder), defaultdict(list)
-    for state, city, *point in facts("SELECT state, city, latitude, longitude FROM located_rows", folder):
+    located = facts("SELECT state, city, latitude, longitude FROM located_rows", folder)
+    for state, city, *point in located:
         if state and city:
             cities[state, city].append(tuple(point))
     check_centres(city_centre_points(spark, folder).collect(), cities)

@@ -16,7 +16,8 @@ from tests.support import facts, frame, values
 def check_against_all_pairs(spark, typed_texts, known_texts) -> None:
     typed = frame(spark, "city int, typed_text string", typed_texts).distinct()
     known = frame(spark, "city int, known_text string", known_texts).distinct()
-    every_pair = typed.join(known, "city").withColumn("edits", F.levenshtein("typed_text", "known_text"))
+    edits = F.levenshtein("typed_text", "known_text")
+    every_pair = typed.join(known, "city").withColumn("edits", edits)
     found = similarity.similar_texts(typed, known, ["city"])
     assert values(found, *every_pair.columns) == values(every_pair.where("edits <= 2"), "*")
 
@@ -88,7 +89,8 @@ def test_free_text_matching_recovers_places_whose_text_was_spoilt(spark, data_di
 def test_links_are_followed_to_their_end_or_found_circular(spark, chain_length):
     seeded = random.Random(0)
     links = {f"chain{n}": f"chain{n + 1}" for n in range(chain_length)}
-    links |= {f"web{n}": f"web{(n + seeded.randrange(1, 99)) % 104}" for n in range(chain_length // 3)}
+    for n in range(chain_length // 3):
+        links[f"web{n}"] = f"web{(n + seeded.randrange(1, 99)) % 104}"
     links |= {"a": "b", "b": "a", "tail": "a"}
 
     def walk(code: str) -> tuple:

@@ -28,7 +28,7 @@ def check_classifier(rows, score: str, truth: list[tuple], least_area: float | N
 
 @pytest.fixture(params=["large", "awkward"])
 def data(request, tables_root, awkward_dir) -> tuple[str, bool]:
-    """A folder, and whether it has enough real signal to judge a model by."""
+    """A folder, and whether it has enough real signal to measure a model by."""
     return (str(tables_root / "sf0.1"), True) if request.param == "large" else (awkward_dir, False)
 
 
@@ -82,7 +82,7 @@ def test_flipping_test_verdicts_changes_no_score(spark, data_dir):
 
 def test_relabelling_test_codes_changes_no_risk(spark, data_dir):
     data = DataSet(spark, data_dir)
-    addresses, invalid = data["addresses"].select("zipcode"), data["invalid_codes"].select("zipcode")
+    addresses, invalid = (data[name].select("zipcode") for name in ("addresses", "invalid_codes"))
     held_out = F.col("zipcode").cast("int") % 7 == 0
     relabelled = addresses.where(~held_out), invalid.union(addresses.where(held_out))
     before, after = (

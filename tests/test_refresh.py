@@ -34,7 +34,8 @@ def source(spark):
 
 
 def stored_codes(dimension) -> tuple[list, list]:
-    return values(dimension.addresses.read(), "zipcode"), values(dimension.invalid.read(), "zipcode")
+    addresses, invalid = dimension.addresses.read(), dimension.invalid.read()
+    return values(addresses, "zipcode"), values(invalid, "zipcode")
 
 
 def added(report) -> tuple[int, int]:
@@ -43,8 +44,8 @@ def added(report) -> tuple[int, int]:
 
 def test_a_first_load_stores_addresses_and_a_second_adds_nothing(source, lookups, dimension):
     report = refresh_table(source, "cep", "p.d.t", lookups, dimension, as_of_clock)
-    addresses = dimension.addresses.read()
-    assert values(addresses, "zipcode", "street", "latitude", "longitude", "openstreetmap_flag") == [
+    columns = ("zipcode", "street", "latitude", "longitude", "openstreetmap_flag")
+    assert values(dimension.addresses.read(), *columns) == [
         ("01310100", "Rua D'Ávila", Decimal("-23.56"), Decimal("-46.65"), True),
         ("20040020", None, None, Decimal("-43.17"), True),
         ("30130010", None, None, Decimal("-43.900000001"), False),
@@ -141,7 +142,8 @@ def test_a_schedule_reports_what_it_refuses(spark, source, lookups, dimension, c
 def test_a_source_that_is_scheduled_twice_is_credited_once(spark, source, lookups, dimension):
     specs = frame(spark, schemas.SOURCE_SPECS, [(n, "cep", "p", "d", "t", n) for n in (1, 2)])
     run = refresh_schedule(specs, {"t": source}, lookups, dimension)
-    assert values(run.sources, "spec_id", "distinct_codes", "new_addresses") == [(1, 4, 3), (2, 4, 0)]
+    counts = values(run.sources, "spec_id", "distinct_codes", "new_addresses")
+    assert counts == [(1, 4, 3), (2, 4, 0)]
 
 
 def test_requests_for_unknown_tables_only_add_nothing(spark, lookups, dimension):

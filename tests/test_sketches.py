@@ -27,7 +27,9 @@ def codes_between(spark, start: int, end: int, name: str = "raw_code"):
 def test_distinct_codes_per_period(spark, folder):
     exact = facts(
         """
-        SELECT unnest(['day', 'month', 'total']), unnest([day, date_trunc('month', day)::DATE, NULL]),
+        SELECT
+            unnest(['day', 'month', 'total']),
+            unnest([day, date_trunc('month', day)::DATE, NULL]),
             zipcode
         FROM (SELECT timezone('UTC', loaded_at)::DATE AS day, zipcode FROM delivery_rows)
         WHERE zipcode IS NOT NULL
@@ -50,24 +52,22 @@ def check_frequent(reported, counts: dict) -> None:
 
 
 def test_frequent_codes(spark, folder):
-    counts = facts("SELECT zipcode, count(*) FROM delivery_rows WHERE zipcode > '' GROUP BY 1", folder)
-    check_frequent(queries.approx_frequent_codes(spark, folder).collect(), dict(counts))
+    counts = "SELECT zipcode, count(*) FROM delivery_rows WHERE zipcode > '' GROUP BY 1"
+    reported = queries.approx_frequent_codes(spark, folder).collect()
+    check_frequent(reported, dict(facts(counts, folder)))
 
 
 def test_frequent_codes_among_more_codes_than_the_sketch_tracks(spark):
     number = F.col("id")
     code = F.when(number % 1000 < 3, number % 1000).when(number % 2500 == 4, 4).otherwise(number)
     source = spark.range(300_000).select((code + 10**7).alias("cep"))
-    counts = Counter({"10000000": 300, "10000001": 300, "10000002": 300})
-    reported = frequent_codes(source, "cep").collect()
-    assert {row.zipcode for row in reported} == set(counts)
-    assert all(0 <= row.estimated_rows - 300 <= 150 for row in reported)
+    counts = Counter(map(str, source.toArrow()["cep"].to_pylist()))
+    check_frequent(frequent_codes(source, "cep").collect(), counts)
 
 
 def test_source_overlap(spark, folder):
-    codes = dict(
-        facts("SELECT source_name, list(zipcode) FROM source_values WHERE zipcode > '' GROUP BY 1", folder)
-    )
+    listed = "SELECT source_name, list(zipcode) FROM source_values WHERE zipcode > '' GROUP BY 1"
+    codes = dict(facts(listed, folder))
     estimates = queries.approx_source_overlap(spark, folder).collect()
     assert len(estimates) == 3
     for name_a, name_b, union, shared in estimates:
@@ -84,7 +84,8 @@ def test_overlap_of_large_and_empty_sources(spark):
 
 
 def test_known_code_filter(spark, folder):
-    statuses = dict(facts("SELECT zipcode, status FROM delivery_statuses WHERE zipcode > ''", folder))
+    coded = "SELECT zipcode, status FROM delivery_statuses WHERE status <> 'no_code'"
+    statuses = dict(facts(coded, folder))
     answers = dict(queries.approx_known_code_filter(spark, folder).collect())
     assert answers.keys() == statuses.keys()
     assert all(answers[code] for code, status in statuses.items() if status != "pending")
@@ -127,9 +128,8 @@ def test_drop_distance_quantiles(spark, folder):
 
 
 def test_the_review_sample_stands_for_every_stratum(spark, folder):
-    strata = {code: tuple(rest) for code, *rest in facts(
-        "SELECT zipcode, state, openstreetmap_flag FROM addresses", folder
-    )}
+    addresses = facts("SELECT zipcode, state, openstreetmap_flag FROM addresses", folder)
+    strata = {code: (state, flag) for code, state, flag in addresses}
     sizes, sample = Counter(strata.values()), address_review_sample(spark, folder).collect()
     drawn = Counter(strata[code] for code in {row.zipcode for row in sample})
     assert drawn == {stratum: min(size, 20) for stratum, size in sizes.items()}

@@ -42,10 +42,11 @@ def test_a_salted_join_equals_a_plain_one(spark, rows, tight_limits, how):
 
 @pytest.mark.parametrize("key", ["hot", None])
 def test_exact_copies_of_one_row_are_joined_in_many_tasks(spark, tight_limits, key):
-    copies = spark.range(0, 6400, numPartitions=64).select(F.when(F.col("id") >= 0, key).alias("key"))
+    same_key = F.when(F.col("id") >= 0, key).cast("string")
+    copies = spark.range(0, 6400, numPartitions=64).select(same_key.alias("key"))
     table = LookupTable(frame(spark, "key string, tag int", [("hot", 1)]), "key")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = table.attach_to(copies.withColumn("key", F.col("key").cast("string")))
+        joined = table.attach_to(copies)
         per_task = joined.groupBy(F.spark_partition_id(), "tag").count()
         assert max(values(per_task, "count")) < 6400 / 3
 

@@ -52,7 +52,8 @@ class Feed:
             real_write(*arguments)
             raise OSError
 
-        with mock.patch.object(table, write, write_then_fail), pytest.raises(StreamingQueryException):
+        crash = mock.patch.object(table, write, write_then_fail)
+        with crash, pytest.raises(StreamingQueryException):
             self.deliver(*rows)
 
 
@@ -116,7 +117,8 @@ def test_streamed_lists_store_what_one_batch_would(spark, request, folder):
     expected = run_sql(expected_sql(refresh_from_code_lists), folder)
     assert_same_table(added.drop("table_origin").toArrow(), expected.drop_columns("table_origin"))
     listings = facts("SELECT raw_code, nullif(table_origin, 'None') FROM list_elements", folder)
-    assert set(values(added.where("target = 'invalid'"), "zipcode", "table_origin")) <= set(listings)
+    origins = values(added.where("target = 'invalid'"), "zipcode", "table_origin")
+    assert set(origins) <= set(listings)
 
 
 def test_a_delivery_is_written_once_however_late_its_copy(spark, tables, tmp_path):
