@@ -1,8 +1,8 @@
 """One point per city: the geometric median, which has the least total distance to its addresses.
 
 Each pass condenses a city into rings and sectors around its current centre. Rings widen with
-distance, so even the largest city becomes at most about 40,000 weighted points, whose median a
-task finds quickly. Merging points into their centroid can only shorten total distances, so the
+distance, so even the largest city becomes some tens of thousands of weighted points, whose median
+a task finds fast. Merging points into their centroid can only shorten total distances, so the
 summary's least total is a lower bound on the true one. A centre is final once its exact total is
 within the tolerance of that bound, which usually takes two passes.
 """
@@ -50,8 +50,11 @@ def city_centres(addresses: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     is_final = F.col("total_km") <= F.col("least_km") * (1 + tolerance) + leeway_km
 
     finished = []
-    for _ in range(_MAX_PASSES):
-        summary = _rings_and_sectors(LookupTable(centres, *_CITY).attach_to(points, "inner"))
+    for earlier_passes in range(_MAX_PASSES):
+        # A city that won't settle has a very flat optimum, and finer cells tighten its bound.
+        cell_angle = _CELL_ANGLE / (1 + earlier_passes // 4)
+        around_centres = LookupTable(centres, *_CITY).attach_to(points, "inner")
+        summary = _rings_and_sectors(around_centres, cell_angle)
         steps = summary.groupBy(*_CITY).applyInArrow(_median_solver(), _STEP)
         steps, measured = materialize_with(steps, unfinished=F.count_if(~is_final))
         finished.append(steps.where(is_final).drop("least_km", *_CENTRE))
@@ -61,10 +64,10 @@ def city_centres(addresses: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     raise ArithmeticError(f"some centres are not within {tolerance} after {_MAX_PASSES} passes")
 
 
-def _rings_and_sectors(points: DataFrame) -> DataFrame:
+def _rings_and_sectors(points: DataFrame, cell_angle: float) -> DataFrame:
     north, east = (F.col(name) - F.col(centre) for name, centre in zip(COORDINATES, _CENTRE))
-    sector = F.floor(F.atan2(north, east * F.cos(F.radians("latitude"))) / _CELL_ANGLE)
-    ring = F.floor(F.log(F.greatest("km", F.lit(_INNERMOST_RING_KM))) / _CELL_ANGLE)
+    sector = F.floor(F.atan2(north, east * F.cos(F.radians("latitude"))) / cell_angle)
+    ring = F.floor(F.log(F.greatest("km", F.lit(_INNERMOST_RING_KM))) / cell_angle)
     return (
         points.withColumn("km", distance_km(COORDINATES, _CENTRE))
         .groupBy(*_CITY, *_CENTRE, ring.alias("ring"), sector.alias("sector"))

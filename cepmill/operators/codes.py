@@ -134,14 +134,12 @@ def number_codes(codes: DataFrame, per: Sequence[str] = (), name: str = "positio
     blocks are added. There are at most 10,000 codes in a block and 10,000 blocks, which bounds
     both windows. `codes` is read twice, so it should be cheap or materialized.
     """
-    block = [*per, "_block"]
-    blocked = codes.withColumn("_block", F.substring("zipcode", 1, CODE_LENGTH // 2))
-    through_block = F.sum("count").over(Window.partitionBy(*per).orderBy("_block"))
-    offsets = (
-        blocked.groupBy(*block)
-        .count()
-        .select(*block, (through_block - F.col("count")).alias("_offset"))
-    )
-    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("zipcode"))
-    numbered = blocked.join(offsets, block).withColumn(name, F.col("_offset") + in_block - 1)
+    # As a struct, the block also matches where `per` is null.
+    prefix = F.substring("zipcode", 1, CODE_LENGTH // 2).alias("prefix")
+    blocked, block = codes.withColumn("_block", F.struct(*per, prefix)), F.col("_block")
+    in_series = Window.partitionBy(*(block[key] for key in per)).orderBy(block.prefix)
+    offset = F.sum("count").over(in_series) - F.col("count")
+    offsets = blocked.groupBy(block).count().select(block, offset.alias("_offset"))
+    in_block = F.row_number().over(Window.partitionBy(block).orderBy("zipcode"))
+    numbered = blocked.join(offsets, "_block").withColumn(name, F.col("_offset") + in_block - 1)
     return numbered.select(*codes.columns, name)

@@ -38,9 +38,12 @@ def sketch_days(source: DataFrame, column: str, time_column: str) -> DataFrame:
 
 def estimate_periods(daily: DataFrame) -> DataFrame:
     """Rows and distinct codes per day, per month and in total, from the daily sketches alone."""
+    merged = F.hll_union_agg("codes")
+    # A sketch that was never merged with another remembers the order of its inserts. Merging it
+    # with itself makes the estimate depend on the set of codes alone.
     figures = (
         F.coalesce(F.sum("source_rows"), F.lit(0)).alias("source_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("codes")).alias("distinct_codes"),
+        F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("distinct_codes"),
     )
     periods = F.stack(F.lit(2), F.lit("day"), "day", F.lit("month"), F.trunc("day", "month"))
     by_period = daily.select("*", periods.alias("grain", "period_start"))

@@ -1,8 +1,10 @@
 """Joining rows with hot keys to a lookup table of any size."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DecimalType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, DecimalType, StringType, StructType
 
 from cepmill.scratch import materialize_with
 from cepmill.skew.limits import max_broadcast_bytes, max_group_rows, shuffle_partitions
@@ -18,12 +20,13 @@ class LookupTable:
 
     The table is computed and measured once. If it is small enough it is broadcast, and the other
     side is not shuffled at all. Otherwise the other side's heaviest keys are salted, and only
-    their lookup rows are replicated.
+    their lookup rows are replicated. Keys that should match where they are null go in a struct.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
         self._keys = list(keys)
-        self.rows, measured = materialize_with(rows, count=F.count("*"), size=F.sum(_bytes(rows)))
+        size = F.sum(_bytes(rows.schema))
+        self.rows, measured = materialize_with(rows, count=F.count("*"), size=size)
         self.row_count: int = measured["count"]
         self.is_small = (measured["size"] or 0) <= max_broadcast_bytes(rows.sparkSession)
 
@@ -68,14 +71,16 @@ class LookupTable:
         )
 
 
-def _bytes(rows: DataFrame) -> Column:
+def _bytes(schema: StructType, value_of: Callable[[str], Column] = F.col) -> Column:
     """The size of a row in memory: a word per field and for the nulls, plus what won't fit one."""
-    size = F.lit(8 * (len(rows.columns) + 1)).cast("long")
-    for field in rows.schema:
+    fixed, varying = 8 * (len(schema) + 1), []
+    for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            varying.append(F.coalesce(F.octet_length(value_of(field.name)), F.lit(0)))
+        elif isinstance(field.dataType, StructType):
+            varying.append(_bytes(field.dataType, value_of(field.name).getField))
         elif isinstance(field.dataType, DecimalType):
-            size += 16
+            fixed += 16
         elif not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"cannot measure the nested column {field.name}")
-    return size
+            raise TypeError(f"cannot measure the collection {field.name}")
+    return sum(varying, F.lit(fixed).cast("long"))

@@ -22,8 +22,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     if measured["count"] <= limit:
         return _in_memory(rows, keys, columns)
 
-    # One text key, so that groups with a null among their keys are matched too.
-    label = F.to_json(F.struct(*keys)).alias("_label")
+    label = F.struct(*keys).alias("_label")
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
     hot = LookupTable(sizes.where(sizes.group_size > limit).select(label, "group_size"), "_label")
     if not hot.row_count:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -55,13 +55,26 @@ class OrderedGroups:
 
     def with_running_sum(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of `value`, which is never null, over the group up to and with this row."""
+        return self._with_running(name, F.sum, value, lambda a, b: a + F.coalesce(b, F.lit(0)))
+
+    def with_running_max(self, name: str, value: Column) -> OrderedGroups:
+        """Add the largest `value` of the group up to and with this row."""
+        return self._with_running(name, F.max, value, F.greatest)
+
+    def _with_running(
+        self,
+        name: str,
+        aggregate: Callable[[Column], Column],
+        value: Column,
+        combine: Callable[[Column, Column], Column],
+    ) -> OrderedGroups:
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = F.sum(value).over(so_far)
+        running = aggregate(value).over(so_far)
         if not self._is_sliced:
             return replace(self, _rows=self._rows.withColumn(name, running))
         earlier = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._carry(F.sum(value), F.sum("_summary").over(earlier))
-        running += F.coalesce("_carried", F.lit(0))
+        rows = self._carry(aggregate(value), aggregate(F.col("_summary")).over(earlier))
+        running = combine(running, F.col("_carried"))
         return replace(self, _rows=rows.withColumn(name, running).drop("_carried"))
 
     def _window(self) -> WindowSpec:

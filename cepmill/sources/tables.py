@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cepmill.scratch import materialize
+from cepmill.skew.joins import LookupTable
 from cepmill.skew.ranking import first_per_key
 from cepmill.sources.filesystem import Folder
 
@@ -200,12 +201,14 @@ class UpsertTable:
         """The current rows."""
         return self._current(self._changes.read()).drop("batch_id")
 
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """`rows` together with the current rows of the same keys, for a batch to combine."""
+    def with_stored(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """`rows` together with the current rows that share their keys `on`, to be combined."""
         rows, changes = materialize(rows), self._changes.read()
-        touched = rows.select(F.struct(*self.keys).alias("_key")).distinct()
-        stored = changes.join(touched, F.struct(*self.keys) == F.col("_key"), "left_semi")
-        return rows.unionByName(self._current(stored).drop("batch_id"))
+        key = F.struct(*on).alias("_key")
+        touched = LookupTable(rows.select(key).distinct(), "_key")
+        stored = touched.attach_to(changes.select("*", key), "left_semi")
+        current = self._current(stored).drop("batch_id", "_key")
+        return rows.unionByName(current, allowMissingColumns=True)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows. A batch that is replayed after a failure changes nothing."""

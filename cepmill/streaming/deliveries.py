@@ -79,7 +79,8 @@ def start_hourly_quality(
             )
         )
         sums = [F.sum(name).alias(name) for name in ("source_rows", *STATUSES)]
-        table.upsert(table.with_stored(counts).groupBy(*table.keys).agg(*sums), batch_id)
+        totals = table.with_stored(counts, table.keys).groupBy(*table.keys).agg(*sums)
+        table.upsert(totals, batch_id)
 
     coded = with_code(deliveries.where(F.isnotnull("created_at")), "postal_code")
     return trigger.start(coded.select(hour, "channel", "zipcode"), add_counts)

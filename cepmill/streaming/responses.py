@@ -1,12 +1,13 @@
 """Following the directory's answers as they arrive, in whatever order."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cepmill.functions.instants import floor_instant, seconds_between
 from cepmill.operators.responses import ERROR, HTTP_THROTTLED, RESPONSE_ORDER, parse_responses
 from cepmill.scratch import materialize
+from cepmill.skew.ordering import OrderedGroups
 from cepmill.sources.tables import UpsertTable
 from cepmill.streaming.trigger import Trigger
 
@@ -55,7 +56,7 @@ def error_burst_table(spark: SparkSession, path: str) -> UpsertTable:
     schema = (
         "run_id bigint, started_at timestamp, ended_at timestamp, errors bigint, throttled bigint"
     )
-    return UpsertTable(spark, path, schema, ["run_id"])
+    return UpsertTable(spark, path, schema, ["run_id", "started_at"])
 
 
 def start_error_bursts(
@@ -63,7 +64,8 @@ def start_error_bursts(
 ) -> StreamingQuery:
     """Keep each run's bursts: chains of failed calls at most `gap_seconds` apart.
 
-    Short bursts are stored too, since a late error may lengthen or join them; see `outages`.
+    Short bursts are stored too, since a late error may lengthen or join them; see `outages`. A
+    burst that has become part of an earlier one is left with 0 errors.
     """
     errors = (
         parse_responses(responses, fields=())
@@ -78,11 +80,11 @@ def start_error_bursts(
     )
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        # Errors in one slot of the gap's length always share a burst. Combining them before the
-        # shuffle leaves a run at most one row per slot, however many calls it makes.
+        # Errors in one slot of the gap's length always share a burst, so they are combined first.
         slot = floor_instant(F.col("started_at"), gap_seconds)
-        spans = table.with_stored(_combine(batch.withColumn("part", slot)))
-        table.upsert(_chain(spans, gap_seconds), batch_id)
+        arrived = _combine(batch.withColumns({"part": slot, "changed": F.lit(True)}))
+        spans = table.with_stored(arrived, ["run_id"]).where(F.col("errors") > 0)
+        table.upsert(_changed_bursts(spans, gap_seconds), batch_id)
 
     return trigger.start(errors, extend)
 
@@ -92,12 +94,20 @@ def outages(bursts: DataFrame, least_errors: int = 3) -> DataFrame:
     return bursts.where(F.col("errors") >= least_errors)
 
 
-def _chain(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    in_time = Window.partitionBy("run_id").orderBy("started_at", "ended_at")
-    reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opens_burst = seconds_between(reached, F.col("started_at")) > gap_seconds
-    marked = spans.withColumn("opens_burst", opens_burst)
-    return _combine(marked.withColumn("part", F.count_if("opens_burst").over(in_time)))
+def _changed_bursts(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Chain new and stored spans. Gives the bursts with a new span, and the absorbed ones."""
+    pause = seconds_between(F.col("reached_before"), F.col("started_at"))
+    continues = F.coalesce(pause <= gap_seconds, F.lit(False))
+    chained = (
+        OrderedGroups.of(spans, ["run_id"], ["started_at", "changed"])
+        .with_running_max("reached", F.col("ended_at"))
+        .with_previous("reached_before", F.col("reached"))
+        .with_running_sum("part", (~continues).cast("int"))
+        .rows
+    )
+    bursts = _combine(chained).where("changed")
+    absorbed = chained.where(continues & F.isnull("changed")).select(*bursts.columns)
+    return bursts.unionByName(absorbed.withColumns({"errors": F.lit(0), "throttled": F.lit(0)}))
 
 
 def _combine(spans: DataFrame) -> DataFrame:
@@ -106,5 +116,6 @@ def _combine(spans: DataFrame) -> DataFrame:
         F.max("ended_at").alias("ended_at"),
         F.sum("errors").alias("errors"),
         F.sum("throttled").alias("throttled"),
+        F.some("changed").alias("changed"),
     )
     return combined.drop("part")

@@ -106,7 +106,7 @@ def test_codes_are_numbered_across_blocks(spark):
     [(0, False, []), (99, True, []), (100, True, [100]), (250, False, [100, 100, 50])],
 )
 def test_batch_sizes(spark, count, drop_partial, sizes):
-    batches = batch_codes(with_origin(spaced_codes(spark, count), "a.b.c"), 100, drop_partial)
+    batches = batch_codes(with_origin(spaced_codes(spark, count), None), 100, drop_partial)
     assert values(batches, "batch_id", "code_count") == list(enumerate(sizes))
 
 

@@ -10,7 +10,7 @@ from cepmill.dataset import DataSet
 from cepmill.reports.dimension import stratified_sample
 from cepmill.reports.queries import address_review_sample
 from cepmill.sketches import queries
-from cepmill.sketches.codes import estimate_overlaps, frequent_codes
+from cepmill.sketches.codes import estimate_overlaps, estimate_periods, frequent_codes, sketch_days
 from cepmill.sketches.membership import with_maybe_known, write_filter
 from tests.support import facts, values
 
@@ -43,6 +43,19 @@ def test_distinct_codes_per_period(spark, folder):
         assert abs(row.distinct_codes - codes[row[:2]]) <= 0.05 * codes[row[:2]] + 2
 
 
+def test_repeats_spellings_and_order_leave_distinct_estimates_unchanged(spark):
+    def estimates(source) -> list[int]:
+        dated = source.withColumn("loaded_at", F.timestamp_seconds(F.lit(0)))
+        periods = estimate_periods(sketch_days(dated, "raw_code", "loaded_at"))
+        return values(periods, "distinct_codes")
+
+    codes = codes_between(spark, 0, 30_000)
+    respelt = codes.select(F.concat(F.lit("CEP "), "raw_code"))
+    plain = estimates(codes.coalesce(1))
+    assert plain == pytest.approx([30_000] * 3, rel=0.05)
+    assert estimates(codes.union(respelt).repartition(5)) == plain
+
+
 def check_frequent(reported, counts: dict) -> None:
     total, estimates = sum(counts.values()), {row.zipcode: row.estimated_rows for row in reported}
     assert {row.total_rows for row in reported} == {total}

@@ -1,9 +1,9 @@
 """The skew-proof building blocks, against plain Python."""
 
-import itertools
 import random
 import statistics
 from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,14 +63,15 @@ def test_sliced_windows_equal_whole_ones(spark, rows, tight_limits):
         OrderedGroups.of(frame(spark, SCHEMA, rows), ["key"], ["id"])
         .with_previous("previous", F.when(F.col("value") > 20, F.col("value")))
         .with_running_sum("sum", F.col("value"))
+        .with_running_max("max", F.col("value"))
     )
     assert "_slice" in physical_plan(ordered.rows)
     expected = []
     for members in grouped(rows).values():
         ids, numbers = zip(*members)
         previous = [None, *(number if number > 20 else None for number in numbers)]
-        expected += zip(ids, previous, itertools.accumulate(numbers))
-    assert values(ordered.rows, "id", "previous", "sum") == sorted(expected)
+        expected += zip(ids, previous, accumulate(numbers), accumulate(numbers, max))
+    assert values(ordered.rows, "id", "previous", "sum", "max") == sorted(expected)
 
 
 def test_ranked_medians_are_exact(spark, rows, tight_limits):

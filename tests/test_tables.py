@@ -99,7 +99,7 @@ def test_upserts_replace_keys_and_survive_replays_and_compaction(spark, tmp_path
     table.upsert(frame(spark, SCHEMA, [("1", "a"), ("1", "b"), (None, "c")]), 0)
     table.upsert(frame(spark, SCHEMA, [("1", "d")]), 1)
     table.upsert(frame(spark, SCHEMA, [("1", "replayed")]), 1)
-    table.upsert(table.with_stored(frame(spark, SCHEMA, [(None, "e")])), 2)
+    table.upsert(table.with_stored(frame(spark, SCHEMA, [(None, "e")]), ["zipcode"]), 2)
     assert content(table) == [(None, "c"), (None, "e"), ("1", "d")]
 
 
