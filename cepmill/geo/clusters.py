@@ -18,16 +18,14 @@ from pyspark.sql import functions as F
 from cepmill.functions.coordinates import LATITUDE_RANGE, LONGITUDE_RANGE
 from cepmill.geo.grid import (
     AXES,
-    BOX,
+    BALL,
     CELL,
     SLACK_M,
     SUBCELL,
     Grid,
-    chord_of,
     degrees_spanned,
+    is_within,
     length,
-    metres_of,
-    whole_millimetres,
     with_neighbours,
 )
 from cepmill.operators.resolve import located_addresses
@@ -99,15 +97,8 @@ def _cell_links(
     )
 
     chord = length(F.col(f"a_{axis}") - F.col(f"b_{axis}") for axis in AXES)
-    box_gap = length(
-        F.greatest(
-            F.col(f"a_{axis}_low") - F.col(f"b_{axis}_high"),
-            F.col(f"b_{axis}_low") - F.col(f"a_{axis}_high"),
-            F.lit(0.0),
-        )
-        for axis in AXES
-    )
-    is_link = whole_millimetres(metres_of(chord)) <= round(link_m * 1000)
+    radii = F.col("a_radius") + F.col("b_radius")
+    is_link, may_link = is_within(chord + radii, link_m), is_within(chord - radii, link_m + SLACK_M)
     undecided = ~F.col("linked") & (F.isnotnull("a_cell_row") | F.isnotnull("b_cell_row"))
 
     points = located.select(*COORDINATES).distinct()
@@ -116,7 +107,7 @@ def _cell_links(
         if is_last:
             yield pairs.where(is_link).select("a", "b")
             return
-        near = pairs.where(box_gap <= chord_of(link_m + SLACK_M))
+        near = pairs.where(may_link)
         judged = near.withColumn("linked", F.some(is_link).over(Window.partitionBy("a", "b")))
         pairs, measured = materialize_with(
             judged.where(is_link | undecided), undecided=F.count_if(undecided)
@@ -130,14 +121,14 @@ def _cell_links(
 def _open(pairs: DataFrame, end: str, entries: DataFrame) -> DataFrame:
     """Replace the cell at one end of each pair by its entries. An end that is a point stays."""
     cell = [f"{end}_{name}" for name in CELL]
-    shape = {f"{end}_{name}": F.col(name) for name in (*AXES, *BOX)}
+    shape = {f"{end}_{name}": F.col(name) for name in BALL}
     deeper = dict(zip(cell, map(F.col, SUBCELL)))
     is_cell = F.isnotnull(cell[0])
     opened = (
         pairs.where(is_cell)
         .join(entries.withColumnsRenamed(dict(zip(CELL, cell))).hint("shuffle_hash"), cell)
         .withColumns(shape | deeper)
-        .drop(*AXES, *BOX, *SUBCELL)
+        .drop(*BALL, *SUBCELL)
     )
     if f"{end}_x" not in pairs.columns:
         return opened

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cepmill.functions.codes import digits_of, sector_of
 from cepmill.functions.evaluation import evaluate_once
 from cepmill.functions.streets import spell_out, without_street_type
-from cepmill.functions.text import edit_similarity, fold, null_if_empty, null_if_token
+from cepmill.functions.text import NULL_TOKEN, edit_similarity, fold, null_if_empty, null_if_token
 from cepmill.operators.enrich import Lookups, best_places, with_query_text
-from cepmill.repair.similarity import similar_texts
+from cepmill.repair.similarity import MAX_EDITS, similar_texts
 from cepmill.schemas import COORDINATES
 from cepmill.scratch import materialize
 from cepmill.skew.joins import LookupTable
@@ -16,10 +16,12 @@ from cepmill.skew.limits import spread
 from cepmill.skew.ranking import first_per_key
 
 # From the surest kind of match to the weakest.
-MATCH_KINDS = ("exact", "normalized", "misspelt", "partial", "same_street")
+MATCH_KINDS = ("exact", "normalized", "misspelt", "partial", "same_street", "similar_street")
 
 _LEADING_CODE = r"(?i)^\s*(?:cep\s*)?[0-9]{2}\.?[0-9]{3}-?[0-9]{3}(?![0-9])"
 _PLACE = ("matched_text", "match_rank", *COORDINATES)
+_ORDER = ("match_rank", "matched_text")
+_ANY_SECTOR = ""
 
 
 def match_folded(lookups: Lookups) -> DataFrame:
@@ -30,7 +32,7 @@ def match_folded(lookups: Lookups) -> DataFrame:
     folded_places = first_per_key(
         places.withColumn("folded", evaluate_once(fold(F.col("matched_text")))),
         ["folded"],
-        ["match_rank", "matched_text"],
+        _ORDER,
     )
     return (
         missed.withColumn("folded", evaluate_once(fold(F.col("query_text"))))
@@ -42,35 +44,30 @@ def match_folded(lookups: Lookups) -> DataFrame:
 def match_free_text(lookups: Lookups, least_similarity: float = 0.85) -> DataFrame:
     """The best place for each directory record, or nulls if there is none.
 
-    Texts are compared without case, accents, punctuation or abbreviations. Among the places under
-    the record's own code, `match_kind` is "exact", "normalized" (equal when so compared),
-    "misspelt" (at least `least_similarity`) or "partial" (the words of one are among those of the
-    other). Failing that it is "same_street": street and city agree but for two typos, in a place
-    of the same sector or without a code.
+    Texts are compared without case, accents, punctuation or abbreviations. `match_kind` says how
+    the place was found:
+
+    - "exact", "normalized": it has the record's code and text, literally or when so compared;
+    - "misspelt": it has the code, and the text but for two typos or with `least_similarity`;
+    - "partial": it has the code, and the words of one text are among those of the other;
+    - "same_street": it was found like this for another code of the street in the same sector;
+    - "similar_street": no record claims it, it has a code of the sector or none, and it names
+      street and city but for two typos, with or without the kind of street.
     """
-    directory = lookups.directory.select("zipcode", "street", "city").distinct()
-    street, city = (null_if_token(F.col(name)) for name in ("street", "city"))
-    records = LookupTable(
-        with_query_text(spread(directory, "zipcode")).select(
-            "zipcode",
-            "query_text",
-            spell_out(F.concat_ws(" ", street, city)).alias("typed_text"),
-            (street.rlike(r"\p{L}") & city.rlike(r"\p{L}")).alias("is_complete"),
-        ),
-        "zipcode",
+    records = LookupTable(_comparable_records(lookups.directory), "zipcode")
+    places = records.attach_to(_comparable_places(lookups.gazetteer))
+    places = materialize(_with_match_kind(places, least_similarity))
+    is_claimed = F.isnotnull("match_kind")
+    claimed, unclaimed = places.where(is_claimed), places.where(~is_claimed)
+
+    unmatched = records.rows.where("is_complete").join(
+        claimed.select("zipcode").distinct(), "zipcode", "left_anti"
     )
-    text = F.col("matched_text")
-    places = materialize(
-        spread(_places(lookups.gazetteer), "matched_text").select(
-            *_PLACE,
-            null_if_empty(digits_of(F.regexp_extract(text, _LEADING_CODE, 0))).alias("zipcode"),
-            spell_out(F.regexp_replace(text, rf"{_LEADING_CODE}|\bNone\b", "")).alias("known_text"),
-        )
+    unmatched = materialize(unmatched.select("zipcode", "typed_text", _sector()))
+    others = _same_street(unmatched, claimed).unionByName(
+        _similar_street(unmatched, unclaimed, least_similarity), allowMissingColumns=True
     )
-    by_code = materialize(_best(_same_code(records, places, least_similarity)))
-    unmatched = records.rows.where("is_complete").join(by_code, "zipcode", "left_anti")
-    by_street = _best(_same_street(unmatched, places, least_similarity))
-    matches = by_code.unionByName(by_street)
+    matches = _best(claimed.unionByName(others, allowMissingColumns=True))
     return records.rows.select("zipcode", "query_text").join(matches, "zipcode", "left")
 
 
@@ -78,47 +75,74 @@ def _places(gazetteer: DataFrame) -> DataFrame:
     return best_places(gazetteer).toDF(*_PLACE)
 
 
-def _same_code(records: LookupTable, places: DataFrame, least_similarity: float) -> DataFrame:
+def _comparable_records(directory: DataFrame) -> DataFrame:
+    street, city = (null_if_token(F.col(name)) for name in ("street", "city"))
+    records = spread(directory.select("zipcode", "street", "city").distinct(), "zipcode")
+    return with_query_text(records).select(
+        "zipcode",
+        "query_text",
+        spell_out(F.concat_ws(" ", street, city)).alias("typed_text"),
+        (street.rlike(r"\p{L}") & city.rlike(r"\p{L}")).alias("is_complete"),
+    )
+
+
+def _comparable_places(gazetteer: DataFrame) -> DataFrame:
+    text = F.col("matched_text")
+    code = null_if_empty(digits_of(F.regexp_extract(text, _LEADING_CODE, 0)))
+    words = F.regexp_replace(text, rf"{_LEADING_CODE}|\b{NULL_TOKEN}\b", "")
+    places = spread(_places(gazetteer), "matched_text")
+    return places.withColumns({"zipcode": code, "known_text": spell_out(words)})
+
+
+def _with_match_kind(pairs: DataFrame, least_similarity: float) -> DataFrame:
     typed, known = F.col("typed_text"), F.col("known_text")
     similarity = F.when(typed == known, 1.0).otherwise(edit_similarity(typed, known))
+    few_typos = F.levenshtein(typed, known, MAX_EDITS) >= 0
     kind = (
         F.when(F.col("query_text") == F.col("matched_text"), "exact")
         .when(typed == known, "normalized")
-        .when(F.col("similarity") >= least_similarity, "misspelt")
+        .when((F.col("similarity") >= least_similarity) | few_typos, "misspelt")
         .when(_words_among(typed, known) | _words_among(known, typed), "partial")
     )
-    return (
-        records.attach_to(places, "inner")
-        .withColumn("similarity", evaluate_once(similarity))
-        .withColumn("match_kind", kind)
-        .where(F.isnotnull("match_kind"))
-    )
+    return pairs.withColumn("similarity", similarity).withColumn("match_kind", kind)
 
 
-def _same_street(records: DataFrame, places: DataFrame, least_similarity: float) -> DataFrame:
-    """City names recur across states, so a place with a code counts only inside its sector."""
-    sector, anywhere = sector_of(F.col("zipcode")), F.lit("")
-    seeking = materialize(records.withColumn("area", F.explode(F.array(sector, anywhere))))
-    offered = places.withColumn("area", F.coalesce(sector, anywhere)).drop("zipcode")
-    streets = LookupTable(
-        first_per_key(offered, ["area", "known_text"], ["match_rank", "matched_text"]),
-        "area",
-        "known_text",
-    )
-    pairs = streets.attach_to(similar_texts(seeking, streets.rows, ["area"]), "inner")
-    similarity = edit_similarity(F.col("typed_text"), F.col("known_text"))
-    closest = first_per_key(
-        pairs.withColumn("similarity", similarity).where(F.col("similarity") >= least_similarity),
-        ["area", "typed_text"],
-        ["edits", "match_rank", "matched_text"],
+def _same_street(records: DataFrame, claimed: DataFrame) -> DataFrame:
+    street = ["sector", "typed_text"]
+    whole = claimed.where(F.col("match_kind") != "partial")
+    offered = whole.select(_sector(), "typed_text", "similarity", *_PLACE)
+    best = first_per_key(offered, street, _ORDER)
+    # A sector has at most a thousand codes, so no key of this join is hot.
+    return records.join(best, street).withColumn("match_kind", F.lit("same_street"))
+
+
+def _similar_street(records: DataFrame, places: DataFrame, least_similarity: float) -> DataFrame:
+    typed, known = F.col("typed_text"), F.col("known_text")
+    spellings = F.array_distinct(F.array(typed, without_street_type(typed)))
+    seeking = records.withColumn("sector", F.explode(F.array("sector", F.lit(_ANY_SECTOR))))
+    seeking = seeking.withColumn("typed_text", F.explode(spellings))
+
+    street = ["sector", "known_text"]
+    best = first_per_key(places.select(_sector(), known, *_PLACE), street, _ORDER)
+    offered = LookupTable(best, *street)
+    pairs = (
+        offered.attach_to(similar_texts(seeking, offered.rows, ["sector"]), "inner")
+        .withColumn("similarity", edit_similarity(typed, known))
+        .where(F.col("similarity") >= least_similarity)
     )
-    matched = LookupTable(closest, "area", "typed_text").attach_to(seeking, "inner")
-    return matched.withColumn("match_kind", F.lit("same_street"))
+    closest = first_per_key(pairs, ["sector", "typed_text"], ["edits", *_ORDER])
+    matched = LookupTable(closest, "sector", "typed_text").attach_to(seeking, "inner")
+    return matched.withColumn("match_kind", F.lit("similar_street"))
+
+
+def _sector() -> Column:
+    """City names recur across the country, so a place with a code counts only in its sector."""
+    return F.coalesce(sector_of(F.col("zipcode")), F.lit(_ANY_SECTOR)).alias("sector")
 
 
 def _best(matches: DataFrame) -> DataFrame:
     sureness = F.array_position(F.lit(list(MATCH_KINDS)), F.col("match_kind"))
-    order = [sureness, -F.col("similarity"), "match_rank", "matched_text"]
+    order = [sureness, -F.col("similarity"), *_ORDER]
     return first_per_key(
         matches.select("zipcode", "match_kind", "similarity", *_PLACE), ["zipcode"], order
     )

@@ -1,9 +1,9 @@
 """A grid over the country whose crowded cells are subdivided.
 
 Spatial joins pair a point with the *entries* of nearby cells. The entries of an ordinary cell are
-its points. Those of a crowded cell are its subcells, each given by one of its points and the box
-around all of them. No cell has many entries, so no join emits all pairs of a dense area: a search
-opens only the subcells that its bounds cannot rule out.
+its points. Those of a crowded cell are its subcells, each given by a ball around its points; a
+point is a ball of `radius` 0. No cell has many entries, so no join emits all pairs of a dense
+area: a search opens only the subcells that their balls cannot rule out.
 
 Positions are unit vectors. The straight line between two of them, the chord, grows with the
 great-circle distance and needs no trigonometry.
@@ -29,7 +29,7 @@ SLACK_M = 0.002
 AXES = ("x", "y", "z")
 CELL = ("cell_row", "cell_column")
 SUBCELL = ("subcell_row", "subcell_column")
-BOX = tuple(f"{axis}_{end}" for axis in AXES for end in ("low", "high"))
+BALL = (*AXES, "radius")
 
 # A power of two, so that subcells nest exactly in floating point.
 _SUBDIVISION = 4
@@ -104,6 +104,11 @@ def whole_millimetres(metres: Column) -> Column:
     return F.floor(metres * 1000 + 0.5)
 
 
+def is_within(chord: Column, metres: float) -> Column:
+    """Whether a chord's distance, in whole millimetres, is at most `metres`."""
+    return chord < chord_of(metres + 0.0005)
+
+
 def length(sides: Iterable[Column]) -> Column:
     """The length of a vector."""
     x, y, z = sides
@@ -111,15 +116,11 @@ def length(sides: Iterable[Column]) -> Column:
 
 
 def _point_entries(points: DataFrame) -> DataFrame:
-    box = {corner: F.col(corner[0]) for corner in BOX}
     no_subcell = {name: F.lit(None).cast("long") for name in SUBCELL}
-    return points.withColumns(box | no_subcell).drop("latitude", "longitude")
+    return points.withColumns({"radius": F.lit(0.0), **no_subcell}).drop("latitude", "longitude")
 
 
 def _subcell_entries(points: DataFrame) -> DataFrame:
-    box = [(F.min if corner.endswith("low") else F.max)(corner[0]).alias(corner) for corner in BOX]
-    return (
-        points.groupBy(*CELL, *SUBCELL)
-        .agg(F.min(F.struct(*AXES)).alias("sample"), *box)
-        .select(*CELL, *SUBCELL, "sample.*", *BOX)
-    )
+    centre = [((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in AXES]
+    radius = length(F.max(axis) - F.min(axis) for axis in AXES) / 2
+    return points.groupBy(*CELL, *SUBCELL).agg(radius.alias("radius"), *centre)

@@ -3,7 +3,7 @@
 import functools
 import itertools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cepmill.functions.coordinates import is_located, unit_vector
@@ -15,6 +15,7 @@ from cepmill.geo.grid import (
     Grid,
     chord_of,
     degrees_spanned,
+    is_within,
     length,
     metres_of,
     whole_millimetres,
@@ -46,7 +47,7 @@ def nearest_sites(
     compared in whole millimetres, and ties go to the smaller site id.
 
     A seeker starts in the nine cells around it, and descends the grid by branch and bound: its
-    reach shrinks to the distance of the `count`-th entry, and only subcells in reach are opened.
+    reach shrinks until it just holds `count` entries, and only subcells in reach are opened.
     Seekers that come partitioned by their id are ranked without a further shuffle.
     """
     grid = Grid(*degrees_spanned(radius_m + SLACK_M))
@@ -63,10 +64,12 @@ def nearest_sites(
     found = []
     is_site = F.isnull(SUBCELL[0])
     for entries, is_last in grid.levels(sites.drop("rank"), max(cell_capacity, count)):
-        met = _in_reach(LookupTable(entries, *CELL).attach_to(probes, "inner"))
-        met = met.select(seeker_id, *_ORIGIN, site_id, *SUBCELL, "chord", "least_chord", "reach")
+        lot = F.pmod(F.xxhash64(site_id, *AXES), F.lit(_lots_for(count)))
+        table = LookupTable(entries.withColumn("lot", lot), *CELL)
+        reach = _sufficient_reach(_in_reach(probes, table), seeker_id, count)
+        met = _in_reach(probes.drop("reach").join(reach, seeker_id), table)
         if not is_last:
-            met = materialize(_narrow_reach(met, seeker_id, count))
+            met = materialize(met.select(seeker_id, *_ORIGIN, site_id, *SUBCELL, "chord", "reach"))
             probes = met.where(~is_site).select(seeker_id, *_ORIGIN, *SUBCELL, "reach")
             probes = probes.withColumnsRenamed(dict(zip(SUBCELL, CELL)))
         found.append(met.where(is_site).select(seeker_id, site_id, "chord"))
@@ -74,8 +77,8 @@ def nearest_sites(
     distance = metres_of(F.col("chord"))
     within = (
         functools.reduce(DataFrame.unionByName, found)
+        .where(is_within(F.col("chord"), radius_m))
         .withColumns({"distance_m": distance, "millimetres": whole_millimetres(distance)})
-        .where(F.col("millimetres") <= round(radius_m * 1000))
     )
     ranked = top_per_key(within, [seeker_id], ["millimetres", site_id], count)
     return ranked.select(seeker_id, site_id, "rank", "distance_m")
@@ -83,16 +86,15 @@ def nearest_sites(
 
 def locate_drops(deliveries: DataFrame, addresses: DataFrame, radius_m: float = 500) -> DataFrame:
     """The stored code nearest to each courier position, and whether it `agrees` with the typed."""
-    drops = (
-        with_code(deliveries.where(is_located(*DROP_POINT)), "postal_code")
-        .select("delivery_id", "zipcode", *DROP_POINT)
-        .withColumnsRenamed(dict(zip(DROP_POINT, COORDINATES)))
-        .dropDuplicates(["delivery_id"])
+    located = deliveries.where(is_located(*DROP_POINT))
+    drops = located.groupBy("delivery_id").agg(
+        *(F.first(source).alias(name) for source, name in zip(DROP_POINT, COORDINATES))
     )
     sites = located_addresses(addresses).withColumnRenamed("zipcode", "nearest_code")
     nearest = nearest_sites(drops, "delivery_id", sites, "nearest_code", radius_m)
     agrees = F.coalesce(F.col("nearest_code") == F.col("zipcode"), F.lit(False))
-    return drops.join(nearest, "delivery_id", "left").select(
+    typed = with_code(located, "postal_code").dropDuplicates(["delivery_id"])
+    return typed.join(nearest, "delivery_id", "left").select(
         "delivery_id", "nearest_code", "distance_m", agrees.alias("agrees")
     )
 
@@ -113,25 +115,25 @@ def closest_pickup_points(
     )
 
 
-def _in_reach(pairs: DataFrame) -> DataFrame:
-    """Add the `chord` to an entry's point and the `least_chord` to its box; drop the far ones."""
-    origin = dict(zip(AXES, map(F.col, _ORIGIN)))
-    to_point = length(F.col(axis) - start for axis, start in origin.items())
-    to_box = length(
-        F.greatest(F.col(f"{axis}_low") - start, start - F.col(f"{axis}_high"), F.lit(0.0))
-        for axis, start in origin.items()
-    )
-    measured = pairs.withColumns({"chord": to_point, "least_chord": to_box})
-    return measured.where(F.col("least_chord") <= F.col("reach"))
+def _in_reach(probes: DataFrame, entries: LookupTable) -> DataFrame:
+    """The entries of each probe's cell that are in reach, with the `chord` to their centre."""
+    chord = length(F.col(axis) - F.col(start) for axis, start in zip(AXES, _ORIGIN))
+    met = entries.attach_to(probes, "inner").withColumn("chord", chord)
+    return met.where(F.col("chord") - F.col("radius") <= F.col("reach"))
 
 
-def _narrow_reach(met: DataFrame, seeker_id: str, count: int) -> DataFrame:
-    """Each entry's point is a site, so nothing beyond the `count`-th nearest of them matters."""
-    by_distance = (
-        Window.partitionBy(seeker_id)
-        .orderBy("chord")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    enough = F.nth_value("chord", count).over(by_distance) + chord_of(SLACK_M)
-    narrowed = met.withColumn("reach", F.least("reach", enough))
-    return narrowed.where(F.col("least_chord") <= F.col("reach"))
+def _sufficient_reach(met: DataFrame, seeker_id: str, count: int) -> DataFrame:
+    """Per seeker, a reach that holds its `count` nearest sites, found without sorting the entries.
+
+    Entries are dealt into lots. A reach that takes in the nearest entry of `count` different lots
+    takes in at least that many sites.
+    """
+    far_side = F.col("chord") + F.col("radius")
+    lots = [F.min(F.when(F.col("lot") == lot, far_side)) for lot in range(_lots_for(count))]
+    enough = F.array_sort(F.array(*lots))[count - 1] + chord_of(SLACK_M)
+    return met.groupBy(seeker_id).agg(F.least(F.min("reach"), enough).alias("reach"))
+
+
+def _lots_for(count: int) -> int:
+    """Spare lots make it unlikely that two of the nearest entries hide each other."""
+    return 2 * count - 1

@@ -36,7 +36,7 @@ def with_json_object(rows: DataFrame, name: str, body: Column, schema: str) -> D
 
 def may_hold_floats(body: Column) -> Column:
     """A quick test that is true for any JSON text with a number that is no plain integer."""
-    return body.rlike(rf"(?:[.eE][+-]?[0-9]++|-0){_VALUE_END}")
+    return body.rlike(rf"[.eE-][+-]?[0-9]++{_VALUE_END}")
 
 
 def _parse(body: Column, document_type: str) -> Column:

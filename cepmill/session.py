@@ -11,6 +11,10 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh has more generated classes than the default cache holds for a stream's next batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Codes are short, so even a small shuffle has enough rows to be worth all idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

@@ -56,21 +56,25 @@ def test_free_text_matching_takes_the_surest_kind(spark):
         "02000001": ("CEP 02000-001, R. Dr. ZECA - Tibergo", "normalized"),
         "03000001": ("03000001 Rua Doutro Zeca Tibergo", "misspelt"),
         "04000001": ("04000001 Zeca", "partial"),
-        "05000001": ("05000999 Rua Doutor Zeka Tibergo", "same_street"),
+        "05000001": ("05000999 Rua Doutor Zeka Tibergo", "similar_street"),
+        "03000002": ("", "same_street"),
+        "09000001": ("09000002 Rua Doutor Juca Tibergo", None),
         "06000001": ("06000001 Avenida Outra Babandra", None),
         "07000001": ("07001001 Rua Doutor Zeca Tibergo", None),
     }
     directory = [(code, "Rua Doutor Zeca", None, None, "Tibergo") for code in cases]
-    directory += [("08000001", "Travessa Sem Código", None, None, "Mimanhaú"), ("09000001",)]
-    texts = [text for text, _ in cases.values()] + ["Tv. Sem Codigo, Mimanhau", "01000001 Zeca", ""]
+    directory += [("08000001", "Travessa Sem Código", None, None, "Mimanhaú"), ("08000002",)]
+    directory += [("09000002", "Rua Doutor Juca", None, None, "Tibergo")]
+    texts = [text for text, _ in cases.values()] + ["Sem Codigo, Mimanhau", "01000001 Zeca"]
     gazetteer = [(text, rank, -float(rank), -50.0) for text in texts for rank in (3, 2, 2)]
     lookups = Lookups(
         frame(spark, schemas.POSTAL_DIRECTORY, directory * 2),
         frame(spark, schemas.GAZETTEER, gazetteer),
     )
     expected = [(code, kind, kind and -2.0) for code, (_, kind) in cases.items()]
-    expected += [("08000001", "same_street", -2.0), ("09000001", None, None)]
-    assert values(match_free_text(lookups), "zipcode", "match_kind", "latitude") == expected
+    expected += [("08000001", "similar_street", -2.0), ("08000002", None, None)]
+    expected += [("09000002", "exact", -2.0)]
+    assert values(match_free_text(lookups), "zipcode", "match_kind", "latitude") == sorted(expected)
 
 
 def test_free_text_matching_recovers_places_whose_text_was_spoilt(spark, data_dir):
