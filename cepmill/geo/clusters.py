@@ -103,14 +103,15 @@ def _cell_links(
 
     points = located.select(*COORDINATES).distinct()
     for entries, is_last in cells.grid.levels(points, cell_capacity):
-        pairs = _open(_open(pairs, "a", entries), "b", entries)
+        # Most neighbouring cells are empty, so that end is opened first.
+        pairs = _open(_open(pairs, "b", entries), "a", entries)
         if is_last:
             yield pairs.where(is_link).select("a", "b")
             return
         near = pairs.where(may_link)
-        judged = near.withColumn("linked", F.some(is_link).over(Window.partitionBy("a", "b")))
+        marked = near.withColumn("linked", F.some(is_link).over(Window.partitionBy("a", "b")))
         pairs, measured = materialize_with(
-            judged.where(is_link | undecided), undecided=F.count_if(undecided)
+            marked.where(is_link | undecided), undecided=F.count_if(undecided)
         )
         yield pairs.where("linked").select("a", "b")
         if not measured["undecided"]:

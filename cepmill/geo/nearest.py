@@ -67,7 +67,8 @@ def nearest_sites(
         lot = F.pmod(F.xxhash64(site_id, *AXES), F.lit(_lots_for(count)))
         table = LookupTable(entries.withColumn("lot", lot), *CELL)
         reach = _sufficient_reach(_in_reach(probes, table), seeker_id, count)
-        met = _in_reach(probes.drop("reach").join(reach, seeker_id), table)
+        # Both sides grow with the seekers, but Spark underestimates the probes and may broadcast.
+        met = _in_reach(probes.drop("reach").join(reach.hint("merge"), seeker_id), table)
         if not is_last:
             met = materialize(met.select(seeker_id, *_ORIGIN, site_id, *SUBCELL, "chord", "reach"))
             probes = met.where(~is_site).select(seeker_id, *_ORIGIN, *SUBCELL, "reach")

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 TRAIN, TEST = "train", "test"
 
-_SCORE_BINS = 10_000
+_SCORE_BINS = 1000
 
 
 class Quality(NamedTuple):
@@ -68,7 +68,7 @@ def train_and_score(
 
 
 def evaluate(scored: DataFrame, label: str) -> Quality:
-    """The quality of `score`, from a histogram of at most 10,001 rows instead of a global sort."""
+    """The quality of `score`, from a histogram of at most 1,001 rows instead of a global sort."""
     histogram = (
         scored.groupBy(F.floor(F.col("score") * _SCORE_BINS))
         .agg(F.count_if(label), F.count_if(~F.col(label)))
