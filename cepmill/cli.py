@@ -10,6 +10,7 @@ import pkgutil
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cepmill.dimension import Dimension
@@ -40,7 +41,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cepmill").setLevel(logging.INFO)
-    print(json.dumps(options.command(build_session(), options)))
+    try:
+        result = options.command(build_session(), options)
+    except (AnalysisException, FileExistsError, TypeError, ValueError) as error:
+        raise SystemExit(f"cepmill: {error}") from error
+    print(json.dumps(result))
 
 
 def _adopt(spark: SparkSession, options: Options) -> dict:
@@ -163,6 +168,8 @@ def _dimension(spark: SparkSession, options: Options) -> Dimension:
 
 def _targets(spark: SparkSession, options: Options) -> tuple[Lookups, Dimension]:
     lookups = Lookups(_read(spark, options.directory), _read(spark, options.gazetteer))
+    if lookups.directory.isEmpty():
+        raise ValueError(f"{options.directory} is empty, and would mark every code as invalid")
     return lookups, _dimension(spark, options)
 
 

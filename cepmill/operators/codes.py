@@ -97,7 +97,11 @@ def exclude_known(codes: DataFrame, addresses: DataFrame, invalid: DataFrame) ->
 
 def cap_codes(codes: DataFrame, cap: int | None) -> DataFrame:
     """The `cap` smallest codes, or all of them without a cap."""
-    return codes if cap is None else codes.orderBy("zipcode").limit(cap)
+    if cap is None:
+        return codes
+    if cap < 0:
+        raise ValueError(f"the cap must not be negative, but is {cap}")
+    return codes.orderBy("zipcode").limit(cap)
 
 
 def find_pending(

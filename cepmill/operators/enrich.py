@@ -4,11 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cepmill.functions.coordinates import to_coordinate
 from cepmill.functions.text import geocode_query, null_if_token
 from cepmill.operators.responses import FOUND, NOT_FOUND
-from cepmill.schemas import ADDRESS_TEXT, COORDINATES, RECORD_FIELDS
+from cepmill.schemas import ADDRESS_TEXT, COORDINATES, GAZETTEER, POSTAL_DIRECTORY, RECORD_FIELDS
 from cepmill.skew.joins import LookupTable
 
 
@@ -19,6 +20,16 @@ class Lookups:
     directory: DataFrame
     gazetteer: DataFrame
 
+    def __post_init__(self):
+        """A wrong table is refused here, and not after the source has been scanned."""
+        for name, table, schema in (
+            ("directory", self.directory, POSTAL_DIRECTORY),
+            ("gazetteer", self.gazetteer, GAZETTEER),
+        ):
+            missing = set(StructType.fromDDL(schema).names) - set(table.columns)
+            if missing:
+                raise ValueError(f"the {name} lacks the columns {sorted(missing)}")
+
 
 def directory_records(directory: DataFrame) -> DataFrame:
     """The directory with one row per code. Rows that share a code are taken for copies."""

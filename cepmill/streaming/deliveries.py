@@ -8,7 +8,7 @@ from cepmill.functions.instants import SECONDS_PER_HOUR, floor_instant, utc_date
 from cepmill.operators.codes import with_code
 from cepmill.operators.resolve import STATUSES, CodeResolver
 from cepmill.scratch import materialize_with
-from cepmill.sources.tables import ParquetTable, UpsertTable
+from cepmill.sources.tables import ParquetTable, Table, UpsertTable
 from cepmill.streaming.trigger import Trigger
 
 _ATTACHED = ("city", "state", "latitude", "longitude")
@@ -28,7 +28,7 @@ def start_enrichment(
     trigger: Trigger,
     addresses: DataFrame,
     invalid: DataFrame,
-    table: ParquetTable,
+    table: Table,
 ) -> StreamingQuery:
     """Append each delivery once, with its status and address, however late a copy of it comes.
 

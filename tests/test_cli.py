@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from cepmill import schemas
 from cepmill.cli import main
-from tests.support import column_of, facts, values
+from tests.support import column_of, facts, frame, values
 
 
 @pytest.fixture
@@ -91,3 +92,20 @@ def test_fetch_loads_providers_by_name(run, monkeypatch):
         " --ask-geocoder stand_ins:geocoder"
     )
     assert summary["new_invalid"] == 3
+
+
+@pytest.mark.parametrize(
+    "options, message",
+    [
+        ("--column cep_float", "not text or integer"),
+        ("--cap -1", "must not be negative"),
+        ("--source $TMP/missing", "does not exist"),
+        ("--gazetteer $DATA/accounts.parquet", "the gazetteer lacks"),
+        ("--directory table:no_records", "would mark every code as invalid"),
+    ],
+)
+def test_bad_input_is_refused_before_anything_is_stored(spark, run, dimension, options, message):
+    frame(spark, schemas.POSTAL_DIRECTORY).createOrReplaceTempView("no_records")
+    with pytest.raises(SystemExit, match=message):
+        run(f"refresh --source $DATA/pickup_points.parquet --column cep_number $ALL {options}")
+    assert not dimension.invalid.exists()
