@@ -96,16 +96,17 @@ def estimate_missing_coordinates(addresses: DataFrame) -> DataFrame:
     """
     coded = addresses.where(is_well_formed(F.col("zipcode")))
     prefixes = F.explode(F.array(*(F.substring("zipcode", 1, n) for n in _PREFIX_LENGTHS)))
-    donors = located_addresses(coded).select(prefixes.alias("prefix"), *COORDINATES)
+    wanted = coded.where(~is_located()).select("zipcode", prefixes.alias("prefix"))
+    donors = LookupTable(wanted.select("prefix").distinct(), "prefix").attach_to(
+        located_addresses(coded).select(prefixes.alias("prefix"), *COORDINATES), "left_semi"
+    )
     # Codes are unique, so even the shortest prefix has at most 100,000 donors.
     estimates = donors.groupBy("prefix").agg(
         F.count("*").alias("donors"), *(F.median(name).alias(name) for name in COORDINATES)
     )
     estimate = F.when(F.isnotnull("donors"), F.struct("prefix", "donors", *COORDINATES))
     return (
-        coded.where(~is_located())
-        .select("zipcode", prefixes.alias("prefix"))
-        .join(estimates.hint("merge"), "prefix", "left")
+        wanted.join(estimates.hint("merge"), "prefix", "left")
         .groupBy("zipcode")
         .agg(F.max(estimate).alias("longest"))
         .select("zipcode", "longest.*")

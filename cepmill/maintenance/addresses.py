@@ -20,8 +20,8 @@ from cepmill.sources.tables import ParquetTable, Table
 
 def preload_directory(table: Table, lookups: Lookups, clock: Clock = system_clock) -> int:
     """Insert every directory record that the address table lacks, and return their number."""
-    addresses = to_addresses(directory_records(lookups.directory), lookups.gazetteer)
-    return insert_addresses(table, addresses, clock())
+    lacking = directory_records(lookups.directory).join(table.read(), "zipcode", "left_anti")
+    return insert_addresses(table, to_addresses(lacking, lookups.gazetteer), clock())
 
 
 def upsert_addresses(

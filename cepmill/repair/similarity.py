@@ -75,14 +75,16 @@ def similar_texts(typed: DataFrame, known: DataFrame, on: Sequence[str]) -> Data
 
 def _candidates(typed: DataFrame, known: DataFrame, on: Sequence[str]) -> Iterator[DataFrame]:
     """Each pass leaves about two fifths of a text, so there are few passes even at worst."""
-    while True:
+    for earlier_splits in itertools.count():
         buckets = LookupTable(_shared_buckets(typed, known), "bucket")
         typed, known = buckets.attach_to(typed, "inner"), buckets.attach_to(known, "inner")
         yield _pair_up(typed.where(~F.col("crowded")), known.where(~F.col("crowded")), on)
         if buckets.rows.where("crowded").isEmpty():
             return
-        typed = _signatures(_crowded(typed, "typed_text"), _TYPED_CUTS)
-        known = _signatures(_crowded(known, "known_text"), _KNOWN_CUTS)
+        typed, known = _crowded(typed, "typed_text"), _crowded(known, "known_text")
+        if earlier_splits:
+            typed, known = _without_common_start(typed, known)
+        typed, known = _signatures(typed, _TYPED_CUTS), _signatures(known, _KNOWN_CUTS)
 
 
 def _crowded(rows: DataFrame, text: str) -> DataFrame:
@@ -90,6 +92,30 @@ def _crowded(rows: DataFrame, text: str) -> DataFrame:
     return materialize(spread(crowded, "bucket", text))
 
 
+def _without_common_start(typed: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut off what all known texts of a bucket start with, as numbered streets do.
+
+    A shared start adds nothing to an edit distance, but would keep the crowd together in several
+    buckets of every later pass. Typed texts that start otherwise stay with an uncut copy.
+    """
+    first, last = F.min("rest"), F.max("rest")
+    lengths = F.filter(
+        F.sequence(F.lit(0), F.length(first)), lambda n: last.startswith(F.left(first, n))
+    )
+    start = F.left(first, F.array_max(lengths)).alias("start")
+    starts = LookupTable(known.groupBy("bucket").agg(start), "bucket")
+    cut = {"bucket": F.xxhash64("bucket"), "rest": F.substr("rest", F.length("start") + 1)}
+    fits = F.col("rest").startswith(F.col("start"))
+
+    typed = starts.attach_to(typed, "inner")
+    misfits = typed.where(~fits).drop("start")
+    uncut = LookupTable(misfits.select("bucket").distinct(), "bucket").attach_to(known, "left_semi")
+    return (
+        typed.where(fits).withColumns(cut).drop("start").unionByName(misfits),
+        starts.attach_to(known, "inner").withColumns(cut).drop("start").unionByName(uncut),
+    )
+
+
 def _signatures(rows: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
     """One row per cut, with the kept text hashed into `bucket` and the cut-out text as `rest`."""
     rest, length = F.col("rest"), F.col("length")
@@ -150,7 +176,7 @@ def _pair_up(typed: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
         )
 
-    # Spark's size estimates ignore the explode, so it must not be left to pick a broadcast.
     keys = ["bucket", "typed_tile", "known_tile", *on]
+    # Spark's size estimates ignore the explode, so it must not be left to pick a broadcast.
     known = tiled(known, "known", "typed").hint("merge")
     return spread(tiled(typed, "typed", "known"), *keys).join(known, keys)

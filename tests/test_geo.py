@@ -12,6 +12,7 @@ from cepmill import schemas
 from cepmill.geo.centres import city_centres
 from cepmill.geo.clusters import cluster_addresses
 from cepmill.geo.nearest import nearest_sites
+from cepmill.geo.quality import mend_coordinates
 from cepmill.geo.queries import city_centre_points
 from tests.support import facts, frame, metres_between, values
 
@@ -90,6 +91,17 @@ def test_clusters_equal_brute_force(spark, cell_capacity):
     assert values(clusters, "zipcode", "cluster_code", "cluster_size") == sorted(expected)
 
 
+def test_garbled_coordinates_are_mended_only_if_they_land_in_their_city(spark):
+    good = [(-2.1, -44.3)] * 3
+    garbled = [(-44.31, -2.11), (-212000.0, -4432000.0), (-2.13, -44330.0), (-50.0, -20.0), (0, 0)]
+    mended = mend_coordinates(addresses_at(spark, good + garbled, ["Tibergo"] * 8))
+    assert values(mended, "zipcode", "slip", "latitude", "longitude") == [
+        ("00000003", "swapped", -2.11, -44.31),
+        ("00000004", "lost_point", -2.12, -44.32),
+        ("00000005", "lost_point", -2.13, -44.33),
+    ]
+
+
 def total_km(centre, points) -> float:
     return sum(metres_between(centre, point) for point in points) / 1000
 

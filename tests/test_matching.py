@@ -42,6 +42,7 @@ def test_crowded_buckets_are_split_without_losing_pairs(spark, monkeypatch):
     seeded, letters = random.Random(0), "0123456789"
     known = [f"rua projetada numero {seeded.randrange(10**5)}" for _ in range(1500)]
     typed = [text[:20] + misspell(seeded, text[20:], letters, 2) for text in known[:400]]
+    typed += [misspell(seeded, text, letters, 2) for text in known[400:900]]
     passes = []
     pair_up = similarity._pair_up
     monkeypatch.setattr(similarity, "_pair_up", lambda *sides: passes.append(1) or pair_up(*sides))

@@ -10,6 +10,7 @@ from cepmill import (
     Dimension,
     refresh_lists,
     refresh_requested_tables,
+    refresh_requests,
     refresh_responses,
     refresh_schedule,
     refresh_table,
@@ -18,6 +19,7 @@ from cepmill import (
 )
 from cepmill.dataset import as_of_clock
 from cepmill.plans.routing import write_enriched_deliveries
+from cepmill.reports.sources import count_unreachable
 from tests.support import at, column_of, frame, requests_of, small_lookups, values
 
 FOUND = ["01310100", "20040020", "30130010"]
@@ -87,6 +89,10 @@ def test_strict_batches_count_the_codes_that_they_skip(source, lookups, dimensio
     assert run("second").pending_codes == 1
     assert stored_codes(dimension) == (FOUND[:2], [])
 
+    stored = dimension.addresses.read(), dimension.invalid.read()
+    left_out = count_unreachable({"t": source.toDF("raw_code")}, *stored, cap=3, batch_size=2)
+    assert values(left_out, "fate", "codes") == [("beyond_cap", 1), ("short_batch", 1)]
+
 
 def test_a_stop_between_the_writes_loses_and_repeats_nothing(source, lookups, dimension):
     failing = mock.Mock(wraps=dimension.invalid, append=mock.Mock(side_effect=OSError))
@@ -154,6 +160,24 @@ def test_requests_for_unknown_tables_only_add_nothing(spark, lookups, dimension)
     assert stored_codes(dimension) == ([], [])
 
 
+def test_one_run_over_mixed_requests_equals_serving_them_in_turn(spark, source, lookups, tmp_path):
+    spec = {"campo_cep": "cep", "projeto": "p", "dataset": "d", "nome_tabela": "t"}
+    bodies = [
+        {"tabela_origem": "early", "ceps": ["1", "01310100"]},
+        {"tabela_bq": spec},
+        {"tabela_origem": "late", "ceps": ["1", "2", "99999999"]},
+    ]
+
+    def serve(name: str, runs: list[list]) -> tuple[list, list]:
+        dimension = Dimension.in_folder(spark, str(tmp_path / name))
+        for run in runs:
+            requests = requests_of(spark, *run)
+            refresh_requests(requests, {"t": source}, lookups, dimension, as_of_clock)
+        return values(dimension.addresses.read(), "*"), values(dimension.invalid.read(), "*")
+
+    assert serve("together", [bodies]) == serve("in_turn", [[body] for body in bodies])
+
+
 def test_logged_errors_leave_codes_pending(spark, lookups, dimension, tmp_path):
     calls = [
         ("retired", 200, json.dumps({"cep": "current", "logradouro": "new"}), 5),
