@@ -5,9 +5,8 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from cepmill import Dimension, build_session
-from cepmill.skew.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.awkward_data import write_awkward_tables
-from tests.support import session_settings
+from tests.support import TIGHT_LIMITS, session_settings
 
 settings.register_profile(
     "spark",
@@ -57,8 +56,7 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def tight_limits(spark):
-    """Limits so low that small inputs take the paths meant for large tables and hot keys."""
-    with session_settings(spark, {MAX_BROADCAST_BYTES: "0", MAX_GROUP_ROWS: "5"}):
+    with session_settings(spark, TIGHT_LIMITS):
         yield
 
 

@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 
 from cepmill import Lookups, schemas
 from cepmill.registry import with_shared_subqueries
+from cepmill.skew.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+
+# Limits so low that small inputs take the paths meant for large tables and hot keys.
+TIGHT_LIMITS = {MAX_BROADCAST_BYTES: "0", MAX_GROUP_ROWS: "5"}
 
 NOON = datetime(2023, 10, 1, 12, tzinfo=timezone.utc)
 

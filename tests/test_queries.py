@@ -1,30 +1,44 @@
-"""Every named query whose result SQL can state, compared with that SQL."""
+"""Every named query whose result SQL can state, compared with that SQL.
+
+Each runs on the sample tables, and again on awkward rows under limits that treat keys as hot.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from cepmill.registry import expected_sql, named_queries
-from tests.support import assert_same_table, run_sql
+from tests.support import TIGHT_LIMITS, assert_same_table, run_sql, session_settings
 
 QUERIES = named_queries()
 EXACT = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
-def check(spark, name: str, folder: str) -> None:
-    query = QUERIES[name]
-    expected = run_sql(expected_sql(query), folder)
-    assert expected.num_rows > 0
-    assert_same_table(query(spark, folder).toArrow(), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, awkward_dir):
+    """Futures of the selected cases. One query alone leaves most cores idle, so several run."""
+    tight = spark.newSession()
+    setups = {"sample": (spark, data_dir), "awkward": (tight, awkward_dir)}
 
+    def run(name: str, data: str):
+        query, (session, folder) = QUERIES[name], setups[data]
+        return query(session, folder).toArrow(), run_sql(expected_sql(query), folder)
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, data_dir, name):
-    check(spark, name, data_dir)
+    selected = (test.callspec for test in request.session.items if "results" in test.fixturenames)
+    with session_settings(tight, TIGHT_LIMITS), ThreadPoolExecutor(4) as pool:
+        yield {case.id: pool.submit(run, **case.params) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql_on_awkward_rows_and_hot_keys(spark, awkward_dir, tight_limits, name):
-    check(spark, name, awkward_dir)
+def test_query_matches_its_sql(results, name, data):
+    actual, expected = results[f"{name}-{data}"].result()
+    assert expected.num_rows > 0
+    assert_same_table(actual, expected)
 
 
-def test_every_query_says_what_it_does():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
