@@ -1,8 +1,4 @@
-"""How many codes there are, which are frequent, and how many two sources share.
-
-Each task sketches its own rows. The sketches are merged in two steps, first within a few groups
-of tasks, so that no single task has to merge those of a whole cluster.
-"""
+"""How many codes there are, which are frequent, and how many two sources share."""
 
 import functools
 import itertools
@@ -14,10 +10,10 @@ from pyspark.sql import functions as F
 
 from cepmill.functions.instants import utc_date
 from cepmill.operators.codes import with_code
+from cepmill.sketches.merging import MERGE_GROUP, with_merge_group
 
 DAILY_SKETCHES = "day date, source_rows bigint, codes binary"
 
-_MERGE_GROUPS = 256
 # 8,192 registers: 4 KB and a standard error of about 1%.
 _HLL_BITS = 13
 # 16,384 hashes: a standard error of under 1% of the union.
@@ -29,7 +25,7 @@ def sketch_days(source: DataFrame, column: str, time_column: str) -> DataFrame:
     sketch = F.hll_sketch_agg("zipcode", _HLL_BITS)
     return (
         _coded(source, column)
-        .groupBy(utc_date(F.col(time_column)).alias("day"), "_merge_group")
+        .groupBy(utc_date(F.col(time_column)).alias("day"), MERGE_GROUP)
         .agg(F.count("*").alias("source_rows"), sketch.alias("codes"))
         .groupBy("day")
         .agg(F.sum("source_rows").alias("source_rows"), F.hll_union_agg("codes").alias("codes"))
@@ -67,7 +63,7 @@ def frequent_codes(source: DataFrame, column: str, share: float = 0.001) -> Data
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
     return (
         _coded(source, column)
-        .groupBy("_merge_group")
+        .groupBy(MERGE_GROUP)
         .agg(sketch.alias("sketch"), F.count("*").alias("total_rows"))
         # Grouping by a constant gives no row for an empty source, where combining would fail.
         .groupBy(F.lit(True))
@@ -81,7 +77,7 @@ def estimate_overlaps(raw_codes: Mapping[str, DataFrame]) -> DataFrame:
     """For each pair of sources, the distinct codes in either and in both, from theta sketches."""
     parts = [
         _coded(values, "raw_code")
-        .groupBy("_merge_group")
+        .groupBy(MERGE_GROUP)
         .agg(F.theta_sketch_agg("zipcode", _THETA_BITS).alias("sketch"))
         .withColumn("source", F.lit(name))
         for name, values in raw_codes.items()
@@ -106,5 +102,4 @@ def estimate_overlaps(raw_codes: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _coded(source: DataFrame, column: str) -> DataFrame:
-    coded = with_code(source, column).where(F.isnotnull("zipcode"))
-    return coded.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    return with_merge_group(with_code(source, column).where(F.isnotnull("zipcode")))

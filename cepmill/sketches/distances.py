@@ -1,30 +1,50 @@
 """How far from a code's stored point the couriers deliver."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cepmill.functions.coordinates import distance_km, is_located
 from cepmill.operators.codes import with_code
 from cepmill.operators.resolve import located_addresses
 from cepmill.schemas import COORDINATES, DROP_POINT
+from cepmill.sketches.merging import MERGE_GROUP, with_merge_group
 from cepmill.skew.joins import LookupTable
 
-_QUANTILES = {"p50_m": 0.5, "p90_m": 0.9, "p99_m": 0.99}
+_SUMMARY_POINTS = 500
+_ACCURACY = 2000
 
 
-def drop_distance_quantiles(
-    deliveries: DataFrame, addresses: DataFrame, rank_error: float = 0.0005
-) -> DataFrame:
+def drop_distance_quantiles(deliveries: DataFrame, addresses: DataFrame) -> DataFrame:
     """Per state, its `drops` and their median, 90th and 99th percentile distance in metres."""
     drops = with_code(deliveries.where(is_located(*DROP_POINT)), "postal_code")
+    stored = LookupTable(located_addresses(addresses, "state"), "zipcode")
+    placed = stored.attach_to(drops.select("zipcode", *DROP_POINT), "inner")
     metres = distance_km(DROP_POINT, COORDINATES) * 1000
-    quantiles = F.percentile_approx(metres, list(_QUANTILES.values()), round(1 / rank_error))
+    shares = {"p50_m": 0.5, "p90_m": 0.9, "p99_m": 0.99}
+    return estimate_quantiles(placed, "state", metres, shares).withColumnRenamed("count", "drops")
+
+
+def estimate_quantiles(
+    rows: DataFrame, key: str, value: Column, shares: Mapping[str, float]
+) -> DataFrame:
+    """Per key, the exact `count` and the named quantiles, each within 0.2% of its true rank.
+
+    Each group of tasks boils its values down to a few hundred evenly spaced ones. The quantiles
+    are read off those points, weighted by the rows that they stand for.
+    """
+    steps = ", ".join(f"{(step + 0.5) / _SUMMARY_POINTS}D" for step in range(_SUMMARY_POINTS))
+    points = F.percentile_approx(value, F.expr(f"array({steps})"), _ACCURACY)
+    quantiles = F.percentile("point", list(shares.values()), F.col("count"))
     return (
-        LookupTable(located_addresses(addresses, "state"), "zipcode")
-        .attach_to(drops.select("zipcode", *DROP_POINT), "inner")
-        .groupBy("state")
+        with_merge_group(rows)
+        .groupBy(key, MERGE_GROUP)
+        .agg(F.count("*").alias("count"), points.alias("points"))
+        .select(key, "count", F.posexplode("points").alias("step", "point"))
+        .groupBy(key)
         .agg(
-            F.count("*").alias("drops"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
+            F.sum(F.when(F.col("step") == 0, F.col("count"))).alias("count"),
+            *(quantiles[index].alias(name) for index, name in enumerate(shares)),
         )
     )

@@ -79,7 +79,8 @@ def fetch_directory(
 
     def ask(code: str) -> tuple:
         status, body = provider(code)
-        return int(status), body
+        # An answer that cannot be stored must fail here, for one code, and not for its whole batch.
+        return pa.scalar(status, pa.int32()).as_py(), pa.scalar(body, pa.string()).as_py()
 
     return _fetch(unanswered, ask, log, pace)
 

@@ -89,6 +89,14 @@ def test_failures_stay_pending_and_only_they_are_asked_again(spark, dimension, t
     assert [text[0] for text in noted(tmp_path / "texts")] == list("1344")
 
 
+def test_an_answer_that_cannot_be_stored_affects_one_code(spark, tmp_path):
+    answers = {"1": (200, "{}"), "2": (200, {"not": "text"}), "3": (200, "\ud800"), "4": None}
+    log = directory_log(spark, str(tmp_path / "log"))
+    fetch_directory(column_of(spark, "zipcode string", *answers), answers.get, log, FAST)
+    calls = log.read().withColumn("failed", F.isnotnull("failure"))
+    assert values(calls, "body", "failed") == [(None, True)] * 3 + [("{}", False)]
+
+
 @pytest.mark.parametrize("limits", [{"calls_per_second": 0}, {"workers": 0}])
 def test_a_pace_must_be_positive(limits):
     with pytest.raises(ValueError):

@@ -11,6 +11,7 @@ from cepmill.reports.dimension import stratified_sample
 from cepmill.reports.queries import address_review_sample
 from cepmill.sketches import queries
 from cepmill.sketches.codes import estimate_overlaps, estimate_periods, frequent_codes, sketch_days
+from cepmill.sketches.distances import estimate_quantiles
 from cepmill.sketches.membership import with_maybe_known, write_filter
 from tests.support import facts, values
 
@@ -140,6 +141,18 @@ def test_drop_distance_quantiles(spark, folder):
             assert low - 1e-6 <= estimate <= high + 1e-6
 
 
+def test_quantiles_of_tiny_groups_and_of_a_large_one_spread_unevenly_over_tasks(spark):
+    sizes = [*range(1, 30), 199, 200, 201, 300_000]
+    numbers = spark.range(0, 1000, numPartitions=3).union(spark.range(1000, 300_000))
+    rows = numbers.withColumn("size", F.explode(F.lit(sizes))).where("id < size")
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    estimates = estimate_quantiles(rows, "size", F.col("id") + 1.0, shares).collect()
+    assert sorted(row[:2] for row in estimates) == [(size, size) for size in sizes]
+    for size, _, *ranks in estimates:
+        for share, rank in zip(shares.values(), ranks):
+            assert math.floor((share - 0.002) * size) <= rank <= math.ceil((share + 0.002) * size)
+
+
 def test_the_review_sample_stands_for_every_stratum(spark, folder):
     addresses = facts("SELECT zipcode, state, openstreetmap_flag FROM addresses", folder)
     strata = {code: (state, flag) for code, state, flag in addresses}
