@@ -65,6 +65,7 @@ def city_centres(addresses: DataFrame, tolerance: float = 0.0005) -> DataFrame:
 
 
 def _rings_and_sectors(points: DataFrame, cell_angle: float) -> DataFrame:
+    """Per cell around a centre: its points' `weight`, exact total `km` and summed positions."""
     north, east = (F.col(name) - F.col(centre) for name, centre in zip(COORDINATES, _CENTRE))
     sector = F.floor(F.atan2(north, east * F.cos(F.radians("latitude"))) / cell_angle)
     ring = F.floor(F.log(F.greatest("km", F.lit(_INNERMOST_RING_KM))) / cell_angle)
@@ -99,6 +100,7 @@ def _median_solver() -> Callable[[pa.Table], pa.Table]:
         east = np.array([-np.sin(lon), np.cos(lon), 0.0])
         plane = np.stack([east, np.cross(up, east)])
 
+        # The ellipse `position` + `axes` @ (unit disc) always holds the optimum.
         position = np.zeros(2)
         axes = np.eye(2) * np.linalg.norm(plane @ points / (up @ points), axis=0).max()
         least, best = np.inf, up
@@ -114,6 +116,7 @@ def _median_solver() -> Callable[[pa.Table], pa.Table]:
             possible_gain = np.sqrt(cut @ cut)
             if possible_gain <= least * _SOLVER_PRECISION:
                 break
+            # Drop the uphill half, and take the smallest ellipse around the other.
             cut /= possible_gain
             position = position - axes @ cut / 3
             axes = (axes + (3**-0.5 - 1) * np.outer(axes @ cut, cut)) * 2 / 3**0.5

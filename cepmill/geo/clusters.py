@@ -69,10 +69,12 @@ class _CellNumbering:
         self.across = max(last_row - self._first_row, last_column - self._first_column) + 1
 
     def number(self) -> Column:
+        """The number of a row's `CELL`."""
         row, column = map(F.col, CELL)
         return (row - self._first_row) * self.across + (column - self._first_column)
 
     def tile(self, number: str, side: int) -> Column:
+        """The tile, `side` cells across, that holds the cell in the column `number`."""
         row, column = F.floor(F.col(number) / self.across), F.col(number) % self.across
         return F.floor(row / side) * self.across + F.floor(column / side)
 
@@ -131,9 +133,8 @@ def _open(pairs: DataFrame, end: str, entries: DataFrame) -> DataFrame:
         .withColumns(shape | deeper)
         .drop(*BALL, *SUBCELL)
     )
-    if f"{end}_x" not in pairs.columns:
-        return opened
-    return opened.unionByName(pairs.where(~is_cell))
+    opened_before = f"{end}_x" in pairs.columns
+    return opened.unionByName(pairs.where(~is_cell)) if opened_before else opened
 
 
 def _merge_by_tiles(edges: DataFrame, cells: _CellNumbering) -> Iterator[LookupTable]:
@@ -157,6 +158,7 @@ def _merge_by_tiles(edges: DataFrame, cells: _CellNumbering) -> Iterator[LookupT
 
 
 def _relabel(rows: DataFrame, column: str, roots: LookupTable) -> DataFrame:
+    """Replace the node in `column` by its root, where it has been merged into one."""
     rooted = roots.attach_to(rows.withColumn("node", F.col(column)))
     return rooted.withColumn(column, F.coalesce("root", column)).select(*rows.columns)
 
@@ -170,6 +172,7 @@ def _roots() -> Callable[[pa.Table], pa.Table]:
         left, right = np.split(index, 2)
         parent = np.arange(len(nodes))
         while (left != right).any():
+            # Hang each root under its smallest neighbour, then flatten the trees.
             np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
             while (parent[parent] != parent).any():
                 parent = parent[parent]

@@ -141,6 +141,7 @@ def _sector() -> Column:
 
 
 def _best(matches: DataFrame) -> DataFrame:
+    """Each code's surest match, and among those the most similar and best ranked."""
     sureness = F.array_position(F.lit(list(MATCH_KINDS)), F.col("match_kind"))
     order = [sureness, -F.col("similarity"), *_ORDER]
     return first_per_key(
@@ -149,5 +150,6 @@ def _best(matches: DataFrame) -> DataFrame:
 
 
 def _words_among(part: Column, whole: Column) -> Column:
+    """Whether every word of `part`, but for the kind of street, is also in `whole`."""
     words = F.array_remove(F.split(without_street_type(part), " "), "")
     return F.size(F.array_except(words, F.split(whole, " "))) == 0

@@ -1,7 +1,5 @@
 """Retired codes, which the directory answers under the code that replaced them."""
 
-import functools
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -38,7 +36,9 @@ def follow_links(links: DataFrame) -> DataFrame:
         onward = paths.select("zipcode", "reached", "hops", "ended")
         onward = LookupTable(onward.toDF("reached", "_reached", "_hops", "_ended"), "reached")
         open_before = open_paths
-        paths, open_paths = _saved(functools.reduce(_jump, [onward] * _JUMPS_PER_PASS, paths))
+        for _ in range(_JUMPS_PER_PASS):
+            paths = _jump(paths, onward)
+        paths, open_paths = _saved(paths)
 
     ended = F.col("ended")
     return paths.select(
@@ -51,6 +51,7 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 
 def _jump(paths: DataFrame, onward: LookupTable) -> DataFrame:
+    """Extend each path by the one known from its end. Where there is none, it has ended."""
     return onward.attach_to(paths).select(
         "zipcode",
         "next_code",

@@ -54,6 +54,8 @@ def _names(side: str) -> list[Column]:
 
 
 def _evidence() -> dict[str, Column]:
+    """Similarities also come in bands, since a typo matters little and another name a lot."""
+
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"typed_{name}"), F.col(f"known_{name}")
 

@@ -55,6 +55,7 @@ def assign_zones(
 
 
 def _with_zone(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the `zone_id` of each point's nearest centre and the `squared_distance` to it."""
     options = [
         f"struct(pow(latitude - {north!r}D, 2) + pow(longitude - {east!r}D, 2), {zone})"
         for zone, (north, east) in enumerate(centres.tolist())
@@ -118,6 +119,8 @@ def _seed(points: DataFrame, extent: float, zones: int, seed: int) -> np.ndarray
 def _k_means(
     cells: np.ndarray, weights: np.ndarray, zones: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
+    """The cost and the centres of one weighted k-means++ run."""
+
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         return sum((cells[:, [axis]] - centres[:, axis]) ** 2 for axis in (0, 1))
 

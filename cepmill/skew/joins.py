@@ -48,6 +48,7 @@ class LookupTable:
         return salted.join(replicated.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
     def _ways_to_split(self, facts: DataFrame) -> DataFrame:
+        """The hashes of the heaviest keys, each with the number of parts that it needs."""
         spark = facts.sparkSession
         needed = F.ceil(F.col("count") / max_group_rows(spark))
         enough = F.lit(shuffle_partitions(spark) * _SALTS_PER_TASK)
