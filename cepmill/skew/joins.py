@@ -1,6 +1,6 @@
 """Joining rows with hot keys to a lookup table of any size."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,42 +34,57 @@ class LookupTable:
         """`facts.join(table, keys, how)`, for how in inner, left, left_semi and left_anti."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self._keys, how)
+        return salted_join(facts, self.rows, self._keys, how)
 
-        if how in ("inner", "left_semi"):
-            for key in self._keys:
-                facts = facts.where(F.isnotnull(key))
-        ways = self._ways_to_split(facts)
-        # The partition id separates rows that are exact copies. Unlike a random number, it comes
-        # out the same when a lost task is run again.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_ways"))
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-        salted = self._with_salt(facts, ways, salt)
-        replicated = self._with_salt(self.rows, ways, every_salt)
-        return salted.join(replicated.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
-
-    def _ways_to_split(self, facts: DataFrame) -> DataFrame:
-        """The hashes of the heaviest keys, each with the number of parts that it needs."""
-        spark = facts.sparkSession
-        needed = F.ceil(F.col("count") / max_group_rows(spark))
-        enough = F.lit(shuffle_partitions(spark) * _SALTS_PER_TASK)
-        return (
-            facts.groupBy(F.xxhash64(*self._keys).alias("_key_hash"))
-            .count()
-            .where(needed > 1)
-            .orderBy(F.desc("count"), "_key_hash")
-            .limit(_MAX_SALTED_KEYS)
-            .select("_key_hash", F.least(needed, enough).alias("_ways"))
-        )
-
-    def _with_salt(self, rows: DataFrame, ways: DataFrame, salt: Column) -> DataFrame:
-        """Matching by hash keeps the broadcast narrow and lets a null key be split as well."""
-        return (
-            rows.withColumn("_key_hash", F.xxhash64(*self._keys))
-            .join(F.broadcast(ways), "_key_hash", "left")
-            .fillna({"_ways": 1})
-            .withColumn("_salt", salt)
-            .drop("_key_hash", "_ways")
-        )
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """`facts.join(table, keys, how)` through a shuffle in which the heaviest keys are split.
+
+    `key_counts` has the keys and their `count` of facts. Without it the facts are read twice.
+    """
+    if how in ("inner", "left_semi"):
+        for key in keys:
+            facts = facts.where(F.isnotnull(key))
+    ways = _ways_to_split(facts.groupBy(*keys).count() if key_counts is None else key_counts, keys)
+    # The partition id separates rows that are exact copies. Unlike a random number, it comes
+    # out the same when a lost task is run again.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_ways"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
+    salted = _with_salt(facts, keys, ways, salt)
+    replicated = _with_salt(table, keys, ways, every_salt)
+    return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _ways_to_split(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the heaviest keys, each with the number of parts that it needs."""
+    spark = key_counts.sparkSession
+    needed = F.ceil(F.col("count") / max_group_rows(spark))
+    enough = F.lit(shuffle_partitions(spark) * _SALTS_PER_TASK)
+    return (
+        key_counts.select(F.xxhash64(*keys).alias("_key_hash"), "count")
+        .where(needed > 1)
+        .orderBy(F.desc("count"), "_key_hash")
+        .limit(_MAX_SALTED_KEYS)
+        .groupBy("_key_hash")
+        .agg(F.max(F.least(needed, enough)).alias("_ways"))
+    )
+
+
+def _with_salt(rows: DataFrame, keys: Sequence[str], ways: DataFrame, salt: Column) -> DataFrame:
+    """Matching by hash keeps the broadcast narrow and lets a null key be split as well."""
+    return (
+        rows.withColumn("_key_hash", F.xxhash64(*keys))
+        .join(F.broadcast(ways), "_key_hash", "left")
+        .fillna({"_ways": 1})
+        .withColumn("_salt", salt)
+        .drop("_key_hash", "_ways")
+    )
 
 
 def _bytes(schema: StructType, value_of: Callable[[str], Column] = F.col) -> Column:
