@@ -1,5 +1,9 @@
 """The few file operations that jobs need, on any storage that Spark can reach."""
 
+import re
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +19,16 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified(self) -> str:
+        """The path with its scheme, as Spark reports it for the files inside."""
+        return self._system.makeQualified(self._at("")).toString()
+
+    def for_tasks(self) -> FileSystem:
+        """The folder as the root of an Arrow file system, which Python tasks can take along."""
+        uri = re.sub("^s3[an]:", "s3:", quote(self.qualified(), safe=":/@"))
+        system, root = FileSystem.from_uri(uri)
+        return SubTreeFileSystem(root, system)
+
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of this name."""
         return self._system.exists(self._at(name))
