@@ -96,10 +96,9 @@ class _Items:
 
     def __init__(self, table: pa.Table, window: int):
         words = Words.of(table["text"].combine_chunks(), LOWER_ALPHANUMERIC)
-        encoded = words.values().dictionary_encode()
         self.ids = table["item_id"].combine_chunks()
-        self.vocabulary = encoded.dictionary
-        self.tokens = np.insert(encoded.indices.to_numpy(), words.bounds[1:], _SEPARATOR)
+        self.vocabulary = words.vocabulary()
+        self.tokens = np.insert(words.ids(), words.bounds[1:], _SEPARATOR)
         self.bounds = words.bounds + np.arange(len(words.bounds))
         least = np.minimum(words.counts(), window)
         long_enough = np.where(least > 0, words.counts() - least + 1, 0)

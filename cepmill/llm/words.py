@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from cepmill.llm.arrays import binaries, bytes_of, expand, number_values
+from cepmill.llm.arrays import binaries, bytes_of, expand
 
 SPACE = 0x20
 
@@ -79,11 +80,18 @@ class Words:
 
     def ids(self) -> np.ndarray:
         """Numbers that are equal exactly for equal words, within this chunk."""
-        return number_values(self.values())
+        return self._encoded.indices.to_numpy()
+
+    def vocabulary(self) -> pa.Array:
+        """The distinct words, in the order of their ids."""
+        return self._encoded.dictionary
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
-        encoded = self.values().dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        distinct = self.vocabulary().to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[encoded.indices.to_numpy()]
+        return hashes[self.ids()]
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        return self.values().dictionary_encode()
