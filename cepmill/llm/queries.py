@@ -7,10 +7,16 @@ They read `documents` (doc_id, text, lang, source), `labels` (doc_id, quality),
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cepmill.llm import decontamination, language, mixing
+from cepmill.dataset import AS_OF
+from cepmill.llm import decontamination, language, mixing, quality, warc
 from cepmill.llm.corpus import single_spaced, texts_of
 from cepmill.llm.exact_dedup import exact_duplicates
+from cepmill.llm.identifiers import IDENTIFIER_KINDS
+from cepmill.llm.near_dedup import near_duplicates
+from cepmill.llm.sanitization import sanitize
 from cepmill.llm.substring_dedup import remove_repeated_passages
+from cepmill.llm.warc_export import write_archives
+from cepmill.scratch import new_folder
 
 # Weights at the start, middle and end of training: one fades, one grows and one holds. They
 # average 3, 1 and 2.
@@ -22,6 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from two thirds of the labels, and score every document."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(3) == 1
+    scores = quality.score_quality(docs, quality.learn_quality(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every repeat of twenty or more words, and report what is left of each document."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=20)
@@ -29,6 +43,38 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, make the archives seekable, and list what reading them back finds."""
+    streams, seekable = new_folder(spark, "warc-streams"), new_folder(spark, "warc")
+    write_archives(read_table(spark, data_dir, "pages"), streams, AS_OF)
+    if damaged := warc.normalize_archives(spark, streams, seekable).dropna(subset="problem").first():
+        raise OSError(f"{damaged.source} is damaged: {damaged.problem}")
+    return warc.page_inventory(warc.read_records(warc.read_index(spark, seekable), seekable))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the identifiers in each document, and the terms that would give them away."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return sanitize(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in IDENTIFIER_KINDS),
+        F.sha2(listed(of_kind(*IDENTIFIER_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.sha2("text", 256).alias("sanitised_sha256"),
+    )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share four fifths of their word pairs."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle=2, threshold=0.8)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each document which of those with the same text stays."""
     docs = read_table(spark, data_dir, "documents")
