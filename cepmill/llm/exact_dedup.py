@@ -123,9 +123,10 @@ def _pair(named: DataFrame) -> DataFrame:
         F.max(F.when(is_left, F.col("name"))).alias("left"),
         F.max(F.when(~is_left, F.col("name"))).alias("right"),
     )
-    turn = F.row_number().over(Window.partitionBy("home", "local").orderBy("doc_id", "position"))
+    # The widest document speaks, since one that is finished takes no part in the next level.
+    equals = Window.partitionBy("home", "local").orderBy(F.desc("width"), "doc_id", "position")
     return (
         named.groupBy("home", "doc_id", "width", F.shiftright("position", 1).alias("position"))
         .agg(pair.alias("local"))
-        .withColumn("piece", F.when(turn == 1, F.col("local")))
+        .withColumn("piece", F.when(F.row_number().over(equals) == 1, F.col("local")))
     )
