@@ -34,8 +34,8 @@ class AdditiveModel:
         labels: np.ndarray,
         bins: int = 64,
         pairs: int = 8,
-        cycles: int = 80,
-        rate: float = 0.08,
+        cycles: int = 100,
+        rate: float = 0.15,
     ) -> AdditiveModel:
         """Boost the single features, then the `pairs` that explain most of what is left.
 
