@@ -5,8 +5,11 @@ name. All tasks therefore build parts of one global grammar without exchanging a
 
 Near the ends of a passage the parse depends on the words around it. So each symbol also has a
 context: the words that decided that it came about. Wherever these words recur, so does the symbol.
-A window's anchor is the longest symbol whose context lies inside the window. It depends on the
-window's words alone, which means that equal windows always have equal anchors.
+A window's anchor is one of the symbols whose context lies inside the window, together with that
+context. It depends on the window's words alone, so equal windows always have equal anchors.
+
+Of the symbols that span a fifth of a window, the one with the narrowest context is chosen: it is
+long enough to be rare, and stays inside the most consecutive windows.
 """
 
 import math
@@ -19,10 +22,10 @@ from cepmill.llm.arrays import combine, run_starts, scramble
 
 # Windows are anchored so many at a time, which keeps the arrays in the processor's cache.
 _SLICE = 2**15
-# An anchor is chosen by one integer: its length, then part of its name, then its serial number.
+# An anchor is chosen by one integer: its grade, then part of its name, then its serial number.
 _SERIAL_BITS = 24
-_LENGTH_SHIFT = 56
-MAX_WINDOW = 255
+_GRADE_SHIFT = 56
+MAX_WINDOW = 127
 
 
 class _Symbols(NamedTuple):
@@ -48,20 +51,22 @@ def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
 def _anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     size = len(words)
     made = _Symbols(*map(np.concatenate, zip(*_grammar(words, window))))
-    serial = np.flatnonzero((made.high - made.low <= window) & (made.low >= 0) & (made.high <= size))
-    fit = _pick(made, serial)
-    merit = (fit.end - fit.start).astype(np.uint64) << _LENGTH_SHIFT
-    merit |= (fit.name >> 32 << _SERIAL_BITS) | serial.astype(np.uint64)
+    fit = _pick(made, (made.high - made.low <= window) & (made.low >= 0) & (made.high <= size))
+    context = fit.high - fit.low
+    grade = np.where(5 * (fit.end - fit.start) >= window, 2 * window + 1 - context, context)
+    merit = grade.astype(np.uint64) << _GRADE_SHIFT
+    merit |= (fit.name >> 32 << _SERIAL_BITS) | np.arange(len(merit), dtype=np.uint64)
 
     # The best symbol within n words has just that context, or lies in their first or last n - 1.
     by_context = np.zeros((window, size), np.uint64)
-    np.maximum.at(by_context.reshape(-1), (fit.high - fit.low - 1) * size + fit.low, merit)
+    np.maximum.at(by_context.reshape(-1), (context - 1) * size + fit.low, merit)
     best = by_context[0]
     for exact in by_context[1:]:
         best = np.maximum(best[:-1], best[1:])
         np.maximum(best, exact[: len(best)], out=best)
     chosen = (best & (2**_SERIAL_BITS - 1)).astype(np.int64)
-    return made.name[chosen], made.start[chosen]
+    sums = np.insert(np.cumsum(words), 0, 0)
+    return (fit.name + sums[fit.high] - sums[fit.low])[chosen], fit.start[chosen]
 
 
 def _grammar(words: np.ndarray, window: int) -> Iterator[_Symbols]:
