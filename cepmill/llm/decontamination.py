@@ -128,7 +128,9 @@ def _search(batches: Iterator[pa.RecordBatch], items: _Items) -> Iterator[pa.Rec
             null_placement="at_start",
         )
         lists = arrays.lists_by_row(np.sort(row), matches.take(order), len(shard))
-        yield pa.record_batch([shard["doc_id"], words.counts(), lists], ["doc_id", "n_words", "matches"])
+        yield pa.record_batch(
+            {"doc_id": shard["doc_id"], "n_words": words.counts(), "matches": lists}
+        )
 
 
 def _maximal_matches(tokens: np.ndarray, items: _Items) -> np.ndarray:

@@ -62,7 +62,8 @@ def identifiers(text: Column, names: Sequence[str] = ()) -> Column:
     """
     kinds = list(_KINDS)
     if listed := sorted(filter(None, names), key=len, reverse=True):
-        pattern = rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(map(re.escape, listed))})(?![\p{{L}}\p{{N}}])"
+        inside_word, any_name = r"[\p{L}\p{N}]", "|".join(map(re.escape, listed))
+        pattern = f"(?iu)(?<!{inside_word})(?:{any_name})(?!{inside_word})"
         kinds.append(_Kind("name", pattern, "", F.lower))
     return F.sort_array(F.concat(*(_spans(text, kind, rank) for rank, kind in enumerate(kinds))))
 

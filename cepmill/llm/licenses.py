@@ -20,7 +20,8 @@ from cepmill.skew.ranking import first_per_key
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = (
-    r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_](?:[\w-]|\.\d)*+)?(?:\.(?:txt|md|rst|lesser))?$"
+    r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)"
+    r"(?:[-_](?:[\w-]|\.\d)*+)?(?:\.(?:txt|md|rst|lesser))?$"
 )
 # Words without which a passage says nothing about terms of use.
 _CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|distribut|released under"
@@ -85,7 +86,8 @@ def _best_matches(passages: DataFrame, templates: DataFrame, least_cosine: float
     licenses = templates.select("license").distinct().count()
     keyed = templates.withColumn("template", F.xxhash64("text"))
     known = materialize(_term_counts(keyed, "license", "template"))
-    users = LookupTable(known.groupBy("term").agg(F.countDistinct("license").alias("users")), "term")
+    frequencies = known.groupBy("term").agg(F.count_distinct("license").alias("users"))
+    users = LookupTable(frequencies, "term")
 
     def unit_vectors(counts: DataFrame, name: str, *keys: str) -> DataFrame:
         rarity = 1 + F.log((1 + licenses) / (1 + F.coalesce("users", F.lit(0))))
@@ -107,8 +109,8 @@ def _best_matches(passages: DataFrame, templates: DataFrame, least_cosine: float
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     spelt_alike = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    words = F.col("words")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    words, following = F.col("words"), F.slice("words", 2, F.size("words"))
+    pairs = F.zip_with(words, following, lambda left, right: F.concat(left, F.lit(" "), right))
     return (
         texts.withColumn("words", evaluate_once(F.regexp_extract_all(spelt_alike, F.lit(_WORD), 0)))
         .select(*keys, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
@@ -134,7 +136,8 @@ def _directory_licenses(scanned: DataFrame) -> DataFrame:
 
 
 def _preference(match: DataFrame | Column) -> list[Column]:
-    return [match["license"].isin(ALL_RIGHTS_RESERVED, UNRECOGNISED), -F.nvl(match["cosine"], F.lit(0))]
+    grants_nothing = match["license"].isin(ALL_RIGHTS_RESERVED, UNRECOGNISED)
+    return [grants_nothing, -F.nvl(match["cosine"], F.lit(0))]
 
 
 def _directory(path: Column) -> Column:

@@ -44,7 +44,11 @@ def schedules_in_rotation(sizes: DataFrame, rotation: Sequence[Sequence[float]])
 
 
 def plan_mix(
-    sizes: DataFrame, schedules: DataFrame, budget: float = 1.5, max_epochs: float = 2, seed: int = 0
+    sizes: DataFrame,
+    schedules: DataFrame,
+    budget: float = 1.5,
+    max_epochs: float = 2,
+    seed: int = 0,
 ) -> DataFrame:
     """Decide how often and when each document of `document_sizes` is read.
 

@@ -63,7 +63,8 @@ def near_duplicates(
         originals.select("doc_id", "load", F.posexplode("bands").alias("band", "bucket"))
     )
     members = copies.unionByName(banded.drop("band"))
-    suspects = materialize(with_ids(texts, members.select("doc_id").distinct()).join(sketches, "doc_id"))
+    suspects = with_ids(texts, members.select("doc_id").distinct())
+    suspects = materialize(suspects.join(sketches, "doc_id"))
 
     link = partial(_link, suspects=suspects, shingle=shingle, banding=banding)
     first = connected_components(link(_pivot_tiles(members, tile_bytes)))
@@ -202,9 +203,9 @@ def _screen(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[pa.
         band = chunk["band"].to_numpy()
         pairs, plausible = _open_pairs(chunk, banding.threshold), []
         for some in np.array_split(pairs, pairs.shape[1] // _PAIRS_AT_ONCE + 1, axis=1):
-            a, b = some
-            a, b = some = some[:, banding.similarity(sketches[a], sketches[b]) >= banding.least_estimate()]
-            plausible.append(some[:, (keys[a] == keys[b]).argmax(axis=1) >= band[a]])
+            close = some[:, banding.similarity(*sketches[some]) >= banding.least_estimate()]
+            first_shared_band = np.equal(*keys[close]).argmax(axis=1)
+            plausible.append(close[:, first_shared_band >= band[close[0]]])
         a, b = np.concatenate(plausible, axis=1)
         partners = arrays.lists_by_row(a, chunk["doc_id"].take(b), size)
         rows = chunk.select(["tile", "doc_id", "component"]).append_column("partners", partners)

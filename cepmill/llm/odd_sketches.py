@@ -19,6 +19,7 @@ from cepmill.llm.words import Words
 
 SKETCH_BITS = 1024
 _MAX_SAMPLES = 256
+_MAX_ROWS = 32
 # How rarely a pair right at the threshold shares no band. More similar pairs do so far less often.
 _MISS_RATE = 3e-6
 # The standard deviations by which a pair's sketches must be too far apart to rule the pair out.
@@ -42,7 +43,7 @@ class ShingleSets:
         counts = np.maximum(words.counts() - size + 1, words.counts() > 0)
         starts = arrays.expand(words.bounds[:-1] + size * np.arange(len(counts)), counts)
         padding = np.repeat(words.bounds[1:], size)
-        ids, hashes = (np.insert(tokens + 1, padding, 0) for tokens in (words.ids(), words.hashes()))
+        ids, hashes = np.insert(words.ids(), padding, -1), np.insert(words.hashes(), padding, 0)
         numbers = arrays.number_values(arrays.row_bytes(sliding_window_view(ids, size)[starts]))
         by_number = np.zeros(len(numbers), np.uint64)
         by_number[numbers] = reduce(arrays.combine, (hashes[starts + n] for n in range(size)))
@@ -86,7 +87,7 @@ class Banding:
         def bands(rows: int) -> int:
             return math.ceil(math.log(_MISS_RATE, max(1 - threshold**rows, _MISS_RATE)))
 
-        rows = max(n for n in range(1, _MAX_SAMPLES + 1) if n < 32 and n * bands(n) <= _MAX_SAMPLES)
+        rows = max(n for n in range(1, _MAX_ROWS + 1) if n * bands(n) <= _MAX_SAMPLES)
         return cls(threshold, bands(rows), rows)
 
     @property
@@ -99,9 +100,9 @@ class Banding:
         samples = self._min_hashes(sets)
         keys = samples.reshape(-1, self.bands, self.rows).sum(axis=2)
         sketches = np.zeros((len(samples), SKETCH_BITS // 64), np.uint64)
-        bit = samples % SKETCH_BITS
-        word = (bit // 64).astype(np.int64) + np.arange(0, sketches.size, SKETCH_BITS // 64)[:, None]
-        np.bitwise_xor.at(sketches.reshape(-1), word.ravel(), (1 << bit % 64).ravel())
+        row_starts = np.arange(len(samples), dtype=np.uint64) * SKETCH_BITS
+        bits = (samples % SKETCH_BITS + row_starts[:, None]).ravel()
+        np.bitwise_xor.at(sketches.reshape(-1), (bits // 64).view(np.int64), 1 << bits % 64)
         return keys.view(np.int64), sketches
 
     def similarity(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

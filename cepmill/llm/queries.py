@@ -47,7 +47,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, make the archives seekable, and list what reading them back finds."""
     streams, seekable = new_folder(spark, "warc-streams"), new_folder(spark, "warc")
     write_archives(read_table(spark, data_dir, "pages"), streams, AS_OF)
-    if damaged := warc.normalize_archives(spark, streams, seekable).dropna(subset="problem").first():
+    report = warc.normalize_archives(spark, streams, seekable)
+    if damaged := report.where(F.isnotnull("problem")).first():
         raise OSError(f"{damaged.source} is damaged: {damaged.problem}")
     return warc.page_inventory(warc.read_records(warc.read_index(spark, seekable), seekable))
 
@@ -56,7 +57,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the identifiers in each document, and the terms that would give them away."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

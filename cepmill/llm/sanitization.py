@@ -55,7 +55,9 @@ def sanitize(
         .withColumn("text", replaced(F.col("text"), F.col("spans"), _substitute))
         .drop("terms")
     )
-    reported = F.transform("spans", lambda s: F.struct(*(s[n].alias(n) for n in ("kind", "start", "end"))))
+    reported = F.transform(
+        "spans", lambda span: F.struct(*(span[key].alias(key) for key in ("kind", "start", "end")))
+    )
     # The other documents are read again rather than shuffled.
     return rewritten.unionByName(scanned.where(~has_entity)).withColumn("spans", reported)
 
@@ -100,10 +102,11 @@ def _with_recurring_entities(holders: DataFrame, min_support: int) -> DataFrame:
     """The documents that have `entities` (entity, with_entity) common enough to judge terms by."""
     mentions = holders.select("doc_id", F.explode(F.array_distinct("spans.entity")).alias("entity"))
     recurring = materialize(mentions.groupBy("entity").count().where(F.col("count") >= min_support))
+    entity = F.struct("entity", F.col("count").alias("with_entity"))
     entities = (
         salted_join(mentions, recurring, ["entity"], "inner", key_counts=recurring)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("entity", F.col("count").alias("with_entity"))).alias("entities"))
+        .agg(F.collect_list(entity).alias("entities"))
     )
     return materialize(holders.drop("spans").join(entities, "doc_id"))
 

@@ -7,7 +7,8 @@ WITH RECURSIVE split AS (
 ), words AS (
     SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split
 ), shingles AS (
-    SELECT DISTINCT doc_id, word, lead(word, 1, '') OVER (PARTITION BY doc_id ORDER BY place) AS next
+    SELECT DISTINCT
+        doc_id, word, lead(word, 1, '') OVER (PARTITION BY doc_id ORDER BY place) AS next
     FROM words
     QUALIFY next <> '' OR place = 1
 ), sized AS (

@@ -49,7 +49,7 @@ def normalize_archives(spark: SparkSession, source: str, target: str, level: int
     task that is lost or runs twice leaves no half file under them.
 
     Returns per `source` file its `archive`, the number of `records`, and a `problem` if the file is
-    damaged or no WARC; the records before the damage are kept. An empty file gives an empty archive.
+    damaged or no WARC; the records before the damage are kept. An empty file has no records.
     """
     origin, destination = Folder(spark, source), Folder(spark, target)
     if destination.names():
@@ -73,8 +73,8 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
     Returns `archive`, `offset`, the `headers` by lower-case name, and the `payload`: the body of
     an HTTP message, or else the whole block.
     """
-    ranges = entries.select("archive", "offset", "length")
-    dealt = spread(ranges.withColumn("zone", F.floor(ranges["offset"] / _BUFFER_BYTES)), "archive", "zone")
+    zone = F.floor(F.col("offset") / _BUFFER_BYTES).alias("zone")
+    dealt = spread(entries.select("archive", "offset", "length", zone), "archive", "zone")
     fetch = partial(_fetch, system=Folder(entries.sparkSession, folder).for_tasks())
     return dealt.sortWithinPartitions("archive", "offset").mapInArrow(fetch, _RECORDS)
 

@@ -5,13 +5,16 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cepmill.functions.text import null_if_empty
 from cepmill.llm.corpus import one_row_per_id
 from cepmill.scratch import materialize
 from cepmill.skew.joins import LookupTable, salted_join
 
 PAGE_ID_FIELD = "WARC-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The digits of Spark's base 32, and those of RFC 4648.
 _DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -64,7 +67,7 @@ def _record(captured_at: datetime) -> Column:
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(F.col("page_id"), captured_at),
         "WARC-Date": F.lit(f"{captured_at.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"),
-        "WARC-Target-URI": F.nvl(F.nullif(url, F.lit("")), F.format_string("urn:page:%d", "page_id")),
+        "WARC-Target-URI": F.nvl(null_if_empty(url), F.format_string("urn:page:%d", "page_id")),
         PAGE_ID_FIELD: F.col("page_id").cast("string"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), payload_digest(html)),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),

@@ -24,7 +24,9 @@ def languages(spark):
     return learn_languages(docs, sample_docs=10, sample_bytes=4000)
 
 
-@pytest.mark.parametrize("known", [b"a", b"ab" * 150, bytes(random.Random(1).choices(b"abc", k=900))])
+@pytest.mark.parametrize(
+    "known", [b"a", b"ab" * 150, bytes(random.Random(1).choices(b"abc", k=900))]
+)
 def test_the_parse_is_the_greedy_one_across_lanes(known):
     text = bytes(random.Random(2).choices(b"abcd", k=700)) + known * 2 + b"ab" * 900
     expected, start = [0], 0

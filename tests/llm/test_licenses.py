@@ -73,6 +73,7 @@ def test_the_cosine_with_own_templates_and_a_hot_directory(spark, tight_limits):
         return Counter({term: w / math.hypot(*weights.values()) for term, w in weights.items()})
 
     cosine = sum(w * vector(templates[0][1])[term] for term, w in vector(notice).items())
-    files = corpus(spark, [notice, *"x" * 60], path=["LICENSE", *(f"d{n % 20 // 2}/x" for n in range(60))])
+    paths = ["LICENSE", *(f"d{n % 10}/x" for n in range(60))]
+    files = corpus(spark, [notice, *"x" * 60], path=paths)
     found = by_id(scan_licenses(files, frame(spark, "license string, text string", templates * 2)))
     assert [(row["license"], row["cosine"]) for row in found] == [("A", pytest.approx(cosine))] * 61

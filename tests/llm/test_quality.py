@@ -35,7 +35,8 @@ def test_a_table_follows_a_curve_that_is_not_monotonic():
 def test_features_are_those_of_each_text_alone():
     features = text_features(pa.array(["go", "Go go\ngo stop!", "", "stop!"]))
     named = {name: value for name, value in zip(FEATURES, features[1], strict=True) if value}
-    characters = {"lower_case": 9, "upper_case": 1, "spaces": 2, "line_breaks": 1, "exclamations": 1}
+    characters = {"lower_case": 9, "upper_case": 1, "spaces": 2}
+    characters |= {"line_breaks": 1, "exclamations": 1}
     words = {"word_length": 11, "short_words": 3, "doubled_words": 2}
     words |= {"repeated_1": 2, "most_frequent_1": 2, "repeated_2": 1, "most_frequent_2": 1}
     expected = {name: n / 14 for name, n in characters.items()} | {"words": 4}

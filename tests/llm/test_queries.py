@@ -22,7 +22,12 @@ TABLES = {
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
 }
-EXACT = [queries.exact_dedup, queries.substring_dedup, queries.near_dedup, queries.benchmark_overlap]
+EXACT = [
+    queries.exact_dedup,
+    queries.substring_dedup,
+    queries.near_dedup,
+    queries.benchmark_overlap,
+]
 OTHERS = [
     queries.quality_scores,
     queries.warc_round_trip,
@@ -66,7 +71,8 @@ def test_personal_data_is_found_without_python(spark, data_dir):
 def test_empty_tables_give_empty_results(spark, tmp_path):
     for name, schema in TABLES.items():
         pq.write_table(arrow_table(schema, []), tmp_path / f"{name}.parquet")
-    jobs = [corpus_pipeline.run, *EXACT, *OTHERS, lambda *_: scan_licenses(corpus(spark, [], path=[]))]
+    jobs = [corpus_pipeline.run, *EXACT, *OTHERS]
+    jobs.append(lambda session, _: scan_licenses(corpus(session, [], path=[])))
     with ThreadPoolExecutor(4) as pool:
         assert not any(pool.map(lambda job: job(spark, str(tmp_path)).collect(), jobs))
 

@@ -23,8 +23,8 @@ def record(number, block):
 def test_pages_survive_the_round_trip(spark, tmp_path, tight_limits, least_bytes):
     # The URLs are made up, and one tries to smuggle in a header field.
     urls = [None, "", "https://example.org/a b", "https://example.org/\r\nContent-Length: 1"]
-    htmls = [*AWKWARD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", random.Random(1).randbytes(2**21).hex()] * 2
-    htmls += ["<p>hot</p>"] * 20
+    long = random.Random(1).randbytes(2**21).hex()
+    htmls = [*AWKWARD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", long] * 2 + ["<p>hot</p>"] * 20
     rows = [{"page_id": n, "url": urls[n % 4], "html": html} for n, html in enumerate(htmls)]
     streams, seekable = str(tmp_path / "raw files"), str(tmp_path / "seekable files")
     write_archives(untidy(spark, PAGES, rows), streams, NOON, least_bytes)
@@ -60,7 +60,8 @@ def test_every_record_becomes_a_member_and_damage_is_reported(spark, tmp_path):
         (source / name).parent.mkdir(parents=True, exist_ok=True)
         (source / name).write_bytes(content)
 
-    report = {row.source: row for row in normalize_archives(spark, str(source), str(target)).collect()}
+    rows = normalize_archives(spark, str(source), str(target)).collect()
+    report = {row.source: row for row in rows}
     outcomes = {name: (row.records, bool(row.problem)) for name, row in report.items()}
     assert outcomes == {name: file[1:] for name, file in files.items()}
 
