@@ -1,8 +1,8 @@
 """From raw documents to an ordered training mix, in five stages.
 
-Each stage is a function of (spark, docs, data folder). Its result is written to the session's shared
-folder and read back as the next stage's documents, so a lost executor costs part of one stage at
-most. The first four stages filter and keep all columns. `cepmill.llm` says how awkward rows fare.
+Each stage is a function of (spark, docs, data folder). Its result is written to the shared folder
+and read back as the next stage's documents, so a lost executor costs part of one stage at most.
+The first four stages filter and keep all columns. `cepmill.llm` says how awkward rows fare.
 """
 
 from pyspark.sql import DataFrame, SparkSession
