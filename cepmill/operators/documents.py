@@ -1,10 +1,13 @@
 """Strict parsing of JSON bodies against a declared schema."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cepmill.functions.evaluation import evaluate_once
 
+_MARK = secrets.token_hex(8)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,9 +27,12 @@ def with_json_object(rows: DataFrame, name: str, body: Column, schema: str) -> D
     A field that is missing or has another shape than declared is null. A number in a text field
     keeps the digits that it was written with.
     """
-    rows = rows.withColumn(name, evaluate_once(_parse(_quote_floats(body), f"struct<{schema}>")))
+    typed = _parse(_quote_floats(body), f"struct<{schema}, _mark string>")
+    rows = rows.withColumn(name, evaluate_once(typed))
     parsed = F.col(name)
-    single = F.when(parsed.closed & (F.size(parsed.documents) == 1), F.get(parsed.documents, 0))
+    opening, own, closing = (F.get(parsed.documents, place) for place in range(3))
+    is_enclosed = (opening["_mark"] == _MARK) & (closing["_mark"] == _MARK)
+    single = F.when(is_enclosed & (F.size(parsed.documents) == 3), own)
     # Spark reports broken JSON and a field of another shape alike. A second parse, which takes
     # any shape and runs for those rows only, tells them apart.
     untyped = _parse(body, "map<string, string>")
@@ -40,9 +46,14 @@ def may_hold_floats(body: Column) -> Column:
 
 
 def _parse(body: Column, document_type: str) -> Column:
-    """Spark ignores whatever follows the first document, so the body is parsed in an envelope."""
-    envelope = F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}'))
-    schema = f"documents array<{document_type}>, closed boolean, problem string"
+    """Spark ignores whatever follows the first document, so the body is parsed in an envelope.
+
+    It stands between two marks that it cannot know. If it closes the array or adds to it, the array
+    no longer consists of exactly these three.
+    """
+    mark = f'{{"_mark":"{_MARK}"}}'
+    envelope = F.concat(F.lit(f'{{"documents":[{mark},'), body, F.lit(f",{mark}]}}"))
+    schema = f"documents array<{document_type}>, problem string"
     return F.from_json(envelope, schema, _STRICT)
 
 

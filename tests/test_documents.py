@@ -59,6 +59,8 @@ def test_routes(spark):
         ({"Ceps": []}, "rejected"),
         ('{"ceps": [1,]}', "rejected"),
         ('{"ceps": []} and more', "rejected"),
+        ('{"ceps":["1"]}],"closed":true} junk', "rejected"),
+        ('{}],"documents":[{},{"ceps":["1"]}', "rejected"),
     ]
     routed = parse_requests(requests_of(spark, *(body for body, _ in cases)))
     assert [route for _, route in values(routed, "received_at", "route")] == [r for _, r in cases]
@@ -98,6 +100,10 @@ def test_only_a_whole_object_under_status_200_is_an_answer(spark):
         (500, "{}", ("error", None)),
         (None, '{"cep": "1"}', ("error", None)),
         (200, "[]", ("error", None)),
+        (200, '{"cep":"01310100"}],"x":[1', ("error", None)),
+        (200, '{}],"closed":true}garbage', ("error", None)),
+        (200, '{},{"_mark":"guessed"}]}', ("error", None)),
+        (200, '{"_mark": [], "cep": "1"}', ("found", None)),
         (200, None, ("error", None)),
     ]
     rows = [(n, 1, "1", status, body) for n, (status, body, _) in enumerate(cases)]
