@@ -11,7 +11,7 @@ ZERO_PREFIX = "00000"
 # What exports write where they have no code.
 SENTINELS = ("\\N", "00000000")
 
-_MENTION = r"(?<![0-9])[0-9]{2}\.?[0-9]{3}-?[0-9]{3}(?![0-9])"
+MENTION = r"(?<![0-9])[0-9]{2}\.?[0-9]{3}-?[0-9]{3}(?![0-9])"
 
 
 def digits_of(value: Column) -> Column:
@@ -46,4 +46,5 @@ def sector_of(code: Column) -> Column:
 
 def mentioned_codes(text: Column) -> Column:
     """The codes written in a free text, as in 01310100, 01310-100 or 01.310-100, in order."""
-    return F.transform(F.regexp_extract_all(text, F.lit(_MENTION), 0), digits_of)
+    written = F.transform(F.regexp_extract_all(text, F.lit(MENTION), 0), digits_of)
+    return F.filter(written, lambda code: ~has_zero_prefix(code))
