@@ -44,7 +44,10 @@ class DataSet:
         self._path = path.rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(schemas.TABLES[name]).parquet(self._path_of(name))
+        return self._spark.read.schema(schemas.TABLES[name]).parquet(self.path_of(name))
+
+    def __contains__(self, name: str) -> bool:
+        return Folder(self._spark, self.path_of(name)).exists()
 
     def lookups(self) -> Lookups:
         """The directory and the gazetteer."""
@@ -56,9 +59,8 @@ class DataSet:
 
     def source_tables(self) -> dict[str, DataFrame]:
         """The source tables that exist, with the columns that their files really have."""
-        folder = Folder(self._spark, self._path)
-        present = [name for name in CODE_COLUMNS if folder.exists(f"{name}.parquet")]
-        return {name: self._spark.read.parquet(self._path_of(name)) for name in present}
+        present = [name for name in CODE_COLUMNS if name in self]
+        return {name: self._spark.read.parquet(self.path_of(name)) for name in present}
 
     def output(self, purpose: str) -> str:
         """A new folder for something that a query writes."""
@@ -68,15 +70,16 @@ class DataSet:
 
     def copy_of(self, name: str) -> ParquetTable:
         """A writable copy of one table."""
-        source, schema = self._path_of(name), schemas.TABLES[name]
+        source, schema = self.path_of(name), schemas.TABLES[name]
         return ParquetTable.clone(self._spark, source, self.output(name), schema)
 
     def copy_of_dimension(self, path: str | None = None) -> Dimension:
         """Writable copies of the address table and the invalid-code table."""
-        tables = self._path_of("addresses"), self._path_of("invalid_codes")
+        tables = self.path_of("addresses"), self.path_of("invalid_codes")
         return Dimension.clone(self._spark, *tables, path or self.output("dimension"))
 
-    def _path_of(self, name: str) -> str:
+    def path_of(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self._path}/{name}.parquet"
 
 

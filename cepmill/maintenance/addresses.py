@@ -36,9 +36,9 @@ def upsert_addresses(
     Returns the changed rows with their `outcome`.
     """
     records = directory_records(lookups.directory).join(distinct_codes(source, column), "zipcode")
-    stored = table.read()
+    version, stored = table.version(), table.read()
     fresh = to_addresses(records, lookups.gazetteer).withColumns(ingestion_stamp(clock()))
-    return apply_changes(table, stored, compare_with_stored(fresh, stored, ADDRESS_TEXT))
+    return apply_changes(table, version, stored, compare_with_stored(fresh, stored, ADDRESS_TEXT))
 
 
 def adopt_geocoder_coordinates(table: ParquetTable, gazetteer: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def adopt_geocoder_coordinates(table: ParquetTable, gazetteer: DataFrame) -> Dat
 
     Text and stamps stay as they are. Returns the changed rows.
     """
-    stored = table.read()
+    version, stored = table.version(), table.read()
     placed = lookup_coordinates(stored.where(~F.col("openstreetmap_flag")), gazetteer)
     upgraded = choose_coordinates(placed).where("openstreetmap_flag")
-    return apply_changes(table, stored, upgraded.withColumn("outcome", F.lit(UPDATED)))
+    return apply_changes(table, version, stored, upgraded.withColumn("outcome", F.lit(UPDATED)))

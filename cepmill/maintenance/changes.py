@@ -24,9 +24,13 @@ def compare_with_stored(fresh: DataFrame, stored: DataFrame, compared: Sequence[
 
 
 def apply_changes(
-    table: ParquetTable, stored: DataFrame, changes: DataFrame, always_rewrite: bool = False
+    table: ParquetTable,
+    version: int,
+    stored: DataFrame,
+    changes: DataFrame,
+    always_rewrite: bool = False,
 ) -> DataFrame:
-    """Make the table its `stored` rows with `changes` applied, and return those changes.
+    """Rewrite the table as the `stored` rows of `version` with `changes`, and return those.
 
     A change is a whole row with an `outcome`, at most one per code. Without any, nothing is
     written unless `always_rewrite` is set.
@@ -37,7 +41,7 @@ def apply_changes(
     if measured["count"] or always_rewrite:
         untouched = stored.join(changes, "zipcode", "left_anti")
         written = changes.where(F.col("outcome") != DELETED).drop("outcome")
-        table.replace(untouched.unionByName(written))
+        table.replace(untouched.unionByName(written), version)
     return changes
 
 

@@ -19,10 +19,10 @@ def merge_responses(table: ParquetTable, responses: DataFrame) -> DataFrame:
     """
     answered = parse_responses(responses).where(F.col("status") != ERROR)
     answers = materialize(current_answers(answered))
-    stored = directory_records(table.read())
+    version, stored = table.version(), directory_records(table.read())
 
     in_use = F.col("returned_code").eqNullSafe(F.col("zipcode"))
     upserts = compare_with_stored(answers.where(in_use), stored, RECORD_FIELDS)
     withdrawn = answers.where(~in_use).join(stored, "zipcode", "left_semi")
     changes = upserts.unionByName(withdrawn.withColumn("outcome", F.lit(DELETED)))
-    return apply_changes(table, stored, changes, always_rewrite=True)
+    return apply_changes(table, version, stored, changes, always_rewrite=True)

@@ -24,7 +24,7 @@ def revalidate(
     are inserted first, so a stop between the writes leaves a code in both tables, never in
     neither, and the next run clears it.
     """
-    entries = invalid.read()
+    version, entries = invalid.version(), invalid.read()
     codes = entries.where(F.isnotnull("zipcode")).groupBy("zipcode").count()
     stored = addresses.read().select("zipcode", F.lit(True).alias("_stored"))
     outcome = (
@@ -45,7 +45,7 @@ def revalidate(
         insert_addresses(addresses, rechecked.where(is_restored), clock())
     cleared = LookupTable(rechecked.where(F.col("removed_rows") > 0).select("zipcode"), "zipcode")
     if cleared.row_count:
-        invalid.replace(cleared.attach_to(entries, "left_anti"))
+        invalid.replace(cleared.attach_to(entries, "left_anti"), version)
     return rechecked
 
 
@@ -57,6 +57,7 @@ def keep_first_reports(invalid: ParquetTable) -> DataFrame:
     report = F.struct(
         "ingestion_date", "ingestion_hour", F.isnull("table_origin").alias("last"), "table_origin"
     )
+    version = invalid.version()
     kept = materialize(
         invalid.read()
         .where(F.isnotnull("zipcode"))
@@ -65,5 +66,5 @@ def keep_first_reports(invalid: ParquetTable) -> DataFrame:
         .select("zipcode", "first.*", "copies")
         .select("zipcode", "table_origin", "ingestion_date", "ingestion_hour", "copies")
     )
-    invalid.replace(kept)
+    invalid.replace(kept, version)
     return kept

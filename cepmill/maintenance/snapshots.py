@@ -27,10 +27,8 @@ def publish_snapshot(addresses: DataFrame, cut_off: datetime, path: str) -> Parq
     ).where(F.col("ingested_at") < F.lit(in_utc(cut_off)))
     # Ranges, unlike hashes of the state, spread a large state over many tasks and files.
     layout = ("state_folder", "zipcode")
-    snapshot = ParquetTable(addresses.sparkSession, path, SNAPSHOT)
-    snapshot.replace(
-        rows.repartitionByRange(*layout).sortWithinPartitions(*layout), ["state_folder"]
-    )
+    snapshot = ParquetTable(addresses.sparkSession, path, SNAPSHOT, partition_by="state_folder")
+    snapshot.replace(rows.repartitionByRange(*layout).sortWithinPartitions(*layout))
     return snapshot
 
 

@@ -179,8 +179,11 @@ class _Unwritable:
     def exists(self) -> bool:
         return self.table.exists()
 
+    def version(self) -> int | None:
+        return self.table.version()
+
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, read_version: int | None = None) -> int:
         raise _Outage("the table takes no writes")

@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any storage that Spark can reach."""
 
 import re
+import uuid
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, SubTreeFileSystem
@@ -47,6 +48,18 @@ class Folder:
         finally:
             stream.close()
 
+    def claim(self, name: str, file: str, text: str) -> bool:
+        """Make the folder `name` with one file in it, and say whether this call was the first to.
+
+        The folder is renamed into place, which is atomic on HDFS and POSIX. A latecomer's rename
+        fails or ends up inside the winner's folder, so `text` must be the caller's own.
+        """
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        self.create(f"{draft}/{file}", text)
+        self._system.mkdirs(self._at(name).getParent())
+        self._system.rename(self._at(draft), self._at(name))
+        return self.read(f"{name}/{file}") == text
+
     def read(self, name: str) -> str:
         """The text of a small file."""
         stream = self._system.open(self._at(name))

@@ -2,14 +2,17 @@
 
 Plain Parquet has no transactions: a failed append leaves some of its files, and an overwrite
 deletes the table before it writes. So each write here gets a folder of its own and counts only
-once a marker names it. Nothing is ever deleted.
+once a commit names it. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import contextlib
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -22,8 +25,10 @@ from cepmill.skew.ranking import first_per_key
 from cepmill.sources.filesystem import Folder
 
 _COMMITS = "_commits"
-_CLONED_FROM = "_cloned_from"
-_VERSION_NAME = re.compile(r"(\d{8})-(append|replace|clone)-[0-9a-f]{12}(?:-batch(\d+))?")
+_STATE_FILE = "state.json"
+_OWN_FOLDER = re.compile(r"(\d{8})-(?:staged|(?:append|replace)-[0-9a-f]{12})")
+# So many appends of one tier are merged into one of the next.
+_MERGE_AT = 10
 
 
 class Table(Protocol):
@@ -32,36 +37,49 @@ class Table(Protocol):
     def exists(self) -> bool:
         """Whether the table has been created."""
 
+    def version(self) -> int | None:
+        """A number that every write changes, if the table keeps one."""
+
     def read(self) -> DataFrame:
         """The rows as they are now; none if the table is missing."""
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, read_version: int | None = None) -> int:
         """Add rows, creating the table if need be, and return their number."""
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table during this write, which was therefore not committed."""
+    """Another job has changed the table since this one read it, so nothing was committed."""
 
 
-class _Version(NamedTuple):
+class _Part(NamedTuple):
     name: str
-    number: int
     kind: str
-    batch_id: int | None
+    tier: int
 
-    @classmethod
-    def parse(cls, name: str) -> _Version:
-        number, kind, batch_id = _VERSION_NAME.fullmatch(name).groups()
-        return cls(name, int(number), kind, None if batch_id is None else int(batch_id))
+
+class _State(NamedTuple):
+    version: int
+    parts: list[_Part]
+    batch_id: int
 
 
 class ParquetTable:
-    """A folder of Parquet versions with all-or-nothing writes, for one writer at a time."""
+    """A folder of Parquet parts with all-or-nothing writes.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    Commits are numbered, and each lists all live parts, so only the latest is ever read. Of two
+    writers only one gets the next number. A write whose rows depend on the table should pass the
+    `version()` from before it read as `read_version`. Appends are merged in tiers, which keeps the
+    live parts logarithmic in the number of writes.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
+        self._partition_by = partition_by
+        self._seen_version = 0
 
     @classmethod
     def clone(cls, spark: SparkSession, source: str, path: str, schema: str) -> ParquetTable:
@@ -70,84 +88,134 @@ class ParquetTable:
         The copy shares the source's files, which it never changes, until it is first rewritten.
         """
         table = cls(spark, path, schema)
-        if table.exists():
+        if (state := table._state()).version:
             raise FileExistsError(f"there is a table at {path} already")
-        name = _new_version_name(1, "clone")
-        table._folder.create(f"{name}/{_CLONED_FROM}", source)
-        table._folder.create(f"{_COMMITS}/{name}")
+        table._commit(state, [_Part(source, "clone", 0)])
         return table
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._versions())
-
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't change the returned DataFrame."""
-        return self._read(self._live_versions())
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of commits. It is found by probing from the last one seen, not by listing."""
+        found, step = self._seen_version, 1
+        while step:
+            if self._folder.exists(_commit_name(found + step)):
+                found, step = found + step, step * 2
+            else:
+                step //= 2
+        if not found:
+            self._refuse_foreign_files()
+        self._seen_version = found
+        return found
+
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+        """The rows as they are now, or those of some `partitions`, whose folders alone are opened.
+
+        Later writes don't change the returned DataFrame.
+        """
+        return self._read(self._state().parts, partitions)
 
     def read_appended(self) -> DataFrame:
         """The rows added since the table was created, cloned or last rewritten."""
-        return self._read([v for v in self._live_versions() if v.kind == "append"])
+        return self._read([part for part in self._state().parts if part.kind == "append"])
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+    def append(
+        self, rows: DataFrame, read_version: int | None = None, batch_id: int | None = None
+    ) -> int:
         """Add rows and return their number. A stream's `batch_id` is written at most once."""
-        if batch_id is not None and any(v.batch_id == batch_id for v in self._versions()):
-            return 0
-        return self._write(rows, "append", batch_id=batch_id)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        state = self._state(read_version)
+        if batch_id is not None:
+            if batch_id <= state.batch_id:
+                return 0
+            state = state._replace(batch_id=batch_id)
+        part, count = self._write(rows, state, "append")
+        state = self._commit(state, [*state.parts, part])
+        # The rows are in. If another writer gets ahead of the merge, the next append catches up.
+        with contextlib.suppress(ConcurrentWriteError):
+            self._merge_appends(state)
+        return count
+
+    def replace(self, rows: DataFrame, read_version: int | None = None) -> int:
         """Make `rows`, which may be computed from the table itself, its whole content."""
-        return self._write(rows, "replace", partition_by=partition_by)
+        state = self._state(read_version)
+        part, count = self._write(rows, state, "replace")
+        self._commit(state, [part])
+        return count
+
+    def staging(self, read_version: int) -> Folder:
+        """A folder in which to gather rows for the next commit. It is unused once that is made."""
+        return Folder(self._spark, self._folder / f"{read_version + 1:08d}-staged")
 
     def locations(self) -> list[str]:
         """The Parquet folders that make up the table now, for other tools to read."""
-        return [self._location(version) for version in self._live_versions()]
+        return [self._location(part) for part in self._state().parts]
 
     def unused_folders(self) -> list[str]:
-        """Replaced versions and failed writes, which a retention job may clear away."""
-        live = {version.name: version.number for version in self._live_versions()}
-        newest = max(live.values(), default=0)
-        written = map(_Version.parse, filter(_VERSION_NAME.fullmatch, self._folder.names()))
-        return [self._folder / v.name for v in written if v.number <= newest and v.name not in live]
-
-    def _write(
-        self,
-        rows: DataFrame,
-        kind: str,
-        batch_id: int | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> int:
-        before = self._versions()
-        name = _new_version_name(len(before) + 1, kind, batch_id)
+        """Replaced parts and failed writes, which a retention job may clear away."""
+        state = self._state()
+        others = sorted(set(self._folder.names()) - {part.name for part in state.parts})
+        written = filter(None, map(_OWN_FOLDER.fullmatch, others))
+        return [self._folder / name[0] for name in written if int(name[1]) <= state.version]
+
+    def _merge_appends(self, state: _State, tier: int = 0) -> None:
+        small = [part for part in state.parts if (part.kind, part.tier) == ("append", tier)]
+        if len(small) >= _MERGE_AT:
+            rows = self._read(small).hint("rebalance", *filter(None, [self._partition_by]))
+            merged, _ = self._write(rows, state, "append", tier + 1)
+            others = [part for part in state.parts if part not in small]
+            self._merge_appends(self._commit(state, [*others, merged]), tier + 1)
+
+    def _write(self, rows: DataFrame, state: _State, kind: str, tier: int = 0) -> tuple[_Part, int]:
+        name = f"{state.version + 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         counted, written = _counted(rows, self._schema)
-        counted.write.parquet(self._folder / name, partitionBy=list(partition_by))
-        if self._versions() != before:
-            raise ConcurrentWriteError(self._folder.path)
-        self._folder.create(f"{_COMMITS}/{name}")
-        return written.get["rows"]
+        counted.write.parquet(self._folder / name, partitionBy=self._partition_by)
+        return _Part(name, kind, tier), written.get["rows"]
 
-    def _read(self, versions: list[_Version]) -> DataFrame:
-        if not versions:
-            return _empty(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*map(self._location, versions))
-
-    def _location(self, version: _Version) -> str:
-        if version.kind == "clone":
-            return self._folder.read(f"{version.name}/{_CLONED_FROM}")
-        return self._folder / version.name
-
-    def _versions(self) -> list[_Version]:
-        committed = self._folder.names(_COMMITS)
-        if not committed:
-            names = set(self._folder.names()) - {_COMMITS}
-            if not all(map(_VERSION_NAME.fullmatch, names)):
-                raise ValueError(f"{self._folder.path} holds other files; clone them into a table")
-        return [_Version.parse(name) for name in committed]
+    def _commit(self, before: _State, parts: list[_Part]) -> _State:
+        state = _State(before.version + 1, parts, before.batch_id)
+        text = json.dumps(state._asdict())
+        if not self._folder.claim(_commit_name(state.version), _STATE_FILE, text):
+            raise ConcurrentWriteError(self._folder.path)
+        return state
 
-    def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
-        start = max((i for i, v in enumerate(versions) if v.kind != "append"), default=0)
-        return versions[start:]
+    def _state(self, expected_version: int | None = None) -> _State:
+        version = self.version()
+        if expected_version not in (None, version):
+            raise ConcurrentWriteError(self._folder.path)
+        if not version:
+            return _State(0, [], -1)
+        stored = json.loads(self._folder.read(f"{_commit_name(version)}/{_STATE_FILE}"))
+        return _State(version, [_Part(*part) for part in stored["parts"]], stored["batch_id"])
+
+    def _read(self, parts: list[_Part], partitions: Collection[object] | None = None) -> DataFrame:
+        def scan(paths: list[str], **options: str) -> list[DataFrame]:
+            reader = self._spark.read.schema(self._schema).options(**options)
+            return [reader.parquet(*paths)] if paths else []
+
+        def chosen(root: str) -> list[str]:
+            if partitions is None:
+                return [root]
+            folder = Folder(self._spark, root)
+            names = (f"{self._partition_by}={value}" for value in partitions)
+            return [folder / name for name in names if folder.exists(name)]
+
+        roots = [self._location(part) for part in parts]
+        if self._partition_by:
+            scans = [rows for root in roots for rows in scan(chosen(root), basePath=root)]
+        else:
+            scans = scan(roots)
+        return reduce(DataFrame.unionByName, scans) if scans else _empty(self._spark, self._schema)
+
+    def _location(self, part: _Part) -> str:
+        return part.name if part.kind == "clone" else self._folder / part.name
+
+    def _refuse_foreign_files(self) -> None:
+        names = [name for name in self._folder.names() if not name.startswith("_")]
+        commits = self._folder.names(_COMMITS)
+        if not all(map(_OWN_FOLDER.fullmatch, names)) or not all(map(str.isdigit, commits)):
+            raise ValueError(f"{self._folder.path} holds other files; clone them into a table")
 
 
 class CatalogTable:
@@ -162,6 +230,9 @@ class CatalogTable:
         """Whether the catalog knows the table."""
         return self._spark.catalog.tableExists(self._name)
 
+    def version(self) -> None:
+        """None: whether writers may overlap is a matter for the table's own format."""
+
     def read(self) -> DataFrame:
         """The table's rows; none if it is missing."""
         if not self.exists():
@@ -169,7 +240,7 @@ class CatalogTable:
         self._spark.catalog.refreshTable(self._name)
         return self._spark.table(self._name).select(*self._schema.names)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, read_version: int | None = None) -> int:
         """Add rows, creating the table if need be, and return their number."""
         if not self.exists():
             self._spark.catalog.createTable(self._name, schema=self._schema)
@@ -212,9 +283,10 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows. A batch that is replayed after a failure changes nothing."""
-        self._changes.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        self._changes.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
         if (batch_id + 1) % self._compact_every == 0:
-            self._changes.replace(self._current(self._changes.read()))
+            version = self._changes.version()
+            self._changes.replace(self._current(self._changes.read()), version)
 
     def _current(self, changes: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
@@ -227,16 +299,16 @@ def insert_if_absent(table: Table, rows: DataFrame, keys_are_unique: bool = Fals
     Stored rows never change and a null key is never stored. Of several rows with the same key the
     smallest is taken; `keys_are_unique` saves the shuffle for that.
     """
-    stored = table.read()
+    version, stored = table.version(), table.read()
     keyed = rows.select(*stored.columns).where(F.isnotnull("zipcode"))
     if not keys_are_unique:
         keyed = first_per_key(keyed, ["zipcode"], stored.columns)
-    return table.append(keyed.join(stored.select("zipcode").distinct(), "zipcode", "left_anti"))
+    absent = keyed.join(stored.select("zipcode").distinct(), "zipcode", "left_anti")
+    return table.append(absent, version)
 
 
-def _new_version_name(number: int, kind: str, batch_id: int | None = None) -> str:
-    batch = "" if batch_id is None else f"-batch{batch_id}"
-    return f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}{batch}"
+def _commit_name(version: int) -> str:
+    return f"{_COMMITS}/{version:08d}"
 
 
 def _counted(rows: DataFrame, schema: StructType) -> tuple[DataFrame, Observation]:

@@ -1,6 +1,8 @@
 """Parquet files as a stream, and replaying a stored table as one."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +17,45 @@ StreamingJob = Callable[[DataFrame, Trigger], StreamingQuery]
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """The Parquet files that land anywhere under `path`, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
-def replay(rows: DataFrame, job: StreamingJob, batches: int = 3) -> None:
-    """Feed all of a table through a streaming job, with a stop and a restart on the way.
+def replay(
+    spark: SparkSession, path: str, schema: StructType | str, job: StreamingJob, batches: int = 3
+) -> None:
+    """Feed all of a Parquet table through a streaming job, with a stop and a restart on the way.
 
-    Rows are dealt to the batches by hash, so they arrive out of order. The job is started on the
-    first half of them, and then started again from its checkpoint once the rest has landed.
+    A table with enough files is streamed from where it is. A smaller one is first split up.
     """
-    spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "replay"))
+    rows = spark.read.schema(schema).parquet(path)
+    files = sorted(rows.inputFiles())
+    if len(files) >= batches:
+        per_batch = math.ceil(len(files) / batches)
+        first = unquote(files[0].rpartition("/")[2])
+        # By default a stream passes over files that are a week older than one it has read.
+        streams = (
+            read_arrivals(spark, path, schema, per_batch, pathGlobFilter=names, maxFileAge="36500d")
+            for names in (first, "*")
+        )
+    else:
+        streams = _dealt_arrivals(rows, folder, batches)
+    for stream in streams:
+        job(stream, Trigger(folder / "checkpoint")).awaitTermination()
+
+
+def _dealt_arrivals(rows: DataFrame, folder: Folder, batches: int) -> Iterator[DataFrame]:
+    """Deal rows to batches by hash, and give a stream once half have landed and once all have."""
     dealt = rows.withColumn("batch", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
     dealt.write.partitionBy("batch").parquet(folder / "waiting")
     waiting = [name for name in folder.names("waiting") if name.startswith("batch=")]
@@ -42,5 +66,4 @@ def replay(rows: DataFrame, job: StreamingJob, batches: int = 3) -> None:
     for arriving in (waiting[:halfway], waiting[halfway:]):
         for name in arriving:
             folder.move(f"waiting/{name}", f"landed/{name.replace('=', '-')}")
-        stream = read_arrivals(spark, folder / "landed", rows.schema, files_per_batch)
-        job(stream, Trigger(folder / "checkpoint")).awaitTermination()
+        yield read_arrivals(rows.sparkSession, folder / "landed", rows.schema, files_per_batch)

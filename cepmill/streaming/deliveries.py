@@ -8,19 +8,19 @@ from cepmill.functions.instants import SECONDS_PER_HOUR, floor_instant, utc_date
 from cepmill.operators.codes import with_code
 from cepmill.operators.resolve import STATUSES, CodeResolver
 from cepmill.scratch import materialize_with
-from cepmill.sources.tables import ParquetTable, Table, UpsertTable
+from cepmill.sources.tables import ParquetTable, UpsertTable
 from cepmill.streaming.trigger import Trigger
 
 _ATTACHED = ("city", "state", "latitude", "longitude")
 
 
 def enriched_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The table that `start_enrichment` appends to."""
+    """The table that `start_enrichment` appends to, with a folder per day of arrival."""
     schema = (
         "delivery_id bigint, zipcode string, status string, city string, state string, "
         "latitude decimal(38,9), longitude decimal(38,9), loaded_date date"
     )
-    return ParquetTable(spark, path, schema)
+    return ParquetTable(spark, path, schema, partition_by="loaded_date")
 
 
 def start_enrichment(
@@ -28,20 +28,20 @@ def start_enrichment(
     trigger: Trigger,
     addresses: DataFrame,
     invalid: DataFrame,
-    table: Table,
+    table: ParquetTable,
 ) -> StreamingQuery:
     """Append each delivery once, with its status and address, however late a copy of it comes.
 
     The table itself says what has been seen, so no state grows with the stream. A copy has its
-    original's `loaded_at`, so only the stored rows of the batch's own days are consulted.
+    original's `loaded_at`, so only the folders of the batch's own days are opened.
     """
     resolver = CodeResolver(addresses, invalid, _ATTACHED)
 
     def append(batch: DataFrame, _batch_id: int) -> None:
         arrived, measured = materialize_with(batch, days=F.collect_set("loaded_date"))
-        seen = table.read().where(F.col("loaded_date").isin(measured["days"]))
+        version, seen = table.version(), table.read(partitions=measured["days"])
         unseen = arrived.dropDuplicates(["delivery_id"]).join(seen, "delivery_id", "left_anti")
-        table.append(resolver.resolve(unseen))
+        table.append(resolver.resolve(unseen).hint("rebalance", "loaded_date"), version)
 
     loaded_date = utc_date(F.col("loaded_at")).alias("loaded_date")
     coded = with_code(deliveries, "postal_code").select("delivery_id", "zipcode", loaded_date)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cepmill.dataset import ORIGINS, DataSet, added_rows, as_of_clock
-from cepmill.streaming.arrivals import replay
+from cepmill.streaming.arrivals import StreamingJob, replay
 from cepmill.streaming.deliveries import (
     enriched_table,
     hourly_quality_table,
@@ -34,7 +34,7 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         dimension=dimension,
         clock=as_of_clock,
     )
-    replay(data["deliveries"].select("delivery_id", "postal_code"), job)
+    _replay(data, job, "deliveries", "delivery_id", "postal_code")
     return added_rows(dimension)
 
 
@@ -43,7 +43,7 @@ def stream_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataSet(spark, data_dir)
     lookups, dimension = data.lookups(), data.copy_of_dimension()
     job = partial(start_list_refresh, lookups=lookups, dimension=dimension, clock=as_of_clock)
-    replay(data["lookup_requests"], job)
+    _replay(data, job, "lookup_requests", "*")
     return added_rows(dimension)
 
 
@@ -53,7 +53,7 @@ def stream_enrich_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     table = enriched_table(spark, data.output("enriched"))
     addresses, invalid = data["addresses"], data["invalid_codes"]
     job = partial(start_enrichment, addresses=addresses, invalid=invalid, table=table)
-    replay(data["deliveries"].select("delivery_id", "postal_code", "loaded_at"), job)
+    _replay(data, job, "deliveries", "delivery_id", "postal_code", "loaded_at")
     return table.read().drop("loaded_date")
 
 
@@ -63,7 +63,7 @@ def stream_hourly_code_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     table = hourly_quality_table(spark, data.output("hourly_quality"))
     addresses, invalid = data["addresses"], data["invalid_codes"]
     job = partial(start_hourly_quality, addresses=addresses, invalid=invalid, table=table)
-    replay(data["deliveries"].select("delivery_id", "postal_code", "channel", "created_at"), job)
+    _replay(data, job, "deliveries", "delivery_id", "postal_code", "channel", "created_at")
     return table.read()
 
 
@@ -71,7 +71,7 @@ def stream_lookup_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each code's lookup state from the stream of answers, and return the final states."""
     data = DataSet(spark, data_dir)
     table = lookup_state_table(spark, data.output("lookup_state"))
-    replay(data["directory_responses"], partial(start_lookup_state, table=table))
+    _replay(data, partial(start_lookup_state, table=table), "directory_responses", "*")
     return table.read()
 
 
@@ -79,5 +79,10 @@ def stream_provider_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of failed calls in the stream of answers, and return the outages."""
     data = DataSet(spark, data_dir)
     table = error_burst_table(spark, data.output("error_bursts"))
-    replay(data["directory_responses"], partial(start_error_bursts, table=table))
+    _replay(data, partial(start_error_bursts, table=table), "directory_responses", "*")
     return outages(table.read())
+
+
+def _replay(data: DataSet, job: StreamingJob, table: str, *columns: str) -> None:
+    rows = data[table].select(*columns)
+    replay(rows.sparkSession, data.path_of(table), rows.schema, job)

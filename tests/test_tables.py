@@ -1,12 +1,15 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cepmill.scratch import materialize, shared_folder
+from cepmill.sources import tables
 from cepmill.sources.files import read_source_files
+from cepmill.sources.filesystem import Folder
 from cepmill.sources.tables import (
     ConcurrentWriteError,
     ParquetTable,
@@ -64,17 +67,53 @@ def test_only_a_missing_table_reads_as_empty(spark, table, tmp_path):
         ParquetTable(spark, table.locations()[0], SCHEMA).read()
 
 
-def test_a_second_writer_is_noticed(spark, table, tmp_path):
-    marker = tmp_path / "table" / "_commits" / "00000001-append-0123456789ab"
+@pytest.mark.parametrize("owner, step", [(ParquetTable, "append"), (Folder, "claim")])
+def test_of_two_writers_only_one_commits(spark, table, tmp_path, monkeypatch, owner, step):
+    rival, original = ParquetTable(spark, str(tmp_path / "table"), SCHEMA), getattr(owner, step)
 
-    def commit_meanwhile(batches):
-        marker.parent.mkdir(exist_ok=True)
-        marker.touch()
-        yield from batches
+    def after_the_rival(*arguments):
+        monkeypatch.undo()
+        insert_if_absent(rival, frame(spark, SCHEMA, [("1", "rival")]))
+        return original(*arguments)
 
+    monkeypatch.setattr(owner, step, after_the_rival)
     with pytest.raises(ConcurrentWriteError):
-        table.append(frame(spark, SCHEMA, [("1", "a")]).mapInArrow(commit_meanwhile, SCHEMA))
-    assert list(marker.parent.iterdir()) == [marker]
+        insert_if_absent(table, frame(spark, SCHEMA, [("1", "late")]))
+    assert content(table) == [("1", "rival")]
+
+
+def test_a_rewrite_cannot_hide_an_append_that_it_has_not_read(spark, table):
+    version, stale = table.version(), table.read()
+    table.append(frame(spark, SCHEMA, [("1", "a")]))
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(stale, version)
+    assert content(table) == [("1", "a")]
+
+
+def test_appends_are_merged_and_only_the_wanted_partitions_opened(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "table"), SCHEMA, partition_by="city")
+    rows = [(f"{n:02d}", "abc"[n % 3]) for n in range(12)]
+    for row in rows:
+        table.append(frame(spark, SCHEMA, [row]))
+    assert len(table.locations()) == 3 and content(table) == rows
+    chosen = table.read(partitions=["b", "z"])
+    assert values(chosen, "zipcode", "city") == rows[1::3] and len(chosen.inputFiles()) == 2
+
+
+def test_a_thousand_commits_leave_little_to_list_or_open(spark, table, tmp_path, monkeypatch):
+    # Only the bookkeeping is under test, so no Parquet is written or read.
+    written = SimpleNamespace(get={"rows": 1})
+    monkeypatch.setattr(tables, "_counted", lambda rows, schema: (mock.Mock(), written))
+    monkeypatch.setattr(ParquetTable, "_read", mock.Mock())
+    for _ in range(999):
+        table.append(None)
+
+    reopened = ParquetTable(spark, str(tmp_path / "table"), SCHEMA)
+    monkeypatch.delattr(Folder, "names")
+    with mock.patch.object(Folder, "exists", autospec=True, side_effect=Folder.exists) as probe:
+        assert len(reopened.locations()) == 27 and probe.call_count < 40
+        probe.reset_mock()
+        assert reopened.version() > 1000 and probe.call_count == 1
 
 
 def test_a_clone_changes_without_touching_its_source(spark, tmp_path):
