@@ -1,6 +1,9 @@
 """Build and maintain an address dimension from the command line.
 
 An input is the path of a Parquet table, or table:NAME for a table in the session's catalog.
+Refreshes look codes up in --directory and --gazetteer, or else ask --ask-directory and
+--ask-geocoder. They write to the folder --dimension, or else to the catalog tables --address-table
+and --invalid-table.
 """
 
 import argparse
@@ -14,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cepmill.dimension import Dimension
+from cepmill.functions.instants import system_clock
 from cepmill.maintenance.addresses import (
     adopt_geocoder_coordinates,
     preload_directory,
@@ -21,20 +25,23 @@ from cepmill.maintenance.addresses import (
 )
 from cepmill.maintenance.invalid_codes import keep_first_reports, revalidate
 from cepmill.maintenance.snapshots import publish_snapshot
-from cepmill.operators.enrich import Lookups
-from cepmill.plans.answers import Providers, refresh_with_providers
+from cepmill.operators.enrich import CodeLookup, Lookups
+from cepmill.plans.answers import Providers
 from cepmill.plans.many_sources import refresh_requests, refresh_schedule
 from cepmill.plans.refresh import refresh_table
 from cepmill.registry import named_queries
 from cepmill.session import build_session
 from cepmill.sources.files import read_request_lines
 from cepmill.sources.providers import Pace
+from cepmill.sources.tables import ConcurrentWriteError
 from cepmill.streaming.arrivals import read_arrivals
 from cepmill.streaming.refresh import start_table_refresh
 from cepmill.streaming.trigger import Trigger
 
 Options = argparse.Namespace
 
+_REFUSALS = (AnalysisException, ConcurrentWriteError, FileExistsError, TypeError, ValueError)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its result as a line of JSON."""
@@ -43,11 +50,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("cepmill").setLevel(logging.INFO)
     try:
         result = options.command(build_session(), options)
-    except (AnalysisException, FileExistsError, TypeError, ValueError) as error:
+    except _REFUSALS as error:
         raise SystemExit(f"cepmill: {error}") from error
     print(json.dumps(result))
 
 
+def run(spark: SparkSession, arguments: Sequence[str]) -> dict:
+    """Run one command line in a session of the caller's, and return its result."""
+    options = _parser().parse_args(arguments)
+    return options.command(spark, options)
+
+
 def _adopt(spark: SparkSession, options: Options) -> dict:
     """Start a dimension from an existing address table and invalid-code table."""
     dimension = Dimension.clone(spark, options.addresses, options.invalid, options.dimension)
@@ -58,7 +71,8 @@ def _adopt(spark: SparkSession, options: Options) -> dict:
 def _refresh(spark: SparkSession, options: Options) -> dict:
     """Look up and store the new codes of one source column."""
     source, targets = _source(spark, options), _targets(spark, options)
-    return refresh_table(*source, *targets, cap=options.cap).summary()
+    now = options.now or system_clock()
+    return refresh_table(*source, *targets, lambda: now, options.cap).summary()
 
 
 def _follow(spark: SparkSession, options: Options) -> dict:
@@ -85,25 +99,19 @@ def _requests(spark: SparkSession, options: Options) -> dict:
 
 def _fetch(spark: SparkSession, options: Options) -> dict:
     """Refresh one source column by calling a directory and a geocoder."""
-    providers = Providers(
-        pkgutil.resolve_name(options.ask_directory),
-        pkgutil.resolve_name(options.ask_geocoder),
-        options.answers,
-        Pace(options.rate),
-    )
     source, dimension = _source(spark, options), _dimension(spark, options)
-    return refresh_with_providers(*source, providers, dimension, cap=options.cap).summary()
+    return refresh_table(*source, _providers(options), dimension, cap=options.cap).summary()
 
 
 def _preload(spark: SparkSession, options: Options) -> dict:
     """Store every directory record that the dimension lacks."""
-    lookups, dimension = _targets(spark, options)
+    lookups, dimension = _lookups(spark, options), _dimension(spark, options)
     return {"inserted": preload_directory(dimension.addresses, lookups)}
 
 
 def _upsert(spark: SparkSession, options: Options) -> dict:
     """Insert a source's new addresses and update those that the directory has changed."""
-    lookups, dimension = _targets(spark, options)
+    lookups, dimension = _lookups(spark, options), _dimension(spark, options)
     source = _read(spark, options.source)
     return _outcomes(upsert_addresses(dimension.addresses, source, options.column, lookups))
 
@@ -116,14 +124,15 @@ def _upgrade(spark: SparkSession, options: Options) -> dict:
 
 def _revalidate(spark: SparkSession, options: Options) -> dict:
     """Move wrongly rejected codes into the address table."""
-    lookups, dimension = _targets(spark, options)
+    lookups, dimension = _lookups(spark, options), _dimension(spark, options)
     return _outcomes(revalidate(dimension.invalid, dimension.addresses, lookups))
 
 
 def _compact(spark: SparkSession, options: Options) -> dict:
     """Merge the small files of many runs, and drop repeated reports of invalid codes."""
     dimension = _dimension(spark, options)
-    addresses = dimension.addresses.replace(dimension.addresses.read().hint("rebalance"))
+    version = dimension.addresses.version()
+    addresses = dimension.addresses.replace(dimension.addresses.read().hint("rebalance"), version)
     return {"addresses": addresses, "invalid_codes": keep_first_reports(dimension.invalid).count()}
 
 
@@ -163,16 +172,37 @@ def _offered(spark: SparkSession, options: Options) -> dict[str, DataFrame]:
 
 
 def _dimension(spark: SparkSession, options: Options) -> Dimension:
-    return Dimension.in_folder(spark, options.dimension)
+    if _chose(options, ["dimension"], rather_than=["address-table", "invalid-table"]):
+        return Dimension.in_folder(spark, options.dimension)
+    return Dimension.in_catalog(spark, options.address_table, options.invalid_table)
+
 
+def _lookups(spark: SparkSession, options: Options) -> Lookups:
+    tables = _read(spark, options.directory), _read(spark, options.gazetteer)
+    return Lookups(*tables, refuse_empty=True)
 
-def _targets(spark: SparkSession, options: Options) -> tuple[Lookups, Dimension]:
-    lookups = Lookups(_read(spark, options.directory), _read(spark, options.gazetteer))
-    if lookups.directory.isEmpty():
-        raise ValueError(f"{options.directory} is empty, and would mark every code as invalid")
+
+def _providers(options: Options) -> Providers:
+    services = map(pkgutil.resolve_name, (options.ask_directory, options.ask_geocoder))
+    return Providers(*services, options.answers, Pace(options.rate))
+
+
+def _targets(spark: SparkSession, options: Options) -> tuple[CodeLookup, Dimension]:
+    has_tables = _chose(options, _TABLES, rather_than=["ask-directory", "ask-geocoder", "answers"])
+    lookups = _lookups(spark, options) if has_tables else _providers(options)
     return lookups, _dimension(spark, options)
 
 
+def _chose(options: Options, these: Sequence[str], rather_than: Sequence[str]) -> bool:
+    """Which of two sets of options was given. Anything but exactly one whole set is refused."""
+    names = (*these, *rather_than)
+    given = [name for name in names if getattr(options, name.replace("-", "_"), None)]
+    if given not in (list(these), list(rather_than)):
+        choices = (" and ".join(f"--{name}" for name in names) for names in (these, rather_than))
+        raise ValueError("give either {}, or {}".format(*choices))
+    return given == list(these)
+
+
 def _tables_of(dimension: Dimension) -> dict:
     return {"addresses": dimension.addresses, "invalid_codes": dimension.invalid}
 
@@ -184,12 +214,15 @@ def _outcomes(changes: DataFrame) -> dict:
 # An option is required unless it has a default.
 _OPTIONS = {
     "dimension": {"help": "the folder of the two tables"},
+    "address-table": {"help": "the name of the address table in the catalog"},
+    "invalid-table": {"help": "the name of the invalid-code table in the catalog"},
     "addresses": {"help": "the path of an address table"},
     "invalid": {"help": "the path of an invalid-code table"},
     "source": {"help": "the source table"},
     "column": {"help": "its code column"},
     "origin": {"help": "the name to store with its invalid codes", "default": None},
     "cap": {"help": "handle at most this many codes", "type": int, "default": None},
+    "now": {"help": "stamp rows with this time", "type": datetime.fromisoformat, "default": None},
     "directory": {"help": "the export of the postal directory"},
     "gazetteer": {"help": "the stored geocoder answers"},
     "checkpoint": {"help": "the folder for the stream's progress"},
@@ -213,22 +246,25 @@ _OPTIONS = {
     "out": {"help": "the folder to write to"},
 }
 _SOURCE = ("source", "column", "origin")
-_TARGETS = ("directory", "gazetteer", "dimension")
+_TABLES = ("directory", "gazetteer")
 _PROVIDERS = ("ask-directory", "ask-geocoder", "answers", "rate")
+# Options in brackets are alternatives, which the command checks itself.
+_DIMENSION = ("[dimension]", "[address-table]", "[invalid-table]")
+_TARGETS = (*(f"[{option}]" for option in (*_TABLES, *_PROVIDERS)), *_DIMENSION)
 _COMMANDS = {
     "adopt": (_adopt, "addresses", "invalid", "dimension"),
-    "refresh": (_refresh, *_SOURCE, *_TARGETS, "cap"),
+    "refresh": (_refresh, *_SOURCE, *_TARGETS, "cap", "now"),
     "follow": (_follow, *_SOURCE, *_TARGETS, "checkpoint", "interval"),
     "schedule": (_schedule, "specs", "table", *_TARGETS),
     "requests": (_requests, "lines", "table", *_TARGETS),
-    "fetch": (_fetch, *_SOURCE, *_PROVIDERS, "dimension", "cap"),
-    "preload": (_preload, *_TARGETS),
-    "upsert": (_upsert, "source", "column", *_TARGETS),
+    "fetch": (_fetch, *_SOURCE, *_PROVIDERS, *_DIMENSION, "cap"),
+    "preload": (_preload, *_TABLES, *_DIMENSION),
+    "upsert": (_upsert, "source", "column", *_TABLES, "dimension"),
     "upgrade": (_upgrade, "gazetteer", "dimension"),
-    "revalidate": (_revalidate, *_TARGETS),
+    "revalidate": (_revalidate, *_TABLES, "dimension"),
     "compact": (_compact, "dimension"),
-    "publish": (_publish, "dimension", "cut-off", "out"),
-    "export": (_export, "dimension", "out"),
+    "publish": (_publish, *_DIMENSION, "cut-off", "out"),
+    "export": (_export, *_DIMENSION, "out"),
     "query": (_query, "name", "data", "out"),
 }
 
@@ -240,6 +276,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         command.set_defaults(command=function)
         for option in options:
-            settings = _OPTIONS[option]
-            command.add_argument(f"--{option}", required="default" not in settings, **settings)
+            settings = _OPTIONS[bare := option.strip("[]")]
+            required = bare == option and "default" not in settings
+            command.add_argument(f"--{bare}", required=required, **settings)
     return parser

@@ -1,6 +1,8 @@
 """Looking codes up in the directory and the gazetteer, by joins instead of one call per code."""
 
+import logging
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +14,29 @@ from cepmill.operators.responses import FOUND, NOT_FOUND
 from cepmill.schemas import ADDRESS_TEXT, COORDINATES, GAZETTEER, POSTAL_DIRECTORY, RECORD_FIELDS
 from cepmill.skew.joins import LookupTable
 
+log = logging.getLogger(__name__)
+
+
+class CodeLookup(Protocol):
+    """Where a refresh gets its answers: `Lookups` for tables, or `Providers` for live services."""
+
+    def look_up(self, codes: DataFrame) -> DataFrame:
+        """Add to each distinct `zipcode` its `status` and, if it was found, its address."""
+
+    def reload(self) -> None:
+        """Take in what has been added since. Streams call this before each batch."""
+
 
 @dataclass(frozen=True)
 class Lookups:
-    """A complete export of the postal directory, and the geocoder's stored answers."""
+    """A complete export of the postal directory, and the geocoder's stored answers.
+
+    An empty directory makes every code invalid. That is logged, or refused if `refuse_empty`.
+    """
 
     directory: DataFrame
     gazetteer: DataFrame
+    refuse_empty: bool = False
 
     def __post_init__(self):
         """A wrong table is refused here, and not after the source has been scanned."""
@@ -29,6 +47,25 @@ class Lookups:
             missing = set(StructType.fromDDL(schema).names) - set(table.columns)
             if missing:
                 raise ValueError(f"the {name} lacks the columns {sorted(missing)}")
+        if self.refuse_empty:
+            self._check_not_empty()
+
+    def look_up(self, codes: DataFrame) -> DataFrame:
+        """The outcome of each distinct code; see `enrich`."""
+        self._check_not_empty()
+        return enrich(codes, self)
+
+    def reload(self) -> None:
+        """List both tables' files again. A DataFrame keeps the list from when it was made."""
+        for table in (self.directory, self.gazetteer):
+            table._jdf.queryExecution().analyzed().refresh()
+
+    def _check_not_empty(self) -> None:
+        if self.directory.isEmpty():
+            problem = "the directory is empty, and would mark every code as invalid"
+            if self.refuse_empty:
+                raise ValueError(problem)
+            log.warning(problem)
 
 
 def directory_records(directory: DataFrame) -> DataFrame:

@@ -80,15 +80,19 @@ def listed_codes(requests: DataFrame) -> DataFrame:
 
 
 def first_listings(requests: DataFrame) -> DataFrame:
-    """Each listed value as a `zipcode`, with its number of `listings` and its earliest request."""
+    """Each listed value as a `zipcode`, with its number of `listings` and its earliest request.
+
+    `listed_by` is a key that stands for its latest request.
+    """
     return (
         listed_codes(requests)
         .groupBy(F.col("raw_code").alias("zipcode"))
         .agg(
             F.count("*").alias("listings"),
+            F.xxhash64(F.max(F.struct(*REQUEST_ORDER))).alias("listed_by"),
             F.min(F.struct(*REQUEST_ORDER, "table_origin")).alias("earliest"),
         )
-        .select("zipcode", "listings", "earliest.*")
+        .select("zipcode", "listings", "listed_by", "earliest.*")
     )
 
 

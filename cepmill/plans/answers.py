@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cepmill.dimension import Dimension
 from cepmill.functions.instants import Clock, system_clock
+from cepmill.functions.text import NULL_TOKEN
 from cepmill.operators.enrich import to_addresses, with_query_text
 from cepmill.operators.responses import (
     ERROR,
@@ -15,7 +16,7 @@ from cepmill.operators.responses import (
     current_answers,
     parse_responses,
 )
-from cepmill.plans.refresh import with_origin
+from cepmill.plans.refresh import refresh_table, with_origin
 from cepmill.plans.run import Run, RunReport
 from cepmill.scratch import materialize
 from cepmill.skew.ranking import last_per_key
@@ -24,22 +25,64 @@ from cepmill.sources.providers import (
     GeocoderProvider,
     Pace,
     answered_queries,
+    ask_directory,
     directory_log,
-    fetch_directory,
     fetch_places,
     geocoder_log,
 )
 
+# Outcomes that store nothing: a placeholder, and a code whose address another code has brought.
+SKIPPED, ALIAS = "skipped", "alias"
+
 
 @dataclass(frozen=True)
 class Providers:
-    """The two external services, the pace that each allows, and a folder for their answers."""
+    """The two external services, the pace that each allows, and a folder for their answers.
+
+    Every refresh takes them in place of lookup tables.
+    """
 
     directory: DirectoryProvider
     geocoder: GeocoderProvider
     answers_path: str
     pace: Pace = Pace()
 
+    def look_up(self, codes: DataFrame) -> DataFrame:
+        """Ask the directory about each distinct `zipcode` as given, and the geocoder about hits.
+
+        Answers are saved before they are used, so a later run asks only where a call failed, or
+        where a new list request names the code (`listed_by`). A code has the status "error"
+        until both services have answered. A hit takes the code that came back.
+        """
+        calls = geocoder_log(codes.sparkSession, f"{self.answers_path}/geocoder")
+        answers = materialize(_under_returned_codes(self._directory_answers(materialize(codes))))
+        is_hit = F.col("status") == FOUND
+        fetch_places(with_query_text(answers.where(is_hit)), self.geocoder, calls, self.pace)
+        addresses = _geocoded(answers.where(is_hit), calls.read())
+        others = answers.where(~is_hit).select(*codes.columns, "status", "http_status")
+        return addresses.unionByName(others, allowMissingColumns=True)
+
+    def reload(self) -> None:
+        """Live services are always up to date."""
+
+    def _directory_answers(self, codes: DataFrame) -> DataFrame:
+        calls = directory_log(codes.sparkSession, f"{self.answers_path}/directory")
+        if "listed_by" not in codes.columns:
+            codes = codes.withColumn("listed_by", F.lit(None).cast("long"))
+        is_wanted = F.isnull("listed_by") | (F.col("listed_by") == F.col("asked_by"))
+        is_placeholder = F.isnull("zipcode") | (F.col("zipcode") == NULL_TOKEN)
+        status = F.when(is_placeholder, SKIPPED).otherwise(F.nvl("status", F.lit(ERROR)))
+
+        def with_answers() -> DataFrame:
+            answers = current_answers(parse_responses(calls.read()))
+            answers = answers.withColumnsRenamed({"zipcode": "asked_code", "listed_by": "asked_by"})
+            fits = (F.col("zipcode") == F.col("asked_code")) & is_wanted
+            return codes.join(answers, fits, "left").withColumn("status", status)
+
+        unanswered = with_answers().where(F.col("status") == ERROR).select("zipcode", "listed_by")
+        ask_directory(unanswered, self.directory, calls, self.pace)
+        return with_answers()
+
 
 def refresh_responses(
     responses: DataFrame,
@@ -70,27 +113,17 @@ def refresh_with_providers(
     clock: Clock = system_clock,
     cap: int | None = None,
 ) -> RunReport:
-    """Ask the directory about each new code and the geocoder about each hit, then store them.
+    """`refresh_table` through live services; see `Providers.look_up`."""
+    return refresh_table(source, column, origin, providers, dimension, clock, cap)
 
-    Answers are saved before they are used, so a later run asks only where a call failed. A code
-    stays pending until both services have answered.
-    """
-    spark = source.sparkSession
-    run = Run(dimension, clock)
-    directory_calls = directory_log(spark, f"{providers.answers_path}/directory")
-    geocoder_calls = geocoder_log(spark, f"{providers.answers_path}/geocoder")
-
-    pending = materialize(dimension.pending(source, column, cap))
-    fetch_directory(pending, providers.directory, directory_calls, providers.pace)
-    # Calls in the same microsecond are put in order by their content.
-    responses = directory_calls.read().withColumn("response_id", F.xxhash64("zipcode", "body"))
-    answers = current_answers(parse_responses(responses)).join(pending, "zipcode", "left_semi")
-    answers = materialize(answers)
-
-    records = _found_records(answers)
-    fetch_places(with_query_text(records), providers.geocoder, geocoder_calls, providers.pace)
-    addresses = _geocoded(records, geocoder_calls.read())
-    return run.store(with_origin(_with_unfound(addresses, answers), origin))
+
+def _under_returned_codes(answers: DataFrame) -> DataFrame:
+    """Hits take the code that came back. Of several with the same one, the latest stands."""
+    is_hit = F.col("status") == FOUND
+    recency = Window.partitionBy("zipcode", "status").orderBy(*map(F.desc, RESPONSE_ORDER))
+    status = F.when(is_hit & (F.row_number().over(recency) > 1), ALIAS).otherwise(F.col("status"))
+    renamed = answers.withColumn("zipcode", F.nvl("returned_code", "zipcode"))
+    return renamed.withColumn("status", status)
 
 
 def _found_records(answers: DataFrame) -> DataFrame:

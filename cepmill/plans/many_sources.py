@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cepmill.dimension import Dimension
 from cepmill.functions.instants import Clock, system_clock
-from cepmill.operators.enrich import Lookups, enrich
+from cepmill.operators.enrich import CodeLookup
 from cepmill.operators.requests import REQUEST_ORDER, first_listings, table_requests
 from cepmill.operators.responses import FOUND, NOT_FOUND
 from cepmill.plans.run import Run, RunReport
@@ -43,7 +43,7 @@ def refresh_sources(
     sources: DataFrame,
     order: Sequence[str],
     tables: SourceTables,
-    lookups: Lookups,
+    lookups: CodeLookup,
     dimension: Dimension,
     clock: Clock = system_clock,
 ) -> SourcesRun:
@@ -55,7 +55,7 @@ def refresh_sources(
     bound = materialize(bind_sources(sources, tables))
     codes = materialize(codes_of_sources(bound, tables, order))
     owned = first_per_key(codes, ["zipcode"], ["turn"])
-    report = run.store(enrich(dimension.unknown(owned), lookups))
+    report = run.store(lookups.look_up(dimension.unknown(owned)))
 
     held = codes.groupBy(*BOUND_COLUMN).agg(F.count("*").alias("distinct_codes"))
     brought = report.outcomes.groupBy(*BOUND_COLUMN).agg(
@@ -75,7 +75,7 @@ def refresh_sources(
 def refresh_schedule(
     specs: DataFrame,
     tables: SourceTables,
-    lookups: Lookups,
+    lookups: CodeLookup,
     dimension: Dimension,
     clock: Clock = system_clock,
 ) -> SourcesRun:
@@ -95,7 +95,7 @@ def refresh_schedule(
 def refresh_requested_tables(
     requests: DataFrame,
     tables: SourceTables,
-    lookups: Lookups,
+    lookups: CodeLookup,
     dimension: Dimension,
     clock: Clock = system_clock,
 ) -> SourcesRun:
@@ -107,7 +107,7 @@ def refresh_requested_tables(
 def refresh_requests(
     requests: DataFrame,
     tables: SourceTables,
-    lookups: Lookups,
+    lookups: CodeLookup,
     dimension: Dimension,
     clock: Clock = system_clock,
 ) -> RunReport:
@@ -119,9 +119,15 @@ def refresh_requests(
     named = dimension.unknown(codes_of_sources(bound, tables, REQUEST_ORDER))
     named = named.join(F.broadcast(arrivals), BOUND_COLUMN)
 
-    columns = ("zipcode", "table_origin", *REQUEST_ORDER)
-    asked = named.select(*columns).unionByName(first_listings(requests).select(*columns))
-    return run.store(enrich(first_per_key(asked, ["zipcode"], REQUEST_ORDER), lookups))
+    asked = (
+        named.unionByName(first_listings(requests), allowMissingColumns=True)
+        .groupBy("zipcode")
+        .agg(
+            F.min_by("table_origin", F.struct(*REQUEST_ORDER)).alias("table_origin"),
+            F.max("listed_by").alias("listed_by"),
+        )
+    )
+    return run.store(lookups.look_up(asked))
 
 
 def _requested_sources(requests: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from cepmill.dimension import Dimension
 from cepmill.functions.instants import Clock, system_clock
 from cepmill.operators.batches import BATCH_SIZE, batch_codes
 from cepmill.operators.codes import DAILY_QUOTA
-from cepmill.operators.enrich import Lookups, enrich
+from cepmill.operators.enrich import CodeLookup
 from cepmill.operators.requests import first_listings
 from cepmill.plans.run import Run, RunReport
 from cepmill.scratch import materialize, materialize_with
@@ -36,7 +36,7 @@ def refresh_table(
     source: DataFrame,
     column: str,
     origin: str | None,
-    lookups: Lookups,
+    lookups: CodeLookup,
     dimension: Dimension,
     clock: Clock = system_clock,
     cap: int | None = None,
@@ -47,11 +47,11 @@ def refresh_table(
     """
     run = Run(dimension, clock)
     pending = with_origin(dimension.pending(source, column, cap), origin)
-    return run.store(enrich(pending, lookups))
+    return run.store(lookups.look_up(pending))
 
 
 def refresh_lists(
-    requests: DataFrame, lookups: Lookups, dimension: Dimension, clock: Clock = system_clock
+    requests: DataFrame, lookups: CodeLookup, dimension: Dimension, clock: Clock = system_clock
 ) -> RunReport:
     """Look up the codes of all list requests exactly as given, whether or not they are known.
 
@@ -59,7 +59,7 @@ def refresh_lists(
     to the earliest request that lists it. The report's total counts every element.
     """
     run = Run(dimension, clock)
-    return run.store(enrich(first_listings(requests), lookups), total_codes=F.sum("listings"))
+    return run.store(lookups.look_up(first_listings(requests)), total_codes=F.sum("listings"))
 
 
 def dispatch_batches(
@@ -75,7 +75,7 @@ def refresh_table_in_batches(
     source: DataFrame,
     column: str,
     origin: str,
-    lookups: Lookups,
+    lookups: CodeLookup,
     dimension: Dimension,
     outbox: str,
     clock: Clock = system_clock,

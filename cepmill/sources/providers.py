@@ -2,11 +2,13 @@
 
 import math
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,21 +16,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cepmill.operators.responses import answered_codes
+from cepmill.schemas import DIRECTORY_RESPONSES
 from cepmill.scratch import materialize_with
-from cepmill.sources.tables import ParquetTable, Table
+from cepmill.sources.tables import ParquetTable
 
 # Takes a code and returns the HTTP status and body of the directory's response.
 DirectoryProvider = Callable[[str], tuple[int, str]]
 # Takes a query text and returns a latitude and longitude, or None if there is no such place.
 GeocoderProvider = Callable[[str], tuple[float, float] | None]
 
-# A call log has the key, the answer, the kind of exception if the call raised one, and its time.
-DIRECTORY_CALLS = (
-    "zipcode string, http_status int, body string, failure string, fetched_at timestamp"
-)
+# A call log has two ids, the key, the answer, its time, and the kind of exception if there was one.
+# `listed_by` stands for the list request, if any, that a directory call was made for.
+DIRECTORY_CALLS = f"{DIRECTORY_RESPONSES}, failure string, listed_by bigint"
 GEOCODER_CALLS = (
-    "query_text string, latitude double, longitude double, failure string, fetched_at timestamp"
+    "response_id bigint, run_id bigint, query_text string, latitude double, longitude double, "
+    "fetched_at timestamp, failure string"
 )
+# A response's id is its microsecond and its worker.
+MAX_WORKERS = 1024
+
+_Ask = Callable[[str], tuple]
 
 
 @dataclass(frozen=True)
@@ -36,34 +43,86 @@ class Pace:
     """How hard a provider may be used.
 
     `calls_per_second` holds for all `workers` together; more workers help when a call takes longer
-    than its share of a second. Answers are saved about every `seconds_per_commit`, which bounds
-    the calls that a failure can make the job repeat.
+    than its share of a second. A worker saves after every `calls_per_save`, so by default a crash
+    repeats only the calls in flight. Saves are gathered into the log every `seconds_per_commit`.
     """
 
     calls_per_second: float = 1.0
     workers: int = 4
     seconds_per_commit: float = 600.0
+    calls_per_save: int = 1
 
     def __post_init__(self):
-        limits = (self.calls_per_second, self.workers, self.seconds_per_commit)
+        limits = (self.calls_per_second, self.workers, self.seconds_per_commit, self.calls_per_save)
         if not all(0 < limit < math.inf for limit in limits):
             raise ValueError(f"all limits must be positive and finite: {self}")
+        if self.workers > MAX_WORKERS:
+            raise ValueError(f"there can be at most {MAX_WORKERS} workers")
 
 
-def directory_log(spark: SparkSession, path: str) -> ParquetTable:
-    """The table that keeps raw directory answers."""
-    return ParquetTable(spark, path, DIRECTORY_CALLS)
+class CallLog:
+    """The raw answers of one provider.
 
+    Workers save their answers as small files in the table's staging folder. These count at once,
+    even if their job never finishes, and the next commit gathers them into the table.
+    """
 
-def geocoder_log(spark: SparkSession, path: str) -> ParquetTable:
-    """The table that keeps raw geocoder answers."""
-    return ParquetTable(spark, path, GEOCODER_CALLS)
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark = spark
+        self._schema = StructType.fromDDL(schema)
+        self.table = ParquetTable(spark, path, schema)
+
+    def read(self) -> DataFrame:
+        """All calls that were saved."""
+        version = self.table.version()
+        staged = self._staged(version)
+        return self.table.read() if staged is None else self.table.read().unionByName(staged)
+
+    def fetch(self, keys: DataFrame, ask: _Ask, pace: Pace) -> int:
+        """Ask about each of the distinct `keys` as one run, and return their number.
+
+        The key is the first column. Any others that the log has are stored with the answer.
+        """
+        if self._spark.conf.get("spark.speculation", "false").lower() == "true":
+            raise ValueError("turn spark.speculation off: copies of a task would exceed the rate")
+        keys, measured = materialize_with(keys, count=F.count("*"))
+        self._commit()
+        calls_per_commit = max(1.0, pace.calls_per_second * pace.seconds_per_commit)
+        commits, run_id = math.ceil(measured["count"] / calls_per_commit), time.time_ns() // 1000
+        for commit in range(commits):
+            share = keys.where(F.pmod(F.xxhash64(*keys.columns), F.lit(commits)) == commit)
+            staging = self.table.staging(self.table.version()).for_tasks()
+            work = _paced_worker(ask, self._schema, pace, run_id, staging)
+            calls = share.repartition(pace.workers, *keys.columns).mapInArrow(work, "done boolean")
+            calls.collect()
+            self._commit()
+        return measured["count"]
+
+    def _commit(self) -> None:
+        version = self.table.version()
+        if (staged := self._staged(version)) is not None:
+            self.table.append(staged.hint("rebalance"), version)
+
+    def _staged(self, version: int) -> DataFrame | None:
+        folder = self.table.staging(version)
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(folder.path) if folder.exists() else None
+
+
+def directory_log(spark: SparkSession, path: str) -> CallLog:
+    """The log of raw directory answers. It has the columns that the jobs on responses read."""
+    return CallLog(spark, path, DIRECTORY_CALLS)
+
+
+def geocoder_log(spark: SparkSession, path: str) -> CallLog:
+    """The log of raw geocoder answers."""
+    return CallLog(spark, path, GEOCODER_CALLS)
 
 
 def fetch_directory(
     codes: DataFrame,
     provider: DirectoryProvider,
-    log: Table,
+    log: CallLog,
     pace: Pace = Pace(),
     earlier: DataFrame | None = None,
 ) -> int:
@@ -76,17 +135,22 @@ def fetch_directory(
         responses = responses.unionByName(earlier, allowMissingColumns=True)
     unanswered = codes.select("zipcode").distinct()
     unanswered = unanswered.join(answered_codes(responses), "zipcode", "left_anti")
+    return ask_directory(unanswered, provider, log, pace)
+
+
+def ask_directory(codes: DataFrame, provider: DirectoryProvider, log: CallLog, pace: Pace) -> int:
+    """Ask about each distinct `zipcode`, answered before or not. Returns the number of calls."""
 
     def ask(code: str) -> tuple:
         status, body = provider(code)
         # An answer that cannot be stored must fail here, for one code, and not for its whole batch.
         return pa.scalar(status, pa.int32()).as_py(), pa.scalar(body, pa.string()).as_py()
 
-    return _fetch(unanswered, ask, log, pace)
+    return log.fetch(codes, ask, pace)
 
 
 def fetch_places(
-    queries: DataFrame, provider: GeocoderProvider, log: Table, pace: Pace = Pace()
+    queries: DataFrame, provider: GeocoderProvider, log: CallLog, pace: Pace = Pace()
 ) -> int:
     """Ask about each `query_text` that has no answer in `log` yet. Returns the number of calls."""
     unanswered = queries.select("query_text").distinct()
@@ -96,7 +160,7 @@ def fetch_places(
         place = provider(query_text)
         return (None, None) if place is None else (float(place[0]), float(place[1]))
 
-    return _fetch(unanswered, ask, log, pace)
+    return log.fetch(unanswered, ask, pace)
 
 
 def answered_queries(calls: DataFrame) -> DataFrame:
@@ -104,44 +168,56 @@ def answered_queries(calls: DataFrame) -> DataFrame:
     return calls.where(F.isnull("failure")).select("query_text").distinct()
 
 
-def _fetch(keys: DataFrame, ask: Callable[[str], tuple], log: Table, pace: Pace) -> int:
-    if keys.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
-        raise ValueError("turn spark.speculation off: copies of a task would exceed the rate")
-    schema = log.read().schema
-    keys, measured = materialize_with(keys, count=F.count("*"))
-    calls_per_commit = max(1.0, pace.calls_per_second * pace.seconds_per_commit)
-    commits = math.ceil(measured["count"] / calls_per_commit)
-    for commit in range(commits):
-        share = keys.where(F.pmod(F.xxhash64(*keys.columns), F.lit(commits)) == commit)
-        spread = share.repartition(pace.workers, *keys.columns)
-        log.append(spread.mapInArrow(_paced_worker(ask, schema, pace), schema))
-    return measured["count"]
-
-
-def _paced_worker(ask: Callable[[str], tuple], schema: StructType, pace: Pace) -> Callable:
+def _paced_worker(
+    ask: _Ask, schema: StructType, pace: Pace, run_id: int, staging: FileSystem
+) -> Callable:
     """The task that makes the calls. It is a closure, so executors need not import the library.
 
     Wall-clock time is divided into slots of one call each, and the workers take turns at them.
-    That keeps the overall rate without coordination, whenever the workers start or stall.
+    That keeps the overall rate without coordination, whenever the workers start or stall. A task
+    that is run again passes over the keys that its earlier attempts have saved.
     """
-    rate, workers = pace.calls_per_second, pace.workers
-    arrow_schema = to_arrow_schema(schema)
-    no_answer = (None,) * (len(schema) - 3)
+    rate, workers, calls_per_save = pace.calls_per_second, pace.workers, pace.calls_per_save
+    arrow_schema, key = to_arrow_schema(schema), schema.names[2]
 
-    def call(key: str, worker: int) -> dict:
+    def call(request: dict, worker: int, previous_id: int) -> dict:
         time.sleep((worker - time.time() * rate) % workers / rate)
-        asked_at = datetime.now(timezone.utc)
+        asked_at = time.time_ns() // 1000
         try:
-            answer, failure = ask(key), None
+            answer, failure = ask(request[key]), None
         except Exception as error:
             # The message is left out, since it may quote a URL or header with credentials.
-            answer, failure = no_answer, type(error).__name__
-        return dict(zip(arrow_schema.names, (key, *answer, failure, asked_at)))
+            answer, failure = (None, None), type(error).__name__
+        response_id = max(asked_at * MAX_WORKERS + worker, previous_id + MAX_WORKERS)
+        fields = response_id, run_id, request[key], *answer, asked_at, failure
+        return request | dict(zip(schema.names, fields))
+
+    def save(calls: list[dict], folder: str) -> None:
+        if calls:
+            name = f"{uuid.uuid4().hex}.parquet"
+            with staging.open_output_stream(f"{folder}/_{name}") as file:
+                pq.write_table(pa.Table.from_pylist(calls, arrow_schema), file)
+            staging.move(f"{folder}/_{name}", f"{folder}/{name}")
+            calls.clear()
+
+    def saved_keys(folder: str) -> Iterator[str]:
+        for entry in staging.get_file_info(FileSelector(folder)):
+            if not entry.base_name.startswith("_"):
+                yield from pq.read_table(entry.path, filesystem=staging)[key].to_pylist()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = TaskContext.get().partitionId()
-        for batch in batches:
-            calls = [call(key, worker) for key in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_pylist(calls, arrow_schema)
+        staging.create_dir(folder := f"worker-{worker}")
+        done, unsaved, last_id = set(saved_keys(folder)), [], 0
+        try:
+            for request in (row for batch in batches for row in batch.to_pylist()):
+                if request[key] not in done:
+                    unsaved.append(call(request, worker, last_id))
+                    last_id = unsaved[-1]["response_id"]
+                if len(unsaved) >= calls_per_save:
+                    save(unsaved, folder)
+        finally:
+            save(unsaved, folder)
+        yield pa.record_batch({"done": [True]})
 
     return work

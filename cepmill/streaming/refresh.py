@@ -1,6 +1,7 @@
 """Keeping the dimension current from streams.
 
-The two tables are the only state: a batch skips whatever earlier batches have stored.
+The two tables are the only state: a batch skips whatever earlier batches have stored. It sees
+the lookup tables as they are when it begins.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cepmill.dimension import Dimension
 from cepmill.functions.instants import Clock, system_clock
 from cepmill.operators.codes import scan_codes
-from cepmill.operators.enrich import Lookups
+from cepmill.operators.enrich import CodeLookup
 from cepmill.plans.refresh import refresh_lists, refresh_table
 from cepmill.streaming.trigger import Trigger
 
@@ -19,13 +20,14 @@ def start_table_refresh(
     trigger: Trigger,
     column: str,
     origin: str | None,
-    lookups: Lookups,
+    lookups: CodeLookup,
     dimension: Dimension,
     clock: Clock = system_clock,
 ) -> StreamingQuery:
     """Store the new codes of arriving source rows, without rescanning the old ones."""
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
+        lookups.reload()
         refresh_table(batch, "raw_code", origin, lookups, dimension, clock)
 
     return trigger.start(scan_codes(source, column), refresh)
@@ -34,13 +36,14 @@ def start_table_refresh(
 def start_list_refresh(
     requests: DataFrame,
     trigger: Trigger,
-    lookups: Lookups,
+    lookups: CodeLookup,
     dimension: Dimension,
     clock: Clock = system_clock,
 ) -> StreamingQuery:
     """Carry out arriving list requests. Other and broken requests are passed over."""
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
+        lookups.reload()
         refresh_lists(batch, lookups, dimension, clock)
 
     return trigger.start(requests, refresh)

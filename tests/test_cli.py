@@ -82,7 +82,7 @@ def test_requests_of_both_kinds_from_a_file(spark, run, dimension, tmp_path):
     assert origins == [("11111111", "p.d.t"), ("22222222", "list")]
 
 
-def test_fetch_loads_providers_by_name(run, monkeypatch):
+def test_fetch_loads_providers_by_name(run, monkeypatch, tmp_path):
     # Providers made up for the test.
     module = SimpleNamespace(directory=lambda code: (200, "{}"), geocoder=lambda text: None)
     monkeypatch.setitem(sys.modules, "stand_ins", module)
@@ -93,11 +93,32 @@ def test_fetch_loads_providers_by_name(run, monkeypatch):
     )
     assert summary["new_invalid"] == 3
 
+    (tmp_path / "requests.json").write_text('{"ceps": ["x", "y"]}')
+    summary = run(
+        "requests --lines $TMP/requests.json --rate 100 $DIM --answers $TMP/answers"
+        " --ask-directory stand_ins:directory --ask-geocoder stand_ins:geocoder"
+    )
+    assert summary["new_invalid"] == 2
+
+
+def test_catalog_tables_as_targets(spark, run):
+    refresh = (
+        "refresh --source $DATA/accounts.parquet --column cep"
+        " --directory $DATA/postal_directory.parquet --gazetteer $DATA/gazetteer.parquet"
+        " --address-table default.named_addresses --invalid-table default.named_invalid"
+    )
+    first, second = run(refresh), run(refresh)
+    assert spark.table("default.named_addresses").count() == first["new_addresses"] > 0
+    assert spark.table("default.named_invalid").count() == first["new_invalid"] > 0
+    assert second["total_codes"] == 0
+
 
 @pytest.mark.parametrize(
     "options, message",
     [
         ("--column cep_float", "not text or integer"),
+        ("--address-table default.alone", "give either --dimension, or"),
+        ("--answers $TMP/answers", "give either --directory and --gazetteer, or"),
         ("--cap -1", "must not be negative"),
         ("--source $TMP/missing", "does not exist"),
         ("--gazetteer $DATA/accounts.parquet", "the gazetteer lacks"),

@@ -1,14 +1,27 @@
 """The providers here are made up for the tests. They use no network and note calls in a file."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from cepmill import Pace, Providers, refresh_with_providers
+from cepmill import (
+    Pace,
+    Providers,
+    refresh_lists,
+    refresh_requests,
+    refresh_table,
+    refresh_with_providers,
+    schemas,
+)
+from cepmill.functions.instants import system_clock
+from cepmill.logs.calls import audit_runs, unanswered_codes
+from cepmill.maintenance.directory import merge_responses
 from cepmill.sources.providers import directory_log, fetch_directory
-from tests.support import column_of, values
+from cepmill.sources.tables import ParquetTable
+from tests.support import column_of, requests_of, values
 
 FAST = Pace(calls_per_second=10_000, workers=2)
 
@@ -36,24 +49,77 @@ def test_the_rate_holds_across_workers(spark, tmp_path):
     assert min(late - early for early, late in zip(times, times[20:])) >= 16 / 40
 
 
-def test_a_restart_asks_only_where_no_answer_was_saved(spark, tmp_path, monkeypatch):
+def dying_at(file: Path, call_number: int):
+    """A provider that kills its worker's process, without any clean-up, during one call."""
+
+    def provider(code: str):
+        if len(file.read_text().splitlines()) == call_number:
+            os._exit(1)
+        return 200, "{}"
+
+    return noting(file, provider)
+
+
+def test_a_restart_repeats_only_the_call_in_flight(spark, tmp_path):
+    path, pace = str(tmp_path / "log"), Pace(10_000, workers=1, seconds_per_commit=0.005)
+    codes = spark.range(200).select((F.col("id") % 100).cast("string").alias("zipcode"))
+    provider = dying_at(tmp_path / "calls", 90)
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        fetch_directory(codes, provider, directory_log(spark, path), pace)
+
+    log = directory_log(spark, path)
+    assert fetch_directory(codes, provider, log, pace) == 11
+    assert len(noted(tmp_path / "calls")) == 101
+    assert values(log.table.read(), "zipcode") == sorted(map(str, range(100)))
+
+
+def test_a_task_that_runs_again_passes_over_what_it_saved(spark, tmp_path, monkeypatch):
+    codes = column_of(spark, "zipcode string", *"abcde")
+    collect = type(codes).collect
+    monkeypatch.setattr(type(codes), "collect", lambda rows: collect(rows) and collect(rows))
     log = directory_log(spark, str(tmp_path / "log"))
-    codes = spark.range(80).select((F.col("id") % 40).cast("string").alias("zipcode"))
-    provider = noting(tmp_path / "calls", lambda code: (200, "{}"))
-    pace = Pace(calls_per_second=10_000, workers=2, seconds_per_commit=0.002)
-    append = log.append
-
-    def append_then_stop(rows):
-        append(rows)
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(log, "append", append_then_stop)
-        fetch_directory(codes, provider, log, pace)
-    saved = log.read().count()
-    assert 0 < saved < 40
-    assert fetch_directory(codes, provider, log, pace) == 40 - saved
-    assert noted(tmp_path / "calls") == sorted(map(str, range(40)))
+    fetch_directory(codes, noting(tmp_path / "calls", lambda code: (500, "")), log, FAST)
+    assert noted(tmp_path / "calls") == values(log.read(), "zipcode") == list("abcde")
+
+
+def test_the_jobs_on_responses_read_the_log_that_fetching_writes(spark, dimension, tmp_path):
+    answers = {"1": (200, '{"cep": "1", "bairro": "Centro"}'), "2": (200, "{}"), "3": (429, "")}
+    log = directory_log(spark, str(tmp_path / "log"))
+    for _ in range(2):
+        fetch_directory(column_of(spark, "zipcode string", *answers), answers.get, log, FAST)
+
+    assert len(set(values(log.read(), "response_id"))) == 4
+    runs = values(audit_runs(log.read()), "calls", "found", "not_found", "throttled")
+    assert runs == [(1, 0, 0, 1), (3, 1, 1, 1)]
+    retries = unanswered_codes(log.read(), dimension.addresses.read(), dimension.invalid.read())
+    assert values(retries, "zipcode", "attempts") == [("3", 2)]
+    directory = ParquetTable(spark, str(tmp_path / "directory"), schemas.POSTAL_DIRECTORY)
+    merge_responses(directory, log.read())
+    assert values(directory.read(), "zipcode", "district") == [("1", "Centro")]
+
+
+def test_lists_are_asked_as_given_and_recover_an_invalid_code(spark, dimension, tmp_path):
+    opened = tmp_path / "opened"
+
+    def directory(code: str):
+        is_known = opened.exists() and code.replace("-", "") == "10000000"
+        return 200, json.dumps({"cep": "10000000"} if is_known else {})
+
+    asking = noting(tmp_path / "codes", directory)
+    providers = Providers(asking, lambda text: None, str(tmp_path / "answers"), FAST)
+    source = column_of(spark, "cep string", "10000000")
+    assert refresh_table(source, "cep", "p.d.t", providers, dimension).new_invalid == 1
+
+    opened.touch()
+    body = {"tabela_origem": "list", "ceps": [10000000, "10000-000", " 7", " 7", None, "None"]}
+    requests = requests_of(spark, body).withColumn("received_at", F.lit(system_clock()))
+    report = refresh_lists(requests, providers, dimension)
+    assert (report.total_codes, report.new_addresses, report.failed_codes) == (6, 1, 0)
+    origins = values(dimension.invalid.read(), "zipcode", "table_origin")
+    assert origins == [(" 7", "list"), ("10000000", "p.d.t")]
+
+    refresh_requests(requests, {"t": source}, providers, dimension)
+    assert noted(tmp_path / "codes") == [" 7", "10000-000", "10000000", "10000000"]
 
 
 def test_failures_stay_pending_and_only_they_are_asked_again(spark, dimension, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 
 from cepmill import (
     Dimension,
+    Lookups,
     refresh_lists,
     refresh_requested_tables,
     refresh_requests,
@@ -205,3 +206,12 @@ def test_unresolved_deliveries_are_quarantined_with_their_raw_code(spark, tmp_pa
     assert values(spark.read.parquet(str(path / "output=enriched")), "street") == ["Rua A"]
     quarantine = spark.read.parquet(str(path / "output=quarantine"))
     assert values(quarantine, "postal_code", "status") == [("5555", "pending"), ("?", "no_code")]
+
+
+def test_an_empty_directory_is_warned_of_or_refused(spark, dimension, caplog):
+    tables = frame(spark, schemas.POSTAL_DIRECTORY), frame(spark, schemas.GAZETTEER)
+    source = column_of(spark, "cep string", "01310100")
+    assert refresh_table(source, "cep", None, Lookups(*tables), dimension).new_invalid == 1
+    assert "the directory is empty" in caplog.text
+    with pytest.raises(ValueError, match="the directory is empty"):
+        Lookups(*tables, refuse_empty=True)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cepmill import schemas
+from cepmill import Lookups, schemas
 from cepmill.plans.queries import refresh_from_code_lists
 from cepmill.registry import expected_sql
 from cepmill.streaming import deliveries, responses
@@ -20,6 +20,7 @@ from tests.support import (
     arrow_table,
     assert_same_table,
     at,
+    column_of,
     facts,
     frame,
     run_sql,
@@ -70,16 +71,41 @@ def delivery(number: int, code: str | None, created: float | None = 0, loaded: f
     return {"delivery_id": number, "postal_code": code, **times}
 
 
-def test_replay_feeds_every_row_once_in_several_batches_and_two_runs(spark):
-    batches, starts = {}, []
+@pytest.mark.parametrize("files", [1, 5])
+def test_replay_feeds_every_row_once_in_several_batches_and_two_runs(spark, tmp_path, files):
+    batches, starts, path = {}, [], str(tmp_path / "numbers")
 
     def job(stream, trigger):
         starts.append(trigger)
-        return trigger.start(stream, lambda rows, n: batches.update({n: values(rows, "id")}))
+        traced = stream.select("id", "_metadata.file_path")
+        return trigger.start(traced, lambda rows, n: batches.update({n: values(rows, "*")}))
 
-    replay(spark.range(100), job)
+    spark.range(100, numPartitions=files).write.parquet(path)
+    replay(spark, path, "id long", job)
     assert sorted(batches) == [0, 1, 2] and len(starts) == 2
-    assert sorted(sum(batches.values(), [])) == list(range(100))
+    ids, origins = zip(*sorted(sum(batches.values(), [])))
+    assert ids == tuple(range(100))
+    assert {path in origin for origin in origins} == {files > 1}
+
+
+def test_a_code_added_to_the_directory_in_mid_stream_is_found(spark, dimension, tmp_path):
+    small, directory = small_lookups(spark), str(tmp_path / "directory")
+    small.directory.write.parquet(directory)
+    lookups = Lookups(spark.read.parquet(directory), small.gazetteer)
+    landing = str(tmp_path / "landing")
+    column_of(spark, "cep string", "01310100").write.parquet(landing)
+    stream = read_arrivals(spark, landing, "cep string")
+    trigger = Trigger(str(tmp_path / "checkpoint"), "200 milliseconds")
+    query = start_table_refresh(stream, trigger, "cep", "p.d.t", lookups, dimension)
+    try:
+        query.processAllAvailable()
+        frame(spark, schemas.POSTAL_DIRECTORY, [("02000002",)]).write.parquet(directory, "append")
+        column_of(spark, "cep string", "02000002").write.parquet(landing, "append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(dimension.addresses.read(), "zipcode") == ["01310100", "02000002"]
+    assert dimension.invalid.read().isEmpty()
 
 
 def test_a_table_stream_stores_each_code_once(spark, dimension, tmp_path):
