@@ -7,6 +7,7 @@ from cepmill.functions.coordinates import distance_km
 from cepmill.operators.codes import with_code
 from cepmill.operators.resolve import coded_deliveries, located_addresses
 from cepmill.schemas import COORDINATES
+from cepmill.scratch import materialize
 from cepmill.skew.joins import LookupTable
 
 
@@ -18,6 +19,8 @@ def flows_between_states(deliveries: DataFrame, addresses: DataFrame) -> DataFra
     places = LookupTable(located_addresses(addresses, "state"), "zipcode")
 
     def place(routes: DataFrame, end: str) -> DataFrame:
+        # A salted join reads its rows twice, first to count them.
+        routes = routes if places.is_small else materialize(routes)
         placed = places.attach_to(routes.withColumnRenamed(end, "zipcode"), "inner")
         return placed.withColumnsRenamed({name: f"{end}_{name}" for name in places.rows.columns})
 

@@ -22,12 +22,12 @@ from cepmill.geo.grid import (
     with_neighbours,
 )
 from cepmill.operators.codes import with_code
-from cepmill.operators.resolve import located_addresses
+from cepmill.operators.resolve import coded_deliveries, located_addresses
 from cepmill.schemas import COORDINATES, DROP_POINT
 from cepmill.scratch import materialize
 from cepmill.skew.joins import LookupTable
 from cepmill.skew.limits import spread
-from cepmill.skew.ranking import top_per_key
+from cepmill.skew.ranking import first_per_key, top_per_key
 
 _ORIGIN = tuple(f"from_{axis}" for axis in AXES)
 
@@ -66,10 +66,11 @@ def nearest_sites(
     for entries, is_last in grid.levels(sites.drop("rank"), max(cell_capacity, count)):
         lot = F.pmod(F.xxhash64(site_id, *AXES), F.lit(_lots_for(count)))
         table = LookupTable(entries.withColumn("lot", lot), *CELL)
-        reach = _sufficient_reach(_in_reach(probes, table), seeker_id, count)
-        # Both sides grow with the seekers, but Spark underestimates the probes and may broadcast.
-        met = _in_reach(probes.drop("reach").join(reach.hint("merge"), seeker_id), table)
+        met = _in_reach(probes, table)
         if not is_last:
+            reach = _sufficient_reach(met, seeker_id, count)
+            # Both sides grow with the seekers, but Spark underestimates the probes.
+            met = _in_reach(probes.drop("reach").join(reach.hint("merge"), seeker_id), table)
             met = materialize(met.select(seeker_id, *_ORIGIN, site_id, *SUBCELL, "chord", "reach"))
             probes = met.where(~is_site).select(seeker_id, *_ORIGIN, *SUBCELL, "reach")
             probes = probes.withColumnsRenamed(dict(zip(SUBCELL, CELL)))
@@ -81,21 +82,23 @@ def nearest_sites(
         .where(is_within(F.col("chord"), radius_m))
         .withColumns({"distance_m": distance, "millimetres": whole_millimetres(distance)})
     )
-    ranked = top_per_key(within, [seeker_id], ["millimetres", site_id], count)
+    order = ["millimetres", site_id]
+    if count == 1:
+        ranked = first_per_key(within, [seeker_id], order).withColumn("rank", F.lit(1))
+    else:
+        ranked = top_per_key(within, [seeker_id], order, count)
     return ranked.select(seeker_id, site_id, "rank", "distance_m")
 
 
 def locate_drops(deliveries: DataFrame, addresses: DataFrame, radius_m: float = 500) -> DataFrame:
     """The stored code nearest to each courier position, and whether it `agrees` with the typed."""
     located = deliveries.where(is_located(*DROP_POINT))
-    drops = located.groupBy("delivery_id").agg(
-        *(F.first(source).alias(name) for source, name in zip(DROP_POINT, COORDINATES))
-    )
+    drops = coded_deliveries(located, *DROP_POINT).toDF("delivery_id", "zipcode", *COORDINATES)
+    drops = materialize(drops)
     sites = located_addresses(addresses).withColumnRenamed("zipcode", "nearest_code")
     nearest = nearest_sites(drops, "delivery_id", sites, "nearest_code", radius_m)
     agrees = F.coalesce(F.col("nearest_code") == F.col("zipcode"), F.lit(False))
-    typed = with_code(located, "postal_code").dropDuplicates(["delivery_id"])
-    return typed.join(nearest, "delivery_id", "left").select(
+    return drops.join(nearest, "delivery_id", "left").select(
         "delivery_id", "nearest_code", "distance_m", agrees.alias("agrees")
     )
 

@@ -8,7 +8,7 @@ from cepmill.functions.coordinates import distance_km, is_located, parse_number
 from cepmill.functions.evaluation import evaluate_once
 from cepmill.functions.text import is_filled
 from cepmill.operators.enrich import Lookups, directory_records, lookup_coordinates
-from cepmill.operators.resolve import coded_deliveries, located_addresses
+from cepmill.operators.resolve import join_deliveries, located_addresses
 from cepmill.schemas import COORDINATES, DROP_POINT
 from cepmill.scratch import materialize
 from cepmill.skew.joins import LookupTable
@@ -45,8 +45,9 @@ def measure_accuracy(
     A code's true position is taken to be the median of its drops, if it has enough of them.
     """
     stored = LookupTable(located_addresses(addresses, "state", "openstreetmap_flag"), "zipcode")
-    drops = coded_deliveries(deliveries.where(is_located(*DROP_POINT)), *DROP_POINT)
-    observed = exact_medians(stored.attach_to(drops, "left_semi"), ["zipcode"], DROP_POINT)
+    located = deliveries.where(is_located(*DROP_POINT))
+    drops = join_deliveries(located, DROP_POINT, stored, "left_semi")
+    observed = exact_medians(drops, ["zipcode"], DROP_POINT)
     error_m = distance_km(DROP_POINT, COORDINATES) * 1000
     errors = materialize(
         observed.where(F.col("group_size") >= least_drops)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cepmill.functions.coordinates import is_located
-from cepmill.operators.codes import with_code
+from cepmill.operators.codes import code_counts, with_code
 from cepmill.schemas import COORDINATES
 from cepmill.skew.joins import LookupTable
 
@@ -25,8 +25,11 @@ class CodeResolver:
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Add the `status` of each row's `zipcode` and, if resolved, the chosen address fields."""
-        unknown = F.when(F.isnull("zipcode"), NO_CODE).otherwise(PENDING)
-        return self._known.attach_to(rows).withColumn("status", F.coalesce("status", unknown))
+        return _with_status_of_unknown(self._known.attach_to(rows))
+
+    def resolve_deliveries(self, deliveries: DataFrame, *columns: str) -> DataFrame:
+        """`resolve` for the rows of `coded_deliveries`."""
+        return _with_status_of_unknown(join_deliveries(deliveries, columns, self._known))
 
 
 def rejected_codes(addresses: DataFrame, invalid: DataFrame) -> DataFrame:
@@ -48,3 +51,20 @@ def coded_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
     """
     coded = with_code(deliveries, "postal_code")
     return coded.select("delivery_id", "zipcode", *columns).distinct()
+
+
+def join_deliveries(
+    deliveries: DataFrame, columns: Sequence[str], table: LookupTable, how: str = "left"
+) -> DataFrame:
+    """`coded_deliveries` joined to a table by `zipcode`, in one shuffle whatever the table's size.
+
+    If hot codes have to be split, they are counted from the code column alone.
+    """
+    coded = with_code(deliveries, "postal_code").select("delivery_id", "zipcode", *columns)
+    counts = code_counts(deliveries, "postal_code").withColumnRenamed("source_rows", "count")
+    return table.attach_to(coded, how, counts, distinct=True)
+
+
+def _with_status_of_unknown(rows: DataFrame) -> DataFrame:
+    unknown = F.when(F.isnull("zipcode"), NO_CODE).otherwise(PENDING)
+    return rows.withColumn("status", F.coalesce("status", unknown))

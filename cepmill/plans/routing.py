@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cepmill.operators.requests import parse_requests
-from cepmill.operators.resolve import RESOLVED, CodeResolver, coded_deliveries
+from cepmill.operators.resolve import RESOLVED, CodeResolver
 from cepmill.schemas import ADDRESS_FIELDS
 
 
@@ -26,7 +26,7 @@ def write_enriched_deliveries(
     raw `postal_code` and their `status`. Returns what was written.
     """
     resolver = CodeResolver(addresses, invalid, ADDRESS_FIELDS)
-    resolved = resolver.resolve(coded_deliveries(deliveries, "postal_code"))
+    resolved = resolver.resolve_deliveries(deliveries, "postal_code")
     output = F.when(F.col("status") == RESOLVED, "enriched").otherwise("quarantine")
     return _write_by(resolved.withColumn("output", output), "output", path)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cepmill.functions.codes import CODE_LENGTH, is_well_formed, mentioned_codes, sector_of
 from cepmill.operators.codes import code_counts, distinct_codes, with_code
 from cepmill.operators.resolve import rejected_codes
+from cepmill.scratch import materialize
 from cepmill.skew.joins import LookupTable
 from cepmill.skew.limits import spread
 from cepmill.skew.ranking import top_per_key
@@ -46,7 +47,7 @@ def recover_codes(deliveries: DataFrame, accounts: DataFrame, addresses: DataFra
     """
     stored = LookupTable(addresses.select("zipcode", F.lit(True).alias("stored")), "zipcode")
     homes = with_code(accounts, "cep", "home_code").select("account_id", "home_code")
-    uncoded = (
+    uncoded = materialize(
         with_code(deliveries, "postal_code")
         .where(F.isnull("zipcode"))
         .select(

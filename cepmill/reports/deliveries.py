@@ -9,7 +9,7 @@ from cepmill.functions.instants import (
     seconds_between,
     utc_date,
 )
-from cepmill.operators.resolve import coded_deliveries, rejected_codes
+from cepmill.operators.resolve import join_deliveries, rejected_codes
 from cepmill.reports.rollups import add_up, roll_up
 from cepmill.scratch import materialize
 from cepmill.skew.joins import LookupTable
@@ -35,8 +35,7 @@ def find_spikes(
         "created_date", utc_date(F.col("created_at"))
     )
     daily = (
-        LookupTable(rejected, "zipcode")
-        .attach_to(coded_deliveries(dated, "channel", "created_date"))
+        join_deliveries(dated, ["channel", "created_date"], LookupTable(rejected, "zipcode"))
         .groupBy("channel", "created_date")
         .agg(
             F.count("*").alias("delivery_count"),
@@ -64,12 +63,11 @@ def find_spikes(
 def measure_lag(deliveries: DataFrame, addresses: DataFrame) -> DataFrame:
     """Per day of arrival, how many deliveries found their address stored, or how long it took."""
     stored = addresses.select("zipcode", ingestion_instant().alias("stored_at"))
-    arrivals = coded_deliveries(deliveries, "loaded_at").where(F.isnotnull("zipcode"))
     hours = seconds_between(F.col("loaded_at"), F.col("stored_at")) / SECONDS_PER_HOUR
     wait = F.when(hours > 0, hours)
     return (
-        LookupTable(stored, "zipcode")
-        .attach_to(arrivals)
+        join_deliveries(deliveries, ["loaded_at"], LookupTable(stored, "zipcode"))
+        .where(F.isnotnull("zipcode"))
         .groupBy(utc_date(F.col("loaded_at")).alias("loaded_date"))
         .agg(
             F.count_if(hours <= 0).alias("known_on_arrival"),
@@ -88,7 +86,7 @@ def count_by_place(deliveries: DataFrame, addresses: DataFrame) -> DataFrame:
     distinct counts would shuffle every delivery twelve times.
     """
     places = LookupTable(addresses.select("zipcode", *_PLACE), "zipcode")
-    resolved = places.attach_to(coded_deliveries(deliveries, "account_id"), "left_semi")
+    resolved = join_deliveries(deliveries, ["account_id"], places, "left_semi")
     usage = materialize(resolved.groupBy("zipcode", "account_id").count())
 
     codes = usage.groupBy("zipcode").agg(F.sum("count").alias("count"))

@@ -30,11 +30,21 @@ class LookupTable:
         self.row_count: int = measured["count"]
         self.is_small = (measured["size"] or 0) <= max_broadcast_bytes(rows.sparkSession)
 
-    def attach_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """`facts.join(table, keys, how)`, for how in inner, left, left_semi and left_anti."""
+    def attach_to(
+        self,
+        facts: DataFrame,
+        how: str = "left",
+        key_counts: DataFrame | None = None,
+        distinct: bool = False,
+    ) -> DataFrame:
+        """`facts.join(table, keys, how)`, for how in inner, left, left_semi and left_anti.
+
+        The other arguments are those of `salted_join`.
+        """
         if self.is_small:
+            facts = facts.distinct() if distinct else facts
             return facts.join(F.broadcast(self.rows), self._keys, how)
-        return salted_join(facts, self.rows, self._keys, how)
+        return salted_join(facts, self.rows, self._keys, how, key_counts, distinct)
 
 
 def salted_join(
@@ -43,22 +53,30 @@ def salted_join(
     keys: Sequence[str],
     how: str = "left",
     key_counts: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """`facts.join(table, keys, how)` through a shuffle in which the heaviest keys are split.
 
     `key_counts` has the keys and their `count` of facts. Without it the facts are read twice.
+    With `distinct`, the same shuffle also removes the copies of a fact.
     """
     if how in ("inner", "left_semi"):
         for key in keys:
             facts = facts.where(F.isnotnull(key))
-    ways = _ways_to_split(facts.groupBy(*keys).count() if key_counts is None else key_counts, keys)
-    # The partition id separates rows that are exact copies. Unlike a random number, it comes
-    # out the same when a lost task is run again.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_ways"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-    salted = _with_salt(facts, keys, ways, salt)
-    replicated = _with_salt(table, keys, ways, every_salt)
-    return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    counts = facts.groupBy(*keys).count() if key_counts is None else key_counts
+    ways, measured = materialize_with(_ways_to_split(counts, keys), hot_keys=F.count("*"))
+    if measured["hot_keys"]:
+        # The partition id separates rows that are exact copies. Unlike a random number, it comes
+        # out the same when a lost task is run again.
+        apart = F.lit(0) if distinct else F.spark_partition_id()
+        salt = F.pmod(F.xxhash64(apart, *facts.columns), F.col("_ways"))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
+        facts = _with_salt(facts, keys, ways, salt)
+        table = _with_salt(table, keys, ways, every_salt)
+        keys = [*keys, "_salt"]
+    if distinct:
+        facts = facts.repartition(*keys).distinct()
+    return facts.join(table.hint("merge"), list(keys), how).drop("_salt")
 
 
 def _ways_to_split(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:

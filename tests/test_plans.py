@@ -10,7 +10,8 @@ from cepmill.operators.enrich import enrich
 from cepmill.operators.resolve import coded_deliveries
 from cepmill.operators.responses import answered_codes
 from cepmill.registry import named_queries
-from tests.support import physical_plan
+from cepmill.skew.limits import MAX_BROADCAST_BYTES
+from tests.support import physical_plan, session_settings
 
 
 @pytest.fixture
@@ -50,7 +51,45 @@ def test_rankings_are_cut_down_before_the_shuffle(spark, data_dir, name):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-def test_the_country_box_is_pushed_into_the_scan_of_the_drops(spark, data_dir):
-    plan = physical_plan(named_queries()["reverse_geocode_drops"](spark, data_dir))
-    assert "PushedFilters: [IsNotNull(drop_latitude)" in plan
-    assert not re.search("CartesianProduct|NestedLoop|Python", plan)
+@pytest.fixture
+def plans_of(spark, data_dir, monkeypatch):
+    """Runs a named query, and gives the plans of its checkpoints, its writes and its result."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+
+    def noting(step):
+        return lambda rows: plans.append(physical_plan(rows)) or step(rows)
+
+    def run(name: str) -> str:
+        result = named_queries()[name](spark, data_dir)
+        return "\n".join([*plans, physical_plan(result)])
+
+    monkeypatch.setattr(frame_type, "checkpoint", noting(checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(noting(write)))
+    return run
+
+
+def scans_of_deliveries(plans: str) -> list[str]:
+    return re.findall(r"FileScan parquet \[([^\]]*postal_code[^\]]*)\]", plans)
+
+
+def test_the_drops_are_read_once_and_meet_their_cells_once(spark, plans_of):
+    with session_settings(spark, {MAX_BROADCAST_BYTES: "0"}):
+        plans = plans_of("reverse_geocode_drops")
+    assert len(scans_of_deliveries(plans)) == 1
+    assert "PushedFilters: [IsNotNull(drop_latitude)" in plans
+    assert len(re.findall(r"SortMergeJoin \[cell_row", plans)) == 1
+    assert plans.count("Exchange hashpartitioning") <= 9
+    assert not re.search("CartesianProduct|NestedLoop|Python", plans)
+
+
+def test_one_salted_shuffle_removes_copies_and_attaches_addresses(plans_of, tight_limits):
+    plans = plans_of("enrich_deliveries")
+    assert sorted(scan.count(",") for scan in scans_of_deliveries(plans)) == [0, 1]
+    assert len(re.findall(r"Exchange hashpartitioning\(zipcode#\d+, _salt", plans)) == 2
+    assert "hashpartitioning(delivery_id" not in plans
+
+
+@pytest.mark.parametrize("name", ["state_flow_distances", "recover_missing_codes"])
+def test_chained_salted_joins_read_the_deliveries_once(plans_of, tight_limits, name):
+    assert len(scans_of_deliveries(plans_of(name))) == 1
