@@ -1,14 +1,14 @@
 """Finding a record's place in the gazetteer when the two texts are not exactly equal."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cepmill.functions.codes import digits_of, sector_of
+from cepmill.functions.codes import MENTION, digits_of, sector_of
 from cepmill.functions.evaluation import evaluate_once
 from cepmill.functions.streets import spell_out, without_street_type
 from cepmill.functions.text import NULL_TOKEN, edit_similarity, fold, null_if_empty, null_if_token
+from cepmill.geo.labels import STREET, streets_of_labels
 from cepmill.operators.enrich import Lookups, best_places, with_query_text
-from cepmill.repair.similarity import MAX_EDITS, similar_texts
 from cepmill.schemas import COORDINATES
 from cepmill.scratch import materialize
 from cepmill.skew.joins import LookupTable
@@ -16,12 +16,10 @@ from cepmill.skew.limits import spread
 from cepmill.skew.ranking import first_per_key
 
 # From the surest kind of match to the weakest.
-MATCH_KINDS = ("exact", "normalized", "misspelt", "partial", "same_street", "similar_street")
+MATCH_KINDS = ("exact", "normalized", "misspelt", "partial", "same_street", "label", "ambiguous")
 
-_LEADING_CODE = r"(?i)^\s*(?:cep\s*)?[0-9]{2}\.?[0-9]{3}-?[0-9]{3}(?![0-9])"
 _PLACE = ("matched_text", "match_rank", *COORDINATES)
 _ORDER = ("match_rank", "matched_text")
-_ANY_SECTOR = ""
 
 
 def match_folded(lookups: Lookups) -> DataFrame:
@@ -41,33 +39,42 @@ def match_folded(lookups: Lookups) -> DataFrame:
     )
 
 
-def match_free_text(lookups: Lookups, least_similarity: float = 0.85) -> DataFrame:
+def match_free_text(
+    lookups: Lookups, labelled: DataFrame | None = None, least_similarity: float = 0.75
+) -> DataFrame:
     """The best place for each directory record, or nulls if there is none.
 
-    Texts are compared without case, accents, punctuation or abbreviations. `match_kind` says how
-    the place was found:
+    `labelled` has further places (place_id, place_text, latitude, longitude). Texts are compared
+    without case, accents, punctuation or abbreviations, and their numbers must agree. `match_kind`
+    says how the place was found:
 
     - "exact", "normalized": it has the record's code and text, literally or when so compared;
-    - "misspelt": it has the code, and the text but for two typos or with `least_similarity`;
+    - "misspelt": it has the code, and words with `least_similarity` to the record's;
     - "partial": it has the code, and the words of one text are among those of the other;
-    - "same_street": it was found like this for another code of the street in the same sector;
-    - "similar_street": no record claims it, it has a code of the sector or none, and it names
-      street and city but for two typos, with or without the kind of street.
+    - "same_street": it was found like this for another code of the street, the nearest there is;
+    - "label": it names the record's street and city in a way of its own; see `geo.labels`;
+    - "ambiguous": it names several streets equally well, so its coordinates are withheld.
     """
+    places = _places(lookups.gazetteer)
+    if labelled is not None:
+        rank = F.lit(1).alias("match_rank")
+        further = labelled.select(F.col("place_text").alias("matched_text"), rank, *COORDINATES)
+        places = first_per_key(places.unionByName(further), ["matched_text"], _PLACE[1:])
     records = LookupTable(_comparable_records(lookups.directory), "zipcode")
-    places = records.attach_to(_comparable_places(lookups.gazetteer))
+    places = records.attach_to(_comparable_places(places))
     places = materialize(_with_match_kind(places, least_similarity))
-    is_claimed = F.isnotnull("match_kind")
-    claimed, unclaimed = places.where(is_claimed), places.where(~is_claimed)
 
-    unmatched = records.rows.where("is_complete").join(
-        claimed.select("zipcode").distinct(), "zipcode", "left_anti"
-    )
-    unmatched = materialize(unmatched.select("zipcode", "typed_text", _sector()))
-    others = _same_street(unmatched, claimed).unionByName(
-        _similar_street(unmatched, unclaimed, least_similarity), allowMissingColumns=True
-    )
-    matches = _best(claimed.unionByName(others, allowMissingColumns=True))
+    is_whole = F.col("match_kind").isin("exact", "normalized", "misspelt").eqNullSafe(True)
+    labels = places.where(~is_whole).select(*_PLACE, "known_text", "zipcode")
+    complete = materialize(_with_town(records.rows).where("street != '' AND city != ''"))
+    kind = F.when(F.col("is_ambiguous"), "ambiguous").otherwise("label")
+    named = streets_of_labels(labels, complete, least_similarity).withColumn("match_kind", kind)
+    whole = places.where(is_whole).withColumn("match_kind", F.lit("same_street"))
+    unmatched = complete.join(whole, "zipcode", "left_anti").select("zipcode", *STREET)
+    by_street = _along_streets(unmatched, whole.unionByName(named, allowMissingColumns=True))
+
+    own = places.where(F.isnotnull("match_kind"))
+    matches = _best(own.unionByName(by_street, allowMissingColumns=True))
     return records.rows.select("zipcode", "query_text").join(matches, "zipcode", "left")
 
 
@@ -76,77 +83,86 @@ def _places(gazetteer: DataFrame) -> DataFrame:
 
 
 def _comparable_records(directory: DataFrame) -> DataFrame:
-    street, city = (null_if_token(F.col(name)) for name in ("street", "city"))
-    records = spread(directory.select("zipcode", "street", "city").distinct(), "zipcode")
-    return with_query_text(records).select(
-        "zipcode",
-        "query_text",
-        spell_out(F.concat_ws(" ", street, city)).alias("typed_text"),
-        (street.rlike(r"\p{L}") & city.rlike(r"\p{L}")).alias("is_complete"),
-    )
+    names = (*STREET, "district")
+    records = spread(directory.select("zipcode", *names), "zipcode").dropDuplicates(["zipcode"])
+    spelt = {name: spell_out(F.nvl(null_if_token(F.col(name)), F.lit(""))) for name in names}
+    return with_query_text(records).withColumns(spelt)
+
+
+def _with_town(records: DataFrame) -> DataFrame:
+    """A missing city or state is taken to be the commonest among the sector's thousand codes."""
 
+    def filled(name: str) -> Column:
+        own = null_if_empty(F.col(name))
+        usual = F.mode(own, deterministic=True).over(Window.partitionBy(sector_of(records.zipcode)))
+        return F.coalesce(own, usual, F.lit(""))
 
-def _comparable_places(gazetteer: DataFrame) -> DataFrame:
+    return records.withColumns({name: filled(name) for name in ("city", "state")})
+
+
+def _comparable_places(places: DataFrame) -> DataFrame:
+    """Add the code that a text has anywhere, and the `known_text` without it or a house number."""
     text = F.col("matched_text")
-    code = null_if_empty(digits_of(F.regexp_extract(text, _LEADING_CODE, 0)))
-    words = F.regexp_replace(text, rf"{_LEADING_CODE}|\b{NULL_TOKEN}\b", "")
-    places = spread(_places(gazetteer), "matched_text")
-    return places.withColumns({"zipcode": code, "known_text": spell_out(words)})
+    code = null_if_empty(digits_of(F.regexp_extract(text, MENTION, 0)))
+    aside = rf"(?i:\bcep\W*)?{MENTION}|\b{NULL_TOKEN}\b|,\s*[0-9]{{1,5}}(?=\s*(?:,|-\s|$))"
+    words = spell_out(F.regexp_replace(text, aside, " "))
+    return spread(places, "matched_text").withColumns({"zipcode": code, "known_text": words})
 
 
 def _with_match_kind(pairs: DataFrame, least_similarity: float) -> DataFrame:
-    typed, known = F.col("typed_text"), F.col("known_text")
-    similarity = F.when(typed == known, 1.0).otherwise(edit_similarity(typed, known))
-    few_typos = F.levenshtein(typed, known, MAX_EDITS) >= 0
+    """Compare each place with the record whose code it has."""
+    typed, known = F.trim(F.concat_ws(" ", "street", "city")), F.col("known_text")
+
+    def numbers(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+
+    def resemble(left: Column, right: Column) -> Column:
+        is_close = edit_similarity(left, right) >= least_similarity
+        return is_close | (F.levenshtein(left, right, 1) >= 0) | _is_anagram(left, right)
+
+    alike = F.zip_with(F.split(typed, " "), F.split(known, " "), resemble)
+    is_misspelt = F.forall(alike, lambda same: same) | (F.levenshtein(typed, known, 2) >= 0)
+    is_complete = (F.col("street") != "") & (F.col("city") != "")
+    is_partial = _words_among(known, typed) | (is_complete & _words_among(typed, known))
     kind = (
         F.when(F.col("query_text") == F.col("matched_text"), "exact")
+        .when(F.isnull("query_text") | (numbers(typed) != numbers(known)), None)
         .when(typed == known, "normalized")
-        .when((F.col("similarity") >= least_similarity) | few_typos, "misspelt")
-        .when(_words_among(typed, known) | _words_among(known, typed), "partial")
-    )
-    return pairs.withColumn("similarity", similarity).withColumn("match_kind", kind)
-
-
-def _same_street(records: DataFrame, claimed: DataFrame) -> DataFrame:
-    street = ["sector", "typed_text"]
-    whole = claimed.where(F.col("match_kind") != "partial")
-    offered = whole.select(_sector(), "typed_text", "similarity", *_PLACE)
-    best = first_per_key(offered, street, _ORDER)
-    # A sector has at most a thousand codes, so no key of this join is hot.
-    return records.join(best, street).withColumn("match_kind", F.lit("same_street"))
-
-
-def _similar_street(records: DataFrame, places: DataFrame, least_similarity: float) -> DataFrame:
-    typed, known = F.col("typed_text"), F.col("known_text")
-    spellings = F.array_distinct(F.array(typed, without_street_type(typed)))
-    seeking = records.withColumn("sector", F.explode(F.array("sector", F.lit(_ANY_SECTOR))))
-    seeking = seeking.withColumn("typed_text", F.explode(spellings))
-
-    street = ["sector", "known_text"]
-    best = first_per_key(places.select(_sector(), known, *_PLACE), street, _ORDER)
-    offered = LookupTable(best, *street)
-    pairs = (
-        offered.attach_to(similar_texts(seeking, offered.rows, ["sector"]), "inner")
-        .withColumn("similarity", edit_similarity(typed, known))
-        .where(F.col("similarity") >= least_similarity)
+        .when(is_misspelt, "misspelt")
+        .when(is_partial, "partial")
     )
-    closest = first_per_key(pairs, ["sector", "typed_text"], ["edits", *_ORDER])
-    matched = LookupTable(closest, "sector", "typed_text").attach_to(seeking, "inner")
-    return matched.withColumn("match_kind", F.lit("similar_street"))
+    similarity = F.when(typed == known, 1.0).otherwise(edit_similarity(typed, known))
+    return pairs.withColumns({"similarity": similarity, "match_kind": kind})
+
+
+def _along_streets(records: DataFrame, places: DataFrame) -> DataFrame:
+    """Offer records the best place per sector of their street, and say how far `away` that is."""
+    offers = places.select(*STREET, _sector().alias("sector"), "match_kind", "similarity", *_PLACE)
+    best = first_per_key(offers, [*STREET, "sector"], [_sureness(), -offers.similarity, *_ORDER])
+    offered = LookupTable(best, *STREET).attach_to(records, "inner")
+    return offered.withColumn("away", F.abs(_sector() - F.col("sector")))
 
 
 def _sector() -> Column:
-    """City names recur across the country, so a place with a code counts only in its sector."""
-    return F.coalesce(sector_of(F.col("zipcode")), F.lit(_ANY_SECTOR)).alias("sector")
+    return sector_of(F.col("zipcode")).try_cast("int")
+
+
+def _sureness() -> Column:
+    return F.array_position(F.lit(list(MATCH_KINDS)), F.col("match_kind"))
 
 
 def _best(matches: DataFrame) -> DataFrame:
-    """Each code's surest match, and among those the most similar and best ranked."""
-    sureness = F.array_position(F.lit(list(MATCH_KINDS)), F.col("match_kind"))
-    order = [sureness, -F.col("similarity"), *_ORDER]
-    return first_per_key(
-        matches.select("zipcode", "match_kind", "similarity", *_PLACE), ["zipcode"], order
-    )
+    """Each code's surest match. Along its own street nearness counts first, else similarity."""
+    matches = matches.select("zipcode", "match_kind", "similarity", *_PLACE, "away")
+    along_street = F.when(F.col("match_kind") == "same_street", F.col("away"))
+    order = [_sureness(), along_street, -F.col("similarity"), F.isnull("away"), "away", *_ORDER]
+    best = first_per_key(matches, ["zipcode"], order).drop("away")
+    is_clear = F.col("match_kind") != "ambiguous"
+    return best.withColumns({name: F.when(is_clear, F.col(name)) for name in COORDINATES})
+
+
+def _is_anagram(left: Column, right: Column) -> Column:
+    return F.sort_array(F.split(left, "")) == F.sort_array(F.split(right, ""))
 
 
 def _words_among(part: Column, whole: Column) -> Column:

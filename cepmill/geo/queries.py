@@ -24,7 +24,9 @@ def geocode_folded_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocode every directory record, allowing for abbreviated, misspelt and partial text."""
-    return match_free_text(DataSet(spark, data_dir).lookups())
+    data = DataSet(spark, data_dir)
+    labelled = data["free_text_places"] if "free_text_places" in data else None
+    return match_free_text(data.lookups(), labelled)
 
 
 def impute_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ POSTAL_DIRECTORY = (
     "state string, latitude string, longitude string"
 )
 GAZETTEER = "query_text string, match_rank int, latitude double, longitude double"
+FREE_TEXT_PLACES = "place_id bigint, place_text string, latitude double, longitude double"
 
 RECORD_FIELDS = (*ADDRESS_TEXT, *COORDINATES)
 
@@ -71,6 +72,7 @@ TABLES = {
     "addresses": ADDRESSES,
     "deliveries": DELIVERIES,
     "directory_responses": DIRECTORY_RESPONSES,
+    "free_text_places": FREE_TEXT_PLACES,
     "gazetteer": GAZETTEER,
     "invalid_codes": INVALID_CODES,
     "lookup_requests": LOOKUP_REQUESTS,

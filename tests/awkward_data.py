@@ -63,6 +63,9 @@ class _Maker(random.Random):
     def one(self, *options):
         return self.choice(options)
 
+    def free_text_places(self) -> list:
+        return [(1, None, -23.5, -46.6)]
+
     def code(self) -> str:
         return self.one(HOT_CODE, self.choice(CODES), self.choice(CODES))
 

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from cepmill import Lookups, schemas
 from cepmill.dataset import DataSet
+from cepmill.functions.coordinates import distance_km, is_located
+from cepmill.functions.text import fold
 from cepmill.geo.geocoding import match_free_text
+from cepmill.geo.queries import geocode_free_text
 from cepmill.logs.redirects import follow_links
 from cepmill.repair import similarity
 from tests.support import facts, frame, values
@@ -52,30 +55,71 @@ def test_crowded_buckets_are_split_without_losing_pairs(spark, monkeypatch):
 
 
 def test_free_text_matching_takes_the_surest_kind(spark):
-    cases = {
-        "01000001": ("01000001 Rua Doutor Zeca Tibergo", "exact"),
-        "02000001": ("CEP 02000-001, R. Dr. ZECA - Tibergo", "normalized"),
-        "03000001": ("03000001 Rua Doutro Zeca Tibergo", "misspelt"),
-        "04000001": ("04000001 Zeca", "partial"),
-        "05000001": ("05000999 Rua Doutor Zeka Tibergo", "similar_street"),
-        "03000002": ("", "same_street"),
-        "09000001": ("09000002 Rua Doutor Juca Tibergo", None),
-        "06000001": ("06000001 Avenida Outra Babandra", None),
-        "07000001": ("07001001 Rua Doutor Zeca Tibergo", None),
-    }
-    directory = [(code, "Rua Doutor Zeca", None, None, "Tibergo") for code in cases]
-    directory += [("08000001", "Travessa Sem Código", None, None, "Mimanhaú"), ("08000002",)]
-    directory += [("09000002", "Rua Doutor Juca", None, None, "Tibergo")]
-    texts = [text for text, _ in cases.values()] + ["Sem Codigo, Mimanhau", "01000001 Zeca"]
-    gazetteer = [(text, rank, -float(rank), -50.0) for text in texts for rank in (3, 2, 2)]
+    # A record's code, street, city and state; a place's text; and how the two should match.
+    cases = [
+        ("01000001|Rua Doutor Zeca|Tibergo|SP", "01000001 Rua Doutor Zeca Tibergo", "exact"),
+        ("02000001|Rua Doutor Zeca|Tibergo|SP", "R. Dr. ZECA, Tibergo CEP 02000-001", "normalized"),
+        ("03000001|Rua Doutor Zeca|Tibergo|SP", "03000001 Rua Doutro Zeka Tibegro", "misspelt"),
+        ("03001002|Rua Doutor Zeca|Tibergo|SP", "03000001 Rua Doutro Zeka Tibegro", "same_street"),
+        ("04000001|Rua Doutor Zeca|Tibergo|SP", "04000001 Zeca", "partial"),
+        ("05000001|Rua Doutor Juca|Tibergo|SP", "05000001 Avenida Outra Babandra", None),
+        ("06000001|Rua Haddock Lobo|São Paulo|SP", "06001001 Rua Haddock Lobo Sao Paulo", "label"),
+        ("06000002|Rua Augusta|São Paulo|SP", "Rua Augusta, Sao Paulo, SP", "label"),
+        ("06000003|Av. Brigadeiro Faria Lima|São Paulo|SP", "Av. Faria Lima, Sao Paulo", "label"),
+        ("06000004|Rua Bela Cintra|São Paulo|SP", "Sao Paulo, Rua Bela Cintra", "label"),
+        ("06000005|Oscar Freire|São Paulo|SP", "Rua Oscar Freire, Sao Paulo, 05000-001", "label"),
+        ("06000006|Rua Augusta Lima|São Paulo|SP", "Travessa Augusta Lima, Sao Paulo", None),
+        ("06000007|Rua Vale do Sol|São Paulo|SP", "R. V. Sol, 12 - Centro, Sao Paulo/SP", "label"),
+        ("06000008|Rua Pedra Branca|São Paulo|SP", "Pdra Brnaca, Sao Palo, Brasil", "label"),
+        ("06000009|Rua Longe|São Paulo|SP", "Rua Longe, Sao Paulo, RS", None),
+        ("74000001|Rua 12|Goiânia|GO", "74000001 Rua 17 Goiania", None),
+        ("74000002|Rua 47|Goiânia|GO", "Rua 47 Goiania", "label"),
+        ("64900001|Rua Sete|Bom Jesus|PI", "Rua Sete Bom Jesus", "ambiguous"),
+        ("95290001|Rua Sete|Bom Jesus|RS", "Rua Sete Bom Jesus", "ambiguous"),
+        ("64900002|Rua Oito|Bom Jesus|PI", "Rua Oito, Bom Jesus (PI)", "label"),
+        ("95290002|Rua Oito|Bom Jesus|RS", "Rua Oito, Bom Jesus, 95291-000", "label"),
+        ("95290003|Rua Bom Jesus|Bom Jesus|RS", "Bom Jesus, RS", None),
+        ("08000002|||", "", None),
+    ]
+    records = [record.split("|") for record, _, _ in cases]
+    directory = [(code, street, None, "Centro", *town) for code, street, *town in records]
+    longitudes = {text: float(n) for n, (_, text, _) in enumerate(cases)}
+    gazetteer = [(text, rank, -rank, n) for text, n in longitudes.items() for rank in (3, 2, 2)]
     lookups = Lookups(
         frame(spark, schemas.POSTAL_DIRECTORY, directory * 2),
         frame(spark, schemas.GAZETTEER, gazetteer),
     )
-    expected = [(code, kind, kind and -2.0) for code, (_, kind) in cases.items()]
-    expected += [("08000001", "similar_street", -2.0), ("08000002", None, None)]
-    expected += [("09000002", "exact", -2.0)]
-    assert values(match_free_text(lookups), "zipcode", "match_kind", "latitude") == sorted(expected)
+    placeless = (None, "ambiguous")
+    expected = [
+        (record[:8], kind, *((None, None) if kind in placeless else (-2, longitudes[text])))
+        for record, text, kind in cases
+    ]
+    found = values(match_free_text(lookups), "zipcode", "match_kind", "latitude", "longitude")
+    assert found == sorted(expected)
+
+
+def test_precision_and_recall_on_texts_without_their_codes(spark, data_dir):
+    lookups = DataSet(spark, data_dir).lookups()
+    stripped = lookups.gazetteer.withColumn("query_text", F.substring("query_text", 10, 1000))
+    matches = match_free_text(Lookups(lookups.directory, stripped)).where("latitude IS NOT NULL")
+    found = dict(values(matches.withColumn("text", fold(matches.matched_text)), "zipcode", "text"))
+    named = lookups.directory.where("street NOT IN ('', 'None') AND city NOT IN ('', 'None')")
+    own = named.withColumn("text", fold(F.concat_ws(" ", "street", "city")))
+    offered = set(values(stripped.select(fold(F.col("query_text")).alias("text")), "text"))
+    truth = {code: text for code, text in values(own, "zipcode", "text") if text in offered}
+    right = len(found.items() & truth.items())
+    assert right >= 0.97 * len(found) and right >= 0.97 * len(truth)
+
+
+def test_map_labels_are_found_where_their_streets_are(spark, data_dir):
+    directory = DataSet(spark, data_dir)["postal_directory"]
+    own = [F.col(name).try_cast("double").alias(f"own_{name}") for name in schemas.COORDINATES]
+    located = directory.select("zipcode", *own).where(is_located("own_latitude", "own_longitude"))
+    labelled = geocode_free_text(spark, data_dir).where("match_kind = 'label'")
+    km = distance_km(schemas.COORDINATES, ("own_latitude", "own_longitude"))
+    distances = values(labelled.join(located, "zipcode").withColumn("km", km), "km")
+    assert len(distances) > 0.1 * located.count()
+    assert sum(distance < 15 for distance in distances) >= 0.97 * len(distances)
 
 
 def test_free_text_matching_recovers_places_whose_text_was_spoilt(spark, data_dir):
