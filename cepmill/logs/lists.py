@@ -1,13 +1,16 @@
-"""How long list requests took, and how much of their lookup quota was needed."""
+"""How long list requests took, how much of their quota was needed, and what came of them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cepmill.functions.codes import has_zero_prefix, is_well_formed
 from cepmill.functions.instants import seconds_between, utc_text
+from cepmill.functions.text import NULL_TOKEN
 from cepmill.operators.requests import REQUEST_ORDER, list_requests, listed_codes
 from cepmill.operators.resolve import INVALID, NO_CODE, PENDING, RESOLVED, CodeResolver
+from cepmill.operators.responses import ERROR, current_answers, parse_responses
 from cepmill.scratch import materialize
+from cepmill.skew.joins import LookupTable
 
 
 def summarize_lists(requests: DataFrame) -> DataFrame:
@@ -59,3 +62,41 @@ def classify_listed_codes(
             F.count("needed").alias("needed"),
         )
     )
+
+
+def reconcile_lists(
+    requests: DataFrame, responses: DataFrame, addresses: DataFrame, invalid: DataFrame
+) -> DataFrame:
+    """Per listed value: its number of `requests`, the `returned_code` and the `outcome`.
+
+    A value is "stored", "stored_as_other" or "invalid" if all went well. "address_unwritten" and
+    "invalid_unwritten" are answers whose write was lost, "failed" has only failed calls, and
+    "never_asked" is what an aborted list did not reach.
+    """
+    listed = (
+        list_requests(requests)
+        .select(F.explode(F.array_distinct("codes")).alias("zipcode"))
+        .where(F.col("zipcode") != NULL_TOKEN)
+        .groupBy("zipcode")
+        .agg(F.count("*").alias("requests"))
+    )
+    answers = current_answers(parse_responses(responses, fields=())).select(
+        "zipcode", "returned_code", (F.col("status") != ERROR).alias("is_answered")
+    )
+    answered = materialize(listed.join(answers, "zipcode", "left"))
+    stored = addresses.select("zipcode", F.lit(True)).toDF("returned_code", "is_stored")
+    known = CodeResolver(addresses, invalid).resolve(answered)
+    outcome = (
+        F.when(F.col("status") == RESOLVED, "stored")
+        .when(F.col("is_stored"), "stored_as_other")
+        .when(F.isnotnull("returned_code"), "address_unwritten")
+        .when(F.col("status") == INVALID, "invalid")
+        .when(F.col("is_answered"), "invalid_unwritten")
+        .when(~F.col("is_answered"), "failed")
+        .otherwise("never_asked")
+    )
+    return (
+        LookupTable(stored, "returned_code")
+        .attach_to(known)
+        .select("zipcode", "requests", "returned_code", outcome.alias("outcome"))
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cepmill.dataset import DataSet
 from cepmill.logs.calls import audit_runs, unanswered_codes
 from cepmill.logs.history import write_history
-from cepmill.logs.lists import classify_listed_codes, summarize_lists
+from cepmill.logs.lists import classify_listed_codes, reconcile_lists, summarize_lists
 from cepmill.logs.redirects import follow_links, redirect_links
 
 
@@ -20,6 +20,13 @@ def wasted_list_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_listed_codes(data["lookup_requests"], data["addresses"], data["invalid_codes"])
 
 
+def reconcile_listed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every listed code, to find lost writes and codes that a list never reached."""
+    data = DataSet(spark, data_dir)
+    logs = data["lookup_requests"], data["directory_responses"]
+    return reconcile_lists(*logs, data["addresses"], data["invalid_codes"])
+
+
 def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the codes to ask about again, because every call so far has failed."""
     data = DataSet(spark, data_dir)
