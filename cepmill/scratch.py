@@ -1,6 +1,8 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import atexit
+import functools
+import logging
 import shutil
 import tempfile
 import uuid
@@ -8,7 +10,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from cepmill.session import default_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Spark otherwise keeps a finished step's shuffle files until it happens to collect its garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,11 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
     that folder would be visible to one machine only, so there the setting is required.
     """
     context = spark.sparkContext
+    is_local = context.master.partition("[")[0] == "local"
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = _temporary_folder()
+    elif folder.startswith("file:") and not is_local:
+        _warn_of_local_path(folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -52,10 +63,16 @@ def save(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table is read column by column and has true size statistics.
     """
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@functools.cache
+def _warn_of_local_path(folder: str) -> None:
+    log.warning("%s is a local path; every executor must have it mounted", folder)
+
+
 def _temporary_folder() -> str:
     made_here = tempfile.mkdtemp(prefix="cepmill-")
     atexit.register(shutil.rmtree, made_here, ignore_errors=True)

@@ -1,6 +1,7 @@
 """A Spark session with settings that suit the jobs. The jobs also run in any other session."""
 
-from collections.abc import Mapping
+import contextlib
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +30,16 @@ def build_session(
     if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
     return spark
+
+
+@contextlib.contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, fill in those of the settings that the session leaves open."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,12 +1,13 @@
 """Starting a stream that hands each micro-batch to a function."""
 
-import contextlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cepmill.session import default_settings
+
 # State without a watermark keeps growing, so it belongs on disk and not on the executors' heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,18 +43,6 @@ class Trigger:
             .option("checkpointLocation", self.checkpoint)
             .trigger(**timing)
         )
-        with _state_defaults(stream.sparkSession):
+        # A query copies the session's settings as it starts, so they are needed only until then.
+        with default_settings(stream.sparkSession, _STATE_DEFAULTS):
             return writer.start()
-
-
-@contextlib.contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are needed only until then."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
