@@ -47,7 +47,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return them with their lineage cut by a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        # A DataFrame reads this setting when it is made.
+        return rows.select("*").checkpoint()
 
 
 def materialize_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
