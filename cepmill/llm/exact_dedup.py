@@ -4,8 +4,8 @@ Texts are cut into blocks of a fixed size, and the blocks are sorted to give eac
 integer name. Adjacent names are then paired and named in the same way, level by level, until a
 document has a single name. Names come from comparing content, so they cannot collide.
 
-Equal pieces first choose one spokesman inside their `home`, a bounded batch of documents. Only
-spokesmen meet in the sort, so a text that fills a third of the corpus does not fill one task.
+Equal pieces first choose one delegate inside their `home`, a bounded batch of documents. Only
+delegates meet in the sort, so a text that fills a third of the corpus does not fill one task.
 """
 
 from collections.abc import Iterator
@@ -60,7 +60,7 @@ def _identities(texts: DataFrame, block_bytes: int) -> DataFrame:
     """`doc_id` and `identity`. A document leaves at the level where its `width` is one piece."""
     if block_bytes < 1:
         raise ValueError("a block needs at least one byte")
-    # In a fixed order, a task that is run again forms the same homes and picks the same spokesmen.
+    # In a fixed order, a task that is run again forms the same homes and picks the same delegates.
     ordered = texts.sortWithinPartitions("doc_id")
     pieces = ordered.mapInArrow(partial(_blocks, size=block_bytes), _BLOCKS)
     is_whole = F.col("width") == 1
@@ -99,7 +99,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 
 def _name(pieces: DataFrame, level: int) -> DataFrame:
-    """Rank the spokesmen by content, and hand their names to the equal pieces of their homes.
+    """Rank the delegates by content, and hand their names to the equal pieces of their homes.
 
     The hash only deals the sorting out to tasks; different pieces in a bucket differ in rank.
     """

@@ -57,12 +57,13 @@ def near_duplicates(
 
     # Equal sets have the same links, so only one of them enters the bands.
     filled = sketches.where(F.col("n_shingles") > 0)
-    copies = _shared_buckets(filled.select("doc_id", "load", F.col("whole").alias("bucket")))
+    whole_set = F.struct("whole", F.xxhash64("sketch")).alias("bucket")
+    copies = _shared_buckets(filled.select("doc_id", "load", whole_set)).drop("bucket")
     originals = filled.join(copies.where("doc_id != pivot"), "doc_id", "left_anti")
     banded = _shared_buckets(
         originals.select("doc_id", "load", F.posexplode("bands").alias("band", "bucket"))
     )
-    members = copies.unionByName(banded.drop("band"))
+    members = copies.unionByName(banded.drop("band", "bucket"))
     suspects = with_ids(texts, members.select("doc_id").distinct())
     suspects = materialize(suspects.join(sketches, "doc_id"))
 
