@@ -65,9 +65,20 @@ def phrase_starts(table: np.ndarray, text: np.ndarray) -> np.ndarray:
 
     states = states.T.flatten()[: len(text)]
     doubtful = np.arange(_LANE, len(text), _LANE)
-    while len(doubtful):
+    for _ in range(_LANE):
         actual = moves[states[doubtful - 1] + text[doubtful]]
         differs = (actual != states[doubtful]) & (doubtful + 1 < len(text))
         states[doubtful] = actual
         doubtful = doubtful[differs] + 1
+    _repair_in_order(moves.data, states.data, text.data, doubtful.tolist())
     return states < symbols * symbols
+
+
+def _repair_in_order(
+    moves: memoryview, states: memoryview, text: memoryview, doubtful: list[int]
+) -> None:
+    """In periodic text a guess may never come right, so the rest is done in one linear pass."""
+    for at in doubtful:
+        while at < len(text) and (actual := moves[states[at - 1] + text[at]]) != states[at]:
+            states[at] = actual
+            at += 1

@@ -37,6 +37,12 @@ def test_the_parse_is_the_greedy_one_across_lanes(known):
     assert list(np.flatnonzero(phrase_starts(table, np.frombuffer(text, np.uint8)))) == expected
 
 
+def test_a_long_periodic_text_is_parsed_in_linear_time():
+    table = parsing_table(automaton_edges(b"aaa"), np.arange(256), 128)
+    starts = phrase_starts(table, np.full(3_000_000, ord("a"), np.uint8))
+    assert starts[::3].all() and starts.sum() == 1_000_000
+
+
 def test_only_labelled_letters_teach_and_within_the_bound(languages):
     assert [language.name for language in languages] == ["aa", "bb", "cc"]
     assert all(3000 < language.size <= 4000 for language in languages)
