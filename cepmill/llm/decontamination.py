@@ -113,7 +113,8 @@ def _search(batches: Iterator[pa.RecordBatch], items: _Items) -> Iterator[pa.Rec
         known = pc.index_in(words.values(), items.vocabulary).fill_null(_SEPARATOR).to_numpy()
         tokens = np.insert(known, words.bounds[1:], _SEPARATOR)
         kept = np.flatnonzero((tokens >= 0) | (np.roll(tokens, 1) >= 0))
-        source, place, length = _maximal_matches(tokens[kept], items)
+        index = SuffixArray(tokens[kept])
+        source, place, length = index.maximal_matches(items.tokens, items.suffixes, items.least)
 
         bounds = words.bounds + np.arange(len(words.bounds))
         row = np.searchsorted(bounds, kept[place], side="right") - 1
@@ -133,17 +134,6 @@ def _search(batches: Iterator[pa.RecordBatch], items: _Items) -> Iterator[pa.Rec
         )
 
 
-def _maximal_matches(tokens: np.ndarray, items: _Items) -> np.ndarray:
-    """Three rows: the start in the items, the start in the shard and the length of each match."""
-    found = [np.empty((3, 0), np.int64)]
-    hits = SuffixArray(tokens).matches(items.tokens, items.suffixes, items.least)
-    for source, place, length in hits:
-        before = items.tokens[source - 1]
-        begins = (before < 0) | (before != tokens[place - 1])
-        found.append(np.stack([source, place, np.full(len(place), length)])[:, begins])
-    return np.concatenate(found, axis=1)
-
-
 def _covered_words(matches: Column) -> Column:
     def add(so_far: Column, match: Column) -> Column:
         reach = F.greatest(so_far.reach, match.start + match.length)

@@ -1,7 +1,5 @@
 """A suffix array over one shard of tokens, searched for many patterns at once."""
 
-from collections.abc import Iterator
-
 import numpy as np
 
 from cepmill.llm.arrays import expand, run_starts
@@ -16,29 +14,41 @@ class SuffixArray:
     def __init__(self, tokens: np.ndarray):
         self._tokens = tokens
         self.order = _sort_suffixes(tokens)
+        self._before = tokens[self.order - 1]
+        self._changes_before = np.cumsum(np.diff(self._before, prepend=0) != 0)
 
-    def matches(
+    def maximal_matches(
         self, patterns: np.ndarray, starts: np.ndarray, least: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    ) -> np.ndarray:
         """Search the suffixes of `patterns` that begin at `starts`, a token at a time.
 
-        Yields (starts in the patterns, starts in the shard, length) for every place where a suffix
-        matches at least its `least` tokens, with the full length of the match there.
+        Returns three rows, with the start in the patterns, the start in the shard and the length of
+        every match that has its suffix's `least` tokens and can be extended in neither direction.
         """
         low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
-        depth = 0
+        found, depth = [np.empty((3, 0), np.int64)], 0
         while len(starts):
             wanted = patterns[starts + depth]
             new_low = self._first_not_below(wanted, low, high, depth)
             new_high = self._first_not_below(wanted + (wanted >= 0), new_low, high, depth)
-            if (enough := least <= depth).any():
-                for first, end in ((low, new_low), (new_high, high)):
-                    ended = (end - first)[enough]
-                    places = self.order[expand(first[enough], ended)]
-                    yield np.repeat(starts[enough], ended), places, depth
-            alive = new_high > new_low
+            for first, end in ((low, new_low), (new_high, high)):
+                if (ended := (end - first) * (least <= depth)).any():
+                    sources, places = np.repeat(starts, ended), self.order[expand(first, ended)]
+                    before = patterns[sources - 1]
+                    begins = (before < 0) | (before != self._tokens[places - 1])
+                    lengths = np.full_like(places, depth)
+                    found.append(np.stack([sources, places, lengths])[:, begins])
+            alive = np.flatnonzero(new_high > new_low)
+            before = patterns[starts[alive] - 1]
+            alive = alive[~self._all_follow(before, new_low[alive], new_high[alive])]
             starts, least, low, high = starts[alive], least[alive], new_low[alive], new_high[alive]
             depth += 1
+        return np.concatenate(found, axis=1)
+
+    def _all_follow(self, token: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Whether `token` precedes a whole range. A longer suffix then covers all its matches."""
+        is_uniform = self._changes_before[low] == self._changes_before[high - 1]
+        return is_uniform & (self._before[low] == token) & (token >= 0)
 
     def _first_not_below(
         self, wanted: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int

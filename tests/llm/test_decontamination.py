@@ -37,6 +37,12 @@ def test_suffixes_are_sorted_up_to_their_separator(vocabulary):
     assert sorted(order) == [n for n, token in enumerate(tokens) if token >= 0]
 
 
+def test_a_long_item_that_is_copied_whole_is_followed_by_one_suffix_only():
+    tokens = np.append(np.random.default_rng(1).integers(0, 500, 20_000), -1)
+    found = SuffixArray(tokens).maximal_matches(tokens, np.arange(19_988), np.full(19_988, 13))
+    assert found.tolist() == [[0], [0], [20_000]]
+
+
 @pytest.mark.parametrize("block_bytes", [2**20, 200])
 def test_all_maximal_matches_are_found_in_one_pass_or_several(spark, block_bytes):
     chance = random.Random(2)
