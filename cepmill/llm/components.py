@@ -1,38 +1,71 @@
-"""Connected components by alternating large and small stars (Kiveris et al., 2014)."""
+"""Connected components of a graph of any size.
 
+Tasks first contract bounded blocks of edges to stars. Whatever spans several blocks is then joined
+up by alternating large-star and small-star steps (Kiveris et al., 2014).
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial
 from itertools import cycle
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cepmill.scratch import materialize_with
+from cepmill.scratch import materialize, materialize_with
 from cepmill.skew.joins import salted_join
 from cepmill.skew.limits import max_group_rows
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links (a, b): each `node` that reaches a smaller one, and the smallest as its `root`."""
-    ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges, measured = materialize_with(ordered.where("high > low"), count=F.count("*"))
-    may_be_hot = measured["count"] > max_group_rows(links.sparkSession)
+    block_rows = max_group_rows(links.sparkSession)
+    links, measured = materialize_with(links.select("a", "b"), count=F.count("*"))
+    blocks = max(math.ceil(measured["count"] / block_rows), 1)
+    contract = partial(_contract_blocks, block_rows=block_rows)
+    edges = materialize(links.coalesce(blocks).mapInArrow(contract, "high long, low long"))
+
     ends, calm_steps = cycle(["low", "high"]), 0
-    while measured["count"] and calm_steps < 2:
-        edges, measured = materialize_with(
-            _star_step(edges, next(ends), may_be_hot), count=F.count("*"), moved=F.some("moved")
-        )
+    while blocks > 1 and calm_steps < 2:
+        edges, measured = materialize_with(_star_step(edges, next(ends)), moved=F.some("moved"))
         calm_steps = 0 if measured["moved"] else calm_steps + 1
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _star_step(edges: DataFrame, end: str, may_be_hot: bool) -> DataFrame:
+def _contract_blocks(
+    batches: Iterator[pa.RecordBatch], block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    block = np.empty((2, 0), np.int64)
+    for batch in batches:
+        if block.shape[1] > block_rows:
+            yield _stars(block)
+            block = block[:, :0]
+        block = np.hstack([block, [column.to_numpy() for column in batch.columns]])
+    yield _stars(block)
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """An edge from each node to the smallest that these links connect it with."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    root = np.arange(len(nodes))
+    while np.not_equal(*(linked := root[ends])).any():
+        np.minimum.at(root, linked.max(axis=0), linked.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    is_leaf = nodes[root] != nodes
+    return pa.record_batch({"high": nodes[is_leaf], "low": nodes[root[is_leaf]]})
+
+
+def _star_step(edges: DataFrame, end: str) -> DataFrame:
     """Move one `end` of every edge to that node's smallest neighbour, if that lowers the edge."""
     edges = edges.select("high", "low")
     lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    joined = salted_join(edges, lowest, [end]) if may_be_hot else edges.join(lowest, end, "left")
     moves = F.coalesce(F.col("lowest") < F.col("low"), F.lit(False))
     other_end = F.col("low" if end == "high" else "high")
     high = F.when(moves, other_end).otherwise(F.col("high"))
-    stepped = joined.select(
+    stepped = salted_join(edges, lowest, [end]).select(
         high.alias("high"), F.least("low", "lowest").alias("low"), moves.alias("moved")
     )
     return stepped.groupBy("high", "low").agg(F.some("moved").alias("moved"))

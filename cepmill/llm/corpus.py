@@ -25,7 +25,7 @@ def texts_of(docs: DataFrame, *others: str | Column) -> DataFrame:
     """One row per document: `doc_id`, a `text` that is never null, and the other columns named."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return one_row_per_id(docs.select(doc_id, text, *others))
+    return one_row_per_id(docs).select(doc_id, text, *others)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

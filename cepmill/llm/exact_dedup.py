@@ -4,7 +4,7 @@ Texts are cut into blocks of a fixed size, and the blocks are sorted to give eac
 integer name. Adjacent names are then paired and named in the same way, level by level, until a
 document has a single name. Names come from comparing content, so they cannot collide.
 
-Equal pieces first choose one delegate inside their `home`, a bounded batch of documents. Only
+Equal pieces first choose one delegate inside their `home`, the documents of one task. Only
 delegates meet in the sort, so a text that fills a third of the corpus does not fill one task.
 """
 
@@ -13,6 +13,8 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from cepmill.llm.corpus import single_spaced, texts_of, without_ids
 from cepmill.scratch import materialize, materialize_with
 from cepmill.skew.joins import salted_join
 
-_BLOCKS = "home long, doc_id long, width long, position long, local int, piece binary"
-_HOME_BYTES = 64 * 2**20
+_BLOCKS = "home long, doc_id long, width long, position long, local long, piece binary"
+_CHUNK_BYTES = 8 * 2**20
 # A name is the piece's rank in its sorting bucket, then the bucket, then the level.
 _BUCKETS = 2**20
 _LEVELS = 64
@@ -60,7 +62,7 @@ def _identities(texts: DataFrame, block_bytes: int) -> DataFrame:
     """`doc_id` and `identity`. A document leaves at the level where its `width` is one piece."""
     if block_bytes < 1:
         raise ValueError("a block needs at least one byte")
-    # In a fixed order, a task that is run again forms the same homes and picks the same delegates.
+    # In a fixed order, a task that is run again picks the same delegates.
     ordered = texts.sortWithinPartitions("doc_id")
     pieces = ordered.mapInArrow(partial(_blocks, size=block_bytes), _BLOCKS)
     is_whole = F.col("width") == 1
@@ -75,25 +77,33 @@ def _identities(texts: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """One row per block. Equal blocks of a home share `local`, and the first carries the bytes."""
-    for home in chunks(batches, size=_HOME_BYTES):
-        ids = home["doc_id"].to_numpy()
-        data, edges = bytes_of(home["text"])
+    """One row per block. Rows that share `local` are equal, and the first carries the bytes.
+
+    A task is one home. Between chunks it remembers only the blocks that were just repeated.
+    """
+    hot, hot_numbers, numbered = pa.array([], pa.large_binary()), np.empty(0, np.int64), 0
+    for chunk in chunks(batches, size=_CHUNK_BYTES):
+        data, edges = bytes_of(chunk["text"])
         widths = np.maximum(-(-np.diff(edges) // size), 1)
         positions = expand(np.zeros_like(widths), widths)
         starts = np.repeat(edges[:-1], widths) + positions * size
         blocks = binaries(data, np.append(starts, len(data)))
-        local = number_values(blocks)
-        is_repeat = np.diff(np.maximum.accumulate(local), prepend=-1) == 0
-        spoken = blocks.take(pa.array(np.arange(len(blocks)), mask=is_repeat))
+
+        pool, fresh = pa.concat_arrays([hot, blocks]), numbered + np.arange(len(blocks))
+        kinds = number_values(pool)
+        _, first, counts = np.unique(kinds, return_index=True, return_counts=True)
+        numbers = np.concatenate([hot_numbers, fresh])[first]
+        local = numbers[kinds[len(hot) :]]
+        hot, hot_numbers = pool.take(first[counts > 1]), numbers[counts > 1]
+        numbered += len(blocks)
         yield pa.record_batch(
             {
-                "home": np.full(len(blocks), ids[0]),
-                "doc_id": np.repeat(ids, widths),
+                "home": np.full(len(blocks), TaskContext.get().partitionId()),
+                "doc_id": np.repeat(chunk["doc_id"].to_numpy(), widths),
                 "width": np.repeat(widths, widths),
                 "position": positions,
                 "local": local,
-                "piece": spoken.cast(pa.binary()),
+                "piece": pc.if_else(local == fresh, blocks, None).cast(pa.binary()),
             }
         )
 

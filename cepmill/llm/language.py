@@ -19,6 +19,7 @@ from cepmill.llm import arrays
 from cepmill.llm.corpus import texts_of, without_ids
 from cepmill.llm.suffix_automaton import automaton_edges, parsing_table, phrase_starts
 from cepmill.llm.words import LOWER_LETTERS, SPACE, Words
+from cepmill.scratch import materialize
 from cepmill.skew.ranking import top_per_key
 
 UNDETERMINED = "und"
@@ -43,10 +44,11 @@ def learn_languages(
     share `sample_bytes` of text evenly. Documents without a label or a letter teach nothing. More
     than `max_languages` labels are refused, which bounds the size of the model.
     """
-    labelled = texts_of(docs, F.col("lang").cast("string")).where(F.isnotnull("lang"))
-    usable = labelled.withColumn("text", F.make_valid_utf8(F.left("text", F.lit(sample_bytes))))
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    sample = top_per_key(usable.where(_has_letter()), ["lang"], order, sample_docs)
+    texts = texts_of(docs, F.col("lang").cast("string"))
+    usable = texts.where(F.isnotnull("lang") & _has_letter()).select("doc_id", "lang")
+    chosen = _draw_sample(materialize(usable), sample_docs, max_languages)
+    sample = texts.drop("lang").join(F.broadcast(chosen), "doc_id")
+    sample = sample.withColumn("text", F.make_valid_utf8(F.left("text", F.lit(sample_bytes))))
 
     def build(group: pa.Table) -> pa.Table:
         text = _even_shares(group.sort_by("rank")["text"].combine_chunks(), sample_bytes)
@@ -54,12 +56,10 @@ def learn_languages(
         return pa.table({"lang": group["lang"][:1], "size": [len(text)], "edges": [edges]})
 
     automata = sample.groupBy("lang").applyInArrow(build, "lang string, size long, edges binary")
-    rows = automata.limit(max_languages + 1).collect()
-    if len(rows) > max_languages:
-        raise ValueError(f"the documents have more than {max_languages} languages")
     return [
         Language(name, size, np.frombuffer(edges, np.int32).reshape(-1, 3))
-        for name, size, edges in sorted(rows)
+        for name, size, edges in sorted(automata.collect())
+        if size
     ]
 
 
@@ -93,6 +93,16 @@ def keep_identified(
     return without_ids(docs, identify_languages(docs, languages).where(~accepted))
 
 
+def _draw_sample(ids: DataFrame, size: int, max_languages: int) -> DataFrame:
+    """Up to `size` ids per language, with a `rank`. They are thinned out before they are ranked."""
+    counts = ids.groupBy("lang").count()
+    if counts.count() > max_languages:
+        raise ValueError(f"the documents have more than {max_languages} languages")
+    ticket = F.xxhash64("doc_id")
+    drawn = ids.join(F.broadcast(counts), "lang").where(F.pmod(ticket, F.col("count")) < size)
+    return top_per_key(drawn.drop("count"), ["lang"], [ticket], size)
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

@@ -125,7 +125,8 @@ def _directory_licenses(scanned: DataFrame) -> DataFrame:
         F.col("directory").alias("ancestor"), F.col("own").alias("inherited")
     )
     order = [*_preference(declarations.inherited), declarations.inherited.declared_in]
-    declared = first_per_key(declarations, ["ancestor"], order)
+    # The top directories are hot keys, which Spark splits only if both sides are shuffled anew.
+    declared = materialize(first_per_key(declarations, ["ancestor"], order))
 
     names = F.split("directory", "/")
     lineage = F.transform(names, lambda _, depth: F.array_join(F.slice(names, 1, depth + 1), "/"))

@@ -110,7 +110,7 @@ def _pivot_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
         .agg(F.max(F.struct("count", "pivot")).getField("pivot").alias("pivot"))
     )
     blocks = F.ceil(F.sum("load") / tile_bytes).alias("blocks")
-    stars = followers.groupBy("pivot").agg(F.count("*").alias("count"), blocks)
+    stars = materialize(followers.groupBy("pivot").agg(F.count("*").alias("count"), blocks))
     tile = F.xxhash64("pivot", _block_among(F.col("blocks"))).alias("tile")
     ends = F.stack(F.lit(2), F.col("doc_id"), F.lit(_LEFT), F.col("pivot"), F.lit(_RIGHT))
     return (

@@ -11,13 +11,13 @@ discloses too much is generalised to its stem, or removed if even the stem discl
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cepmill.functions.evaluation import evaluate_once
 from cepmill.llm.corpus import texts_of
 from cepmill.llm.identifiers import IDENTIFIER_KINDS, identifiers
-from cepmill.llm.spans import located, replaced
+from cepmill.llm.spans import located, replaced, without_overlapping
 from cepmill.scratch import materialize
 from cepmill.skew.joins import salted_join
 
@@ -31,8 +31,8 @@ def sanitize(
 ) -> DataFrame:
     """Mask identifiers and `names`, and in their documents the terms that would reveal them.
 
-    A term reveals an entity if it discloses more than `max_disclosure` of it and they share at
-    least `min_support` documents. A document without any entity stays as it is.
+    A term reveals an entity if it discloses more than `max_disclosure` of it and they meet in at
+    least `min_support` different texts. A document without any entity stays as it is.
 
     Returns per document `doc_id`, the sanitised `text`, and the `spans` (kind, start, end) in code
     points of the input, by start and then by kind. A null text comes back empty. An entity that
@@ -42,33 +42,44 @@ def sanitize(
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     scanned = texts.withColumn("spans", evaluate_once(identifiers(F.col("text"), names)))
     has_entity = F.size("spans") > 0
-    holders = materialize(scanned.where(has_entity))
-    terms = _revealing_terms(texts, holders, max_disclosure, min_support)
-
-    def is_outside_identifiers(term: Column) -> Column:
-        return ~F.exists("spans", lambda span: (span.start < term.end) & (term.start < span.end))
-
-    added = F.filter(F.coalesce("terms", F.array()), is_outside_identifiers)
-    rewritten = (
-        holders.join(terms, "doc_id", "left")
-        .withColumn("spans", evaluate_once(F.sort_array(F.concat("spans", added))))
-        .withColumn("text", replaced(F.col("text"), F.col("spans"), _substitute))
-        .drop("terms")
+    holders = materialize(scanned.where(has_entity).withColumn("digest", F.sha2("text", 256)))
+    # Copies weigh in the counts, but each different text is worked on once.
+    originals = materialize(
+        holders.groupBy("digest").agg(
+            *(F.first(name).alias(name) for name in scanned.columns), F.count("*").alias("copies")
+        )
     )
+    rewritten = _rewrite(originals, _revealing_terms(texts, originals, max_disclosure, min_support))
+    sizes = originals.withColumnRenamed("copies", "count")
+    changed = salted_join(holders.select("doc_id", "digest"), rewritten, ["digest"], "inner", sizes)
     reported = F.transform(
         "spans", lambda span: F.struct(*(span[key].alias(key) for key in ("kind", "start", "end")))
     )
     # The other documents are read again rather than shuffled.
-    return rewritten.unionByName(scanned.where(~has_entity)).withColumn("spans", reported)
+    unchanged = scanned.where(~has_entity)
+    return changed.drop("digest").unionByName(unchanged).withColumn("spans", reported)
+
+
+def _rewrite(originals: DataFrame, terms: DataFrame) -> DataFrame:
+    """A term that is part of an identifier is masked with it, and needs no span of its own."""
+    merged = F.sort_array(F.concat("spans", F.coalesce("terms", F.array())))
+    needed = without_overlapping(F.col("spans"), lambda span: span.kind.isin(GENERALISED, REMOVED))
+    return (
+        originals.join(terms, "doc_id", "left")
+        .withColumn("spans", evaluate_once(merged))
+        .withColumn("spans", evaluate_once(needed))
+        .withColumn("text", replaced(F.col("text"), F.col("spans"), _substitute))
+        .select("digest", "text", "spans")
+    )
 
 
 def _revealing_terms(
-    texts: DataFrame, holders: DataFrame, max_disclosure: float, min_support: int
+    texts: DataFrame, originals: DataFrame, max_disclosure: float, min_support: int
 ) -> DataFrame:
     """Per document, the spans of the `terms` that reveal one of its entities."""
-    exposed = _with_recurring_entities(holders, min_support)
-    meetings = exposed.select("doc_id", "entities", _each_form()).select(
-        "doc_id", "form", F.inline("entities")
+    exposed = _with_recurring_entities(originals, min_support)
+    meetings = exposed.select("doc_id", "copies", "entities", _each_form()).select(
+        "doc_id", "copies", "form", F.inline("entities")
     )
     risks = materialize(
         _disclosures(texts, meetings, min_support)
@@ -98,33 +109,40 @@ def _revealing_terms(
     )
 
 
-def _with_recurring_entities(holders: DataFrame, min_support: int) -> DataFrame:
-    """The documents that have `entities` (entity, with_entity) common enough to judge terms by."""
-    mentions = holders.select("doc_id", F.explode(F.array_distinct("spans.entity")).alias("entity"))
-    recurring = materialize(mentions.groupBy("entity").count().where(F.col("count") >= min_support))
-    entity = F.struct("entity", F.col("count").alias("with_entity"))
+def _with_recurring_entities(originals: DataFrame, min_support: int) -> DataFrame:
+    """The documents that have `entities` (entity, with_entity) common enough to judge terms by.
+
+    Entities of the very same texts, as in a contact list, have the same statistics and go as one.
+    """
+    each_entity = F.explode(F.array_distinct("spans.entity")).alias("name")
+    mentions = originals.select("doc_id", "copies", each_entity)
+    set_of_texts = F.bit_xor(F.xxhash64("doc_id")).alias("entity")
+    documents = F.sum("copies").alias("with_entity")
+    recurring = _supported(mentions.groupBy("name"), min_support, set_of_texts, documents)
     entities = (
-        salted_join(mentions, recurring, ["entity"], "inner", key_counts=recurring)
+        salted_join(mentions, recurring, ["name"], "inner", key_counts=recurring)
         .groupBy("doc_id")
-        .agg(F.collect_list(entity).alias("entities"))
+        .agg(F.collect_set(F.struct("entity", "with_entity")).alias("entities"))
     )
-    return materialize(holders.drop("spans").join(entities, "doc_id"))
+    return materialize(originals.drop("spans").join(entities, "doc_id"))
 
 
 def _disclosures(texts: DataFrame, meetings: DataFrame, min_support: int) -> DataFrame:
-    """Per entity and form, the `count` of documents with both, and the form's `disclosure`."""
+    """Per entity and form, the `count` of texts with both, and the form's `disclosure`."""
     total = float(texts.count())
     frequencies = texts.select(_each_form()).groupBy("form").agg(F.count("*").alias("with_form"))
     information = F.log(total / F.col("with_entity"))
-    mutual = information + F.log(F.col("count") / F.col("with_form"))
-    return (
-        meetings.groupBy("entity", "with_entity", "form")
-        .count()
-        .where(F.col("count") >= min_support)
-        .transform(materialize)
-        .transform(salted_join, frequencies, ["form"], "inner")
-        .withColumn("disclosure", F.try_divide(mutual, information))
-    )
+    mutual = information + F.log(F.col("with_both") / F.col("with_form"))
+    pairs = meetings.groupBy("entity", "with_entity", "form")
+    together = _supported(pairs, min_support, F.sum("copies").alias("with_both"))
+    joined = salted_join(together, frequencies, ["form"], "inner")
+    return joined.withColumn("disclosure", F.try_divide(mutual, information))
+
+
+def _supported(groups: GroupedData, min_support: int, *measures: Column) -> DataFrame:
+    """The groups with a `count` of at least `min_support` texts."""
+    counted = groups.agg(F.count("*").alias("count"), *measures)
+    return materialize(counted.where(F.col("count") >= min_support))
 
 
 def _each_form() -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PAGE = 512
+
 
 def located(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches as (start, end, value), with exclusive ends."""
@@ -23,16 +25,44 @@ def located(text: Column, pattern: str) -> Column:
 
 
 def replaced(text: Column, spans: Column, substitute: Callable[[Column], Column]) -> Column:
-    """The text with each of its sorted spans substituted; the first stands for any it overlaps."""
+    """The text with each of its sorted spans substituted; the first stands for any it overlaps.
+
+    Finding a position in a string takes a scan from its start, so gaps are cut from short pages.
+    """
+
+    def rewrite(pages: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            numbers = F.sequence((start / _PAGE).cast("int"), (end / _PAGE).cast("int"))
+            around = F.array_join(F.transform(numbers, lambda number: F.get(pages, number)), "")
+            return F.substr(around, start % _PAGE + 1, end - start)
+
+        def up_to_end(span: Column, reached: Column) -> Column:
+            return F.when(span.isNull(), between(reached, F.length(text))).when(
+                span.start >= reached, F.concat(between(reached, span.start), substitute(span))
+            )
+
+        return F.array_join(F.zip_with(spans, _reached_before(spans), up_to_end), "")
+
+    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}+"), 0)
+    return F.transform(F.array(paged), rewrite)[0]
+
+
+def without_overlapping(spans: Column, gives_way: Callable[[Column], Column]) -> Column:
+    """Sorted spans without those that give way and overlap another."""
+
+    def is_clear(span: Column, at: Column, reached: Column) -> Column:
+        following = F.nvl(F.get(spans, at + 1).start, span.end)
+        return ~gives_way(span) | ((reached[at] <= span.start) & (span.end <= following))
+
+    def keep(reached: Column) -> Column:
+        return F.filter(spans, lambda span, at: is_clear(span, at, reached))
+
+    return F.transform(F.array(_reached_before(spans)), keep)[0]
 
-    def up_to_end(span: Column, reached: Column) -> Column:
-        gap = F.substr(text, reached + 1, span.start - reached)
-        return F.when(span.isNull(), F.substr(text, reached + 1)).when(
-            span.start >= reached, F.concat(gap, substitute(span))
-        )
 
-    reached = F.array_prepend(_running(spans.end, F.greatest), 0)
-    return F.array_join(F.zip_with(spans, reached, up_to_end), "")
+def _reached_before(spans: Column) -> Column:
+    """The furthest end before each span, and after the last."""
+    return F.array_prepend(_running(spans.end, F.greatest), 0)
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -13,8 +13,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from cepmill.session import default_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Spark otherwise keeps a finished step's shuffle files until it happens to collect its garbage.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_DEFAULTS = {
+    # Spark otherwise keeps a finished step's shuffle files until it happens to collect garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over outside the heap, where little room is reserved.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +51,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return them with their lineage cut by a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with default_settings(rows.sparkSession, _STEP_DEFAULTS):
         # A DataFrame reads this setting when it is made.
         return rows.select("*").checkpoint()
 
@@ -65,7 +69,7 @@ def save(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table is read column by column and has true size statistics.
     """
     path = new_folder(rows.sparkSession, purpose)
-    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with default_settings(rows.sparkSession, _STEP_DEFAULTS):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -25,6 +25,7 @@ def test_awkward_and_very_long_texts(spark):
 
 def test_names_differ_even_if_all_pieces_share_a_bucket(spark, tight_limits, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_BUCKETS", 1)
+    monkeypatch.setattr(exact_dedup, "_CHUNK_BYTES", 200)
     chance = random.Random(1)
     texts = ["".join(chance.choices("ab", k=chance.randrange(11))) for _ in range(400)]
     assert_grouped_like_brute_force(spark, texts + ["abababab"] * 200, 2)

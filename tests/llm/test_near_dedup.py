@@ -9,8 +9,9 @@ from cepmill.llm.components import connected_components
 from cepmill.llm.near_dedup import near_duplicates
 from cepmill.llm.odd_sketches import Banding, ShingleSets
 from cepmill.llm.words import Words
+from cepmill.skew.limits import MAX_GROUP_ROWS
 from tests.llm.support import AWKWARD_TEXTS, by_id, corpus, prose, words_of
-from tests.support import frame, values
+from tests.support import frame, session_settings, values
 
 
 def shingles_of(text, size):
@@ -76,8 +77,10 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_sketches(threshold, er
     assert np.median(banding.similarity(sketches[:-2], sketches[2:])) < banding.least_estimate()
 
 
-def test_components_of_a_long_chain_and_a_star_with_a_large_centre(spark):
+@pytest.mark.parametrize("block_rows", ["5", "1000"])
+def test_components_of_a_long_chain_and_a_star_with_a_large_centre(spark, block_rows):
     chain = random.Random(3).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 140)), (500, 500)]
-    roots = values(connected_components(frame(spark, "a long, b long", links)), "node", "root")
+    with session_settings(spark, {MAX_GROUP_ROWS: block_rows}):
+        roots = values(connected_components(frame(spark, "a long, b long", links)), "*")
     assert roots == [(n, 0) for n in range(1, 60)] + [(n, 100) for n in (*range(101, 140), 999)]

@@ -48,10 +48,11 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
 
 def test_very_long_runs_and_many_matches(spark):
     texts = ["1 " * 200_000, "1" * 400_000 + ".", "a" * 400_000 + " @", "a@b" + ".c" * 200_000]
-    texts.append("é 10.0.0.1 " * 5000)
+    contacts = "".join(f"😀 user{n}@example.org\n" for n in range(20_000))
+    texts += [contacts, f"{contacts}{'.' * 2000}"]
     found = by_id(sanitize(corpus(spark, texts)))
-    assert [len(row["spans"]) for row in found] == [0, 0, 0, 1, 5000]
-    assert found[4]["text"] == "é [IP] " * 5000
+    assert [len(row["spans"]) for row in found] == [0, 0, 0, 1, 20_000, 20_000]
+    assert found[5]["text"] == "😀 [EMAIL]\n" * 20_000 + "." * 2000
 
 
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, tight_limits):
@@ -59,7 +60,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, tight_
         "😀 the Harpist of Zyxville: ann@example.org, once",
         "write to ANN@example.org in Zyxville, the harpist",
         *["Bo Li keeps the quokka"] * 8,
-        "the lone 10.0.0.1 and +0000 0000 0000 with a zebra",
+        "quokka! bo li",
+        *["the lone 10.0.0.1 and +0000 0000 0000 with a zebra"] * 2,
         *(f"write to the hardware shop of number {n} in town, it keeps" for n in range(30)),
     ]
     found = by_id(sanitize(corpus(spark, texts), names=["bo li", "a.b"]))
@@ -67,12 +69,13 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, tight_
         "😀 the har* of [REMOVED]: [EMAIL], once",
         "write to [EMAIL] in [REMOVED], the har*",
         *["[NAME] keeps the [REMOVED]"] * 8,
-        "the lone [IP] and [PHONE] with a zebra",
-        *texts[11:],
+        "[REMOVED]! [NAME]",
+        *["the lone [IP] and [PHONE] with a zebra"] * 2,
+        *texts[13:],
     ]
     assert spans_of(found[0]) == [("generalised", 6, 13), ("removed", 17, 25), ("email", 27, 42)]
 
 
 def test_nothing_discloses_an_entity_that_all_documents_have(spark):
-    found = by_id(sanitize(corpus(spark, ["ask a@example.org"] * 3)))
-    assert [row["text"] for row in found] == ["ask [EMAIL]"] * 3
+    found = by_id(sanitize(corpus(spark, ["ask a@example.org", "a@example.org: ask"])))
+    assert [row["text"] for row in found] == ["ask [EMAIL]", "[EMAIL]: ask"]
