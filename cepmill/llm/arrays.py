@@ -18,6 +18,8 @@ def chunks(
     """The rows in chunks with about `size` bytes of `column`. A longer value is never cut."""
     for batch in batches:
         yield from _cut(batch, np.arange(batch.num_rows), column, size)
+        # Workers outlive tasks, and Arrow would keep for good what NumPy could use next.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(
@@ -31,6 +33,7 @@ def whole_groups(
         yield from finished
         unfinished = [last]
     yield from unfinished
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

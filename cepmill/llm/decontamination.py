@@ -24,7 +24,7 @@ from cepmill.skew.ranking import first_per_key
 
 _MATCH = "struct<start: long, length: long, item_id: string, item_start: long>"
 _MATCHES = f"doc_id long, n_words long, matches array<{_MATCH}>"
-_SHARD_BYTES = 4 * 2**20
+_LEAST_SHARD_BYTES = 2 * 2**20
 _SEPARATOR = -1
 
 
@@ -96,6 +96,7 @@ class _Items:
 
     def __init__(self, table: pa.Table, window: int):
         words = Words.of(table["text"].combine_chunks(), LOWER_ALPHANUMERIC)
+        self.size = len(words.data)
         self.ids = table["item_id"].combine_chunks()
         self.vocabulary = words.vocabulary()
         self.tokens = np.insert(words.ids(), words.bounds[1:], _SEPARATOR)
@@ -107,7 +108,8 @@ class _Items:
 
 
 def _search(batches: Iterator[pa.RecordBatch], items: _Items) -> Iterator[pa.RecordBatch]:
-    for shard in arrays.chunks(batches, size=_SHARD_BYTES):
+    """Every shard is searched for the whole block, so a large block is worth larger shards."""
+    for shard in arrays.chunks(batches, size=max(_LEAST_SHARD_BYTES, items.size // 2)):
         words = Words.of(shard["text"], LOWER_ALPHANUMERIC)
         # A word that no item has ends any match, so a run of them is a single separator.
         known = pc.index_in(words.values(), items.vocabulary).fill_null(_SEPARATOR).to_numpy()

@@ -24,7 +24,7 @@ from cepmill.skew.ranking import top_per_key
 
 UNDETERMINED = "und"
 _PREDICTIONS = "doc_id long, lang_pred string, score double, bits_per_byte double"
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 2 * 2**20
 
 
 class Language(NamedTuple):
