@@ -32,6 +32,8 @@ _SCREENED = "tile long, doc_id long, component long, partners array<long>"
 _PAIRS_AT_ONCE = 2**14
 # A document counts as at least so many bytes, which bounds the rows of a tile as well.
 _LEAST_LOAD = 2**12
+# A further tile costs a pivot just one more copy of itself, so its followers go in small blocks.
+_FOLLOWERS_PER_TILE = 32
 # The sides of a tile. Documents on the same side are not compared, unless that is `_BOTH`.
 _BOTH, _LEFT, _RIGHT = 0, 1, -1
 
@@ -109,7 +111,8 @@ def _pivot_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
         .groupBy("doc_id", "load")
         .agg(F.max(F.struct("count", "pivot")).getField("pivot").alias("pivot"))
     )
-    blocks = F.ceil(F.sum("load") / tile_bytes).alias("blocks")
+    needed = F.greatest(F.sum("load") / tile_bytes, F.count("*") / _FOLLOWERS_PER_TILE)
+    blocks = F.ceil(needed).alias("blocks")
     stars = materialize(followers.groupBy("pivot").agg(F.count("*").alias("count"), blocks))
     tile = F.xxhash64("pivot", _block_among(F.col("blocks"))).alias("tile")
     ends = F.stack(F.lit(2), F.col("doc_id"), F.lit(_LEFT), F.col("pivot"), F.lit(_RIGHT))
