@@ -94,7 +94,10 @@ def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _targets(slices: DataFrame, schedules: DataFrame, budget: float, epochs: float) -> DataFrame:
-    """Per `queue`: `source_size`, `target`, the `weights` and their running integral, `demand`."""
+    """Per `queue`: `source_size`, `target`, the `weights` and their running integral, `demand`.
+
+    `wanted` is the target in whole words.
+    """
     queue = F.struct(F.col("source").cast("string").alias("source")).alias("queue")
     given = schedules.groupBy(queue).agg(F.max("schedule").cast("array<double>").alias("schedule"))
     knots = F.transform("schedule", lambda weight: F.greatest(weight, F.lit(0.0)))
@@ -121,7 +124,8 @@ def _targets(slices: DataFrame, schedules: DataFrame, budget: float, epochs: flo
     level = F.try_divide(left, (all_weight or 0.0) - (F.col("weighed") - weight))
     highest = filling.where(weight > 0).agg(F.max(level)).first()[0] or 0.0
     target = F.least(cap, weight * highest).alias("target")
-    return filling.select("queue", "source_size", target, "weights", "demand")
+    targets = filling.select("queue", "source_size", target, "weights", "demand")
+    return targets.withColumn("wanted", F.round("target").cast("long"))
 
 
 def _running_integral(weights: Column) -> Column:
@@ -137,7 +141,7 @@ def _running_integral(weights: Column) -> Column:
 
 def _draw(epoch: Column) -> Column:
     """The document's turn in one epoch. It is due when demand reaches the middle of its words."""
-    wanted = F.round("target").cast("long")
+    wanted = F.col("wanted")
     ahead = epoch * F.col("source_size") + F.col("ahead")
     words = F.least(F.col("size"), wanted - ahead)
     position = F.when(words > 0, _time_of((ahead + words / 2) / wanted))
