@@ -54,7 +54,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the identifiers in each document, and the terms that would give them away."""
+    """Find the identifiers in each document, and the terms that would give them away.
+
+    One text is evidence enough: a word that no other text has leads a search to the original.
+    """
 
     def listed(spans: Column) -> Column:
         texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
@@ -63,7 +66,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
-    return sanitize(read_table(spark, data_dir, "documents")).select(
+    return sanitize(read_table(spark, data_dir, "documents"), min_support=1).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in IDENTIFIER_KINDS),
         F.sha2(listed(of_kind(*IDENTIFIER_KINDS)), 256).alias("base_sha256"),

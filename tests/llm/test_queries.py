@@ -66,6 +66,9 @@ def test_personal_data_is_found_without_python(spark, data_dir):
     for kind in ("email", "ip", "card", "phone"):
         counts = [row[f"n_{kind}"] for row in rows]
         assert any(counts) and counts == [row.spans.count(f"{kind}:") for row in rows]
+    with_terms = [row for row in rows if "generalised:" in row.spans or "removed:" in row.spans]
+    assert with_terms
+    assert all(row.n_email + row.n_ip + row.n_card + row.n_phone for row in with_terms)
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):

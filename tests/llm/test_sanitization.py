@@ -1,8 +1,11 @@
 """All names, addresses and numbers here are made up for the test."""
 
+import math
 import random
 import re
 
+import pytest
+
 from cepmill.llm.identifiers import IDENTIFIER_KINDS
 from cepmill.llm.sanitization import sanitize
 from tests.llm.support import AWKWARD_TEXTS, by_id, corpus
@@ -29,6 +32,28 @@ def identifiers_by_brute_force(text):
     return [(IDENTIFIER_KINDS[rank], start, end) for start, rank, end in spans]
 
 
+def revealing_terms_by_brute_force(texts, min_support):
+    """Per text, the spans of the terms that disclose over nine tenths of one of its addresses."""
+    terms = [re.findall("[a-z0-9]+", text) for text in texts]
+    forms = [{*words, *(f"{word[:3]}*" for word in words)} for words in terms]
+    entities = [set(re.findall(r"\S+@\S+", text)) for text in texts]
+
+    def reveals(form, entity):
+        both = [text for text, f, e in zip(texts, forms, entities) if form in f and entity in e]
+        information = math.log(len(texts) / sum(entity in own for own in entities))
+        mutual = information + math.log(len(both) / sum(form in own for own in forms))
+        return len(set(both)) >= min_support and mutual / information > 0.9
+
+    def spans(text, own):
+        without_addresses = re.sub(r"\S+@\S+", lambda address: " " * len(address[0]), text)
+        for term in re.finditer("[a-z0-9]+", without_addresses):
+            if any(reveals(term[0], entity) for entity in own):
+                stem_reveals = any(reveals(f"{term[0][:3]}*", entity) for entity in own)
+                yield "removed" if stem_reveals else "generalised", *term.span()
+
+    return [list(spans(text, own)) for text, own in zip(texts, entities)]
+
+
 def spans_of(row):
     return [tuple(span.values()) for span in row["spans"]]
 
@@ -76,6 +101,27 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, tight_
     assert spans_of(found[0]) == [("generalised", 6, 13), ("removed", 17, 25), ("email", 27, 42)]
 
 
+@pytest.mark.parametrize("min_support", [1, 2])
+def test_revealing_terms_are_those_of_the_plain_formula(spark, min_support):
+    chance, texts = random.Random(2), []
+    for _ in range(150):
+        words = ["".join(chance.choices("abcd", k=chance.randint(2, 6))) for _ in range(12)]
+        for n in chance.sample(range(40), chance.choice([0, 0, 1, 2])):
+            words += [f"u{n}@example.org", *chance.sample([f"abc{n}", f"{n}xyz", "the"], 2)]
+        texts += [" ".join(chance.sample(words, len(words)))] * chance.choice([1, 1, 1, 3])
+    found = by_id(sanitize(corpus(spark, texts), min_support=min_support))
+    added = [[span for span in spans_of(row) if span[0] != "email"] for row in found]
+    assert added == revealing_terms_by_brute_force(texts, min_support)
+    assert {span[0] for spans in added for span in spans} == {"generalised", "removed"}
+
+
+def test_every_rare_term_of_a_very_long_text_is_generalised(spark):
+    long = " ".join(f"word{n}" for n in range(60_000))
+    texts = [f"{long} a@example.org", "word", *AWKWARD_TEXTS]
+    found = [row["text"] for row in by_id(sanitize(corpus(spark, texts), min_support=1))]
+    assert found == ["wor* " * 60_000 + "[EMAIL]", *(text or "" for text in texts[1:])]
+
+
 def test_nothing_discloses_an_entity_that_all_documents_have(spark):
     found = by_id(sanitize(corpus(spark, ["ask a@example.org", "a@example.org: ask"])))
     assert [row["text"] for row in found] == ["ask [EMAIL]", "[EMAIL]: ask"]
