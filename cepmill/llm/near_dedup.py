@@ -6,7 +6,8 @@ and reports only the links that connect something new. There are two passes:
 1. Each document is compared with one pivot, the one that it shares most buckets with. This connects
    nearly all of a group of copies, however large, with one comparison per member.
 2. In the buckets that still hold several components, all pairs across components are compared, each
-   in the first band that it shares. No bucket is capped.
+   in the first band that it shares. No bucket is capped. Where boilerplate crowds a bucket,
+   `overlap_bound` first proves for most of its documents that they cannot link with each other.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from cepmill.llm import arrays
 from cepmill.llm.components import connected_components
 from cepmill.llm.corpus import texts_of, with_ids, without_ids
 from cepmill.llm.odd_sketches import Banding, ShingleSets
+from cepmill.llm.overlap_bound import distinctive_documents
 from cepmill.llm.words import LOWER_CASE, Words
 from cepmill.scratch import materialize, save
 from cepmill.skew.joins import salted_join
@@ -34,6 +36,8 @@ _PAIRS_AT_ONCE = 2**14
 _LEAST_LOAD = 2**12
 # A further tile costs a pivot just one more copy of itself, so its followers go in small blocks.
 _FOLLOWERS_PER_TILE = 32
+# Beyond so many blocks of unconnected documents, counting shingles is cheaper than comparing pairs.
+_CROWDED_BLOCKS = 8
 # The sides of a tile. Documents on the same side are not compared, unless that is `_BOTH`.
 _BOTH, _LEFT, _RIGHT = 0, 1, -1
 
@@ -71,7 +75,8 @@ def near_duplicates(
 
     link = partial(_link, suspects=suspects, shingle=shingle, banding=banding)
     first = connected_components(link(_pivot_tiles(members, tile_bytes)))
-    rest = link(_bucket_tiles(_with_component(banded, first), tile_bytes))
+    placed = _with_component(banded, first)
+    rest = link(_bucket_tiles(placed, suspects, shingle, threshold, tile_bytes))
     grouped = _with_component(sketches, connected_components(rest.union(first)))
     return grouped.select(
         "doc_id",
@@ -124,27 +129,53 @@ def _pivot_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
     )
 
 
-def _bucket_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
-    """Tiles that cover all pairs of a bucket, except those inside its heaviest component.
+def _bucket_tiles(
+    members: DataFrame, texts: DataFrame, shingle: int, threshold: float, tile_bytes: int
+) -> DataFrame:
+    """Tiles that cover all pairs of a bucket that could still connect something.
 
-    The other documents form the first blocks, and that component the rest. A tile is two blocks.
+    Documents of one `party` need no comparison. A party is a component, or, if it is null, all the
+    distinctive documents of the crowded buckets.
     """
-    parts = members.groupBy("bucket", "component").agg(
+    members = members.withColumn("party", F.col("component"))
+    buckets = _bucket_layout(members, tile_bytes)
+    crowded = buckets.where(F.col("outside") > _CROWDED_BLOCKS)
+    if not crowded.isEmpty():
+        crowd = salted_join(members, crowded, ["bucket"], "left_semi", crowded)
+        crowd = crowd.select("doc_id", "component").distinct()
+        crowd = spread(crowd, "doc_id").join(texts.select("doc_id", "text"), "doc_id")
+        distinctive = distinctive_documents(crowd, shingle, _as_ratio(threshold))
+        marked = members.join(distinctive.withColumn("apart", F.lit(True)), "doc_id", "left")
+        members = marked.withColumn("party", F.when(F.isnull("apart"), F.col("component")))
+        buckets = _bucket_layout(members, tile_bytes)
+    return _block_pairs(members, buckets)
+
+
+def _bucket_layout(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """Per bucket of several parties, the `heaviest`, and the blocks `inside` and `outside` it."""
+    parties = members.groupBy("bucket", "party").agg(
         F.count("*").alias("count"), F.sum("load").alias("load")
     )
     outside = F.ceil((F.sum("load") - F.max("load")) / tile_bytes)
-    buckets = materialize(
-        parts.groupBy("bucket")
+    return materialize(
+        parties.groupBy("bucket")
         .agg(
             F.sum("count").alias("count"),
-            F.max(F.struct("load", "component")).component.alias("heaviest"),
+            F.max(F.struct("load", "party")).party.alias("heaviest"),
             outside.alias("outside"),
             F.ceil(F.max("load") / tile_bytes).alias("inside"),
         )
         .where(F.col("outside") > 0)
     )
+
+
+def _block_pairs(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Tiles that cover all pairs of a bucket, except those inside its heaviest party.
+
+    The other documents form the first blocks, and that party the rest. A tile is two blocks.
+    """
     outside, inside, block, other = map(F.col, ("outside", "inside", "block", "other"))
-    is_inside = F.col("component") == F.col("heaviest")
+    is_inside = F.col("party").eqNullSafe(F.col("heaviest"))
     own_block = F.when(is_inside, outside + _block_among(inside)).otherwise(_block_among(outside))
     partners = F.when(is_inside, outside).otherwise(outside + inside)
     return (
@@ -253,5 +284,9 @@ def _confirm(
 
 def _reaches(part: np.ndarray, whole: np.ndarray, threshold: float) -> np.ndarray:
     """Whether part / whole >= threshold, in integers, so that a pair right at it counts."""
-    ratio = Fraction(str(threshold)).limit_denominator()
+    ratio = _as_ratio(threshold)
     return part * ratio.denominator >= whole * ratio.numerator
+
+
+def _as_ratio(threshold: float) -> Fraction:
+    return Fraction(str(threshold)).limit_denominator()

@@ -1,13 +1,16 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from cepmill.llm import near_dedup
 from cepmill.llm.components import connected_components
 from cepmill.llm.near_dedup import near_duplicates
 from cepmill.llm.odd_sketches import Banding, ShingleSets
+from cepmill.llm.overlap_bound import distinctive_documents
 from cepmill.llm.words import Words
 from cepmill.skew.limits import MAX_GROUP_ROWS
 from tests.llm.support import AWKWARD_TEXTS, by_id, corpus, prose, words_of
@@ -60,6 +63,40 @@ def test_no_link_is_lost_in_crowded_buckets(spark, tight_limits):
     assert 10 < len(set(labels)) < 115
 
 
+def test_boilerplate_costs_few_comparisons_and_no_link(spark, tight_limits, monkeypatch):
+    chance = random.Random(4)
+    boilerplate = prose(chance, 204)
+    # A tail of up to 50 words links with the bare boilerplate, but not with another tail.
+    tails = [0, 30, 50, 51, *(chance.randrange(52, 60) for _ in range(250))]
+    texts = [f"{boilerplate} {prose(chance, words)}" for words in tails]
+    texts += [edited(chance, text, 1) for text in texts[10:20]]
+    block_pairs, tiles = near_dedup._block_pairs, []
+
+    def recorded(*tables):
+        tiles.append(block_pairs(*tables))
+        return tiles[-1]
+
+    monkeypatch.setattr(near_dedup, "_block_pairs", recorded)
+    labels = assert_grouped_like_brute_force(spark, texts, 5, tile_bytes=2**14)
+    assert labels[:4] == [0, 0, 0, 3]
+    assert tiles[0].count() < 2 * len(texts) * Banding.for_threshold(0.8).bands
+
+
+def test_only_shingles_of_other_components_count_against_being_distinctive(spark):
+    common = "a b c d e f g h"
+    rows = [
+        (0, 0, f"{common} p"),
+        (1, 1, f"{common} q"),
+        (2, 2, f"{common} r s"),
+        (3, 2, f"{common} R s"),
+        (4, 4, f"{common} t u"),
+        (5, 5, f"{common} t v"),
+        (6, 6, ""),
+    ]
+    crowd = frame(spark, "doc_id long, component long, text string", rows)
+    assert values(distinctive_documents(crowd, 1, Fraction(4, 5)), "doc_id") == [2, 3]
+
+
 @pytest.mark.parametrize("threshold, error", [(0.5, 0.07), (0.8, 0.035), (0.95, 0.018), (1, 1e-9)])
 def test_pairs_at_the_threshold_share_a_band_and_pass_the_sketches(threshold, error):
     own = round(100 * (1 - threshold))
