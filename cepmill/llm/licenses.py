@@ -24,7 +24,10 @@ _LICENSE_FILE = (
     r"(?:[-_](?:[\w-]|\.\d)*+)?(?:\.(?:txt|md|rst|lesser))?$"
 )
 # Words without which a passage says nothing about terms of use.
-_CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|distribut|released under"
+_CUE = (
+    r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|distribut|released under"
+    r"|cc(?:0|[ -]by)|gpl"
+)
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _WORD = r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"
 
@@ -37,6 +40,9 @@ def scan_licenses(
     Returns `doc_id`, `path`, the `license`, its `basis` (own or inherited), and the `cosine` and
     the file (`declared_in`) of the match. These four are null for a file without a licence.
 
+    A notice is a paragraph or line with a word such as "license" or "copyright". If some template
+    has no such word, every paragraph and line is compared, which takes much longer.
+
     A licence file that is empty or unrecognised declares NOASSERTION, which hides the licences
     above it. Of several in one directory the best match holds, then the smallest id. A file with a
     null path inherits nothing and passes nothing on. Rows without an id are left out, a repeated id
@@ -45,7 +51,9 @@ def scan_licenses(
     files = texts_of(files, F.col("path").cast("string"))
     files = files.withColumn("is_license_file", F.col("path").rlike(_LICENSE_FILE).eqNullSafe(True))
     templates = standard_templates(files.sparkSession) if templates is None else templates
-    matches = _best_matches(_passages(files), templates, least_cosine)
+    templates = templates.select("license", "text").dropna().distinct()
+    cue = _CUE if templates.where(~templates.text.rlike(_CUE)).isEmpty() else _WORD
+    matches = _best_matches(_passages(files, cue), templates, least_cosine)
 
     name = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
     own = F.struct(name.alias("license"), "cosine", F.col("doc_id").alias("declared_in"))
@@ -66,13 +74,13 @@ def scan_licenses(
     )
 
 
-def _passages(files: DataFrame) -> DataFrame:
+def _passages(files: DataFrame, cue: str) -> DataFrame:
     """Whole licence files, and the paragraphs and lines with a cue, wherever in a file they are."""
     text = F.col("text")
     parts = F.concat(F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"))
-    notices = F.filter(parts, lambda part: part.rlike(_CUE))
+    notices = F.filter(parts, lambda part: part.rlike(cue))
     passages = F.when(F.col("is_license_file"), F.array_append(notices, text)).otherwise(notices)
-    relevant = spread(files.where(F.col("is_license_file") | text.rlike(_CUE)), "doc_id")
+    relevant = spread(files.where(F.col("is_license_file") | text.rlike(cue)), "doc_id")
     return relevant.select("doc_id", F.posexplode(F.array_distinct(passages)).alias("part", "text"))
 
 
@@ -82,7 +90,6 @@ def _best_matches(passages: DataFrame, templates: DataFrame, least_cosine: float
     A term's document frequency is the number of licences that use it, so a file's result does not
     depend on the rest of the corpus.
     """
-    templates = templates.select("license", "text").dropna().distinct()
     licenses = templates.select("license").distinct().count()
     keyed = templates.withColumn("template", F.xxhash64("text"))
     known = materialize(_term_counts(keyed, "license", "template"))

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from cepmill.llm.license_templates import ALL_RIGHTS_RESERVED
+from cepmill.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
 from cepmill.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.support import AWKWARD_TEXTS, by_id, corpus
 from tests.support import frame
@@ -56,6 +56,20 @@ def test_files_have_their_own_licence_or_the_nearest_above(spark):
     assert [found[n]["basis"] for n in (0, 1, 2, 16)] == ["own", "inherited", "own", None]
 
 
+def test_every_standard_template_is_found_as_a_notice(spark):
+    licenses, notices = zip(*standard_templates(spark).collect())
+    texts = [f"# {notice}\n\nsome text" for notice in notices]
+    found = by_id(scan_licenses(corpus(spark, texts, path=["notes.txt"] * len(texts))))
+    assert tuple(row["license"] for row in found) == licenses
+
+
+def test_a_template_without_the_usual_words_is_found(spark):
+    templates = frame(spark, "license string, text string", [("Staff", "For staff eyes only")])
+    texts = ["Minutes\nFor staff eyes only!\nWe met at noon.", "Only we met.", *AWKWARD_TEXTS]
+    found = by_id(scan_licenses(corpus(spark, texts, path=["a.txt"] * len(texts)), templates))
+    assert [row["license"] for row in found] == ["Staff", *[None] * (len(texts) - 1)]
+
+
 def test_the_cosine_with_own_templates_and_a_hot_directory(spark, tight_limits):
     templates = [("A", "red red license"), ("B", "blue license"), ("C", None), (None, "red")]
     notice = "my red red red license"
