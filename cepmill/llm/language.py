@@ -41,14 +41,17 @@ def learn_languages(
     """Build an automaton for each value of `lang`, in order of the values.
 
     A language is learned from at most `sample_docs` documents, picked by a hash of their ids, which
-    share `sample_bytes` of text evenly. Documents without a label or a letter teach nothing. More
+    share `sample_bytes` of text evenly. Each gives its middle, since the banners and footers of a
+    page are often in another language. Documents without a label or a letter teach nothing. More
     than `max_languages` labels are refused, which bounds the size of the model.
     """
     texts = texts_of(docs, F.col("lang").cast("string"))
     usable = texts.where(F.isnotnull("lang") & _has_letter()).select("doc_id", "lang")
     chosen = _draw_sample(materialize(usable), sample_docs, max_languages)
     sample = texts.drop("lang").join(F.broadcast(chosen), "doc_id")
-    sample = sample.withColumn("text", F.make_valid_utf8(F.left("text", F.lit(sample_bytes))))
+    margin = F.shiftright(F.greatest(F.length("text") - sample_bytes, F.lit(0)), 1)
+    middle = F.substr("text", margin + 1, F.lit(sample_bytes))
+    sample = sample.withColumn("text", F.make_valid_utf8(middle))
 
     def build(group: pa.Table) -> pa.Table:
         text = _even_shares(group.sort_by("rank")["text"].combine_chunks(), sample_bytes)
@@ -108,12 +111,14 @@ def _has_letter() -> Column:
 
 
 def _even_shares(texts: pa.Array, budget: int) -> bytes:
-    """The letters of the texts, cut to `budget` bytes. Short texts leave their share to others."""
+    """Up to `budget` bytes of the texts' middle letters. Short ones leave their share to others."""
     words = Words.of(pc.utf8_lower(texts), LOWER_LETTERS)
     cleaned = sorted(arrays.binaries(words.data, words.offsets[words.bounds]).to_pylist(), key=len)
     joined = b""
     for done, text in enumerate(cleaned):
-        joined += text[: (budget - len(joined)) // (len(cleaned) - done)]
+        share = min((budget - len(joined)) // (len(cleaned) - done), len(text))
+        margin = (len(text) - share) // 2
+        joined += text[margin : margin + share]
     return joined
 
 

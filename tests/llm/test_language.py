@@ -48,6 +48,15 @@ def test_only_labelled_letters_teach_and_within_the_bound(languages):
     assert all(3000 < language.size <= 4000 for language in languages)
 
 
+@pytest.mark.parametrize("banner_words", [30, 300])
+def test_banners_and_footers_are_not_taken_for_the_language(spark, banner_words):
+    banner, labels = speak("cc", banner_words), ["aa", "bb"] * 10
+    texts = [f"{banner}\n{speak(label, 60, seed)}\n{banner}" for seed, label in enumerate(labels)]
+    learned = learn_languages(corpus(spark, texts, lang=labels), sample_bytes=2000)
+    unseen = corpus(spark, [speak("aa", 20, 99), speak("bb", 20, 99)])
+    assert [row["lang_pred"] for row in by_id(identify_languages(unseen, learned))] == ["aa", "bb"]
+
+
 def test_whole_texts_decide_whatever_their_case(spark, languages):
     texts = [speak(name, 6, 99).upper() + "!!" for name in SYLLABLES]
     texts.append(f"{speak('aa', 20_000)} {speak('bb', 500_000)}")
