@@ -17,9 +17,10 @@ from cepmill.scratch import save
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that `lang` names, and drop the documents that are clearly in none.
+    """Learn the languages that `lang` names, and drop the documents in which none clearly wins.
 
     Null texts and those without a letter go. A document without a label is judged like any other.
+    The languages are compared with each other, so a text in another one may pass for the nearest.
     """
     return keep_identified(docs, learn_languages(docs))
 
