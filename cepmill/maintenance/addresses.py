@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cepmill.dimension import insert_addresses
 from cepmill.functions.instants import Clock, ingestion_stamp, system_clock
-from cepmill.maintenance.changes import UPDATED, apply_changes, compare_with_stored
+from cepmill.maintenance.changes import UPDATED, apply_changes, compare_with_stored, dealt_by_code
 from cepmill.operators.codes import distinct_codes
 from cepmill.operators.enrich import (
     Lookups,
@@ -36,7 +36,7 @@ def upsert_addresses(
     Returns the changed rows with their `outcome`.
     """
     records = directory_records(lookups.directory).join(distinct_codes(source, column), "zipcode")
-    version, stored = table.version(), table.read()
+    version, stored = table.version(), dealt_by_code(table.read())
     fresh = to_addresses(records, lookups.gazetteer).withColumns(ingestion_stamp(clock()))
     return apply_changes(table, version, stored, compare_with_stored(fresh, stored, ADDRESS_TEXT))
 
@@ -49,4 +49,5 @@ def adopt_geocoder_coordinates(table: ParquetTable, gazetteer: DataFrame) -> Dat
     version, stored = table.version(), table.read()
     placed = lookup_coordinates(stored.where(~F.col("openstreetmap_flag")), gazetteer)
     upgraded = choose_coordinates(placed).where("openstreetmap_flag")
-    return apply_changes(table, version, stored, upgraded.withColumn("outcome", F.lit(UPDATED)))
+    changes = upgraded.withColumn("outcome", F.lit(UPDATED))
+    return apply_changes(table, version, dealt_by_code(stored), changes)

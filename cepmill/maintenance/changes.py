@@ -2,23 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cepmill.scratch import materialize_with
+from cepmill.skew.limits import in_bounded_tasks
 from cepmill.sources.tables import ParquetTable
 
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
 
-def compare_with_stored(fresh: DataFrame, stored: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """The fresh rows that are new or differ in a `compared` column, with their `outcome`."""
+def dealt_by_code(stored: DataFrame, fresh_count: int = 0) -> DataFrame:
+    """A table's rows in enough tasks to be joined with `fresh_count` others by `zipcode`."""
+    return in_bounded_tasks(stored, stored.count() + fresh_count, "zipcode")
+
+
+def compare_with_stored(
+    fresh: DataFrame, stored: DataFrame, compared: Sequence[str], withdrawn: Column | bool = False
+) -> DataFrame:
+    """The fresh rows that are new or differ in a `compared` column, with their `outcome`.
+
+    A fresh row that is `withdrawn` deletes the stored one, if there is any.
+    """
     before = stored.select("zipcode", F.struct(*compared).alias("_before"))
-    outcome = F.when(F.isnull("_before"), INSERTED).otherwise(UPDATED)
+    outcome = (
+        F.when(F.lit(withdrawn), F.when(F.isnotnull("_before"), DELETED))
+        .when(F.isnull("_before"), INSERTED)
+        .when(~F.struct(*compared).eqNullSafe(F.col("_before")), UPDATED)
+    )
     return (
         fresh.join(before, "zipcode", "left")
-        .where(~F.struct(*compared).eqNullSafe(F.col("_before")))
         .withColumn("outcome", outcome)
+        .where(F.isnotnull("outcome"))
         .drop("_before")
     )
 
@@ -48,4 +63,4 @@ def apply_changes(
 def marked_with_outcome(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """A table's rows with the `outcome` of a set of changes; "kept" where there was none."""
     outcomes = changes.select("zipcode", "outcome")
-    return rows.join(outcomes, "zipcode", "left").fillna({"outcome": KEPT})
+    return dealt_by_code(rows).join(outcomes, "zipcode", "left").fillna({"outcome": KEPT})

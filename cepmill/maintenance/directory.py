@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cepmill.maintenance.changes import DELETED, apply_changes, compare_with_stored
+from cepmill.maintenance.changes import apply_changes, compare_with_stored, dealt_by_code
 from cepmill.operators.enrich import directory_records
 from cepmill.operators.responses import ERROR, current_answers, parse_responses
 from cepmill.schemas import RECORD_FIELDS
-from cepmill.scratch import materialize
+from cepmill.scratch import materialize_with
 from cepmill.sources.tables import ParquetTable
 
 
@@ -18,11 +18,10 @@ def merge_responses(table: ParquetTable, responses: DataFrame) -> DataFrame:
     change nothing. Returns the changed rows with their `outcome`.
     """
     answered = parse_responses(responses).where(F.col("status") != ERROR)
-    answers = materialize(current_answers(answered))
-    version, stored = table.version(), directory_records(table.read())
+    answers, measured = materialize_with(current_answers(answered), count=F.count("*"))
+    version = table.version()
+    stored = directory_records(dealt_by_code(table.read(), measured["count"]))
 
-    in_use = F.col("returned_code").eqNullSafe(F.col("zipcode"))
-    upserts = compare_with_stored(answers.where(in_use), stored, RECORD_FIELDS)
-    withdrawn = answers.where(~in_use).join(stored, "zipcode", "left_semi")
-    changes = upserts.unionByName(withdrawn.withColumn("outcome", F.lit(DELETED)))
+    withdrawn = ~F.col("returned_code").eqNullSafe(F.col("zipcode"))
+    changes = compare_with_stored(answers, stored, RECORD_FIELDS, withdrawn)
     return apply_changes(table, version, stored, changes, always_rewrite=True)

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,12 @@ def values(rows: DataFrame, *columns: str) -> list:
     return sorted(found, key=_sort_key)
 
 
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that one task produces."""
+    tasks = rows.select(F.spark_partition_id().alias("task"))
+    return max(values(tasks.groupBy("task").count(), "count"))
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

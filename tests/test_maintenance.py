@@ -1,3 +1,4 @@
+import json
 from datetime import date, datetime, timezone
 from pathlib import Path
 from unittest import mock
@@ -14,7 +15,9 @@ from cepmill.maintenance.addresses import (
 from cepmill.maintenance.directory import merge_responses
 from cepmill.maintenance.invalid_codes import keep_first_reports, revalidate
 from cepmill.maintenance.snapshots import publish_snapshot
-from tests.support import frame, small_lookups, values
+from cepmill.skew.limits import ROWS_PER_TASK
+from cepmill.sources.tables import ParquetTable
+from tests.support import at, frame, largest_task, session_settings, small_lookups, values
 
 JOBS = {
     "preload": ("addresses", lambda table, data: preload_directory(table, data.lookups())),
@@ -73,3 +76,28 @@ def test_publishing_again_replaces_the_snapshot(spark, tmp_path):
     (location,) = snapshot.locations()
     folders = sorted(folder.name for folder in Path(location).iterdir() if folder.is_dir())
     assert folders == ["state_folder=SP", "state_folder=no-state"]
+
+
+def test_a_large_directory_is_merged_in_tasks_of_bounded_size(spark, tmp_path):
+    # Made-up records and answers. Every fourth code is withdrawn, and the last 400 are not stored.
+    codes = [f"{number:08d}" for number in range(2400)]
+    table = ParquetTable(spark, str(tmp_path / "directory"), schemas.POSTAL_DIRECTORY)
+    table.append(frame(spark, schemas.POSTAL_DIRECTORY, [(c, "Rua Velha") for c in codes[:2000]]))
+    responses = [
+        {
+            "response_id": n,
+            "zipcode": code,
+            "http_status": 200,
+            "body": json.dumps({"cep": code, "logradouro": "Rua Nova"} if n % 4 else {}),
+            "fetched_at": at(n),
+        }
+        for n, code in enumerate(codes)
+    ]
+    settings = {ROWS_PER_TASK: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        changes = merge_responses(table, frame(spark, schemas.DIRECTORY_RESPONSES, responses))
+    expected = [(code, "updated" if n % 4 else "deleted") for n, code in enumerate(codes[:2000])]
+    expected += [(code, "inserted") for n, code in enumerate(codes[2000:]) if n % 4]
+    assert values(changes, "zipcode", "outcome") == expected
+    assert values(table.read(), "zipcode") == [code for n, code in enumerate(codes) if n % 4]
+    assert largest_task(changes) <= 100
