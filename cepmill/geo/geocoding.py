@@ -10,16 +10,18 @@ from cepmill.functions.text import NULL_TOKEN, edit_similarity, fold, null_if_em
 from cepmill.geo.labels import STREET, streets_of_labels
 from cepmill.operators.enrich import Lookups, best_places, with_query_text
 from cepmill.schemas import COORDINATES
-from cepmill.scratch import materialize
+from cepmill.scratch import materialize, materialize_with
 from cepmill.skew.joins import LookupTable
 from cepmill.skew.limits import spread
 from cepmill.skew.ranking import first_per_key
+from cepmill.skew.thinning import thinned_for
 
 # From the surest kind of match to the weakest.
 MATCH_KINDS = ("exact", "normalized", "misspelt", "partial", "same_street", "label", "ambiguous")
 
 _PLACE = ("matched_text", "match_rank", *COORDINATES)
 _ORDER = ("match_rank", "matched_text")
+_USUAL = {"city": "usual_city", "state": "usual_state"}
 
 
 def match_folded(lookups: Lookups) -> DataFrame:
@@ -56,21 +58,27 @@ def match_free_text(
     - "ambiguous": it names several streets equally well, so its coordinates are withheld.
     """
     places = _places(lookups.gazetteer)
+    texts = lookups.gazetteer.select(F.col("query_text").alias("matched_text"))
     if labelled is not None:
         rank = F.lit(1).alias("match_rank")
         further = labelled.select(F.col("place_text").alias("matched_text"), rank, *COORDINATES)
         places = first_per_key(places.unionByName(further), ["matched_text"], _PLACE[1:])
+        texts = texts.unionByName(further.select("matched_text"))
     records = LookupTable(_comparable_records(lookups.directory), "zipcode")
-    places = records.attach_to(_comparable_places(places))
-    places = materialize(_with_match_kind(places, least_similarity))
+    texts_per_code = texts.groupBy(_mentioned_code().alias("zipcode")).count()
+    places = records.attach_to(_comparable_places(places), key_counts=texts_per_code)
+    places = _with_match_kind(places, least_similarity)
+    places = materialize(places.drop("query_text", "district", *_USUAL.values()))
 
     is_whole = F.col("match_kind").isin("exact", "normalized", "misspelt").eqNullSafe(True)
     labels = places.where(~is_whole).select(*_PLACE, "known_text", "zipcode")
-    complete = materialize(_with_town(records.rows).where("street != '' AND city != ''"))
+    complete = _with_town(records.rows).where("street != '' AND city != ''")
     kind = F.when(F.col("is_ambiguous"), "ambiguous").otherwise("label")
     named = streets_of_labels(labels, complete, least_similarity).withColumn("match_kind", kind)
     whole = places.where(is_whole).withColumn("match_kind", F.lit("same_street"))
     unmatched = complete.join(whole, "zipcode", "left_anti").select("zipcode", *STREET)
+    unmatched, measured = materialize_with(unmatched, count=F.count("*"))
+    whole = thinned_for(whole, unmatched, measured["count"], STREET)
     by_street = _along_streets(unmatched, whole.unionByName(named, allowMissingColumns=True))
 
     own = places.where(F.isnotnull("match_kind"))
@@ -83,27 +91,33 @@ def _places(gazetteer: DataFrame) -> DataFrame:
 
 
 def _comparable_records(directory: DataFrame) -> DataFrame:
+    """Each record once and spelt out, with the sector's `_USUAL` city or state if it lacks one."""
+
+    def usual(name: str) -> Column:
+        own = null_if_empty(F.col(name))
+        commonest = F.mode(own, deterministic=True).over(Window.partitionBy("sector"))
+        return F.when(own.isNull(), commonest)
+
     names = (*STREET, "district")
-    records = spread(directory.select("zipcode", *names), "zipcode").dropDuplicates(["zipcode"])
+    records = directory.select("zipcode", *names, sector_of(F.col("zipcode")).alias("sector"))
+    records = spread(records, "sector").dropDuplicates(["sector", "zipcode"])
     spelt = {name: spell_out(F.nvl(null_if_token(F.col(name)), F.lit(""))) for name in names}
-    return with_query_text(records).withColumns(spelt)
+    records = with_query_text(records).withColumns(spelt)
+    return records.withColumns({_USUAL[name]: usual(name) for name in _USUAL}).drop("sector")
 
 
 def _with_town(records: DataFrame) -> DataFrame:
     """A missing city or state is taken to be the commonest among the sector's thousand codes."""
+    return records.withColumns({name: F.coalesce(usual, name) for name, usual in _USUAL.items()})
 
-    def filled(name: str) -> Column:
-        own = null_if_empty(F.col(name))
-        usual = F.mode(own, deterministic=True).over(Window.partitionBy(sector_of(records.zipcode)))
-        return F.coalesce(own, usual, F.lit(""))
 
-    return records.withColumns({name: filled(name) for name in ("city", "state")})
+def _mentioned_code() -> Column:
+    return null_if_empty(digits_of(F.regexp_extract("matched_text", MENTION, 0)))
 
 
 def _comparable_places(places: DataFrame) -> DataFrame:
     """Add the code that a text has anywhere, and the `known_text` without it or a house number."""
-    text = F.col("matched_text")
-    code = null_if_empty(digits_of(F.regexp_extract(text, MENTION, 0)))
+    text, code = F.col("matched_text"), _mentioned_code()
     aside = rf"(?i:\bcep\W*)?{MENTION}|\b{NULL_TOKEN}\b|,\s*[0-9]{{1,5}}(?=\s*(?:,|-\s|$))"
     words = spell_out(F.regexp_replace(text, aside, " "))
     return spread(places, "matched_text").withColumns({"zipcode": code, "known_text": words})

@@ -15,9 +15,11 @@ from cepmill.functions.text import edit_similarity
 from cepmill.scratch import materialize
 from cepmill.skew.joins import LookupTable
 from cepmill.skew.limits import spread
+from cepmill.skew.thinning import thinned_for
 
 STREET = ("street", "city", "state")
 
+_SHARED_WORDS = ("city_word", "name_word")
 _COUNTRY = ["brasil", "brazil"]
 # Codes that agree in their first two digits lie in one region.
 _REGION = 10**6
@@ -34,13 +36,17 @@ def streets_of_labels(labels: DataFrame, records: DataFrame, least_similarity: f
     """
     streets = materialize(_streets(records))
     keyed = streets.withColumn("name_word", F.explode(F.array_distinct(_name_words())))
-    index = LookupTable(keyed, "city_word", "name_word")
+    index = LookupTable(keyed, *_SHARED_WORDS)
     cities = LookupTable(streets.select("city_word").distinct(), "city_word")
 
-    any_reading = F.explode(F.array_distinct(F.flatten("words.readings")))
-    read = _with_readings(labels, streets).withColumn("city_word", any_reading)
-    probes = materialize(cities.attach_to(read, "left_semi")).withColumn("name_word", any_reading)
-    fits = _fitting(index.attach_to(probes, "inner"), least_similarity)
+    readings = evaluate_once(F.array_distinct(F.flatten(_words().readings)))
+    read = _with_guesses(labels, streets).withColumn("readings", readings)
+    in_cities = cities.attach_to(read.withColumn("city_word", F.explode("readings")), "left_semi")
+    probes = in_cities.withColumn("name_word", F.explode("readings")).drop("readings")
+    # The more cities there are, the more pairs of a label's words look like a city and a name.
+    probes = materialize(thinned_for(probes, index.rows, index.row_count, _SHARED_WORDS))
+    pairs = index.attach_to(probes, "inner").withColumn("words", evaluate_once(_words()))
+    fits = _fitting(pairs, least_similarity)
 
     code = F.col("zipcode").cast("int")
     gap = F.greatest(F.col("first_code") - code, code - F.col("last_code"), code * 0)
@@ -77,35 +83,45 @@ def _initial(word: Column) -> Column:
     return F.replace(F.substring(word, 1, 1), F.lit("r"), F.lit(STREET_TYPES["r"]))
 
 
-def _with_readings(labels: DataFrame, streets: DataFrame) -> DataFrame:
-    """Add the label's `words`, each as `written` and with the known words that it may be."""
+def _with_guesses(labels: DataFrame, streets: DataFrame) -> DataFrame:
+    """Add `guesses`: the known words that each unknown one may be, as in "pdra:pedra,xyz:"."""
     texts = F.concat_ws(" ", *STREET, "districts", F.lit([*_COUNTRY, *STREET_TYPES.values()]))
     each_word = F.explode(significant_words(texts)).alias("word")
     known = materialize(streets.select(each_word).distinct())
-    words = spread(labels, "matched_text").select(
-        "*", F.posexplode(significant_words(F.col("known_text"))).alias("place", "written")
-    )
-    strange = words.select("written").distinct().join(known, F.expr("written = word"), "left_anti")
+    written = F.explode(significant_words(F.col("known_text"))).alias("written")
+    strange = labels.select(written).distinct().join(known, F.expr("written = word"), "left_anti")
     guesses = (
         strange.withColumn("key", _typo_keys(F.col("written")))
         .join(known.withColumn("key", _typo_keys(F.col("word"))), "key", "left")
         .groupBy("written")
         .agg(F.array_join(F.collect_set("word"), " ").alias("guesses"))
     )
-    word = F.struct(
-        "place",
-        "written",
-        F.isnull("guesses").alias("is_known"),
-        F.split(F.nvl("guesses", "written"), " ").alias("readings"),
-    )
+    entries = F.collect_set(F.concat("written", F.lit(":"), "guesses"))
     return (
         LookupTable(guesses, "written")
-        .attach_to(words)
+        .attach_to(spread(labels, "matched_text").select("*", written))
         .groupBy(*labels.columns)
-        .agg(F.sort_array(F.collect_list(word)).alias("words"))
+        .agg(F.array_join(F.sort_array(entries), ",").alias("guesses"))
     )
 
 
+def _words() -> Column:
+    """A label's words, each as `written` and with the known words that it may be.
+
+    They take several times the room of the text and its `guesses`, so they are never shuffled.
+    """
+
+    def read(written: Column) -> Column:
+        guesses = F.try_element_at(F.str_to_map("guesses"), written)
+        return F.struct(
+            written.alias("written"),
+            guesses.isNull().alias("is_known"),
+            F.split(F.coalesce(guesses, written), " ").alias("readings"),
+        )
+
+    return F.transform(significant_words(F.col("known_text")), read)
+
+
 def _typo_keys(word: Column) -> Column:
     """A generator of the word and its forms without one letter. Words a typo apart share one."""
     places = F.sequence(F.lit(1), F.length(word))

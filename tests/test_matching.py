@@ -1,5 +1,6 @@
 """Matching text and following links. The misspelt addresses are made up for the tests."""
 
+import itertools
 import random
 
 import pytest
@@ -13,7 +14,10 @@ from cepmill.geo.geocoding import match_free_text
 from cepmill.geo.queries import geocode_free_text
 from cepmill.logs.redirects import follow_links
 from cepmill.repair import similarity
-from tests.support import facts, frame, values
+from cepmill.skew.joins import LookupTable
+from cepmill.skew.limits import MAX_BROADCAST_BYTES
+from cepmill.skew.thinning import thinned_for
+from tests.support import facts, frame, session_settings, values
 
 
 def check_against_all_pairs(spark, typed_texts, known_texts) -> None:
@@ -98,6 +102,41 @@ def test_free_text_matching_takes_the_surest_kind(spark):
     assert found == sorted(expected)
 
 
+def test_a_label_is_not_repeated_for_each_town_that_its_street_is_named_after(spark, monkeypatch):
+    towns = ["".join(parts) for parts in itertools.product(["ba", "co", "mi", "zu"], repeat=3)]
+    streets = [f"Rua {towns[n - 1]} {towns[n - 7]}" for n in range(len(towns))]
+    directory = [
+        (f"{10_000 + n}000", street, None, "Centro", town, "SP")
+        for n, (street, town) in enumerate(zip(streets, towns))
+    ]
+    labels = [f"{street}, {town}" for street, town in zip(streets, towns)]
+    lookups = Lookups(
+        frame(spark, schemas.POSTAL_DIRECTORY, directory),
+        frame(spark, schemas.GAZETTEER, [(label, 1, -23.0, -46.0) for label in labels]),
+    )
+    joined, attach_to = [], LookupTable.attach_to
+
+    def noting(table, rows, *arguments, **options):
+        joined.append(rows)
+        return attach_to(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(LookupTable, "attach_to", noting)
+    found = values(match_free_text(lookups), "zipcode", "matched_text")
+    assert found == [(record[0], label) for record, label in zip(directory, labels)]
+    (probes,) = (rows for rows in joined if "name_word" in rows.columns)
+    assert probes.count() <= 3 * len(labels)
+    assert not any(kind.startswith("array") for _, kind in probes.dtypes)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100", "1000000"])
+def test_thinning_keeps_every_row_with_a_partner_however_small_the_filter(spark, broadcast_bytes):
+    rows = frame(spark, "city string, street string", [(str(n % 7), str(n)) for n in range(2000)])
+    partners = rows.where("street LIKE '%3'")
+    with session_settings(spark, {MAX_BROADCAST_BYTES: broadcast_bytes}):
+        kept = thinned_for(rows, partners.unionByName(partners), 400, rows.columns)
+        assert values(kept.where("street LIKE '%3'"), "*") == values(partners, "*")
+
+
 def test_precision_and_recall_on_texts_without_their_codes(spark, data_dir):
     lookups = DataSet(spark, data_dir).lookups()
     stripped = lookups.gazetteer.withColumn("query_text", F.substring("query_text", 10, 1000))
