@@ -62,7 +62,7 @@ def join_deliveries(
     """
     coded = with_code(deliveries, "postal_code").select("delivery_id", "zipcode", *columns)
     counts = code_counts(deliveries, "postal_code").withColumnRenamed("source_rows", "count")
-    return table.attach_to(coded, how, counts, distinct=True)
+    return table.attach_to(coded, how, counts, distinct=True, fact_count=deliveries.count())
 
 
 def _with_status_of_unknown(rows: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from cepmill.operators.resolve import CodeResolver
 from cepmill.skew.joins import LookupTable
+from cepmill.skew.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, ROWS_PER_TASK
 from cepmill.skew.medians import exact_medians
 from cepmill.skew.ordering import OrderedGroups
 from cepmill.skew.ranking import top_per_key
-from tests.support import frame, physical_plan, session_settings, values
+from tests.support import column_of, frame, largest_task, physical_plan, session_settings, values
 
 SCHEMA = "key string, id int, value double"
 
@@ -95,3 +97,18 @@ def test_top_rows_per_key(spark, rows, threshold):
         for rank, (number, _) in enumerate(sorted(members, key=lambda m: (-m[1], m[0]))[:3], 1)
     ]
     assert found == sorted(expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_deliveries_are_resolved_in_tasks_of_bounded_size(spark, broadcast_bytes):
+    codes = ["01310100" if n % 10 == 0 else str(20_000_000 + n) for n in range(3000)]
+    deliveries = frame(spark, "delivery_id long, postal_code string", list(enumerate(codes)) * 2)
+    stored = [column_of(spark, "zipcode string", code) for code in ("01310100", "20000001")]
+    statuses = {"01310100": "resolved", "20000001": "invalid"}
+    settings = {MAX_BROADCAST_BYTES: broadcast_bytes, MAX_GROUP_ROWS: "20", ROWS_PER_TASK: "150"}
+    with session_settings(spark, settings):
+        resolved = CodeResolver(*stored).resolve_deliveries(deliveries)
+        assert values(resolved, "delivery_id", "status") == [
+            (n, statuses.get(code, "pending")) for n, code in enumerate(codes)
+        ]
+        assert largest_task(resolved) <= 150
