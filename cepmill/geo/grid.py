@@ -33,6 +33,8 @@ BALL = (*AXES, "radius")
 
 # A power of two, so that subcells nest exactly in floating point.
 _SUBDIVISION = 4
+# Cells along the side of a block. Larger blocks repeat fewer rows, but pair more distant ones.
+_BLOCK_SIDE = 3
 # Stored coordinates have nine decimals, so a smaller cell holds a single point.
 _SMALLEST_CELL_DEGREES = 1e-10
 
@@ -89,6 +91,19 @@ def with_neighbours(cells: DataFrame, steps: Iterable[tuple[int, int]]) -> DataF
     return cells.select("*", F.inline(offsets).alias(*names)).withColumns(moved).drop(*names)
 
 
+def in_own_block(cells: DataFrame) -> DataFrame:
+    """Replace each row's `CELL` by the square block of cells that it lies in."""
+    return cells.withColumns({name: _block(F.col(name)) for name in CELL})
+
+
+def in_bordering_blocks(cells: DataFrame) -> DataFrame:
+    """Repeat each row for every block that holds or touches its `CELL`: at most four."""
+    for name in CELL:
+        blocks = F.sequence(_block(F.col(name) - 1), _block(F.col(name) + 1))
+        cells = cells.withColumn(name, F.explode(blocks))
+    return cells
+
+
 def chord_of(metres: float) -> float:
     """The chord that belongs to a great-circle distance."""
     return 2 * math.sin(metres / EARTH_RADIUS_M / 2)
@@ -115,6 +130,10 @@ def length(sides: Iterable[Column]) -> Column:
     return F.sqrt(x * x + y * y + z * z)
 
 
+def _block(cell: Column) -> Column:
+    return F.floor(cell / _BLOCK_SIDE)
+
+
 def _point_entries(points: DataFrame) -> DataFrame:
     no_subcell = {name: F.lit(None).cast("long") for name in SUBCELL}
     return points.withColumns({"radius": F.lit(0.0), **no_subcell}).drop("latitude", "longitude")

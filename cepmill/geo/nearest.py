@@ -1,9 +1,8 @@
 """Exact nearest neighbours within a radius, and the jobs built on them."""
 
 import functools
-import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cepmill.functions.coordinates import is_located, unit_vector
@@ -15,11 +14,12 @@ from cepmill.geo.grid import (
     Grid,
     chord_of,
     degrees_spanned,
+    in_bordering_blocks,
+    in_own_block,
     is_within,
     length,
     metres_of,
     whole_millimetres,
-    with_neighbours,
 )
 from cepmill.operators.codes import with_code
 from cepmill.operators.resolve import coded_deliveries, located_addresses
@@ -46,8 +46,9 @@ def nearest_sites(
     Both sides have a unique id and a `latitude` and `longitude` inside the country. Distances are
     compared in whole millimetres, and ties go to the smaller site id.
 
-    A seeker starts in the nine cells around it, and descends the grid by branch and bound: its
-    reach shrinks until it just holds `count` entries, and only subcells in reach are opened.
+    A seeker starts as a single row in its block of cells, which is also given the entries of the
+    cells around it. From there it descends the grid by branch and bound: its reach shrinks until
+    it just holds `count` entries, and only subcells in reach are opened.
     Seekers that come partitioned by their id are ranked without a further shuffle.
     """
     grid = Grid(*degrees_spanned(radius_m + SLACK_M))
@@ -59,21 +60,26 @@ def nearest_sites(
         "reach": F.lit(chord_of(radius_m + SLACK_M)),
     }
     seekers = seekers.withColumns(start).select(seeker_id, *start)
-    probes = with_neighbours(seekers, itertools.product((-1, 0, 1), repeat=2))
+    probes = in_own_block(_with_home(seekers))
 
     found = []
     is_site = F.isnull(SUBCELL[0])
-    for entries, is_last in grid.levels(sites.drop("rank"), max(cell_capacity, count)):
+    levels = grid.levels(sites.drop("rank"), max(cell_capacity, count))
+    for depth, (entries, is_last) in enumerate(levels):
         lot = F.pmod(F.xxhash64(site_id, *AXES), F.lit(_lots_for(count)))
-        table = LookupTable(entries.withColumn("lot", lot), *CELL)
-        met = _in_reach(probes, table)
+        entries = _with_home(entries).withColumn("lot", lot)
+        entries = entries if depth else in_bordering_blocks(entries)
+        table = LookupTable(entries, *CELL, gathered_as="entries")
+        probe_count = 0 if table.is_small else probes.count()
+        met = _in_reach(probes, probe_count, table, count)
         if not is_last:
             reach = _sufficient_reach(met, seeker_id, count)
             # Both sides grow with the seekers, but Spark underestimates the probes.
-            met = _in_reach(probes.drop("reach").join(reach.hint("merge"), seeker_id), table)
+            probes = probes.drop("reach").join(reach.hint("merge"), seeker_id)
+            met = _in_reach(probes, probe_count, table, count)
             met = materialize(met.select(seeker_id, *_ORIGIN, site_id, *SUBCELL, "chord", "reach"))
             probes = met.where(~is_site).select(seeker_id, *_ORIGIN, *SUBCELL, "reach")
-            probes = probes.withColumnsRenamed(dict(zip(SUBCELL, CELL)))
+            probes = _with_home(probes.withColumnsRenamed(dict(zip(SUBCELL, CELL))))
         found.append(met.where(is_site).select(seeker_id, site_id, "chord"))
 
     distance = metres_of(F.col("chord"))
@@ -119,10 +125,29 @@ def closest_pickup_points(
     )
 
 
-def _in_reach(probes: DataFrame, entries: LookupTable) -> DataFrame:
-    """The entries of each probe's cell that are in reach, with the `chord` to their centre."""
-    chord = length(F.col(axis) - F.col(start) for axis, start in zip(AXES, _ORIGIN))
-    met = entries.attach_to(probes, "inner").withColumn("chord", chord)
+def _with_home(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("home", F.hash(*CELL))
+
+
+def _in_reach(probes: DataFrame, probe_count: int, table: LookupTable, count: int) -> DataFrame:
+    """The entries in each probe's reach, with the `chord` to their centre.
+
+    Any `count` entries bound the reach. Those of the probe's `home` cell bound it so tightly that
+    few entries come out, however dense the area is.
+    """
+
+    def chord_to(entry: Column) -> Column:
+        return length(entry[axis] - F.col(start) for axis, start in zip(AXES, _ORIGIN))
+
+    at_home = F.filter("entries", lambda entry: entry.home == F.col("home"))
+    far_sides = F.transform(at_home, lambda entry: chord_to(entry) + entry.radius)
+    enough = F.get(F.sort_array(far_sides), count - 1) + chord_of(SLACK_M)
+    met = (
+        table.attach_to(probes, "inner", fact_count=probe_count)
+        .withColumn("reach", F.least("reach", enough))
+        .select(*probes.drop("home").columns, F.inline("entries"))
+        .withColumn("chord", chord_to(F.struct(*AXES)))
+    )
     return met.where(F.col("chord") - F.col("radius") <= F.col("reach"))
 
 

@@ -5,15 +5,18 @@ import math
 import random
 from collections import defaultdict
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
 from cepmill import schemas
+from cepmill.geo import nearest
 from cepmill.geo.centres import city_centres
 from cepmill.geo.clusters import cluster_addresses
 from cepmill.geo.nearest import nearest_sites
 from cepmill.geo.quality import mend_coordinates
 from cepmill.geo.queries import city_centre_points
+from cepmill.skew.joins import LookupTable
 from tests.support import facts, frame, metres_between, values
 
 METRE = 1 / 111_194.92664455873
@@ -67,6 +70,27 @@ def test_nearest_sites_equal_brute_force(spark, count, cell_capacity):
     assert values(found, "seeker", "rank", "site") == expected
 
 
+def test_a_seeker_is_shuffled_once_and_ranks_few_of_the_sites_in_its_radius(spark, tight_limits):
+    seeded = random.Random(0)
+    sites, seekers = (cloud(seeded, size, (-23.5, -46.6), 1000) for size in (800, 200))
+
+    def numbered(name: str, points):
+        rows = [(number, *point) for number, point in enumerate(points)]
+        return frame(spark, f"{name} int, latitude double, longitude double", rows), name
+
+    def watching(owner, name: str):
+        return mock.patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+    with watching(LookupTable, "attach_to") as join, watching(nearest, "first_per_key") as rank:
+        found = nearest_sites(*numbered("seeker", seekers), *numbered("site", sites), 500)
+    assert join.call_args.args[1].count() == len(seekers)
+    assert rank.call_args.args[0].count() <= 2 * len(seekers)
+    assert values(found, "seeker", "site") == [
+        (seeker, min((round(metres_between(point, s) * 1000), n) for n, s in enumerate(sites))[1])
+        for seeker, point in enumerate(seekers)
+    ]
+
+
 @pytest.mark.parametrize("cell_capacity", [1000, 6])
 def test_clusters_equal_brute_force(spark, cell_capacity):
     seeded = random.Random(0)
