code_from_typed_address: match streets without shuffling them many times

Symptom: Proposing codes wrote and read 112 MB of shuffle for 17 MB of input, and broadcast a 94 MB street table.
Evidence: Mid-sized cities were split into 3.7 million signature rows (55 MB) because every comparison was a full edit distance, and the directory's streets were shuffled three times (33 MB) before matching began.
Fix: Lengths and letters rule out most pairs exactly before the edit distance, so only very large cities are split. Streets are grouped in one shuffle and carry their smallest codes through the match, which removes the join back and its broadcast.
Effect: at 1 GB of input CPU 872 -> 530 s, shuffle 1.82 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3308 -> 1380 s, shuffle 34.35 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 864 -> 430 s, shuffle 1.56 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -7,11 +7,13 @@ Feng, VLDB 2011), with more blocks so that a common start such as "rua " is not
 
 Texts in one bucket differ only in what was cut out, so a bucket that is still crowded is split by
 the same method, applied to the cut-out parts. Texts are compared only in buckets where that takes
-a bounded number of comparisons per text.
+a bounded number of comparisons per text. Most comparisons end at the texts' lengths and letters,
+which is so cheap that only very large buckets are worth splitting.
 """
 
 import functools
 import itertools
+import string
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -25,10 +27,11 @@ from cepmill.skew.limits import spread
 MAX_EDITS = 2
 
 _BLOCKS = 5
-# Hashing and shuffling a signature costs about as much as this many comparisons.
-_SIGNATURE_COST = 4
 # The most texts of either side that meet under one join key.
 _TILE = 2_000
+# Shuffling a text to a tile and comparing it there costs about as much as this many signatures.
+_COPY_COST = 4
+_LETTERS = string.ascii_lowercase + string.digits
 
 
 class _Cut(NamedTuple):
@@ -56,23 +59,49 @@ _TYPED_CUTS = tuple(_cuts())
 _KNOWN_CUTS = tuple(cut for cut in _TYPED_CUTS if cut.shift1 == cut.shift2 == 0)
 
 
-def similar_texts(typed: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
-    """All pairs of a `typed_text` and a `known_text` with equal `on` and at most two `edits`."""
+def similar_texts(
+    typed: DataFrame, known: DataFrame, on: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """All pairs of a `typed_text` and a `known_text` with equal `on` and at most two `edits`.
 
-    def start(rows: DataFrame, text: str) -> DataFrame:
-        texts = rows.select(*on, text).distinct()
+    The columns `carry` of `known` come along, which saves joining the pairs with it again. They
+    must have one value per `on` and text.
+    """
+
+    def start(rows: DataFrame, text: str, *others: str) -> DataFrame:
+        texts = rows.select(*on, text, *others).dropDuplicates([*on, text])
         return materialize(texts.withColumns({"bucket": F.xxhash64(*on), "rest": F.col(text)}))
 
-    candidates = _candidates(start(typed, "typed_text"), start(known, "known_text"), on)
-    edits = F.levenshtein("typed_text", "known_text", MAX_EDITS)
+    candidates = _candidates(start(typed, "typed_text"), start(known, "known_text", *carry), on)
+    edits = F.when(_may_be_close(), F.levenshtein("typed_text", "known_text", MAX_EDITS))
     return (
         functools.reduce(DataFrame.unionByName, candidates)
-        .select(*on, "typed_text", "known_text", edits.alias("edits"))
+        .select(*on, "typed_text", "known_text", *carry, edits.alias("edits"))
         .where(F.col("edits") >= 0)
         .distinct()
     )
 
 
+def _may_be_close() -> Column:
+    """An edit changes the length by one at most, and takes at most one letter out of a text.
+
+    Both are those of the `rest`, as close texts share a bucket in which their rests are close.
+    """
+    typed, known = F.col("typed_letters"), F.col("known_letters")
+    differences = (
+        F.abs(F.col("typed_length") - F.col("known_length")),
+        F.bit_count(typed.bitwiseAND(F.bitwise_not(known))),
+        F.bit_count(known.bitwiseAND(F.bitwise_not(typed))),
+    )
+    return F.greatest(*differences) <= MAX_EDITS
+
+
+def _letters_of(text: Column) -> Column:
+    """A bit for each plain letter or digit that the text has. Other characters rule nothing out."""
+    bits = (F.shiftleft(text.contains(letter).cast("long"), n) for n, letter in enumerate(_LETTERS))
+    return functools.reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+
 def _candidates(typed: DataFrame, known: DataFrame, on: Sequence[str]) -> Iterator[DataFrame]:
     """Each pass leaves about two fifths of a text, so there are few passes even at worst."""
     for earlier_splits in itertools.count():
@@ -150,15 +179,16 @@ def _shared_buckets(typed: DataFrame, known: DataFrame) -> DataFrame:
         known.select("bucket", F.length("rest").alias("rest_length")), allowMissingColumns=True
     )
     typed_count, known_count = F.count_if(F.isnull("rest_length")), F.count("rest_length")
-    comparisons = typed_count.cast("double") * known_count
+    typed_tiles, known_tiles = F.ceil(typed_count / _TILE), F.ceil(known_count / _TILE)
+    copies = typed_count * known_tiles + known_count * typed_tiles
     signatures = typed_count * len(_TYPED_CUTS) + known_count * len(_KNOWN_CUTS)
     can_shrink = F.max("rest_length") > MAX_EDITS
     return (
         members.groupBy("bucket")
         .agg(
-            (can_shrink & (comparisons > signatures * _SIGNATURE_COST)).alias("crowded"),
-            F.ceil(typed_count / _TILE).alias("typed_tiles"),
-            F.ceil(known_count / _TILE).alias("known_tiles"),
+            (can_shrink & (copies * _COPY_COST > signatures)).alias("crowded"),
+            typed_tiles.alias("typed_tiles"),
+            known_tiles.alias("known_tiles"),
         )
         .where((F.col("typed_tiles") > 0) & (F.col("known_tiles") > 0))
     )
@@ -169,9 +199,9 @@ def _pair_up(typed: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(
-            *on,
-            "bucket",
-            f"{own}_text",
+            *rows.drop("rest", "crowded", "typed_tiles", "known_tiles").columns,
+            F.length("rest").alias(f"{own}_length"),
+            _letters_of(F.col("rest")).alias(f"{own}_letters"),
             F.pmod(F.xxhash64(f"{own}_text"), F.col(f"{own}_tiles")).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
         )

@@ -14,6 +14,7 @@ from cepmill.geo.geocoding import match_free_text
 from cepmill.geo.queries import geocode_free_text
 from cepmill.logs.redirects import follow_links
 from cepmill.repair import similarity
+from cepmill.repair.typed_addresses import propose_codes
 from cepmill.skew.joins import LookupTable
 from cepmill.skew.limits import MAX_BROADCAST_BYTES
 from cepmill.skew.thinning import thinned_for
@@ -58,6 +59,38 @@ def test_crowded_buckets_are_split_without_losing_pairs(spark, monkeypatch):
     assert len(passes) > 1
 
 
+def test_the_streets_of_an_ordinary_city_need_no_signatures(spark, monkeypatch):
+    seeded, letters = random.Random(0), "abcdefghilmnoprstuvz 09-ß"
+    known = ["rua " + "".join(seeded.choices(letters, k=5 + n % 20)) for n in range(2500)]
+    typed = [misspell(seeded, text, letters, n % 4) for n, text in enumerate(known[:200])]
+    monkeypatch.setattr(similarity, "_signatures", lambda *_: pytest.fail("the city was split"))
+    check_against_all_pairs(spark, [(1, t) for t in typed], [(1, t) for t in known])
+
+
+def test_null_texts_and_places_match_nothing_and_empty_texts_match_short_ones(spark):
+    texts = [(1, None), (None, "ab"), (1, ""), (1, "ab"), (1, "cd"), (1, "abc")]
+    check_against_all_pairs(spark, texts, texts)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 4, 500])
+def test_codes_are_proposed_once_however_often_a_record_is_copied(spark, tight_limits, copies):
+    def table(schema: str, key: str, rows: list):
+        town = {"city": "Tibergo", "state": "SP"}
+        return frame(spark, schema, [town | {key: value, "street": text} for value, text in rows])
+
+    records = [("2", "Rua Sol")] * copies + [(code, "RUA SOL") for code in "543"]
+    records += [("1", "Rua Sal"), (None, "Rua Sol"), ("6", None), ("7", "None"), ("8", " ")]
+    typed = [(1, "Rua Sól"), (1, "Rua Sól"), (2, "Rua Sal"), (None, "Rua Sol")]
+    typed += [(3, None), (4, "None"), (5, "")]
+    directory = table(schemas.POSTAL_DIRECTORY, "zipcode", records if copies else [])
+    proposed = propose_codes(table(schemas.ACCOUNTS, "account_id", typed), directory)
+
+    expected = [(1, 1, "2", 0), (1, 2, "3", 0), (1, 3, "4", 0)] * 2
+    expected += [(2, 1, "1", 0), (2, 2, "2", 1), (2, 3, "3", 1)]
+    found = values(proposed, "account_id", "candidate_rank", "zipcode", "edits")
+    assert found == (sorted(expected) if copies else [])
+
+
 def test_free_text_matching_takes_the_surest_kind(spark):
     # A record's code, street, city and state; a place's text; and how the two should match.
     cases = [

@@ -83,6 +83,12 @@ def test_the_drops_are_read_once_and_meet_their_cells_once(spark, plans_of):
     assert not re.search("CartesianProduct|NestedLoop|Python", plans)
 
 
+def test_streets_are_grouped_in_one_shuffle_and_not_joined_back(plans_of):
+    plans = plans_of("code_from_typed_address")
+    assert len(re.findall(r"hashpartitioning\(state#\d+, city#\d+, known_text", plans)) == 1
+    assert not re.search(r"Join \[state#\d+, city#\d+, known_text", plans)
+
+
 def test_one_salted_shuffle_removes_copies_and_attaches_addresses(plans_of, tight_limits):
     plans = plans_of("enrich_deliveries")
     assert sorted(scan.count(",") for scan in scans_of_deliveries(plans)) == [0, 1]
